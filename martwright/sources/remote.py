@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from martwright.sources.raw import CatalogSource, FolderSource, Source
 
@@ -40,22 +42,22 @@ class JdbcSource(Source):
     def read_as_stored(self, name: str) -> DataFrame:
         table = f"{self.schema}.{name}"
         split = self.splits.get(name, SPLIT_COLUMNS.get(name))
-        if not isinstance(split, str):
-            return self._reader().jdbc(self.url, table, predicates=split)
+        conditions = self._even_ranges(table, split) if isinstance(split, str) else split
+        return self._reader().jdbc(self.url, table, predicates=conditions)
 
-        lowest, highest = self._extremes(table, split)
-        reader = self._reader()
-        if lowest is not None:
-            reader.options(partitionColumn=split, lowerBound=lowest, upperBound=highest, numPartitions=self.connections)
-        return reader.jdbc(self.url, table)
-
-    def _extremes(self, table: str, column: str) -> Row:
-        """The column's least and greatest value as text, computed by the warehouse itself."""
+    def _even_ranges(self, table: str, column: str) -> list[str] | None:
+        """Conditions that cut the table between the column's extremes, which the warehouse itself computes."""
         spellings = {name.lower(): name for name in self._reader().jdbc(self.url, table).columns}
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(spellings.get(column.lower(), column))
-        extremes = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) extremes"
-        return self._reader().jdbc(self.url, extremes).selectExpr("string(lowest)", "string(highest)").head()
+        value = dialect.quoteIdentifier(spellings.get(column.lower(), column))
+        extremes = f"(SELECT MIN({value}) AS lowest, MAX({value}) AS highest FROM {table}) extremes"
+        lowest, highest = self._reader().jdbc(self.url, extremes).head()
+        if lowest == highest or self.connections < 2:
+            return None
+        points = sorted({lowest + (highest - lowest) * step // self.connections for step in range(1, self.connections)})
+        cuts = [f"'{point}'" if isinstance(point, date) else point for point in points]
+        between = [f"{value} >= {start} AND {value} < {end}" for start, end in pairwise(cuts)]
+        return [f"{value} < {cuts[0]} OR {value} IS NULL", *between, f"{value} >= {cuts[-1]}"]
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**{"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options})

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -32,6 +33,7 @@ Partition = str | None
 """A value of a table's partition column, as text."""
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VIEW_LOCK = threading.Lock()
 
 
 class TableNotFound(LookupError):
@@ -192,8 +194,9 @@ class Draft:
 
 def expose(df: DataFrame, name: str) -> DataFrame:
     """Offer `df` to the session's SQL users as a view that stores no rows, and read it through that view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    with _VIEW_LOCK:
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
 
 
 def _scan(table: Table, folders: list[str], schema: StructType) -> DataFrame:

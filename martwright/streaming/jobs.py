@@ -13,7 +13,7 @@ from martwright.plans.activity import subscribers
 from martwright.plans.finance import jobs as finance_jobs
 from martwright.plans.finance import models as finance
 from martwright.plans.sales import models as sales
-from martwright.session import cached
+from martwright.session import cached, literal_rows
 from martwright.sources import csv_files
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.runner import BucketedStreamJob, StreamJob, accumulate_once, append_once, draft_unseen
@@ -199,5 +199,10 @@ class CsvIngest(StreamJob):
             append_once(self.warehouse.table(f"{self.name}_rejects"), csv_files.rejected(parsed), batch_id)
             append_once(self.table, csv_files.accepted(parsed), batch_id)
 
+    def read(self) -> DataFrame:
+        """The records loaded so far; none before the first file has landed."""
+        nothing = literal_rows(self.warehouse.spark, [], f"file_name string, {self.schema}")
+        return incremental.stored_rows(self.table, None, like=nothing)
+
     def _scan(self, reader: DataStreamReader, folder: str) -> DataFrame:
         return csv_files.scan_text(reader, folder)

@@ -48,5 +48,5 @@ def replay(
     """Land each delivery in a new `folder`, let the job catch up and stop, and return its final table."""
     for number, delivery in enumerate(deliveries):
         land(delivery, f"{folder}/delivery-{number}")
-        job.start(job.watch(delivery.sparkSession, folder)).awaitTermination()
+        job.start(job.watch(folder)).awaitTermination()
     return job.read()

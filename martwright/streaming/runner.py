@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -36,9 +36,9 @@ class StreamJob(ABC):
         """The table as of the last finished batch."""
         return self.table.read()
 
-    def watch(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of files that land below `folder`."""
-        reader = spark.readStream
+        reader = self.warehouse.spark.readStream
         if files_per_batch:
             reader.option("maxFilesPerTrigger", files_per_batch)
         return self._scan(reader, folder)
