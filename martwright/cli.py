@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.checks import ChecksFailed
 from martwright.operators.contracts import ContractBreach
 from martwright.operators.freshness import Thresholds
-from martwright.operators.reconcile import ONE_CENT
+from martwright.operators.reconcile import ONE_CENT, compare_rows
 from martwright.plans.activity import jobs as activity
 from martwright.plans.activity.models import LOOKBACK_DAYS
 from martwright.plans.company.jobs import DailyRun
@@ -27,7 +28,7 @@ from martwright.plans.runs import Attempt
 from martwright.plans.sales import jobs as sales
 from martwright.plans.sales.models import stg_orders
 from martwright.plans.shop import jobs as shop
-from martwright.session import create_session
+from martwright.session import create_session, materialize
 from martwright.sources.raw import SCHEMAS, FolderSource, RawLayer, Source, land
 from martwright.sources.remote import source_for_target
 from martwright.sources.warehouse import TableNotFound, Warehouse
@@ -73,8 +74,8 @@ class Commands:
         """Land source tables in the raw layer with their declared types."""
         land(self.source, self.warehouse, tables or SCHEMAS)
 
-    def load_csv(self, folder: str, schema: str, table: str, mode: str) -> None:
-        """Load a folder of CSV files into a table, setting bad records aside."""
+    def load_csv(self, folder: str, schema: str | None, table: str, mode: str) -> None:
+        """Load a folder of CSV files into a table, setting bad records aside. Without --schema, infer one."""
         ingest.load_folder(folder, schema, self.warehouse, table, _CSV_LOADS[mode])
         _show(self.warehouse.read(f"{table}_rejects").groupBy("reason").count())
 
@@ -104,6 +105,10 @@ class Commands:
         """Build and test the sales models. Repeat with the same --run-id to restart."""
         _conclude(sales.build(self.source, self.warehouse, run_id, sales.OnBadRows(on_bad_rows)))
 
+    def try_change(self, model: str, function: Callable[..., DataFrame], trial: str) -> None:
+        """Rebuild one changed sales model and its dependents in a trial folder, and count the rows that differ."""
+        _show(sales.try_change({model: function}, self.warehouse, Warehouse(self.warehouse.spark, trial)))
+
     def publish_orders(self) -> None:
         """Publish the days of web orders that pass their tests, and hold back the others."""
         audit = sales.publish_audited_days(stg_orders(self.source.read("raw_sales_orders")), self.warehouse)
@@ -136,6 +141,18 @@ class Commands:
         """Print the first rows of a table."""
         _show(self.warehouse.read(table))
 
+    def compare(self, table: str, legacy_warehouse: str) -> None:
+        """Check that a table equals its namesake in another warehouse row for row."""
+        legacy = Warehouse(self.warehouse.spark, legacy_warehouse).read(table)
+        differing = materialize(compare_rows(legacy, self.warehouse.read(table)))
+        if not differing.isEmpty():
+            _show(differing)
+            raise ChecksFailed(f"{differing.count()} distinct rows of {table} differ.")
+
+    def compact(self, table: str) -> None:
+        """Merge the small files that appends have left in a table. Stop the table's job first."""
+        self.warehouse.table(table).compact()
+
     def unused(self, table: str) -> None:
         """List the folders that a table no longer uses. Nothing is removed."""
         for folder in self.warehouse.table(table).unused_folders():
@@ -181,30 +198,37 @@ def _parser() -> argparse.ArgumentParser:
     }
     bad_rows = {"--on-bad-rows": {"choices": [policy.value for policy in sales.OnBadRows], "default": "stop"}}
     stale_feeds = {"--accept-stale": {"nargs": "+", "choices": feeds.WATCHED_COLUMNS, "default": [], "metavar": "FEED"}}
-    csv = {"folder": {}, "--schema": required | {"help": "such as 'id string, amount int'"}, "--table": required}
+    csv, schema = {"folder": {}, "--table": required}, {"help": "such as 'id string, amount int'"}
     pace = {
         "--every": {"help": "a batch interval such as '1 minute' (default: catch up, then stop)"},
         "--files-per-batch": {"type": int},
     }
+    change = {
+        "model": {"choices": [model.name for model in sales.MODELS]},
+        "function": {"type": pkgutil.resolve_name, "help": "the model's new function, as package.module:name"},
+    }
     lookback = {"--lookback-days": {"type": int, "default": LOOKBACK_DAYS}}
 
     add(Commands.daily, ages | bad_rows | stale_feeds)
     add(Commands.freshness, ages)
     add(Commands.load, {"tables": {"nargs": "*", "help": "default: all declared tables"}})
-    add(Commands.load_csv, csv | {"--mode": {"choices": _CSV_LOADS, "default": "typed"}})
+    add(Commands.load_csv, csv | {"--schema": schema, "--mode": {"choices": _CSV_LOADS, "default": "typed"}})
     add(Commands.shop)
     add(Commands.orders, lookback | {"--full-refresh": switch, "--loaded-before": time})
     add(Commands.recompute_days, {"--start": day | required, "--end": day | required})
     add(Commands.refresh_changed, {"--loaded-since": time | required})
     add(Commands.snapshot, {"--up-to": time})
     add(Commands.sales, {"--run-id": required} | bad_rows)
+    add(Commands.try_change, change | {"--trial": required})
     add(Commands.publish_orders)
     add(Commands.finance, {"--negate-refunds": switch})
     add(Commands.reconcile, {"--tolerance": {"type": Decimal, "default": ONE_CENT}})
     add(Commands.marketing, {"--revenue-table": {"default": finance.REVENUE}})
     add(Commands.stream, {"job": {"choices": _STREAMS}, "folder": {}} | pace)
-    add(Commands.stream_csv, csv | pace)
+    add(Commands.stream_csv, csv | {"--schema": schema | required} | pace)
     add(Commands.show, {"table": {}})
+    add(Commands.compare, {"table": {}, "--legacy-warehouse": required})
+    add(Commands.compact, {"table": {}})
     add(Commands.unused, {"table": {}})
     return parser
 

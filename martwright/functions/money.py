@@ -3,6 +3,8 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.text import quoted
+
 AMOUNT = "decimal(16,2)"
 TOTAL = "decimal(28,2)"
 FINE_TOTAL = "decimal(28,6)"
@@ -12,7 +14,7 @@ _CENTS_TO_DOLLARS = f"CAST({{cents}} * 0.01BD AS {AMOUNT})"
 
 def cents_to_dollars(column: str) -> Column:
     """The named column of whole cents as exact dollars."""
-    return F.expr(_CENTS_TO_DOLLARS.format(cents=f"`{column}`"))
+    return F.expr(_CENTS_TO_DOLLARS.format(cents=quoted(column)))
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(column_name: str) -> str:
+    """A column name of any spelling, such as one from a file's header, in the form that Spark resolves."""
+    return "`" + column_name.replace("`", "``") + "`"
+
+
 def clean_lower(column: Column | str) -> Column:
     """A code such as a status, trimmed and in lower case."""
     return F.lower(F.trim(column))

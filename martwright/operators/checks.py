@@ -1,21 +1,21 @@
 """Data tests. A check finds what is wrong with a table; finding nothing is a pass.
 
-To add a rule of your own, subclass `RowCheck` (or `Check`, if a row cannot be judged alone). It then works in
+To add a rule of your own, subclass `RowCheck` (or `Check`, if a row cannot be tested alone). It then works in
 `report`, `require` and `flag` like the checks defined here.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.relations import union_all
 from martwright.operators.skew import skew_join
-from martwright.session import literal_rows, measured
-
-FAILED_TESTS = "failed_tests"
+from martwright.session import literal_array, measured
 
 
 class ChecksFailed(Exception):
@@ -46,7 +46,7 @@ class Check(ABC):
 
 
 class RowCheck(Check):
-    """A test that judges each row alone. A report runs all of a table's row checks in one scan."""
+    """A test that looks at each row alone. A report runs all of a table's row checks in one scan."""
 
     @abstractmethod
     def fails(self) -> Column:
@@ -165,9 +165,7 @@ def report(suite: Suite) -> DataFrame:
         row_checks = {}
         for check in checks:
             check_no = len(declared)
-            declared.append(
-                {"check_no": check_no, "model_name": model_name, "test_name": check.name, "column_name": check.column}
-            )
+            declared.append({"model_name": model_name, "test_name": check.name, "column_name": check.column})
             if isinstance(check, RowCheck):
                 row_checks[check_no] = check.fails()
             else:
@@ -175,28 +173,24 @@ def report(suite: Suite) -> DataFrame:
         if row_checks:
             findings.append(_row_failures(df, row_checks))
 
-    found = union_all(findings).groupBy("check_no").agg(F.sum("failures").alias("failures"))
-    schema = "check_no int, model_name string, test_name string, column_name string"
+    # A row of 0 for every check keeps those in the report that find nothing.
+    spark = findings[0].sparkSession
+    passes = spark.range(len(declared), numPartitions=1).selectExpr("int(id) AS check_no", "0 AS failures")
+    names = literal_array(declared, "model_name string, test_name string, column_name string")
     return (
-        literal_rows(found.sparkSession, declared, schema)
-        .join(found, "check_no", "left")
-        .selectExpr(
-            "model_name",
-            "test_name",
-            "column_name",
-            "zeroifnull(failures) AS failures",
-            "if(failures > 0, 'fail', 'pass') AS status",
-        )
+        union_all([passes, *findings])
+        .groupBy("check_no")
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("names", names[F.col("check_no")])
+        .selectExpr("names.*", "failures", "if(failures > 0, 'fail', 'pass') AS status")
     )
 
 
 def _row_failures(df: DataFrame, conditions: Mapping[int, Column]) -> DataFrame:
     """One row per row and failed check. The filter lets Parquet statistics skip clean data."""
-    any_failure = F.lit(False)
-    for fails in conditions.values():
-        any_failure |= fails
-    failed = F.array(*[F.when(fails, check_no) for check_no, fails in conditions.items()])
-    return df.where(any_failure).select(F.explode(failed).alias("check_no"), F.lit(1).alias("failures")).dropna()
+    failed = F.explode(F.array(*[F.when(fails, check_no) for check_no, fails in conditions.items()]))
+    at_fault = df.where(reduce(or_, conditions.values()))
+    return at_fault.select(failed.alias("check_no"), F.lit(1).alias("failures")).dropna()
 
 
 def require(suite: Suite) -> None:
@@ -209,16 +203,17 @@ def require(suite: Suite) -> None:
 
 
 def flag(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """`df` with `failed_tests`, the labels of the checks that each row fails; null on a sound row."""
-    marked, labels = df, []
+    """`df` with `is_sound`, and with the labels of the checks that a row fails as `failed_tests`."""
+    marked, failures = df, []
     for position, check in enumerate(checks):
         marker = f"_fails_{position}"
         marked = check.mark(marked, marker)
-        labels.append(F.when(F.col(marker), check.label))
-    return marked.select(*df.columns, F.nullif(F.concat_ws("; ", *labels), F.lit("")).alias(FAILED_TESTS))
+        failures.append(F.col(marker).eqNullSafe(True))
+    labels = F.concat_ws("; ", *[F.when(fails, check.label) for fails, check in zip(failures, checks)])
+    return marked.select(*df.columns, (~reduce(or_, failures)).alias("is_sound"), labels.alias("failed_tests"))
 
 
 def quarantine(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
-    """The sound rows, and the others with the tests that they fail."""
+    """The sound rows, and the others with their `failed_tests`."""
     flagged = flag(df, checks)
-    return flagged.where(F.isnull(FAILED_TESTS)).drop(FAILED_TESTS), flagged.where(F.isnotnull(FAILED_TESTS))
+    return flagged.where("is_sound").select(*df.columns), flagged.where("NOT is_sound").drop("is_sound")

@@ -50,7 +50,7 @@ class Contract:
         return replace(self, columns={**kept, **(add or {})})
 
     def compare(self, df: DataFrame) -> list[ColumnVerdict]:
-        """Judge the schema without reading a row. Column order, nullability and the case of names are free."""
+        """Assess the schema without reading a row. Column order, nullability and the case of names are free."""
         actual = {name.lower(): data_type for name, data_type in df.dtypes}
         verdicts = []
         for name in {**self.columns, **actual}:
@@ -78,7 +78,7 @@ class Contract:
 def publish(warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, Contract]]) -> None:
     """Replace tables, by name, with rows that keep their contracts; on any breach, write none of them.
 
-    Schemas are judged first and constraints next. All tables are written before the first becomes visible. The
+    Schemas are checked first and constraints next. All tables are written before the first becomes visible. The
     rows are read more than once, so derive them from a stored table.
     """
     for name, (rows, contract) in tables.items():

@@ -165,7 +165,10 @@ def chain(changes: DataFrame, key: str) -> DataFrame:
 
 
 def join_as_of(facts: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
-    """Give every fact the version of its key that was in force at its time `at`; nulls if there was none."""
+    """Give every fact the version of its key that was in force at its time `at`; nulls if there was none.
+
+    A fact meets only the versions of its own key, and a key with many facts is salted.
+    """
     in_force = (F.col("valid_from") <= F.col(at)) & (F.isnull("valid_to") | (F.col(at) < F.col("valid_to")))
     return skew_join(facts, history, [key], "left", also=in_force)
 

@@ -68,23 +68,24 @@ def merge_into(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
     """Apply `merge` to a table, moving rows between partitions as needed. Null or repeated keys are refused."""
     with cached(batch):
         checks.require({"batch": (batch, [checks.Unique(*key), *map(checks.NotNull, key)])})
-        touched = _partitions_of_keys(table, batch, key)
-        table.write(merge(stored_rows(table, touched, batch), batch, key), touched)
+        touched, stored = _affected(table, batch, key)
+        table.write(merge(stored, batch, key), touched)
 
 
 def draft_upsert_newest(table: Table, versions: DataFrame, key: Sequence[str], by: Sequence[str]) -> Draft:
     """Write the partitions that change when each key keeps its greatest row in `by`, whenever that arrived."""
-    with cached(newest(versions, key, by)) as batch:
-        touched = _partitions_of_keys(table, batch, key)
-        stored = stored_rows(table, touched, batch)
-        rivals = stored.join(batch.select(*key), list(key), "semi").unionByName(batch)
-        return table.draft(delete_insert(stored, newest(rivals, key, by), key), touched)
+    touched, stored = _affected(table, versions, key)
+    return table.draft(newest(stored.unionByName(versions), key, by), touched)
 
 
-def _partitions_of_keys(table: Table, batch: DataFrame, key: Sequence[str]) -> set[Partition]:
-    """Where the batch's keys are stored now and where its rows will go. Scans only the table's key."""
-    matches = stored_rows(table, None, batch).join(batch.select(*key), list(key), "semi")
-    return table.partitions_of(matches.unionByName(batch, allowMissingColumns=True))
+def _affected(table: Table, batch: DataFrame, key: Sequence[str]) -> tuple[set[Partition], DataFrame]:
+    """The partitions that hold the batch's keys or will get its rows, and what is stored in them.
+
+    Of all other partitions, only the key is scanned.
+    """
+    matches = stored_rows(table, None, batch).join(batch.select(*key).distinct(), list(key), "semi")
+    touched = table.partitions_of(matches.unionByName(batch, allowMissingColumns=True))
+    return touched, stored_rows(table, touched, batch)
 
 
 def draft_replace_days(table: Table, rows: DataFrame, start: date, end: date) -> Draft:

@@ -5,20 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.session import is_small, materialize, shuffle_partitions
+from martwright.session import is_small, materialize, measured, shuffle_partitions
 
 # Samples only decide how rows are spread over tasks. They never decide which rows are in a result.
 _SEED = 7
 _KEY_SAMPLE_FRACTION = 0.01
 
-# The most hot keys or split points that are ever broadcast.
-MAX_PIECES = 65_536
+# The most hot keys that are ever broadcast.
+MAX_HOT_KEYS = 65_536
 
 _KEEPS_UNMATCHED_RIGHT = ("right", "full")
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", also: Column | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    also: Column | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Equi-join in which any key may be heavy on the left side.
 
@@ -26,13 +31,15 @@ def skew_join(
     `also` is a further condition for a match. The sides must share no column but the keys.
 
     When Spark's estimate says that a side is small, the join is left to Spark. Otherwise the left rows of each hot
-    key are salted over several tasks, and only that key's right rows are repeated for them.
+    key are salted over several tasks, and only that key's right rows are repeated for them. A hot key is spread as
+    widely as its rows were in the input; if each of them matches many rows, set `fans_out` to spread them evenly.
     """
     if is_small(left) or (how not in _KEEPS_UNMATCHED_RIGHT and is_small(right)):
         return _join(left, right, keys, how, also)
 
-    hot = F.broadcast(materialize(_hot_keys(left, keys)))
-    is_hot = F.struct(*keys) == F.col("_hot_key")
+    hot, is_hot = _hot_keys(left, keys)
+    if fans_out:
+        left = left.repartition(shuffle_partitions(left.sparkSession))
     # Salting by input partition spreads exact copies too, and a retried task salts its rows the same way again.
     left_salt = F.zeroifnull(F.spark_partition_id() % F.col("_salts"))
     right_salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_salts") - 1))
@@ -63,55 +70,48 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also
     return joined.select(*keys, *(name for name in joined.columns if name not in keys))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill more than a quarter of a task, with the number of salts that each needs.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The keys that would fill over a quarter of a task, with the salts that each needs, and how to join them.
 
-    Fewer than `pieces` keys can each hold more than one piece of the sample, which bounds the result.
+    Fewer than `pieces` keys can each hold more than one piece of the sample, which bounds the broadcast. The list
+    is stored so that every use of it sees the same keys.
     """
-    pieces = min(4 * shuffle_partitions(rows.sparkSession), MAX_PIECES)
+    pieces = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     counts = rows.select(*keys).sample(_KEY_SAMPLE_FRACTION, _SEED).groupBy(*keys).agg(F.count("*").alias("_rows"))
     salts = F.ceil(F.col("_rows") * pieces / counts.agg(F.sum("_rows")).scalar()).cast("int")
-    return counts.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts")).where(F.col("_salts") > 1)
+    hot = counts.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts")).where(F.col("_salts") > 1)
+    return F.broadcast(materialize(hot)), F.struct(*keys) == F.col("_hot_key")
 
 
 def number_rows(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Add `row_number()` over ascending `order_by` (nulls first), without sorting a heavy group in one task.
+    """Add `row_number()` within each group, without ever sorting a heavy group in one task.
 
-    A bounded sample of rows serves as split points, so a group is cut into ordered slices in proportion to its
-    size and nearly all groups stay whole. Slices are numbered apart, then shifted by the rows in earlier slices.
+    Light groups go through an ordinary window. The heavy ones are sorted across the cluster by ranges, stored so
+    that their positions are fixed, and numbered from those positions.
     """
-    group, place = F.struct(*partition_by), F.struct(*order_by)
-    points = _split_points(rows.select(group.alias("_group"), place.alias("_place")))
-    sliced = rows.join(F.broadcast(points), group == F.col("_group"), "left").select(
-        *rows.columns, F.when(F.isnotnull("_points"), _count_up_to(F.col("_points"), place)).alias("_slice")
+    hot, is_hot = _hot_keys(rows, partition_by)
+    window = Window.partitionBy(*partition_by).orderBy(*order_by)
+    light = rows.join(hot, is_hot, "anti").withColumn(name, F.row_number().over(window))
+
+    order = [*partition_by, *order_by]
+    placed = (
+        rows.join(hot, is_hot, "semi")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
+    return light.unionByName(number_blocks(materialize(placed), partition_by, "_range", "_position", name))
 
-    # A group with n split points has n + 1 slices, so there are at most twice MAX_PIECES offsets.
-    sizes = sliced.where(F.isnotnull("_slice")).groupBy(group.alias("_group"), F.col("_slice").alias("_part")).count()
-    rows_before = F.sum("count").over(Window.partitionBy("_group").orderBy("_part")) - F.col("count")
-    offsets = F.broadcast(sizes.select("_group", "_part", rows_before.alias("_offset")))
-
-    within_slice = F.row_number().over(Window.partitionBy(*partition_by, "_slice").orderBy(*order_by))
-    return (
-        sliced.withColumn("_within", within_slice)
-        .join(offsets, (group == F.col("_group")) & (F.col("_slice") == F.col("_part")), "left")
-        .select(*rows.columns, (F.zeroifnull("_offset") + F.col("_within")).alias(name))
-    )
-
-
-def _split_points(places: DataFrame) -> DataFrame:
-    """Sorted sample places per group, at most MAX_PIECES in all. Stored, so that every use sees the same ones."""
-    most = min(32 * shuffle_partitions(places.sparkSession), MAX_PIECES)
-    fraction = min(1.0, most / 2 / max(places.count(), 1))
-    sample = places.sample(fraction, _SEED).limit(most)
-    return materialize(sample.groupBy("_group").agg(F.sort_array(F.collect_list("_place")).alias("_points")))
 
+def number_blocks(rows: DataFrame, partition_by: Sequence[str], block: str, position: str, name: str) -> DataFrame:
+    """Number each group's rows from 1, given that they lie in ordered blocks at consecutive positions.
 
-def _count_up_to(points: Column, place: Column) -> Column:
-    """How many of the sorted `points` are at or before `place`, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(MAX_PIECES.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(points, count + step - 1) <= place, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    A row's number is its position plus one shift per block, so only the list of a group's blocks is put in order.
+    The number takes the place of the columns `block` and `position`.
+    """
+    located = rows.withColumn("_block", F.struct(*partition_by, block))
+    blocks = located.groupBy("_block").agg(F.count("*").alias("_rows"), F.max(position).alias("_last"))
+    in_order = Window.partitionBy(*[f"_block.{key}" for key in partition_by]).orderBy(f"_block.{block}")
+    shifts = measured(blocks.select("_block", (F.sum("_rows").over(in_order) - F.col("_last")).alias("_shift")))
+    number = F.col(position) + F.col("_shift")
+    return skew_join(located, shifts, ["_block"]).select(*rows.drop(block, position).columns, number.alias(name))

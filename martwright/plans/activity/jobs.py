@@ -37,6 +37,20 @@ def order_versions(source: Source, loaded_before: date | None = None) -> DataFra
     return versions.where(models.loaded_before(loaded_before)) if loaded_before else versions
 
 
+def declared_tests(source: Source) -> checks.Suite:
+    """The domain's 14 tests. Its sources keep every load, so an id has to be unique within a load."""
+    raw_versions, raw_extracts = source.read("raw_order_versions"), source.read("raw_customer_extracts")
+    orders = measured(models.current_orders(models.stg_order_versions(raw_versions)))
+    customers = subscribers.stg_extracts(raw_extracts).distinct()
+    return {
+        "raw_order_versions": (raw_versions, [NotNull("id"), Unique("id", "loaded_at")]),
+        "raw_customer_extracts": (raw_extracts, [NotNull("id"), Unique("id", "extracted_at")]),
+        "stg_orders": (orders, _ORDER_TESTS),
+        "stg_customers": (customers, [NotNull("customer_id"), Unique("customer_id", "extracted_at")]),
+        "daily_orders": (models.daily_orders(orders), _FACT_TESTS),
+    }
+
+
 def refresh(
     versions: DataFrame,
     warehouse: Warehouse,

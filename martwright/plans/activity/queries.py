@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import FINE_TOTAL
-from martwright.operators import history, incremental, reconcile
+from martwright.operators import checks, history, incremental, reconcile
 from martwright.plans.activity import jobs, models, subscribers
 from martwright.plans.activity.models import CUSTOMER_DAY, LOOKBACK_DAYS
+from martwright.session import measured
 from martwright.sources import layouts
 from martwright.sources.raw import FolderSource
 from martwright.sources.warehouse import Warehouse, expose
@@ -65,6 +66,11 @@ def incremental_build(spark: SparkSession, folder: str, earlier_runs: Sequence[d
     return jobs.fact_table(warehouse).read()
 
 
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The failures of each test of the domain's sources, staging models and fact."""
+    return checks.report(jobs.declared_tests(FolderSource(spark, folder)))
+
+
 def lookback_orders(spark: SparkSession, folder: str, last_run: date = LAST_RUN) -> DataFrame:
     """The orders that the next incremental run has to process, with the cutoff taken from the stored fact."""
     versions = _versions(spark, folder)
@@ -174,11 +180,14 @@ def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
     return expose(subscribers.stg_extracts(raw), "activity_stg_customers")
 
 
-def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The subscriber history, with deletions, after one snapshot run per extract."""
+def customer_snapshot(spark: SparkSession, folder: str, runs: int = 6) -> DataFrame:
+    """The subscriber history, with deletions, after a snapshot run for each of the latest `runs` extracts.
+
+    The first run also applies all earlier extracts, so the result does not depend on `runs`.
+    """
     source, warehouse = FolderSource(spark, folder), Warehouse.scratch(spark)
-    extract_times = source.read("raw_customer_extracts").select("extracted_at").distinct().collect()
-    for (extracted_at,) in sorted(extract_times)[:-1]:
+    extract_times = source.read("raw_customer_extracts").select("extracted_at").distinct()
+    for (extracted_at,) in sorted(extract_times.orderBy(F.desc("extracted_at")).head(runs))[:-1]:
         jobs.snapshot(source, warehouse, up_to=extracted_at)
     versions = jobs.snapshot(source, warehouse).read()
     return versions.select(
@@ -196,9 +205,11 @@ def history_by_update_time(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read().select(*_VERSION, "valid_from", "valid_to")
 
 
-def history_by_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def history_by_comparison(
+    spark: SparkSession, folder: str, compared: Sequence[str] = subscribers.TRACKED_COLUMNS
+) -> DataFrame:
     """Store the history by comparing columns, for when update times cannot be trusted."""
-    stored = _backfilled_history(spark, folder, subscribers.HISTORY_BY_COMPARISON)
+    stored = _backfilled_history(spark, folder, history.Snapshot("customer_id", history.ByColumns(compared)))
     return stored.read().select(*_VERSION, "valid_from", "valid_to")
 
 
@@ -217,7 +228,7 @@ def orders_with_subscription_status(spark: SparkSession, folder: str) -> DataFra
     orders = stg_orders(spark, folder).select("order_id", "customer_id", "gross_amount_usd", "updated_at")
     versions = subscribers.HISTORY_WITHOUT_DELETES.versions(stg_customers(spark, folder).distinct())
     statuses = versions.select("customer_id", "subscription_status", "valid_from", "valid_to")
-    matched = history.join_as_of(orders, statuses, "customer_id", at="updated_at")
+    matched = history.join_as_of(measured(orders), statuses, "customer_id", at="updated_at")
     return matched.select(*orders.columns, "subscription_status", "valid_from")
 
 

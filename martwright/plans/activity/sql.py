@@ -1,5 +1,7 @@
 """Subscriber activity stated in DuckDB SQL over the raw tables. The tests hold the queries to it."""
 
+from martwright.plans.report_sql import nulls, repeated_keys, report
+
 _ORDERS_SEEN = """
     SELECT id AS order_id, customer_id, order_date, status AS order_status,
            amount::DECIMAL(28, 6) AS gross_amount_usd, updated_at
@@ -236,3 +238,16 @@ SUBSCRIPTION_TRANSITIONS = f"""
            count(DISTINCT customer_id) AS customers, avg(epoch_us(moved_at) - epoch_us(since)) / 86400e6 AS mean_days
     FROM moves GROUP BY ALL
 """
+
+_TESTED_MODELS = (
+    ("raw_order_versions", "FROM raw_order_versions", "id, loaded_at", ["id"]),
+    ("raw_customer_extracts", "FROM raw_customer_extracts", "id, extracted_at", ["id"]),
+    ("stg_orders", CURRENT_ORDERS, "order_id", ["order_id", "customer_id", "order_date"]),
+    ("stg_customers", f"SELECT DISTINCT * FROM ({STAGED_EXTRACTS})", "customer_id, extracted_at", ["customer_id"]),
+    ("daily_orders", DAILY_ORDERS, "customer_order_key", ["customer_order_key", "customer_id", "order_date"]),
+)
+
+TEST_FAILURES = report(
+    *(repeated_keys(model, rows, key) for model, rows, key, _ in _TESTED_MODELS),
+    *(nulls(model, rows, *required) for model, rows, _, required in _TESTED_MODELS),
+)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import clean_lower
 from martwright.functions.times import SECONDS_PER_DAY, seconds_between
-from martwright.operators.history import ByColumns, ByUpdateTime, Snapshot
+from martwright.operators.history import ByUpdateTime, Snapshot
 from martwright.operators.linking import linked_groups
 
-TRACKED_COLUMNS = ["customer_name", "email", "subscription_status"]
+TRACKED_COLUMNS = ("customer_name", "email", "subscription_status")
 
 HISTORY = Snapshot("customer_id", ByUpdateTime())
 HISTORY_WITHOUT_DELETES = Snapshot("customer_id", ByUpdateTime(), close_deleted=False)
-HISTORY_BY_COMPARISON = Snapshot("customer_id", ByColumns(TRACKED_COLUMNS))
 
 
 def stg_extracts(raw: DataFrame) -> DataFrame:
@@ -41,12 +40,12 @@ def extract_changes(extracts: DataFrame) -> DataFrame:
     )
 
     # From here on there are only a few rows per pair of extracts.
-    calendar = Window.orderBy("extracted_at")
-    sizes = kinds.groupBy("extracted_at").agg(F.sum("ids").alias("ids"))
-    preceding = sizes.select(
-        "extracted_at",
-        F.lag("extracted_at").over(calendar).alias("preceding_at"),
-        F.lag("ids", default=0).over(calendar).alias("preceding_ids"),
+    preceding = Window.orderBy("extract_no").rangeBetween(-1, -1)
+    compared = kinds.withColumn("extract_no", F.dense_rank().over(Window.orderBy("extracted_at"))).withColumns(
+        {
+            "preceding_at": F.max("extracted_at").over(preceding),
+            "preceding_ids": F.zeroifnull(F.sum("ids").over(preceding)),
+        }
     )
     stayed = "if(seen_before_at = preceding_at, ids, 0)"
     measures = {
@@ -59,8 +58,7 @@ def extract_changes(extracts: DataFrame) -> DataFrame:
         "silent": f"sum(if(differs AND NOT advanced, {stayed}, 0))",
         "touched": f"sum(if(NOT differs AND advanced, {stayed}, 0))",
     }
-    compared = kinds.join(preceding, "extracted_at").groupBy("extracted_at")
-    return compared.agg(*[F.expr(measure).alias(name) for name, measure in measures.items()])
+    return compared.groupBy("extracted_at").agg(*[F.expr(measure).alias(name) for name, measure in measures.items()])
 
 
 def status_transitions(history: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def negative_without_refund(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Offer four tables as the revenue fact and judge each column. Only a table without a breach is written."""
+    """Offer four tables as the revenue fact and assess each column. Only a table without a breach is written."""
     daily, warehouse = daily_revenue(spark, folder), Warehouse.scratch(spark)
     candidates = {
         "current": models.revenue(daily),

@@ -1,5 +1,7 @@
 """Finance's results stated in DuckDB SQL over the raw tables. The tests hold the queries to them."""
 
+from martwright.plans.report_sql import failing, nulls, repeated_keys, report, unlisted_values
+
 STAGED_TRANSACTIONS = """
     SELECT transaction_id, customer_id, transaction_date, (amount_cents * 0.01)::DECIMAL(16, 2) AS amount_usd, currency,
            lower(trim(payment_method, ' ')) AS payment_method, lower(trim(t.status, ' ')) AS status, updated_at,
@@ -58,28 +60,20 @@ NUMBERED_REVENUE = f"""
     FROM ({REVENUE})
 """
 
-_PAYMENT_TESTS_OF = """
-    SELECT '{model}', 'not_null', unnest(['transaction_id', 'customer_id', 'transaction_date', '{amount}']),
-           count(*) - unnest([count(transaction_id), count(customer_id), count(transaction_date), count({amount})])
-    FROM ({rows})
-    UNION ALL SELECT '{model}', 'unique', 'transaction_id', count(transaction_id)
-    FROM (SELECT transaction_id FROM ({rows}) GROUP BY transaction_id HAVING count(*) > 1)
-    UNION ALL SELECT '{model}', 'accepted_values', 'status', count(DISTINCT status)
-    FROM ({rows}) WHERE status NOT IN ('completed', 'refunded', 'pending', 'failed')
-"""
+_RAW = "FROM raw_transactions"
+_STATUSES = ("completed", "refunded", "pending", "failed")
+_UNEXPLAINED_LOSSES = f"FROM ({_UNFILTERED_DAILY_REVENUE}) WHERE net_revenue_usd < 0 AND refund_count = 0"
 
-TEST_FAILURES = f"""
-    SELECT *, if(failures = 0, 'pass', 'fail') AS status
-    FROM (
-        {_PAYMENT_TESTS_OF.format(model="source", amount="amount_cents", rows="FROM raw_transactions")}
-        UNION ALL {_PAYMENT_TESTS_OF.format(model="staged", amount="amount_usd", rows=STAGED_TRANSACTIONS)}
-        UNION ALL SELECT 'daily', 'not_null', unnest(['customer_id', 'transaction_date', 'net_revenue_usd']),
-                         count(*) - unnest([count(customer_id), count(transaction_date), count(net_revenue_usd)])
-        FROM ({_UNFILTERED_DAILY_REVENUE})
-        UNION ALL SELECT 'daily', 'negative_without_refund', 'net_revenue_usd', count(*)
-        FROM ({_UNFILTERED_DAILY_REVENUE}) WHERE net_revenue_usd < 0 AND refund_count = 0
-    ) results(model_name, test_name, column_name, failures)
-"""
+TEST_FAILURES = report(
+    nulls("source", _RAW, "transaction_id", "customer_id", "transaction_date", "amount_cents"),
+    repeated_keys("source", _RAW, "transaction_id"),
+    unlisted_values("source", _RAW, "status", *_STATUSES),
+    nulls("staged", STAGED_TRANSACTIONS, "transaction_id", "customer_id", "transaction_date", "amount_usd"),
+    repeated_keys("staged", STAGED_TRANSACTIONS, "transaction_id"),
+    unlisted_values("staged", STAGED_TRANSACTIONS, "status", *_STATUSES),
+    nulls("daily", _UNFILTERED_DAILY_REVENUE, "customer_id", "transaction_date", "net_revenue_usd"),
+    failing("daily", "negative_without_refund", "net_revenue_usd", _UNEXPLAINED_LOSSES),
+)
 
 _LEDGERS = f"""
     legacy AS (

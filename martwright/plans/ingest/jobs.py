@@ -27,16 +27,19 @@ def load_strict(lines: DataFrame, schema: str, warehouse: Warehouse, table: str)
     parsed = materialize(csv_files.parse_declared(lines, schema))
     verdicts = warehouse.store(f"{table}_files", _file_verdicts(lines, parsed, schema))
     loaded_files = verdicts.where(F.col("status") == "loaded").select("file_name", F.lit(True).alias("_is_loaded"))
-    judged = skew_join(parsed, loaded_files, ["file_name"])
-    return _store(judged.where(F.col("_is_loaded") | F.isnotnull("reason")).drop("_is_loaded"), warehouse, table)
+    marked = skew_join(parsed, loaded_files, ["file_name"])
+    return _store(marked.where(F.col("_is_loaded") | F.isnotnull("reason")).drop("_is_loaded"), warehouse, table)
 
 
 def load_folder(
-    folder: str, schema: str, warehouse: Warehouse, table: str, load: Callable[..., DataFrame] = load_typed
+    folder: str, schema: str | None, warehouse: Warehouse, table: str, load: Callable[..., DataFrame] = load_typed
 ) -> DataFrame:
-    """Keep the lines of all files below `folder` as `<table>_lines`, then run one of the loads on them."""
+    """Keep the lines of all files below `folder` as `<table>_lines`, then run one of the loads on them.
+
+    Without a declared `schema`, one is inferred from all records.
+    """
     lines = warehouse.store(f"{table}_lines", csv_files.read_lines(warehouse.spark, folder))
-    return load(lines, schema, warehouse, table)
+    return load(lines, schema or csv_files.infer_schema(lines), warehouse, table)
 
 
 def _store(parsed: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:

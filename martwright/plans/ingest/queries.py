@@ -22,6 +22,11 @@ def typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_typed(order_lines(spark, folder), ORDER_SCHEMA, Warehouse.scratch(spark), ORDER_TABLE)
 
 
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the typed load would set aside, with their line and the reason, to send back to the supplier."""
+    return csv_files.rejected(csv_files.parse_declared(order_lines(spark, folder), ORDER_SCHEMA))
+
+
 def strict_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load each order file completely or not at all; per file, the verdict and the cents that were stored."""
     warehouse = Warehouse.scratch(spark)

@@ -3,7 +3,7 @@
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 
 SPLIT_LINES = f"""
-    SELECT file_name, line_no,
+    SELECT file_name, line_no, line,
            CASE WHEN regexp_full_match(record || ',', '(?:(?:{_FIELD}),)*') THEN
                list_transform(
                    regexp_extract_all(record || ',', '({_FIELD}),', 1),
@@ -27,7 +27,7 @@ _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ORDER_RECORDS = f"""
     {_FILES},
     named AS (
-        SELECT file_name, names, coalesce(len(fields) = len(names), false) AS has_shape,
+        SELECT *, coalesce(len(fields) = len(names), false) AS has_shape,
                nullif(fields[list_position(names, 'id')], '') AS id,
                nullif(fields[coalesce(list_position(names, 'customer_id'), list_position(names, 'user_id'))], '')
                    AS customer_id,
@@ -54,6 +54,14 @@ TYPED_ORDERS = f"""
     FROM typed WHERE names = {_DECLARED_HEADER} AND has_shape AND has_values
 """
 
+REJECTED_RECORDS = f"""
+    WITH {_ORDER_RECORDS}
+    SELECT file_name, line_no, line,
+           CASE WHEN names IS DISTINCT FROM {_DECLARED_HEADER} THEN 'bad_header' WHEN fields IS NULL THEN 'bad_quoting'
+                WHEN NOT has_shape THEN 'bad_field_count' WHEN NOT has_values THEN 'bad_value' END AS reason
+    FROM typed WHERE reason IS NOT NULL
+"""
+
 ORDERS_OF_ALL_LAYOUTS = f"""
     WITH {_ORDER_RECORDS}
     SELECT file_name, id, customer_id, order_date, status, amount_cents, payment_method, coupon_code

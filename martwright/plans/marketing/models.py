@@ -21,7 +21,7 @@ def revenue_by_segment(revenue: DataFrame, segments: DataFrame) -> DataFrame:
 
     A customer has at most one revenue row a day but any number of segment rows, so that is the side to salt.
     """
-    return skew_join(segments, revenue, ["customer_id"], "right").select(
+    return skew_join(segments, revenue, ["customer_id"], "right", fans_out=True).select(
         "transaction_date",
         "customer_id",
         "segment",

@@ -15,11 +15,21 @@ def stg_segments(spark: SparkSession, folder: str) -> DataFrame:
     return expose(models.stg_segments(FolderSource(spark, folder).read("raw_segments")), "marketing_stg_segments")
 
 
-def build(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the revenue fact under its public name, run the marketing build on it, and return the mart."""
+def _built(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.store(finance_jobs.REVENUE, finance_models.revenue(finance.daily_revenue(spark, folder)))
-    return jobs.build(FolderSource(spark, folder), warehouse, finance_jobs.REVENUE)
+    jobs.build(FolderSource(spark, folder), warehouse, finance_jobs.REVENUE)
+    return warehouse
+
+
+def build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the revenue fact under its public name, run the marketing build on it, and return the mart."""
+    return _built(spark, folder).read(jobs.MART)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The failures of each of marketing's tests, on a freshly built mart."""
+    return _built(spark, folder).read(jobs.TEST_RESULTS)
 
 
 def segment_totals(spark: SparkSession, folder: str) -> DataFrame:

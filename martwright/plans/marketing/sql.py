@@ -1,6 +1,7 @@
 """Marketing's results stated in DuckDB SQL over the raw tables. The tests hold the queries to them."""
 
 from martwright.plans.finance.sql import DAILY_REVENUE, REVENUE
+from martwright.plans.report_sql import nulls, repeated_keys, report, unlisted_values
 
 STAGED_SEGMENTS = """
     SELECT * REPLACE (
@@ -14,6 +15,15 @@ REVENUE_BY_SEGMENT = f"""
     FROM ({REVENUE}) LEFT JOIN ({STAGED_SEGMENTS}) s USING (customer_id)
 """
 
+TEST_FAILURES = report(
+    nulls("source", "FROM raw_segments", "customer_id"),
+    repeated_keys("source", "FROM raw_segments", "customer_id"),
+    unlisted_values("source", "FROM raw_segments", "segment", "premium", "standard", "trial"),
+    nulls("stg_segments", STAGED_SEGMENTS, "customer_id", "segment", "acquisition_channel"),
+    repeated_keys("stg_segments", STAGED_SEGMENTS, "customer_id"),
+    nulls("revenue_by_segment", REVENUE_BY_SEGMENT, "customer_id", "transaction_date", "net_revenue_usd"),
+)
+
 SEGMENT_TOTALS = f"""
     SELECT segment, acquisition_channel, sum(net_revenue_usd)::DOUBLE AS total_revenue, count(*) AS customer_days,
            rank() OVER (ORDER BY sum(net_revenue_usd) DESC) AS revenue_rank

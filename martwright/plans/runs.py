@@ -59,7 +59,7 @@ class Attempt:
     @property
     def unfinished(self) -> list[str]:
         """The steps that failed or were skipped in this attempt."""
-        return [name for name, outcome in self.outcomes.items() if outcome.status in (FAILED, SKIPPED)]
+        return sorted(name for name, outcome in self.outcomes.items() if outcome.status in (FAILED, SKIPPED))
 
     def raise_errors(self) -> None:
         """Raise whatever went wrong apart from bad data, once the steps that did not depend on it have run."""

@@ -14,6 +14,7 @@ from martwright.operators.checks import AcceptedValues, Holds, NotNull, Unique
 from martwright.operators.relations import stack
 from martwright.plans.runs import BUILT, FAILED, Attempt, Outcome
 from martwright.plans.sales import models
+from martwright.session import concurrently
 from martwright.sources.raw import RawLayer, Source, land
 from martwright.sources.warehouse import Warehouse
 
@@ -43,42 +44,43 @@ class Model:
     tests: Sequence[checks.Check]
 
 
-MODELS = (
-    Model(
-        "stg_customers",
-        models.stg_customers,
-        reads=["raw_customers"],
-        tests=[*map(NotNull, ["customer_id", "email", "country_code"]), Unique("customer_id")],
-    ),
-    Model("stg_orders", models.stg_orders, reads=["raw_sales_orders"], tests=ORDER_TESTS),
-    Model(
-        "customer_summary",
-        models.customer_summary,
-        reads=["stg_orders"],
-        tests=[*map(NotNull, ["customer_id", "total_completed_orders", "lifetime_spend_usd"]), Unique("customer_id")],
-    ),
-    Model(
-        "daily_sales",
-        models.daily_sales,
-        reads=["stg_orders"],
-        tests=[
-            *map(NotNull, ["order_date", "total_orders", "gross_revenue_usd"]),
-            Unique("order_date"),
-            REVENUE_NON_NEGATIVE,
-        ],
-    ),
-    Model(
-        "dim_customers",
-        models.dim_customers,
-        reads=["stg_customers", "customer_summary"],
-        tests=[
-            *map(NotNull, ["customer_id", "email", "customer_tier"]),
-            Unique("customer_id"),
-            AcceptedValues("customer_tier", models.TIERS),
-        ],
-    ),
+_STG_CUSTOMERS = Model(
+    "stg_customers",
+    models.stg_customers,
+    reads=["raw_customers"],
+    tests=[*map(NotNull, ["customer_id", "email", "country_code"]), Unique("customer_id")],
+)
+_STG_ORDERS = Model("stg_orders", models.stg_orders, reads=["raw_sales_orders"], tests=ORDER_TESTS)
+_CUSTOMER_SUMMARY = Model(
+    "customer_summary",
+    models.customer_summary,
+    reads=["stg_orders"],
+    tests=[*map(NotNull, ["customer_id", "total_completed_orders", "lifetime_spend_usd"]), Unique("customer_id")],
+)
+_DAILY_SALES = Model(
+    "daily_sales",
+    models.daily_sales,
+    reads=["stg_orders"],
+    tests=[
+        *map(NotNull, ["order_date", "total_orders", "gross_revenue_usd"]),
+        Unique("order_date"),
+        REVENUE_NON_NEGATIVE,
+    ],
+)
+_DIM_CUSTOMERS = Model(
+    "dim_customers",
+    models.dim_customers,
+    reads=["stg_customers", "customer_summary"],
+    tests=[
+        *map(NotNull, ["customer_id", "email", "customer_tier"]),
+        Unique("customer_id"),
+        AcceptedValues("customer_tier", models.TIERS),
+    ],
 )
-"""The models, each after those that it reads."""
+
+# A model reads only from earlier layers, so the models of one layer are built side by side.
+_LAYERS = ((_STG_CUSTOMERS, _STG_ORDERS), (_CUSTOMER_SUMMARY, _DAILY_SALES), (_DIM_CUSTOMERS,))
+MODELS = [model for layer in _LAYERS for model in layer]
 
 
 class OnBadRows(Enum):
@@ -98,9 +100,13 @@ def build(source: Source, warehouse: Warehouse, run_id: str, on_bad_rows: OnBadR
     """
     attempt = Attempt(warehouse.table(f"sales.runs.{run_id}"))
     attempt.step("load", partial(_load, source, warehouse))
-    for model in MODELS:
+
+    def run(model: Model) -> None:
         action = partial(_build_model, model, partial(_read, warehouse), warehouse, on_bad_rows)
         attempt.step(model.name, action, after=["load", *model.reads])
+
+    for layer in _LAYERS:
+        concurrently(warehouse.spark, [partial(run, model) for model in layer])
     attempt.raise_errors()
     return attempt
 
@@ -114,19 +120,20 @@ def try_change(changes: Mapping[str, Callable[..., DataFrame]], baseline: Wareho
     unknown = set(changes) - {model.name for model in MODELS}
     if unknown or not changes:
         raise ValueError(f"Name the changed models; unknown: {sorted(unknown)}.")
-    differences: dict[str, DataFrame] = {}
+    rebuilt: list[str] = []
 
     def read(name: str) -> DataFrame:
-        return _read(trial if name in differences else baseline, name)
-
-    for model in MODELS:
-        if model.name in changes or any(name in differences for name in model.reads):
-            changed = dataclasses.replace(model, compute=changes.get(model.name, model.compute))
-            _build_model(changed, read, trial, OnBadRows.KEEP)
-            before, after = _read(baseline, model.name), _read(trial, model.name)
-            shared = [name for name in before.columns if name in after.columns]
-            differing = reconcile.compare_rows(before.select(*shared), after.select(*shared))
-            differences[model.name] = differing.agg(F.count("*").alias("differing_rows"))
+        return _read(trial if name in rebuilt else baseline, name)
+
+    def rebuild(model: Model) -> None:
+        changed = dataclasses.replace(model, compute=changes.get(model.name, model.compute))
+        _build_model(changed, read, trial, OnBadRows.KEEP)
+
+    for layer in _LAYERS:
+        due = [model for model in layer if model.name in changes or set(model.reads) & set(rebuilt)]
+        concurrently(trial.spark, [partial(rebuild, model) for model in due])
+        rebuilt += [model.name for model in due]
+    differences = {name: _differing_rows(_read(baseline, name), _read(trial, name)) for name in rebuilt}
     return trial.store("sales.baseline_differences", stack(differences, "model_name"))
 
 
@@ -138,7 +145,7 @@ def publish_audited_days(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     target = warehouse.table(PUBLISHED_ORDERS, partition_by="order_date")
     candidate = target.draft(orders)
-    bad_rows = F.count(checks.FAILED_TESTS)
+    bad_rows = F.count_if(~F.col("is_sound"))
     days = (
         checks.flag(candidate.read(), ORDER_TESTS)
         .groupBy("order_date")
@@ -157,6 +164,12 @@ def _read(warehouse: Warehouse, name: str) -> DataFrame:
     return RawLayer(warehouse).read(name) if name in SOURCES else warehouse.read(f"sales.{name}")
 
 
+def _differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    shared = [name for name in before.columns if name in after.columns]
+    differing = reconcile.compare_rows(before.select(*shared), after.select(*shared))
+    return differing.agg(F.count("*").alias("differing_rows"))
+
+
 def _load(source: Source, warehouse: Warehouse) -> Outcome:
     raw = land(source, warehouse, SOURCES)
     suite = {name: (raw.read(name), tests) for name, tests in SOURCE_TESTS.items()}
@@ -177,12 +190,12 @@ def _build_model(
 
     has_failures = not results.where(F.col("failures") > 0).isEmpty()
     sound, bad = checks.quarantine(rows if has_failures else rows.limit(0), model.tests)
-    bad_rows = warehouse.store(f"sales.quarantine.{model.name}", bad).count()
-    good_rows = rows.count() - bad_rows
+    quarantined = warehouse.store(f"sales.quarantine.{model.name}", bad)
     if not has_failures:
         draft.publish()
-    elif on_bad_rows is OnBadRows.QUARANTINE:
+        return Outcome(BUILT, rows.count(), 0)
+
+    if on_bad_rows is OnBadRows.QUARANTINE:
         table.write(sound)
-    else:
-        return Outcome(FAILED, good_rows, bad_rows)
-    return Outcome(BUILT, good_rows, bad_rows)
+    bad_rows = quarantined.count()
+    return Outcome(FAILED if on_bad_rows is OnBadRows.STOP else BUILT, rows.count() - bad_rows, bad_rows)

@@ -81,6 +81,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return results.where(F.concat_ws(" ", "model_name", "test_name", "column_name").isin(wanted))
 
 
+def quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged orders that a build would quarantine, each with all the tests that it fails."""
+    _, bad = checks.quarantine(stg_orders(spark, folder), jobs.ORDER_TESTS)
+    return bad
+
+
 def negative_revenue_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days whose gross revenue is below zero."""
     days = models.daily_sales(stg_orders(spark, folder))
@@ -120,7 +126,7 @@ def active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated percentiles of lifetime spend per country, for judging the tier thresholds."""
+    """Estimated percentiles of lifetime spend per country, for choosing the tier thresholds."""
     customers = models.dim_customers(stg_customers(spark, folder), customer_summary(spark, folder))
     estimates = sketches.percentiles(customers, "country_code", "lifetime_spend_usd", [25, 50, 75, 90, 99])
     return estimates.selectExpr("country_code", "pct", "row_count AS customers", "lifetime_spend_usd AS spend_usd")

@@ -1,7 +1,9 @@
 """The results of web sales stated in DuckDB SQL over the raw tables. The tests hold the queries to them."""
 
+from martwright.plans.report_sql import failing, nulls, repeated_keys, report, unlisted_values
+
 TIER_OF = "if({spend} >= 200, 'Gold', if({spend} >= 75, 'Silver', if({spend} > 0, 'Bronze', 'Prospect')))"
-_STATUSES = "('completed', 'returned', 'pending', 'cancelled')"
+_STATUSES = ("completed", "returned", "pending", "cancelled")
 
 STAGED_CUSTOMERS = """
     SELECT id AS customer_id, first_name, last_name, trim(first_name, ' ') || ' ' || trim(last_name, ' ') AS full_name,
@@ -47,7 +49,7 @@ NEGATIVE_REVENUE_DAYS = f"SELECT order_date, gross_revenue_usd FROM ({DAILY_SALE
 
 ORDERS_WITH_CARD_FLAG = f"SELECT *, if(payment_method = 'credit_card', 1, 0) AS is_credit_card FROM ({STAGED_ORDERS})"
 
-_JUDGED_ORDERS = f"""
+_TESTED_ORDERS = f"""
     SELECT *, coalesce(order_status IN {_STATUSES} AND count(order_id) OVER (PARTITION BY order_id) = 1
                        AND customer_id IS NOT NULL AND order_date IS NOT NULL AND order_amount_usd IS NOT NULL,
                        false) AS is_good
@@ -55,7 +57,7 @@ _JUDGED_ORDERS = f"""
 """
 
 BUILD_STATUSES = f"""
-    WITH orders AS ({_JUDGED_ORDERS}),
+    WITH orders AS ({_TESTED_ORDERS}),
     customers AS (SELECT email IS NOT NULL AND country IS NOT NULL AS is_good FROM raw_customers),
     days AS (
         SELECT sum(if(order_status = 'completed', order_amount_usd, 0)) >= 0 AS is_good
@@ -80,34 +82,32 @@ PUBLISHED_DAYS = f"""
     SELECT order_date, count(*) AS row_count, count(*) FILTER (NOT is_good) AS bad_rows,
            if(bad_rows = 0, 'published', 'held') AS status, if(bad_rows = 0, row_count, 0) AS published_rows,
            if(bad_rows = 0, sum(order_amount_usd), 0)::DECIMAL(28, 2) AS published_usd
-    FROM ({_JUDGED_ORDERS}) GROUP BY order_date
+    FROM ({_TESTED_ORDERS}) GROUP BY order_date
 """
 
-_REQUIRED_COLUMNS = (
-    ("stg_customers", STAGED_CUSTOMERS, ["email", "country_code"]),
-    ("stg_orders", STAGED_ORDERS, ["order_id", "customer_id", "order_date", "order_status", "order_amount_usd"]),
-    ("customer_summary", CUSTOMER_SUMMARY, ["customer_id", "lifetime_spend_usd"]),
-    ("daily_sales", DAILY_SALES, ["order_date", "gross_revenue_usd"]),
-    ("dim_customers", CUSTOMER_DIMENSION, ["email"]),
-)
-_NULL_COUNTS = " UNION ALL ".join(
-    f"SELECT '{model}', 'not_null', '{column}', count(*) FROM ({rows}) WHERE {column} IS NULL"
-    for model, rows, columns in _REQUIRED_COLUMNS
-    for column in columns
-)
-
-TEST_FAILURES = f"""
-    SELECT *, if(failures = 0, 'pass', 'fail') AS status
-    FROM (
-        {_NULL_COUNTS}
-        UNION ALL SELECT 'stg_orders', 'unique', 'order_id', count(id)
-        FROM (SELECT id FROM raw_sales_orders GROUP BY id HAVING count(*) > 1)
-        UNION ALL SELECT 'stg_orders', 'accepted_values', 'order_status', count(DISTINCT order_status)
-        FROM ({STAGED_ORDERS}) WHERE order_status NOT IN {_STATUSES}
-        UNION ALL SELECT 'daily_sales', 'non_negative', 'gross_revenue_usd', count(*) FROM ({NEGATIVE_REVENUE_DAYS})
-    ) results(model_name, test_name, column_name, failures)
+QUARANTINED_ORDERS = f"""
+    SELECT * EXCLUDE (is_good), concat_ws('; ',
+               if(order_id IS NULL, 'not_null(order_id)', NULL),
+               if(customer_id IS NULL, 'not_null(customer_id)', NULL),
+               if(order_date IS NULL, 'not_null(order_date)', NULL),
+               if(order_status IS NULL, 'not_null(order_status)', NULL),
+               if(order_amount_usd IS NULL, 'not_null(order_amount_usd)', NULL),
+               if(count(order_id) OVER (PARTITION BY order_id) > 1, 'unique(order_id)', NULL),
+               if(order_status NOT IN {_STATUSES}, 'accepted_values(order_status)', NULL)) AS failed_tests
+    FROM ({_TESTED_ORDERS}) WHERE NOT is_good
 """
 
+TEST_FAILURES = report(
+    nulls("stg_customers", STAGED_CUSTOMERS, "email", "country_code"),
+    nulls("stg_orders", STAGED_ORDERS, "order_id", "customer_id", "order_date", "order_status", "order_amount_usd"),
+    repeated_keys("stg_orders", STAGED_ORDERS, "order_id"),
+    unlisted_values("stg_orders", STAGED_ORDERS, "order_status", *_STATUSES),
+    nulls("customer_summary", CUSTOMER_SUMMARY, "customer_id", "lifetime_spend_usd"),
+    nulls("daily_sales", DAILY_SALES, "order_date", "gross_revenue_usd"),
+    failing("daily_sales", "non_negative", "gross_revenue_usd", NEGATIVE_REVENUE_DAYS),
+    nulls("dim_customers", CUSTOMER_DIMENSION, "email"),
+)
+
 TIER_MIGRATION = f"""
     WITH customer_months AS (
         SELECT id, unnest(generate_series(DATE '2025-01-01', DATE '2025-04-01', INTERVAL 1 MONTH))::DATE AS tier_month

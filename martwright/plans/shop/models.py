@@ -125,7 +125,7 @@ def with_item_totals(staged_orders: DataFrame, priced: DataFrame) -> DataFrame:
 def orders(staged_orders: DataFrame, priced: DataFrame) -> DataFrame:
     """The order mart: item totals, and each order's place among its customer's by date (nulls last), then id."""
     place = "customer_order_number"
-    numbered = number_rows(staged_orders, ["customer_id"], [F.isnull("order_date"), "order_date", "order_id"], place)
+    numbered = number_rows(staged_orders, ["customer_id"], [F.asc_nulls_last("order_date"), "order_id"], place)
     mart = with_item_totals(numbered, priced)
     return mart.select(*mart.drop(place).columns, place)
 

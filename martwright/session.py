@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONCURRENT_JOBS = 8
@@ -53,11 +53,12 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` for the actions inside the block. Blocks lost with an executor are recomputed."""
-    df.persist()
+    was_cached = df.is_cached
     try:
-        yield df
+        yield df.persist()
     finally:
-        df.unpersist()
+        if not was_cached:
+            df.unpersist()
 
 
 def is_small(df: DataFrame) -> bool:
@@ -75,10 +76,14 @@ def measured(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def literal_array(rows: Iterable[Mapping[str, Any]], schema: str) -> Column:
+    """A handful of rows, such as labels or statuses, as a constant array of structs."""
+    return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A handful of rows, such as labels or statuses, as a DataFrame that needs no Python worker."""
-    records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    """A handful of rows as a DataFrame that needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, schema)))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:

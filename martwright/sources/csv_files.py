@@ -6,15 +6,18 @@ a bad line never affects the next.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from martwright.functions.csv import field_at, read_value, split_record, without_carriage_return
-from martwright.operators.skew import skew_join
-from martwright.session import measured
+from martwright.functions.text import quoted
+from martwright.operators.skew import number_blocks, skew_join
+from martwright.session import materialize, measured
 
 # Why a record is rejected; the first reason that applies is given.
 BAD_HEADER = "bad_header"
@@ -39,22 +42,24 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line")
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn `scan_text` into a table of lines, without bringing a file's lines together.
+def with_positions(text: DataFrame) -> DataFrame:
+    """`scan_text` with each line's `position`. A task reads a block from start to end, which gives their order."""
+    return text.withColumn("position", F.monotonically_increasing_id())
 
-    A task reads a block from start to end, so a line's number is its position there plus a shift per block.
+
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Turn `with_positions` into a table of lines.
+
+    The rows must be stored or cached, because a second scan may split the files differently, for one when the
+    cluster has lost executors in between.
     """
-    placed = text.withColumn("position", F.monotonically_increasing_id())
-    blocks = placed.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
-    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("last")
-    shifts = measured(blocks.select("file_name", "block", shift.alias("shift")))
-    shifted = skew_join(placed, shifts, ["file_name", "block"])
-    return shifted.selectExpr("file_name", "position + shift AS line_no", "line")
+    numbered = number_blocks(positioned, ["file_name"], "block", "position", "line_no")
+    return numbered.select("file_name", "line_no", "line")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The table of lines of all files below `folder`."""
-    return number_lines(scan_text(spark.read, folder))
+    return number_lines(materialize(with_positions(scan_text(spark.read, folder))))
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -103,25 +108,28 @@ def _parse(lines: DataFrame, usable_headers: DataFrame, schema: str, former_name
     indexes = [F.coalesce(index_of(name), index_of(former_names.get(name, name))) for name in columns.names]
     layouts = usable_headers.select("file_name", F.size("names").alias("width"), F.array(*indexes).alias("indexes"))
 
-    values, has_bad_value = [], F.lit(False)
+    # Texts, values and the reason are separate projections so that each field is picked and typed only once.
+    texts, values, unreadable, record = {}, {}, [], []
     for position, column in enumerate(columns):
-        text = field_at(F.col("fields"), F.col("indexes")[position])
-        value = read_value(text, column.dataType)
-        values.append(value.alias(column.name))
-        has_bad_value |= text.isNotNull() & value.isNull()
+        text, value = f"text_{position}", f"value_{position}"
+        texts[text] = field_at(F.col("fields"), F.col("indexes")[position])
+        values[value] = read_value(F.col(text), column.dataType)
+        unreadable.append(F.isnotnull(text) & F.isnull(value))
+        record.append(F.col(value).alias(column.name))
     reason = (
         F.when(F.isnull("width"), BAD_HEADER)
         .when(F.isnull("fields"), BAD_QUOTING)
         .when(F.size("fields") != F.col("width"), BAD_FIELD_COUNT)
-        .when(has_bad_value, BAD_VALUE)
+        .when(reduce(or_, unreadable), BAD_VALUE)
     )
-    placed = skew_join(records(lines), measured(layouts), ["file_name"])
-    return placed.select("file_name", "line_no", "line", reason.alias("reason"), *values)
+    typed = skew_join(records(lines), measured(layouts), ["file_name"]).withColumns(texts).withColumns(values)
+    parsed = typed.select("file_name", "line_no", "line", reason.alias("reason"), F.struct(*record).alias("record"))
+    return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed records, behind their `file_name`."""
-    return parsed.where(F.isnull("reason")).drop("line_no", "line", "reason")
+    return parsed.where(F.isnull("reason")).select("file_name", "record.*")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -134,27 +142,41 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Only records that have as many fields as the header count. A column without values is a string.
     """
-    file_headers = measured(headers(lines))
-    columns = file_headers.select(
+    return _fitting_types(lines).select(
+        "file_name", (F.col("index") + 1).alias("column_no"), "column_name", _narrowest_type(), "filled"
+    )
+
+
+def infer_schema(lines: DataFrame) -> str:
+    """One schema for all files: every named column, with the narrowest type that fits its values in all of them."""
+    columns = (
+        _fitting_types(lines)
+        .where(F.col("column_name") != "")
+        .groupBy("column_name")
+        .agg(F.min("index").alias("index"), *[F.every(name).alias(name) for name in INFERRED_TYPES])
+        .select("index", "column_name", _narrowest_type())
+    )
+    return ", ".join(
+        f"{quoted(name)} {INFERRED_TYPES.get(kind, T.StringType()).simpleString()}"
+        for _, name, kind in sorted(columns.collect())
+    )
+
+
+def _narrowest_type() -> Column:
+    return F.coalesce(*[F.when(F.col(name), name) for name in INFERRED_TYPES], F.lit("string")).alias("inferred_type")
+
+
+def _fitting_types(lines: DataFrame) -> DataFrame:
+    """Per file and header field: `filled`, and under each type's name whether all values fit it."""
+    columns = headers(lines).select(
         "file_name", F.size("names").alias("width"), F.posexplode("names").alias("index", "column_name")
     )
     cells = records(lines).select(
         "file_name", F.size("fields").alias("width"), F.posexplode("fields").alias("index", "text")
     )
-    inferred = F.coalesce(
-        *[
-            F.when(F.every(read_value(F.col("text"), data_type).isNotNull()), name)
-            for name, data_type in INFERRED_TYPES.items()
-        ]
-    )
+    fits = [F.every(read_value(F.col("text"), kind).isNotNull()).alias(name) for name, kind in INFERRED_TYPES.items()]
     # Grouping by the record's own width leaves only one row per file, width and column to join to the headers.
     found = (
-        cells.where(F.col("text") != "")
-        .groupBy("file_name", "width", "index")
-        .agg(inferred.alias("inferred_type"), F.count("*").alias("filled"))
-    )
-    return (
-        columns.join(found, ["file_name", "width", "index"], "left")
-        .fillna({"inferred_type": "string", "filled": 0})
-        .selectExpr("file_name", "index + 1 AS column_no", "column_name", "inferred_type", "filled")
+        cells.where(F.col("text") != "").groupBy("file_name", "width", "index").agg(F.count("*").alias("filled"), *fits)
     )
+    return columns.join(found, ["file_name", "width", "index"], "left").fillna({"filled": 0})

@@ -3,11 +3,10 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martwright.operators.skew import skew_join
-from martwright.session import measured, shuffle_partitions
+from martwright.operators.skew import number_blocks
+from martwright.session import shuffle_partitions
 
 # Spark numbers its part files with five digits, so name order is row order up to this many files.
 MAX_SORTED_FILES = 100_000
@@ -38,14 +37,6 @@ def write_sorted(rows: DataFrame, path: str, order_by: Sequence[str]) -> DataFra
 
 
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Put each row's place, from 1, in front of a Parquet scan, taking the files in name order.
-
-    The place is the row's index in its file plus the sizes of the earlier files, so only the list of files is
-    ever put in a single order.
-    """
+    """Put each row's place, from 1, in front of a Parquet scan, taking the files in name order."""
     placed = scan.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    sizes = placed.groupBy("_file").agg(F.count("*").alias("_rows"))
-    rows_before = F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")
-    offsets = measured(sizes.select("_file", rows_before.alias("_offset")))
-    place = F.col("_offset") + F.col("_index") + 1
-    return skew_join(placed, offsets, ["_file"], "inner").select(place.alias(name), *scan.columns)
+    return number_blocks(placed, [], "_file", "_index", name).select(name, *scan.columns)

@@ -17,6 +17,7 @@ import dataclasses
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.text import quoted
 from martwright.session import is_small, scratch_path
 from martwright.sources import files
 
@@ -46,6 +48,7 @@ class Release:
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=lambda: StructType().jsonValue())
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -123,8 +126,8 @@ class Table:
         When part of the table stays, new columns are added to it and read as null in the rows that stay.
         """
         release = self.release()
-        if replacing is not None:
-            _widened(StructType.fromJson(release.schema), rows.schema)
+        if replacing is not None and release.number:
+            self._require_compatible(release, rows.schema)
         for column in release.notes.get("required", []):
             refusal = F.raise_error(F.lit(f"The required column {column} is null."))
             rows = rows.withColumn(column, F.coalesce(column, refusal))
@@ -149,12 +152,28 @@ class Table:
         """Publish new notes over the same rows."""
         Draft(self, StructType(), [], replacing=()).publish(**notes)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have scattered over several folders. No row changes."""
+        release = self.release()
+        scattered = {value for value, folders in Counter(map(_partition_of, release.folders)).items() if folders > 1}
+        if scattered:
+            dataclasses.replace(self, partition_by=release.partition_by).write(self.read(scattered), scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or never published writes. Ask only while no job is writing the table."""
         used = {folder.split("/")[0] for folder in self.release().folders}
         written = files.list_names(self.spark, f"{self.path}/write=*")
         return [f"{self.path}/{name}" for name in written if name not in used]
 
+    def _require_compatible(self, release: Release, schema: StructType) -> None:
+        """Rows can only join stored ones that are partitioned alike and have the same types."""
+        if release.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {release.partition_by}, not by {self.partition_by}.")
+        types = {column.name: column.dataType for column in StructType.fromJson(release.schema)}
+        retyped = [column.name for column in schema if types.get(column.name, column.dataType) != column.dataType]
+        if retyped:
+            raise TypeError(f"Changing the type of {', '.join(retyped)} needs a full rebuild of the table.")
+
     def _grouped_by_partition(self, rows: DataFrame) -> DataFrame:
         """One file per partition for a small write; otherwise full-sized files, with large partitions split."""
         if is_small(rows):
@@ -187,7 +206,7 @@ class Draft:
         if self.replacing is not None:
             schema = _widened(StructType.fromJson(previous.schema), schema)
             folders = [name for name in previous.folders if _partition_of(name) not in self.replacing] + folders
-        release = Release(previous.number + 1, schema.jsonValue(), folders, previous.notes | notes)
+        release = Release(previous.number + 1, schema.jsonValue(), table.partition_by, folders, previous.notes | notes)
         target = f"{table.path}/_releases/{release.number:010d}.json"
         files.create_text(table.spark, target, json.dumps(dataclasses.asdict(release)), via_folder=table.path)
 
@@ -201,7 +220,7 @@ def expose(df: DataFrame, name: str) -> DataFrame:
 
 def _scan(table: Table, folders: list[str], schema: StructType) -> DataFrame:
     reader = table.spark.read.schema(schema).option("basePath", table.path)
-    return reader.parquet(*[f"{table.path}/{folder}" for folder in folders]).select(*schema.names)
+    return reader.parquet(*[f"{table.path}/{folder}" for folder in folders]).select(*map(quoted, schema.names))
 
 
 def _partition_of(folder: str) -> Partition:
@@ -210,9 +229,4 @@ def _partition_of(folder: str) -> Partition:
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A stored column cannot change its type."""
-    types = {column.name: column.dataType for column in stored}
-    retyped = [column.name for column in incoming if types.get(column.name, column.dataType) != column.dataType]
-    if retyped:
-        raise TypeError(f"Changing the type of {', '.join(retyped)} needs a full rebuild of the table.")
-    return StructType([*stored, *(column for column in incoming if column.name not in types)])
+    return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])

@@ -193,8 +193,8 @@ class CsvIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with (
-            cached(csv_files.number_lines(batch)) as lines,
-            cached(csv_files.parse_declared(lines, self.schema)) as parsed,
+            cached(csv_files.with_positions(batch)) as text,
+            cached(csv_files.parse_declared(csv_files.number_lines(text), self.schema)) as parsed,
         ):
             append_once(self.warehouse.table(f"{self.name}_rejects"), csv_files.rejected(parsed), batch_id)
             append_once(self.table, csv_files.accepted(parsed), batch_id)

@@ -6,9 +6,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.session import shuffle_partitions
 from martwright.streaming.runner import StreamJob
 
-LINES_PER_PIECE = 1_000_000
+MIN_LINES_PER_PIECE = 2_000
 
 
 def split_at(rows: DataFrame, arrival: Column, cuts: Sequence[Column]) -> list[DataFrame]:
@@ -27,9 +28,8 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 
     A long file lands as several pieces, each below a copy of its header, so that no task writes all of it.
     """
-    pieces = lines.select(
-        F.md5("file_name").alias("file"), F.expr(f"line_no DIV {LINES_PER_PIECE}").alias("piece"), "line_no", "line"
-    )
+    piece_size = max(MIN_LINES_PER_PIECE, lines.count() // (4 * shuffle_partitions(lines.sparkSession)))
+    pieces = lines.selectExpr("md5(file_name) AS file", f"line_no DIV {piece_size} AS piece", "line_no", "line")
     first_lines = pieces.where(F.col("line_no") == 1).drop("piece")
     headers = pieces.select("file", "piece").distinct().join(first_lines, "file", "left")
     restored = headers.fillna({"line_no": 1, "line": ""}).unionByName(pieces.where(F.col("line_no") > 1))

@@ -52,6 +52,17 @@ def test_csv_files_are_loaded_shown_and_their_superseded_folder_is_listed(run, t
     assert "bad_value" in printed and "first" in printed and printed.count("raw/a/write=") == 1
 
 
+def test_a_change_is_tried_and_compared_with_the_baseline(run, tmp_path):
+    change = "martwright.plans.sales.models:stg_orders_with_card_flag"
+    compare = ["compare", "sales.daily_sales", "--legacy-warehouse", tmp_path / "trial"]
+    assert run("sales", "--run-id", "monday", "--on-bad-rows", "keep") == 0
+    assert run("try-change", "stg_orders", change, "--trial", tmp_path / "trial") == 0
+    assert run(*compare) == 0
+    assert run("sales", "--run-id", "tuesday") == 1
+    assert run("sales", "--run-id", "tuesday", "--on-bad-rows", "quarantine") == 0
+    assert run(*compare) == 1
+
+
 def test_a_stream_catches_up_and_stops(run, warehouse, odd_folder, tmp_path):
     pq.write_to_dataset(pq.read_table(f"{odd_folder}/raw_transactions.parquet"), tmp_path / "landing")
     assert run("stream", "segment-revenue", tmp_path / "landing") == 0

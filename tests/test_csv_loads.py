@@ -64,6 +64,25 @@ def test_evolving_load_finds_columns_by_name(warehouse, folder):
     assert bag(loaded.drop("file_name")) == bag([*SOUND_ROWS, ("c", "c", 3), (None, "u", 4)])
 
 
+def test_an_inferred_schema_fits_the_values_of_all_files_under_any_column_names(warehouse, tmp_path):
+    delivered = tmp_path / "seeds"
+    delivered.mkdir()
+    (delivered / "a.csv").write_text("Line,unit.price,Opened At,reason,month\n1,2,2025-01-01,True,2025-01\n")
+    (delivered / "b.csv").write_text("line,unit.price,opened at,reason,month,`\n2,2.5,2025-01-02T03:04:05,,,\n")
+    loaded = jobs.load_folder(str(delivered), None, warehouse, "raw.seeds", jobs.load_evolving).drop("file_name")
+    assert loaded.dtypes == [
+        ("line", "int"),
+        ("unit.price", "double"),
+        ("opened at", "timestamp_ntz"),
+        ("reason", "boolean"),
+        ("month", "string"),
+        ("`", "string"),
+    ]
+    assert bag(loaded) == bag(
+        [(1, 2.0, "2025-01-01 00:00:00", True, "2025-01", None), (2, 2.5, "2025-01-02 03:04:05", None, None, None)]
+    )
+
+
 @pytest.mark.parametrize("size", ["small", "large"])
 def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(request, spark, tmp_path, size):
     if size == "large":

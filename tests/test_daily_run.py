@@ -31,7 +31,8 @@ def test_a_stale_feed_holds_back_only_its_dependents_until_it_has_loaded(source_
     second = DailyRun(caught_up, warehouse, NOON).attempt()
     assert {name for name, outcome in second.outcomes.items() if outcome.status == "built"} == set(first.unfinished)
     assert [files_below(warehouse.path(domain)) for domain in ("shop", "sales", "activity")] == finished
-    assert bag(warehouse.read("marketing.revenue_by_segment").select("segment", "net_revenue_usd")) == bag([("trial", 2)])
+    mart = warehouse.read("marketing.revenue_by_segment")
+    assert bag(mart.select("segment", "net_revenue_usd")) == bag([("trial", 2)])
 
 
 def test_the_retry_finishes_the_sample_day(spark, sample_folder):

@@ -72,7 +72,8 @@ def test_a_heavy_value_is_found_wherever_its_rows_lie(spark):
 
 
 def test_spend_percentiles_are_spends_within_one_percent_of_their_rank(spark, folder):
-    spends = dict(sql_rows(folder, f"SELECT country_code, list(lifetime_spend_usd) FROM ({CUSTOMER_DIMENSION}) GROUP BY 1"))
+    by_country = f"SELECT country_code, list(lifetime_spend_usd) FROM ({CUSTOMER_DIMENSION}) GROUP BY 1"
+    spends = dict(sql_rows(folder, by_country))
     rows = sales.spend_percentiles(spark, folder).collect()
     assert bag(row[:2] for row in rows) == bag((country, pct) for country in spends for pct in (25, 50, 75, 90, 99))
     for country, pct, customers, spend in rows:
@@ -143,7 +144,8 @@ def test_the_regression_learns_what_mean_amounts_cannot_tell(spark, source_of):
     payment_counts = {"trial": 1, "standard": 4, "premium": 16}
     segments = [{"customer_id": f"c{number}", "segment": SEGMENTS[number % 3]} for number in range(450)]
     payments = [row | {"amount_cents": 500} for row in segments for _ in range(payment_counts[row["segment"]])]
-    predictions = marketing.segment_prediction(spark, source_of(raw_transactions=payments, raw_segments=segments).folder)
+    source = source_of(raw_transactions=payments, raw_segments=segments)
+    predictions = marketing.segment_prediction(spark, source.folder)
     assert predictions.where(F.col("predicted_segment") != F.col("known_segment")).isEmpty()
 
 

@@ -115,7 +115,12 @@ def test_a_stopped_run_leaves_the_history_readable_and_can_be_repeated(spark, st
 @pytest.fixture
 def periods(spark):
     just_after = day(2) + timedelta(microseconds=1)
-    rows = [("a", "x", day(2), day(4)), ("a", "y", day(4), day(4)), ("a", None, day(4), None), ("b", "x", just_after, day(5))]
+    rows = [
+        ("a", "x", day(2), day(4)),
+        ("a", "y", day(4), day(4)),
+        ("a", None, day(4), None),
+        ("b", "x", just_after, day(5)),
+    ]
     return frame(spark, "id string, status string, valid_from timestamp_ntz, valid_to timestamp_ntz", rows)
 
 

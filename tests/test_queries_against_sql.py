@@ -41,6 +41,7 @@ EXPECTED = {
     activity.stg_orders: activity_sql.CURRENT_ORDERS,
     activity.daily_orders: activity_sql.DAILY_ORDERS,
     activity.incremental_build: activity_sql.INCREMENTAL_DAILY_ORDERS,
+    activity.quality_report: activity_sql.TEST_FAILURES,
     activity.lookback_orders: activity_sql.LOOKBACK_ORDERS,
     activity.delete_insert: activity_sql.FACT_AFTER_DELETE_INSERT,
     activity.append_new_columns: activity_sql.FACT_WITH_RETURNED_ORDERS,
@@ -68,6 +69,7 @@ EXPECTED = {
     sales.customer_summary: sales_sql.CUSTOMER_SUMMARY,
     sales.dim_customers: sales_sql.CUSTOMER_DIMENSION,
     sales.daily_sales: sales_sql.DAILY_SALES,
+    sales.quarantined_orders: sales_sql.QUARANTINED_ORDERS,
     sales.negative_revenue_days: sales_sql.NEGATIVE_REVENUE_DAYS,
     sales.audited_publish: sales_sql.PUBLISHED_DAYS,
     sales.tier_migration: sales_sql.TIER_MIGRATION,
@@ -88,10 +90,12 @@ EXPECTED = {
     finance.daily_agreement: finance_sql.DAILY_AGREEMENT,
     finance.differing_rows: finance_sql.DIFFERING_ROWS,
     marketing.build: marketing_sql.REVENUE_BY_SEGMENT,
+    marketing.quality_report: marketing_sql.TEST_FAILURES,
     marketing.segment_totals: marketing_sql.SEGMENT_TOTALS,
     marketing.stg_segments: marketing_sql.STAGED_SEGMENTS,
     marketing.cohort_revenue: marketing_sql.COHORT_REVENUE,
     ingest.typed_load: ingest_sql.TYPED_ORDERS,
+    ingest.rejected_records: ingest_sql.REJECTED_RECORDS,
     ingest.strict_load: ingest_sql.FILE_VERDICTS,
     ingest.evolving_load: ingest_sql.ORDERS_OF_ALL_LAYOUTS,
     ingest.inferred_schema: ingest_sql.INFERRED_TYPES,

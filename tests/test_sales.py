@@ -38,7 +38,7 @@ def test_a_clean_build_runs_all_31_tests(source_of, warehouse):
 def test_a_restart_builds_only_what_is_missing_and_quarantines_bad_rows(source_of, warehouse):
     source = source_of(raw_customers=CUSTOMERS, raw_sales_orders=[*ORDERS, BAD_ORDER])
     first = jobs.build(source, warehouse, "monday")
-    assert first.unfinished == ["stg_orders", "customer_summary", "daily_sales", "dim_customers"]
+    assert first.unfinished == ["customer_summary", "daily_sales", "dim_customers", "stg_orders"]
     assert not warehouse.table("sales.stg_orders").exists()
 
     finished = files_below(warehouse.path("sales.stg_customers")) | files_below(warehouse.path("raw"))
@@ -84,4 +84,5 @@ def test_a_held_day_keeps_what_was_published_for_it_before(spark, warehouse):
     redelivery = frame(spark, "raw_sales_orders", [*ORDERS, BAD_ORDER]).withColumn("amount_cents", F.lit(700))
     audit = jobs.publish_audited_days(models.stg_orders(redelivery), warehouse)
     assert bag(audit) == bag([("2025-01-01", 1, 0, "published"), ("2025-01-02", 2, 1, "held")])
-    assert bag(warehouse.read(jobs.PUBLISHED_ORDERS).select("order_id", "order_amount_usd")) == bag([("1", 7), ("2", 1)])
+    published = warehouse.read(jobs.PUBLISHED_ORDERS)
+    assert bag(published.select("order_id", "order_amount_usd")) == bag([("1", 7), ("2", 1)])

@@ -19,7 +19,7 @@ def staged(source_of, warehouse):
             ("stores/s.csv", 3, "2,Yard,2079-10-27T23:59:59.9999,n/a\r"),
         ],
         raw_products=[("toast", "Toast", "food", 1100, None), ("tea", "Tea", "beverage", 400, None)],
-        raw_supplies=[("bread", "", 450, True, "toast"), ("cup", "", 350, False, "tea"), ("leaf", "", 500, True, "tea")],
+        raw_supplies=[("bun", "", 450, True, "toast"), ("cup", "", 350, False, "tea"), ("leaf", "", 500, True, "tea")],
         raw_shop_orders=[
             ("b-both", "regular", "2025-01-01 08:00", "1", 1500, 100, 1600),
             ("a-food", "regular", "2025-01-01 23:59:59.999999", "1", 1100, 0, 1100),

@@ -31,7 +31,8 @@ def largest_task_share(df):
 @pytest.mark.parametrize("input_partitions", [1, 16])
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
 def test_salted_join_equals_the_plain_join(lopsided, partners, how, input_partitions):
-    salted, plain = skew_join(lopsided.coalesce(input_partitions), partners, ["k"], how), lopsided.join(partners, "k", how)
+    salted = skew_join(lopsided.coalesce(input_partitions), partners, ["k"], how)
+    plain = lopsided.join(partners, "k", how)
     assert "_salt" in plan_of(salted)
     assert salted.columns == plain.columns
     assert bag(salted) == bag(plain)
@@ -50,6 +51,13 @@ def test_salted_join_spreads_copies_of_a_hot_key(lopsided, partners):
     assert largest_task_share(skew_join(lopsided, partners, ["k"])) < 0.3
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_join_that_fans_out_is_spread_even_from_one_input_partition(lopsided, partners):
+    joined = skew_join(lopsided.coalesce(1), partners, ["k"], "right", fans_out=True)
+    assert bag(joined) == bag(lopsided.join(partners, "k", "right"))
+    assert largest_task_share(joined) < 0.4
+
+
 def test_a_small_side_is_broadcast_without_salting(lopsided, partners):
     plan = plan_of(skew_join(lopsided, partners, ["k"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
@@ -57,7 +65,7 @@ def test_a_small_side_is_broadcast_without_salting(lopsided, partners):
 
 def test_numbering_equals_a_window(lopsided):
     rows = lopsided.withColumn("day", F.nullif(F.col("n") % 5, F.lit(3)))
-    order = [F.isnull("day"), "day", "n"]
+    order = [F.desc_nulls_last("day"), "n"]
     expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert bag(number_rows(rows, ["k"], order, "place")) == bag(expected)
 

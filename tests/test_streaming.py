@@ -34,7 +34,7 @@ def catch_up(job, landing):
 
 
 @pytest.mark.parametrize(("kind", "expected", "last_table"), STREAMS, ids=[kind.__name__ for kind, *_ in STREAMS])
-def test_stream_equals_its_batch_result(spark, warehouse, odd_folder, tmp_path, monkeypatch, kind, expected, last_table):
+def test_stream_equals_batch(spark, warehouse, odd_folder, tmp_path, monkeypatch, kind, expected, last_table):
     fixed_tables = [FolderSource(spark, odd_folder).read("raw_segments")] if kind is jobs.SegmentRevenue else []
     rows = pq.read_table(f"{odd_folder}/{kind.feed}.parquet")
     order = random.Random(4).sample(range(len(rows)), len(rows))
@@ -101,5 +101,5 @@ def test_each_csv_file_is_loaded_exactly_once_despite_a_stop(warehouse, tmp_path
 
 
 def test_replaying_long_files_in_pieces_changes_nothing(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(replay, "LINES_PER_PIECE", 7)
+    monkeypatch.setattr(replay, "MIN_LINES_PER_PIECE", 7)
     assert bag(queries.csv_ingest(spark, odd_folder)) == bag(sql_rows(odd_folder, sql.INGESTED_DAYS))

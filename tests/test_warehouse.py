@@ -65,6 +65,21 @@ def test_new_columns_read_as_null_in_older_rows_and_types_cannot_change(spark, t
         table.append(frame(spark, "day date, n string", []))
 
 
+def test_part_of_a_table_cannot_be_written_under_another_partitioning(spark, warehouse, table):
+    with pytest.raises(ValueError, match="partitioned by day"):
+        warehouse.table("layer.days").append(frame(spark, SCHEMA, STORED))
+
+
+def test_compacting_merges_only_scattered_partitions_and_keeps_rows_and_notes(spark, warehouse, table):
+    table.append(frame(spark, SCHEMA, STORED[1:]), batch_id=4)
+    untouched = files_by_partition(table)["2025-01-01"]
+    warehouse.table("layer.days").compact()
+    assert bag(table.read()) == bag(STORED + STORED[1:])
+    assert [len(paths) for paths in files_by_partition(table).values()] == [1, 1, 1]
+    assert files_by_partition(table)["2025-01-01"] == untouched
+    assert table.release().notes == {"batch_id": 4}
+
+
 def test_notes_are_published_with_the_rows_and_carried_forward(spark, table):
     table.append(frame(spark, SCHEMA, []), batch_id=4)
     table.annotate(owner="finance")
