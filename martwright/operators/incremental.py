@@ -48,7 +48,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
 
 def draft_delete_insert(table: Table, batch: DataFrame, key: Sequence[str]) -> Draft:
     """Write `delete_insert` for the partitions that have batch rows. The key must determine the partition."""
-    with cached(batch):
+    with cached(batch) as batch:
         touched = table.partitions_of(batch)
         return table.draft(delete_insert(stored_rows(table, touched, batch), batch, key), touched)
 
@@ -66,7 +66,7 @@ def merge(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def merge_into(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
     """Apply `merge` to a table, moving rows between partitions as needed. Null or repeated keys are refused."""
-    with cached(batch):
+    with cached(batch) as batch:
         checks.require({"batch": (batch, [checks.Unique(*key), *map(checks.NotNull, key)])})
         touched, stored = _affected(table, batch, key)
         table.write(merge(stored, batch, key), touched)
@@ -116,16 +116,17 @@ def change_set(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return sides.where(~F.equal_null("old", "new")).select(*key, action.alias("row_action"), "old", "new")
 
 
-def backfill_column(table: Table, column: str, values: DataFrame, key: Sequence[str]) -> None:
+def backfill_column(table: Table, column: str, values: DataFrame, key: Sequence[str]) -> set[Partition]:
     """Fill the nulls of a stored column from `values`, which has at most one row per key.
 
-    Only partitions with nulls are written, so a second run finds nothing left to do.
+    Only the partitions with nulls are written, and they are returned. A second run finds nothing left to do.
     """
     touched = table.partitions_of(table.read().where(F.isnull(column)))
     if touched:
         stored = table.read(touched)
         filled = stored.join(values.select(*key, F.col(column).alias("_fill")), list(key), "left")
         table.write(filled.withColumn(column, F.coalesce(column, "_fill")).select(*stored.columns), touched)
+    return touched
 
 
 def require_column(table: Table, column: str) -> None:

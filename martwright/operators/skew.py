@@ -14,6 +14,9 @@ _KEY_SAMPLE_FRACTION = 0.01
 # The most hot keys that are ever broadcast.
 MAX_HOT_KEYS = 65_536
 
+# Salts reach their tasks by hashing, so it takes many small ones to load the tasks evenly.
+_SALTS_PER_TASK = 16
+
 _KEEPS_UNMATCHED_RIGHT = ("right", "full")
 
 
@@ -31,17 +34,19 @@ def skew_join(
     `also` is a further condition for a match. The sides must share no column but the keys.
 
     When Spark's estimate says that a side is small, the join is left to Spark. Otherwise the left rows of each hot
-    key are salted over several tasks, and only that key's right rows are repeated for them. A hot key is spread as
-    widely as its rows were in the input; if each of them matches many rows, set `fans_out` to spread them evenly.
+    key are salted over several tasks, and only that key's right rows are repeated for them. Exact copies stay as
+    widely spread as they were in the input; if each matches many rows, set `fans_out` to spread them evenly.
     """
+    if also is not None and how in _KEEPS_UNMATCHED_RIGHT:
+        raise ValueError("A right or full join cannot take a further condition.")
     if is_small(left) or (how not in _KEEPS_UNMATCHED_RIGHT and is_small(right)):
         return _join(left, right, keys, how, also)
 
     hot, is_hot = _hot_keys(left, keys)
     if fans_out:
         left = left.repartition(shuffle_partitions(left.sparkSession))
-    # Salting by input partition spreads exact copies too, and a retried task salts its rows the same way again.
-    left_salt = F.zeroifnull(F.spark_partition_id() % F.col("_salts"))
+    # The salt does not depend on the order of rows, so a retried task salts them the same way again.
+    left_salt = F.zeroifnull(F.pmod(F.hash(F.spark_partition_id(), *left.columns), F.col("_salts")))
     right_salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_salts") - 1))
     salted_left = left.join(hot, is_hot, "left").select(
         *left.columns, left_salt.alias("_salt"), F.lit(True).alias("_on_left")
@@ -52,8 +57,6 @@ def skew_join(
     if how not in _KEEPS_UNMATCHED_RIGHT:
         return _join(salted_left, salted_right, [*keys, "_salt"], how, also).drop("_salt", "_on_left", "_hot_key")
 
-    if also is not None:
-        raise ValueError("A right or full join cannot take a further condition.")
     # A hot key has left rows by definition, so its unmatched right rows are only spare repeats. The exception is
     # a key with a null, which matches nothing: one repeat of its rows stays.
     has_null = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
@@ -73,13 +76,15 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
     """The keys that would fill over a quarter of a task, with the salts that each needs, and how to join them.
 
-    Fewer than `pieces` keys can each hold more than one piece of the sample, which bounds the broadcast. The list
-    is stored so that every use of it sees the same keys.
+    Fewer than n keys can each hold over one n-th of the sample, which bounds the broadcast. The list is stored so
+    that every use of it sees the same keys.
     """
-    pieces = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(_KEY_SAMPLE_FRACTION, _SEED).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    salts = F.ceil(F.col("_rows") * pieces / counts.agg(F.sum("_rows")).scalar()).cast("int")
-    hot = counts.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts")).where(F.col("_salts") > 1)
+    shares = counts.withColumn("_share", F.col("_rows") / counts.agg(F.sum("_rows")).scalar())
+    hot = shares.where(F.col("_share") > 1 / min(4 * tasks, MAX_HOT_KEYS)).select(
+        F.struct(*keys).alias("_hot_key"), F.ceil(F.col("_share") * tasks * _SALTS_PER_TASK).cast("int").alias("_salts")
+    )
     return F.broadcast(materialize(hot)), F.struct(*keys) == F.col("_hot_key")
 
 

@@ -83,7 +83,7 @@ def delete_insert(spark: SparkSession, folder: str, last_run: date = LAST_RUN) -
     versions = _versions(spark, folder)
     fact = jobs.fact_table(_warehouse_at(versions, last_run))
     before = fact.read()
-    batch = models.daily_orders(_orders_from(versions, incremental.lookback_cutoff(fact, LOOKBACK_DAYS)))
+    batch = measured(models.daily_orders(_orders_from(versions, incremental.lookback_cutoff(fact, LOOKBACK_DAYS))))
     incremental.draft_delete_insert(fact, batch, CUSTOMER_DAY).publish()
     return incremental.with_row_action(fact.read().select(*_TOTALS), before, batch, CUSTOMER_DAY, "replaced")
 
@@ -103,7 +103,7 @@ def merge_upsert(spark: SparkSession, folder: str, last_run: date = LAST_RUN) ->
     orders = Warehouse.scratch(spark).table("activity.orders", partition_by="order_date")
     orders.write(_orders_at(versions, last_run).drop("loaded_at"))
     before = orders.read()
-    batch = models.current_orders(versions.where(~models.loaded_before(last_run))).drop("loaded_at")
+    batch = measured(models.current_orders(versions.where(~models.loaded_before(last_run))).drop("loaded_at"))
     incremental.merge_into(orders, batch, ["order_id"])
     return incremental.with_row_action(orders.read(), before, batch, ["order_id"], "updated")
 

@@ -7,7 +7,7 @@ from martwright.operators.checks import AcceptedValues, Holds, NotNull, Unique
 from martwright.plans.finance import models
 from martwright.session import concurrently
 from martwright.sources.raw import Source, land
-from martwright.sources.warehouse import Table, Warehouse, expose
+from martwright.sources.warehouse import Partition, Table, Warehouse, expose
 
 REVENUE = "finance.revenue"
 REVENUE_V1 = "finance.revenue_v1"
@@ -73,8 +73,9 @@ def publish(stored_daily: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def backfill_refund_count(fact: Table, transactions: DataFrame) -> None:
-    """Fill `refund_count` on the days stored before the column existed, then require it. Safe to repeat."""
+def backfill_refund_count(fact: Table, transactions: DataFrame) -> set[Partition]:
+    """Fill `refund_count` where it is missing, require it from now on, and return the filled days. Safe to repeat."""
     counts = models.daily_revenue(models.bookable(transactions))
-    incremental.backfill_column(fact, "refund_count", counts, models.CUSTOMER_DAY)
+    filled_days = incremental.backfill_column(fact, "refund_count", counts, models.CUSTOMER_DAY)
     incremental.require_column(fact, "refund_count")
+    return filled_days

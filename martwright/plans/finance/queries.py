@@ -116,8 +116,8 @@ def refund_count_backfill(spark: SparkSession, folder: str, added_on: date = dat
     predates_column = F.col("transaction_date") < F.lit(added_on)
     table.write(fact.where(predates_column).drop("refund_count"))
     table.append(fact.where(~predates_column))
-    jobs.backfill_refund_count(table, stg_transactions(spark, folder))
-    return table.read().withColumn("backfilled", predates_column)
+    filled_days = jobs.backfill_refund_count(table, stg_transactions(spark, folder))
+    return table.read().withColumn("backfilled", F.col("transaction_date").cast("string").isin(filled_days))
 
 
 def sorted_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.money import register_sql_functions
+from martwright.operators import checks
 from martwright.plans.shop import jobs, models
 from martwright.sources.raw import FolderSource
 from martwright.sources.warehouse import Warehouse
@@ -18,10 +19,18 @@ def build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The failures of each of the shop's tests, on freshly built marts."""
-    warehouse = Warehouse.scratch(spark)
-    jobs.build(FolderSource(spark, folder), warehouse)
-    return warehouse.read(jobs.TEST_RESULTS).drop("column_name")
+    """The failures of each of the shop's tests, without storing a mart.
+
+    No test reads an item's order date or an order's place in its customer's sequence, so those are not computed.
+    """
+    staged = _staging(spark, folder)
+    items = staged.priced_items()
+    marts = {
+        "order_items": items,
+        "orders": models.with_item_totals(staged.orders, items),
+        "customers": models.customers(staged.customers, staged.orders),
+    }
+    return checks.report(jobs.declared_tests(staged, marts)).drop("column_name")
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:

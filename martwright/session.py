@@ -53,12 +53,15 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` for the actions inside the block. Blocks lost with an executor are recomputed."""
-    was_cached = df.is_cached
+    if df.is_cached:
+        yield df
+        return
+    # Spark does not merge the small shuffle partitions of a cached plan by itself.
+    kept = (df.coalesce(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df).persist()
     try:
-        yield df.persist()
+        yield kept
     finally:
-        if not was_cached:
-            df.unpersist()
+        kept.unpersist()
 
 
 def is_small(df: DataFrame) -> bool:

@@ -77,7 +77,7 @@ def _split(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     # A generator is evaluated once per row; a plain column would be split again by every filter that uses it.
     fields = F.explode(F.array(split_record(without_carriage_return(line))))
-    return lines.where(~line.isin("", "\r")).select("file_name", "line_no", "line", fields.alias("fields"))
+    return lines.where(~line.isin("", "\r")).select("*", fields.alias("fields"))
 
 
 def matching_headers(lines: DataFrame, schema: str) -> DataFrame:
@@ -122,7 +122,7 @@ def _parse(lines: DataFrame, usable_headers: DataFrame, schema: str, former_name
         .when(F.size("fields") != F.col("width"), BAD_FIELD_COUNT)
         .when(reduce(or_, unreadable), BAD_VALUE)
     )
-    typed = skew_join(records(lines), measured(layouts), ["file_name"]).withColumns(texts).withColumns(values)
+    typed = records(skew_join(lines, measured(layouts), ["file_name"])).withColumns(texts).withColumns(values)
     parsed = typed.select("file_name", "line_no", "line", reason.alias("reason"), F.struct(*record).alias("record"))
     return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 

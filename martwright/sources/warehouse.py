@@ -136,10 +136,10 @@ class Table:
         location = f"{self.path}/{folder}"
         if self.partition_by is None:
             rows.write.parquet(location)
-            return Draft(self, rows.schema, [folder], replacing)
+            return Draft(self, release, rows.schema, [folder], replacing)
         self._grouped_by_partition(rows).write.partitionBy(self.partition_by).parquet(location)
         written = files.list_names(self.spark, f"{location}/{self.partition_by}=*")
-        return Draft(self, rows.schema, [f"{folder}/{name}" for name in written], replacing)
+        return Draft(self, release, rows.schema, [f"{folder}/{name}" for name in written], replacing)
 
     def write(self, rows: DataFrame, replacing: Collection[Partition] | None = None, **notes: Any) -> None:
         """Draft and publish in one go."""
@@ -150,7 +150,7 @@ class Table:
 
     def annotate(self, **notes: Any) -> None:
         """Publish new notes over the same rows."""
-        Draft(self, StructType(), [], replacing=()).publish(**notes)
+        Draft(self, self.release(), StructType(), [], replacing=()).publish(**notes)
 
     def compact(self) -> None:
         """Rewrite each partition that appends have scattered over several folders. No row changes."""
@@ -161,9 +161,16 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or never published writes. Ask only while no job is writing the table."""
-        used = {folder.split("/")[0] for folder in self.release().folders}
-        written = files.list_names(self.spark, f"{self.path}/write=*")
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        in_force = set(self.release().folders)
+        used_writes = {folder.partition("/")[0] for folder in in_force}
+        unused = []
+        for write in files.list_names(self.spark, f"{self.path}/write=*"):
+            if write in used_writes:
+                parts = [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}/*=*")]
+                unused += [part for part in parts if part not in in_force]
+            else:
+                unused.append(write)
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _require_compatible(self, release: Release, schema: StructType) -> None:
         """Rows can only join stored ones that are partitioned alike and have the same types."""
@@ -186,6 +193,7 @@ class Draft:
     """Rows that are written but not yet visible. Audit them through `read`, then `publish` or walk away."""
 
     table: Table
+    base: Release
     schema: StructType
     folders: list[str]
     replacing: Collection[Partition] | None
@@ -199,9 +207,8 @@ class Draft:
         return dataclasses.replace(self, folders=folders, replacing=partitions)
 
     def publish(self, **notes: Any) -> None:
-        """Make the rows visible and record `notes`, in one step."""
-        table = self.table
-        previous = table.release()
+        """Make the rows visible and record `notes`, in one step. Fails if the table changed since the draft began."""
+        table, previous = self.table, self.base
         schema, folders = self.schema, self.folders
         if self.replacing is not None:
             schema = _widened(StructType.fromJson(previous.schema), schema)

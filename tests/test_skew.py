@@ -51,6 +51,12 @@ def test_salted_join_spreads_copies_of_a_hot_key(lopsided, partners):
     assert largest_task_share(skew_join(lopsided, partners, ["k"])) < 0.3
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_salted_join_spreads_a_hot_key_that_lies_in_one_input_partition(spark, partners):
+    rows = spark.range(ROWS, numPartitions=1).withColumn("k", F.when(F.col("id") >= 0, "hot"))
+    assert largest_task_share(skew_join(rows, partners, ["k"])) < 0.3
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_join_that_fans_out_is_spread_even_from_one_input_partition(lopsided, partners):
     joined = skew_join(lopsided.coalesce(1), partners, ["k"], "right", fans_out=True)

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.session import materialize, scratch_path
-from martwright.sources import files, layouts
+from martwright.sources import layouts
 from martwright.sources.warehouse import TableNotFound, expose
 from tests.support import bag, files_below, files_by_partition, frame, plan_of
 
@@ -90,18 +90,20 @@ def test_notes_are_published_with_the_rows_and_carried_forward(spark, table):
 def test_superseded_folders_are_listed_but_never_removed(spark, table):
     first_write = files_below(table.path)
     assert table.unused_folders() == []
-    table.write(frame(spark, SCHEMA, STORED))
+    table.write(frame(spark, SCHEMA, STORED[:1]), replacing={"2025-01-01"})
+    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2025-01-01"]
+    table.write(frame(spark, SCHEMA, STORED[1:]), replacing={"2025-01-02", None})
     (unused,) = table.unused_folders()
     assert not any(unused in path for path in table.read().inputFiles())
     assert first_write.items() <= files_below(table.path).items()
 
 
-def test_a_release_is_never_written_over(spark, tmp_path):
-    path = str(tmp_path / "release.json")
-    files.create_text(spark, path, "première", via_folder=str(tmp_path))
+def test_a_draft_that_another_writer_has_overtaken_is_not_published(spark, table):
+    overtaken = table.draft(frame(spark, SCHEMA, []))
+    table.append(frame(spark, SCHEMA, STORED))
     with pytest.raises(FileExistsError):
-        files.create_text(spark, path, "second", via_folder=str(tmp_path))
-    assert files.read_text(spark, path) == "première"
+        overtaken.publish()
+    assert bag(table.read()) == bag(STORED * 2)
 
 
 def test_a_view_is_offered_to_sql_by_name(spark):
