@@ -99,19 +99,21 @@ class Snapshot:
         )
 
     def _sightings(self, extracts: DataFrame, latest: DataFrame | None) -> DataFrame:
-        """Stored versions and extract rows, each with the extract in which its key has to show up next, if any."""
+        """Stored versions and extract rows, each with the extract in which its key has to show up next, if any.
+
+        Stored versions have a null `extracted_at`, so they sort like an extract before all others.
+        """
         no_time = F.lit(None).cast("timestamp_ntz")
-        if self.close_deleted:
-            following = F.lead(EXTRACTED_AT).over(Window.orderBy(EXTRACTED_AT))
-            calendar = measured(extracts.select(EXTRACTED_AT).distinct().withColumn("_next_extract", following))
-            rows = skew_join(extracts, calendar, [EXTRACTED_AT], "inner")
-            first_extract = calendar.agg(F.min(EXTRACTED_AT)).scalar()
-        else:
-            rows, first_extract = extracts.withColumn("_next_extract", no_time), no_time
-        rows = rows.withColumns({"version_no": F.lit(None).cast("bigint"), "valid_from": no_time, "valid_to": no_time})
-        if latest is None:
-            return rows
-        return rows.unionByName(latest.withColumn("_next_extract", first_extract), allowMissingColumns=True)
+        unversioned = {"version_no": F.lit(None).cast("bigint"), "valid_from": no_time, "valid_to": no_time}
+        rows = extracts.withColumns(unversioned)
+        if latest is not None:
+            rows = rows.unionByName(latest, allowMissingColumns=True)
+        if not self.close_deleted:
+            return rows.withColumn("_next_extract", no_time)
+        extract = F.struct(EXTRACTED_AT).alias("_extract")
+        following = F.lead(EXTRACTED_AT).over(Window.orderBy(EXTRACTED_AT)).alias("_next_extract")
+        calendar = rows.select(EXTRACTED_AT).distinct().select(extract, following)
+        return skew_join(rows.select("*", extract), measured(calendar), ["_extract"])
 
 
 @dataclass(frozen=True)

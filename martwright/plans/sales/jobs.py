@@ -180,22 +180,26 @@ def _load(source: Source, warehouse: Warehouse) -> Outcome:
 def _build_model(
     model: Model, read: Callable[[str], DataFrame], warehouse: Warehouse, on_bad_rows: OnBadRows
 ) -> Outcome:
-    table = warehouse.table(f"sales.{model.name}")
+    """Write the model out of readers' sight, test it as written, and publish what `on_bad_rows` allows."""
+    table, quarantine = (warehouse.table(f"{area}.{model.name}") for area in ("sales", "sales.quarantine"))
     draft = table.draft(model.compute(*map(read, model.reads)))
     rows = draft.read()
-    results = warehouse.store(f"sales.test_results.{model.name}", checks.report({model.name: (rows, model.tests)}))
-    if on_bad_rows is OnBadRows.KEEP:
-        draft.publish()
-        return Outcome()
-
-    has_failures = not results.where(F.col("failures") > 0).isEmpty()
-    sound, bad = checks.quarantine(rows if has_failures else rows.limit(0), model.tests)
-    quarantined = warehouse.store(f"sales.quarantine.{model.name}", bad)
-    if not has_failures:
+    passed, row_count = concurrently(warehouse.spark, [partial(_passes_tests, model, rows, warehouse), rows.count])
+    if passed or on_bad_rows is OnBadRows.KEEP:
+        if quarantine.exists():
+            quarantine.write(quarantine.read().limit(0))
         draft.publish()
-        return Outcome(BUILT, rows.count(), 0)
+        return Outcome(BUILT, row_count, 0) if passed else Outcome(BUILT, detail="published with its bad rows")
 
+    sound, bad = checks.quarantine(rows, model.tests)
+    writes = [partial(quarantine.write, bad)]
     if on_bad_rows is OnBadRows.QUARANTINE:
-        table.write(sound)
-    bad_rows = quarantined.count()
-    return Outcome(FAILED if on_bad_rows is OnBadRows.STOP else BUILT, rows.count() - bad_rows, bad_rows)
+        writes.append(partial(table.write, sound))
+    concurrently(warehouse.spark, writes)
+    bad_rows = quarantine.read().count()
+    return Outcome(FAILED if on_bad_rows is OnBadRows.STOP else BUILT, row_count - bad_rows, bad_rows)
+
+
+def _passes_tests(model: Model, rows: DataFrame, warehouse: Warehouse) -> bool:
+    results = warehouse.store(f"sales.test_results.{model.name}", checks.report({model.name: (rows, model.tests)}))
+    return results.where(F.col("failures") > 0).isEmpty()

@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 CONCURRENT_JOBS = 8
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A build consists of many short queries. These two cut the fixed cost of describing and compiling each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to `spark-submit` and the cluster's defaults."""
-    builder = SparkSession.builder.appName("martwright").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("martwright")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

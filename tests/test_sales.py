@@ -53,6 +53,13 @@ def test_a_restart_builds_only_what_is_missing_and_quarantines_bad_rows(source_o
     )
 
 
+def test_a_clean_run_empties_the_quarantine_of_the_run_before(source_of, warehouse):
+    jobs.build(source_of(raw_sales_orders=[BAD_ORDER]), warehouse, "monday")
+    assert warehouse.read("sales.quarantine.stg_orders").count() == 1
+    jobs.build(source_of(raw_sales_orders=ORDERS), warehouse, "tuesday")
+    assert warehouse.read("sales.quarantine.stg_orders").isEmpty()
+
+
 def test_an_error_is_raised_after_the_independent_models_were_built(source_of, warehouse, monkeypatch):
     source = source_of(raw_customers=CUSTOMERS, raw_sales_orders=ORDERS)
     with stop_before_publishing(monkeypatch, "sales.customer_summary"), pytest.RaisesGroup(Stopped):
