@@ -18,6 +18,7 @@ from martwright.operators.freshness import Thresholds
 from martwright.operators.reconcile import ONE_CENT, compare_rows
 from martwright.plans.activity import jobs as activity
 from martwright.plans.activity.models import LOOKBACK_DAYS
+from martwright.plans.catalogue import QUERIES
 from martwright.plans.company.jobs import DailyRun
 from martwright.plans.finance import jobs as finance
 from martwright.plans.finance import ledger
@@ -137,6 +138,16 @@ class Commands:
         """Add each CSV file that lands in a folder to a table, exactly once."""
         _follow(streams.CsvIngest(self.warehouse, table, schema), folder, every, files_per_batch)
 
+    def query(self, name: str | None) -> None:
+        """Answer a query from the --input folder and store the result as reports.<name>. Without a name, list all."""
+        if name is None:
+            for known, function in QUERIES.items():
+                print(f"{known}: {function.__doc__.splitlines()[0]}")
+        elif isinstance(self.source, FolderSource):
+            _show(self.warehouse.store(f"reports.{name}", QUERIES[name](self.source.spark, self.source.folder)))
+        else:
+            sys.exit("A query needs a folder of raw tables; pass --input.")
+
     def show(self, table: str) -> None:
         """Print the first rows of a table."""
         _show(self.warehouse.read(table))
@@ -226,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.marketing, {"--revenue-table": {"default": finance.REVENUE}})
     add(Commands.stream, {"job": {"choices": _STREAMS}, "folder": {}} | pace)
     add(Commands.stream_csv, csv | {"--schema": schema | required} | pace)
+    add(Commands.query, {"name": {"nargs": "?", "choices": QUERIES, "metavar": "NAME"}})
     add(Commands.show, {"table": {}})
     add(Commands.compare, {"table": {}, "--legacy-warehouse": required})
     add(Commands.compact, {"table": {}})

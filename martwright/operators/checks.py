@@ -139,19 +139,19 @@ class Exists(Check):
     name: str = "relationship"
 
     def violations(self, df: DataFrame) -> DataFrame:
-        return skew_join(df.dropna(subset=[self.column]), self._keys(), [self.column], "anti").select(*df.columns)
+        return skew_join(df, measured(self._missing_keys(df)), [self.column], "semi").select(*df.columns)
 
     def failures(self, df: DataFrame) -> DataFrame:
-        children = df.dropna(subset=[self.column]).groupBy(self.column).agg(F.count("*").alias("failures"))
-        return children.join(self._keys(), self.column, "anti").select("failures")
+        return self._missing_keys(df).select("failures")
 
     def mark(self, df: DataFrame, marker: str) -> DataFrame:
-        missing = df.select(self.column).distinct().join(self._keys(), self.column, "anti")
-        orphans = measured(missing.withColumn(marker, F.lit(True)))
-        return skew_join(df, orphans, [self.column]).select(*df.columns, marker)
+        missing = measured(self._missing_keys(df).select(self.column, F.lit(True).alias(marker)))
+        return skew_join(df, missing, [self.column]).select(*df.columns, marker)
 
-    def _keys(self) -> DataFrame:
-        return self.parent.select(F.col(self.parent_column).alias(self.column))
+    def _missing_keys(self, df: DataFrame) -> DataFrame:
+        """The values without a parent, with their rows as `failures`. Only keys are shuffled, not whole rows."""
+        used = df.dropna(subset=[self.column]).groupBy(self.column).agg(F.count("*").alias("failures"))
+        return used.join(self.parent.select(F.col(self.parent_column).alias(self.column)), self.column, "anti")
 
 
 Suite = Mapping[str, tuple[DataFrame, Sequence[Check]]]

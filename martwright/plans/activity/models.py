@@ -106,7 +106,7 @@ def lookback_sizing(versions: DataFrame, longest_lookback: int = 30) -> DataFram
 
     A version is as many days late as its order date lies before the latest one loaded on an earlier day.
     """
-    dated = versions.dropna(subset=["order_date"]).withColumn("load_day", F.col("loaded_at").cast("date"))
+    dated = versions.selectExpr("order_id", "order_date", "loaded_at", "date(loaded_at) AS load_day").dropna()
     # The window sees one row per day of loading.
     earlier_days = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
     high_marks = (
@@ -115,14 +115,19 @@ def lookback_sizing(versions: DataFrame, longest_lookback: int = 30) -> DataFram
         .select("load_day", F.max("latest").over(earlier_days).alias("high_mark"))
     )
     days_late = F.least(F.greatest(F.datediff("high_mark", "order_date"), F.lit(0)), F.lit(longest_lookback + 1))
-    per_order = (
+    deliveries = (
         skew_join(dated, measured(high_marks), ["load_day"])
-        .groupBy("order_id", days_late.alias("days_late"))
-        .agg(F.count_distinct("loaded_at").alias("versions"))
-        .withColumn("is_latest", F.col("days_late") == F.max("days_late").over(Window.partitionBy("order_id")))
+        .select("order_id", "loaded_at", days_late.alias("days_late"))
+        .distinct()
     )
-    histogram = per_order.groupBy("days_late").agg(
-        F.sum("versions").alias("versions"), F.count_if("is_latest").alias("orders")
+    # Punctual versions, the great majority, only have to be counted, so they are not told apart by order.
+    lateness = F.col("days_late")
+    histogram = (
+        deliveries.groupBy(F.when(lateness > 0, F.col("order_id")).alias("order_id"), "days_late")
+        .agg(F.count("*").alias("versions"))
+        .withColumn("is_worst", lateness == F.max(lateness).over(Window.partitionBy("order_id")))
+        .groupBy("days_late")
+        .agg(F.sum("versions").alias("versions"), F.count_if("is_worst").alias("orders"))
     )
 
     lengths = versions.sparkSession.range(longest_lookback + 2, numPartitions=1).selectExpr("int(id) AS days_late")

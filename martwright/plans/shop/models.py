@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.csv import field_at
 from martwright.functions.money import TOTAL, cents_to_dollars, total, total_or_zero
 from martwright.functions.text import surrogate_key
+from martwright.operators.relations import oldest
 from martwright.operators.skew import number_rows, skew_join
 from martwright.sources import csv_files
 
@@ -169,19 +170,33 @@ def product_margins(item_mart: DataFrame, products: DataFrame, supplies: DataFra
     return margins.withColumn("margin_rank", F.when(F.isnotnull("margin_usd"), rank.cast("bigint")))
 
 
-def store_daily_performance(order_mart: DataFrame) -> DataFrame:
-    """Each store's daily orders, customers, first-time orders, food and drink mix, and takings."""
-    is_first_order = F.isnotnull("customer_id") & (F.col("customer_order_number") == 1)
-    return (
-        order_mart.dropna(subset=["order_date"])
-        .groupBy("location_id", "order_date")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_if(is_first_order).alias("first_orders"),
-            F.count_if("is_food_order").alias("food_orders"),
-            F.count_if("is_drink_order").alias("drink_orders"),
-            total_or_zero("order_total").alias("revenue_usd"),
-            total_or_zero("tax_paid").alias("tax_usd"),
-        )
+def store_daily_performance(orders: DataFrame) -> DataFrame:
+    """Each store's daily orders, customers, first-time orders, food and drink mix, and takings.
+
+    Takes the order mart or just `with_item_totals`: a customer's first order is found without numbering the rest.
+    """
+    dated = orders.dropna(subset=["order_date"]).withColumn("store_day", F.struct("location_id", "order_date"))
+    identified = dated.select("customer_id", "order_date", "order_id", "store_day").dropna(subset=["customer_id"])
+    first_orders = (
+        oldest(identified, ["customer_id"], by=["order_date", "order_id"])
+        .groupBy("store_day")
+        .agg(F.count("*").alias("first_orders"))
+    )
+    takings = dated.groupBy("store_day").agg(
+        F.count("*").alias("order_count"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_if("is_food_order").alias("food_orders"),
+        F.count_if("is_drink_order").alias("drink_orders"),
+        total_or_zero("order_total").alias("revenue_usd"),
+        total_or_zero("tax_paid").alias("tax_usd"),
+    )
+    return takings.join(first_orders, "store_day", "left").select(
+        "store_day.*",
+        "order_count",
+        "customers",
+        F.zeroifnull("first_orders").alias("first_orders"),
+        "food_orders",
+        "drink_orders",
+        "revenue_usd",
+        "tax_usd",
     )

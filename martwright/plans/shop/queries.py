@@ -95,4 +95,4 @@ def product_margins(spark: SparkSession, folder: str) -> DataFrame:
 def store_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily takings, first-time orders and food and drink mix."""
     staged = _staging(spark, folder)
-    return models.store_daily_performance(models.orders(staged.orders, staged.priced_items()))
+    return models.store_daily_performance(models.with_item_totals(staged.orders, staged.priced_items()))

@@ -63,6 +63,13 @@ def test_a_change_is_tried_and_compared_with_the_baseline(run, tmp_path):
     assert run(*compare) == 1
 
 
+def test_queries_are_listed_and_their_results_stored(run, warehouse, capsys):
+    assert run("query") == 0
+    assert "activity.lookback_sizing: How many late order versions" in capsys.readouterr().out
+    assert run("query", "activity.lookback_sizing") == 0
+    assert warehouse.read("reports.activity.lookback_sizing").count() == 31
+
+
 def test_a_stream_catches_up_and_stops(run, warehouse, odd_folder, tmp_path):
     pq.write_to_dataset(pq.read_table(f"{odd_folder}/raw_transactions.parquet"), tmp_path / "landing")
     assert run("stream", "segment-revenue", tmp_path / "landing") == 0
