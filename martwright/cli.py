@@ -108,7 +108,7 @@ class Commands:
 
     def try_change(self, model: str, function: Callable[..., DataFrame], trial: str) -> None:
         """Rebuild one changed sales model and its dependents in a trial folder, and count the rows that differ."""
-        _show(sales.try_change({model: function}, self.warehouse, Warehouse(self.warehouse.spark, trial)))
+        _show(sales.try_change({model: function}, self.source, self.warehouse, Warehouse(self.warehouse.spark, trial)))
 
     def publish_orders(self) -> None:
         """Publish the days of web orders that pass their tests, and hold back the others."""
@@ -160,10 +160,6 @@ class Commands:
             _show(differing)
             raise ChecksFailed(f"{differing.count()} distinct rows of {table} differ.")
 
-    def compact(self, table: str) -> None:
-        """Merge the small files that appends have left in a table. Stop the table's job first."""
-        self.warehouse.table(table).compact()
-
     def unused(self, table: str) -> None:
         """List the folders that a table no longer uses. Nothing is removed."""
         for folder in self.warehouse.table(table).unused_folders():
@@ -190,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = parser.add_mutually_exclusive_group()
     origin.add_argument("--input", help="a folder of raw Parquet tables (default: the warehouse's raw layer)")
     origin.add_argument("--target", help="the name of a source in the file given by --targets")
+    parser.add_argument("--in-place", action="store_true", help="the input never changes, so do not copy it first")
     parser.add_argument("--targets", type=Path, default="targets.json", help="sources by name (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -240,20 +237,20 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.query, {"name": {"nargs": "?", "choices": QUERIES, "metavar": "NAME"}})
     add(Commands.show, {"table": {}})
     add(Commands.compare, {"table": {}, "--legacy-warehouse": required})
-    add(Commands.compact, {"table": {}})
     add(Commands.unused, {"table": {}})
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     spark = spark or create_session()
     warehouse = Warehouse(spark, options.pop("warehouse"))
-    folder, target, targets = options.pop("input"), options.pop("target"), options.pop("targets")
+    folder, in_place, target, targets = map(options.pop, ["input", "in_place", "target", "targets"])
     if target:
         source = source_for_target(spark, json.loads(targets.read_text()), target)
     else:
-        source = FolderSource(spark, folder) if folder else RawLayer(warehouse)
+        source = FolderSource(spark, folder, in_place) if folder else RawLayer(warehouse)
     try:
         options.pop("action")(Commands(source, warehouse), **options)
     except (ChecksFailed, ContractBreach, TableNotFound) as refusal:

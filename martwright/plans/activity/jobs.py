@@ -28,6 +28,7 @@ _FACT_TESTS = [NotNull(FACT_KEY), Unique(FACT_KEY), *_PLACED_TESTS]
 
 
 def fact_table(warehouse: Warehouse) -> Table:
+    """The stored customer-day fact, partitioned by day."""
     return warehouse.table(FACT, partition_by="order_date")
 
 

@@ -21,6 +21,7 @@ VERSION_ORDER = ["updated_at", "loaded_at"]
 
 
 def stg_order_versions(raw: DataFrame) -> DataFrame:
+    """Every delivered version of an order under the domain's column names. The status is not cleaned."""
     return raw.selectExpr(
         "id AS order_id",
         "customer_id",

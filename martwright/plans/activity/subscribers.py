@@ -15,6 +15,7 @@ HISTORY_WITHOUT_DELETES = Snapshot("customer_id", ByUpdateTime(), close_deleted=
 
 
 def stg_extracts(raw: DataFrame) -> DataFrame:
+    """The rows of all extracts under the domain's column names."""
     return raw.withColumnsRenamed({"id": "customer_id", "name": "customer_name"})
 
 

@@ -15,7 +15,7 @@ from martwright.plans.runs import BUILT, FAILED, Attempt, Outcome
 from martwright.plans.sales import jobs as sales
 from martwright.plans.shop import jobs as shop
 from martwright.session import concurrently
-from martwright.sources.raw import SCHEMAS, RawLayer, Source, land
+from martwright.sources.raw import SCHEMAS, Source, land, landed
 from martwright.sources.warehouse import Warehouse
 
 
@@ -71,8 +71,8 @@ class DailyRun:
         return f"{self.as_of:%Y%m%dT%H%M%S}"
 
     @property
-    def _raw(self) -> RawLayer:
-        return RawLayer(self.warehouse)
+    def _raw(self) -> Source:
+        return landed(self.source, self.warehouse)
 
     def _load(self) -> Outcome:
         land(self.source, self.warehouse, SCHEMAS)

@@ -13,6 +13,7 @@ SEGMENTS = ("premium", "standard", "trial")
 
 
 def stg_segments(raw: DataFrame) -> DataFrame:
+    """Segment rows with the cohort as the first day of its month; null if the text is not a month."""
     return raw.withColumn("cohort_month", month_from_text(F.col("cohort_month")))
 
 

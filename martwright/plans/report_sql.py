@@ -2,25 +2,30 @@
 
 
 def failing(model: str, test: str, column: str, rows: str) -> str:
+    """A test with one failure for each of `rows`."""
     return f"SELECT '{model}', '{test}', '{column}', count(*) FROM ({rows})"
 
 
 def nulls(model: str, rows: str, *columns: str) -> str:
+    """A not-null test for each column."""
     tests = [failing(model, "not_null", name, f"FROM ({rows}) WHERE {name} IS NULL") for name in columns]
     return " UNION ALL ".join(tests)
 
 
 def repeated_keys(model: str, rows: str, key: str) -> str:
+    """A test that counts the repeated values of a comma-separated key."""
     keys = f"FROM (SELECT {key} FROM ({rows})) WHERE COLUMNS(*) IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
     return failing(model, "unique", key, keys)
 
 
 def unlisted_values(model: str, rows: str, column: str, *listed: str) -> str:
+    """A test that counts the distinct values that are not listed."""
     values = f"SELECT DISTINCT {column} FROM ({rows}) WHERE {column} NOT IN {listed}"
     return failing(model, "accepted_values", column, values)
 
 
 def report(*tests: str) -> str:
+    """The tests together, each with its status."""
     return f"""
         SELECT *, if(failures = 0, 'pass', 'fail') AS status
         FROM ({" UNION ALL ".join(tests)}) results(model_name, test_name, column_name, failures)

@@ -15,7 +15,7 @@ from martwright.operators.relations import stack
 from martwright.plans.runs import BUILT, FAILED, Attempt, Outcome
 from martwright.plans.sales import models
 from martwright.session import concurrently
-from martwright.sources.raw import RawLayer, Source, land
+from martwright.sources.raw import Source, land, landed
 from martwright.sources.warehouse import Warehouse
 
 PUBLISHED_ORDERS = "sales.published_orders"
@@ -100,9 +100,10 @@ def build(source: Source, warehouse: Warehouse, run_id: str, on_bad_rows: OnBadR
     """
     attempt = Attempt(warehouse.table(f"sales.runs.{run_id}"))
     attempt.step("load", partial(_load, source, warehouse))
+    read = partial(_read, landed(source, warehouse), warehouse)
 
     def run(model: Model) -> None:
-        action = partial(_build_model, model, partial(_read, warehouse), warehouse, on_bad_rows)
+        action = partial(_build_model, model, read, warehouse, on_bad_rows)
         attempt.step(model.name, action, after=["load", *model.reads])
 
     for layer in _LAYERS:
@@ -111,11 +112,14 @@ def build(source: Source, warehouse: Warehouse, run_id: str, on_bad_rows: OnBadR
     return attempt
 
 
-def try_change(changes: Mapping[str, Callable[..., DataFrame]], baseline: Warehouse, trial: Warehouse) -> DataFrame:
+def try_change(
+    changes: Mapping[str, Callable[..., DataFrame]], source: Source, baseline: Warehouse, trial: Warehouse
+) -> DataFrame:
     """Build changed models and their dependents in `trial`, reading everything else from `baseline`.
 
-    `changes` gives the new function of each changed model. Tests are recorded in the trial area, and the baseline
-    is only read. Returns, per rebuilt model, the number of distinct rows that differ in the columns both have.
+    `changes` gives the new function of each changed model. `source` is the one that the baseline was built from; it
+    is not loaded again. Tests are recorded in the trial area, and the baseline is only read. Returns, per rebuilt
+    model, the number of distinct rows that differ in the columns both have.
     """
     unknown = set(changes) - {model.name for model in MODELS}
     if unknown or not changes:
@@ -123,7 +127,7 @@ def try_change(changes: Mapping[str, Callable[..., DataFrame]], baseline: Wareho
     rebuilt: list[str] = []
 
     def read(name: str) -> DataFrame:
-        return _read(trial if name in rebuilt else baseline, name)
+        return _read(landed(source, baseline), trial if name in rebuilt else baseline, name)
 
     def rebuild(model: Model) -> None:
         changed = dataclasses.replace(model, compute=changes.get(model.name, model.compute))
@@ -133,7 +137,7 @@ def try_change(changes: Mapping[str, Callable[..., DataFrame]], baseline: Wareho
         due = [model for model in layer if model.name in changes or set(model.reads) & set(rebuilt)]
         concurrently(trial.spark, [partial(rebuild, model) for model in due])
         rebuilt += [model.name for model in due]
-    differences = {name: _differing_rows(_read(baseline, name), _read(trial, name)) for name in rebuilt}
+    differences = {name: _differing_rows(f"sales.{name}", baseline, trial) for name in rebuilt}
     return trial.store("sales.baseline_differences", stack(differences, "model_name"))
 
 
@@ -160,11 +164,12 @@ def publish_audited_days(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     return audit
 
 
-def _read(warehouse: Warehouse, name: str) -> DataFrame:
-    return RawLayer(warehouse).read(name) if name in SOURCES else warehouse.read(f"sales.{name}")
+def _read(raw: Source, warehouse: Warehouse, name: str) -> DataFrame:
+    return raw.read(name) if name in SOURCES else warehouse.read(f"sales.{name}")
 
 
-def _differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+def _differing_rows(table: str, baseline: Warehouse, trial: Warehouse) -> DataFrame:
+    before, after = baseline.read(table), trial.read(table)
     shared = [name for name in before.columns if name in after.columns]
     differing = reconcile.compare_rows(before.select(*shared), after.select(*shared))
     return differing.agg(F.count("*").alias("differing_rows"))

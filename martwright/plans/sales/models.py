@@ -35,10 +35,12 @@ LOYALTY = Loyalty()
 
 
 def is_completed() -> Column:
+    """Whether a staged order counts as revenue."""
     return F.col("order_status") == "completed"
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:
+    """Customers with a full name and a cleaned country code. The name parts stay as delivered."""
     return raw.select(
         F.col("id").alias("customer_id"),
         "first_name",
@@ -51,6 +53,7 @@ def stg_customers(raw: DataFrame) -> DataFrame:
 
 
 def stg_orders(raw: DataFrame) -> DataFrame:
+    """Web orders in dollars, with cleaned status and payment method. Repeats stay, for the tests to find."""
     return raw.select(
         F.col("id").alias("order_id"),
         "customer_id",

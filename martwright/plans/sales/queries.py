@@ -64,9 +64,9 @@ def build_and_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_flag_trial(spark: SparkSession, folder: str) -> DataFrame:
     """Try the credit-card flag against a stored baseline, and return the staged orders of the trial."""
-    baseline, trial = Warehouse.scratch(spark), Warehouse.scratch(spark)
-    jobs.build(FolderSource(spark, folder), baseline, "baseline", OnBadRows.KEEP)
-    jobs.try_change({"stg_orders": models.stg_orders_with_card_flag}, baseline, trial)
+    source, baseline, trial = FolderSource(spark, folder), Warehouse.scratch(spark), Warehouse.scratch(spark)
+    jobs.build(source, baseline, "baseline", OnBadRows.KEEP)
+    jobs.try_change({"stg_orders": models.stg_orders_with_card_flag}, source, baseline, trial)
     return trial.read("sales.stg_orders")
 
 

@@ -33,18 +33,22 @@ def raw_stores(lines: DataFrame) -> DataFrame:
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:
+    """Customers with the name shown at the till."""
     return raw.selectExpr("id AS customer_id", "name AS customer_name")
 
 
 def stg_locations(raw: DataFrame) -> DataFrame:
+    """Stores with the day on which they opened."""
     return raw.selectExpr("id AS location_id", "name AS location_name", "tax_rate", "date(opened_at) AS opened_date")
 
 
 def stg_order_items(raw: DataFrame) -> DataFrame:
+    """Each unit sold, with its order and product."""
     return raw.selectExpr("id AS order_item_id", "order_id", "sku AS product_id")
 
 
 def stg_orders(raw: DataFrame) -> DataFrame:
+    """Till orders with their day, and their amounts in both cents and dollars."""
     amounts = ("subtotal", "tax_paid", "order_total")
     return raw.select(
         F.col("id").alias("order_id"),
@@ -57,6 +61,7 @@ def stg_orders(raw: DataFrame) -> DataFrame:
 
 
 def stg_products(raw: DataFrame, food_type: str = FOOD_TYPE, drink_type: str = DRINK_TYPE) -> DataFrame:
+    """Products with dollar prices, and food and drink flags that are never null."""
     return raw.select(
         F.col("sku").alias("product_id"),
         F.col("name").alias("product_name"),
@@ -69,6 +74,7 @@ def stg_products(raw: DataFrame, food_type: str = FOOD_TYPE, drink_type: str = D
 
 
 def stg_supplies(raw: DataFrame) -> DataFrame:
+    """Each supply's cost in a product. The key leaves out the cost, so a supply listed again repeats it."""
     return raw.select(
         surrogate_key("id", "sku").alias("supply_uuid"),
         F.col("id").alias("supply_id"),

@@ -52,6 +52,8 @@ class Source(ABC):
     """A place that holds raw tables. Jobs ask for them by logical name and always get the declared types."""
 
     spark: SparkSession
+    in_place: bool = False
+    """Set if the tables cannot change during a run and its retries, so that jobs need no copy of them."""
 
     @abstractmethod
     def read_as_stored(self, name: str) -> DataFrame:
@@ -74,6 +76,7 @@ class FolderSource(Source):
 
     spark: SparkSession
     folder: str
+    in_place: bool = False
 
     def read_as_stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -85,6 +88,7 @@ class CatalogSource(Source):
 
     spark: SparkSession
     database: str
+    in_place: bool = False
 
     def read_as_stored(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
@@ -104,9 +108,14 @@ class RawLayer(Source):
         return self.warehouse.read(f"raw.{name}")
 
 
-def land(source: Source, warehouse: Warehouse, names: Iterable[str]) -> RawLayer:
+def landed(source: Source, warehouse: Warehouse) -> Source:
+    """Where jobs read the source's tables once `land` has run."""
+    return source if source.in_place else RawLayer(warehouse)
+
+
+def land(source: Source, warehouse: Warehouse, names: Iterable[str]) -> Source:
     """Copy tables into the warehouse's raw layer, so that all steps and retries of a run see the same rows."""
-    raw = RawLayer(warehouse)
+    raw = landed(source, warehouse)
 
     def copy(name: str) -> None:
         warehouse.table(f"raw.{name}").write(source.read(name))

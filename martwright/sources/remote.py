@@ -13,6 +13,7 @@ from martwright.sources.raw import CatalogSource, FolderSource, Source
 SPLIT_COLUMNS = {
     "raw_customers": "signup_date",
     "raw_shop_orders": "ordered_at",
+    "raw_shop_items": "id",
     "raw_sales_orders": "order_date",
     "raw_order_versions": "loaded_at",
     "raw_customer_extracts": "updated_at",
@@ -27,8 +28,8 @@ SPLIT_COLUMNS = {
 class JdbcSource(Source):
     """A schema of a SQL warehouse, read over several connections at once.
 
-    `splits` says per table how to divide the read: a numeric, date or timestamp column to cut into even ranges,
-    or a list of SQL conditions that together select each row once, for text keys and lopsided columns.
+    `splits` says per table how to divide the read: a column of numbers, dates, times or UUIDs to cut into even
+    ranges, or, for any other or a lopsided column, SQL conditions that together select each row once.
     `options` are passed to Spark's JDBC reader; credentials belong there.
     """
 
@@ -54,8 +55,8 @@ class JdbcSource(Source):
         lowest, highest = self._reader().jdbc(self.url, extremes).head()
         if lowest == highest or self.connections < 2:
             return None
-        points = sorted({lowest + (highest - lowest) * step // self.connections for step in range(1, self.connections)})
-        cuts = [f"'{point}'" if isinstance(point, date) else point for point in points]
+        points = sorted({_point(lowest, highest, step, self.connections) for step in range(1, self.connections)})
+        cuts = [f"'{point}'" if isinstance(point, date | str) else point for point in points]
         between = [f"{value} >= {start} AND {value} < {end}" for start, end in pairwise(cuts)]
         return [f"{value} < {cuts[0]} OR {value} IS NULL", *between, f"{value} >= {cuts[-1]}"]
 
@@ -63,6 +64,13 @@ class JdbcSource(Source):
         return self.spark.read.options(**{"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options})
 
 
+def _point(lowest: Any, highest: Any, step: int, steps: int) -> Any:
+    """The value that lies `step` of `steps` from `lowest` to `highest`. Text is taken to be hexadecimal."""
+    if isinstance(lowest, str):
+        return f"{16**4 * step // steps:04x}"
+    return lowest + (highest - lowest) * step // steps
+
+
 _KINDS = {"folder": FolderSource, "catalog": CatalogSource, "jdbc": JdbcSource}
 
 

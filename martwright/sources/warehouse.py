@@ -17,7 +17,6 @@ import dataclasses
 import json
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import Any
@@ -152,13 +151,6 @@ class Table:
         """Publish new notes over the same rows."""
         Draft(self, self.release(), StructType(), [], replacing=()).publish(**notes)
 
-    def compact(self) -> None:
-        """Rewrite each partition that appends have scattered over several folders. No row changes."""
-        release = self.release()
-        scattered = {value for value, folders in Counter(map(_partition_of, release.folders)).items() if folders > 1}
-        if scattered:
-            dataclasses.replace(self, partition_by=release.partition_by).write(self.read(scattered), scattered)
-
     def unused_folders(self) -> list[str]:
         """Folders of superseded or never published writes. Ask only while no job is writing the table."""
         in_force = set(self.release().folders)

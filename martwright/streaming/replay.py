@@ -20,6 +20,7 @@ def split_at(rows: DataFrame, arrival: Column, cuts: Sequence[Column]) -> list[D
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:
+    """Deliver rows as Parquet files."""
     rows.write.parquet(folder)
 
 

@@ -79,7 +79,8 @@ def has_applied(table: Table, batch_id: int) -> bool:
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if not has_applied(table, batch_id):
+    """Add a batch's rows to a table. An empty batch creates the table at most, and leaves no further folder."""
+    if not has_applied(table, batch_id) and not (table.exists() and rows.isEmpty()):
         table.append(rows, batch_id=batch_id)
 
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -27,9 +28,10 @@ def test_tiers_start_exactly_at_their_thresholds(spark, source_of):
     assert found == {str(cents): tier for cents, tier in tiers.items()} | {"no orders": "Prospect"}
 
 
-def test_a_clean_build_runs_all_31_tests(source_of, warehouse):
-    attempt = jobs.build(source_of(raw_customers=CUSTOMERS, raw_sales_orders=ORDERS), warehouse, "monday")
-    assert set(statuses(attempt).values()) == {"built"}
+def test_a_clean_build_in_place_copies_nothing_and_runs_all_31_tests(source_of, warehouse):
+    source = replace(source_of(raw_customers=CUSTOMERS, raw_sales_orders=ORDERS), in_place=True)
+    assert set(statuses(jobs.build(source, warehouse, "monday")).values()) == {"built"}
+    assert not files_below(warehouse.path("raw"))
     tested = ["sources", *(model.name for model in jobs.MODELS)]
     results = [row.status for name in tested for row in warehouse.read(f"sales.test_results.{name}").collect()]
     assert results == ["pass"] * 31
@@ -69,11 +71,12 @@ def test_an_error_is_raised_after_the_independent_models_were_built(source_of, w
 
 
 def test_a_trial_rebuilds_only_dependents_and_leaves_the_baseline_untouched(spark, source_of, warehouse, tmp_path):
-    jobs.build(source_of(raw_customers=CUSTOMERS, raw_sales_orders=ORDERS), warehouse, "baseline", OnBadRows.KEEP)
+    source = source_of(raw_customers=CUSTOMERS, raw_sales_orders=ORDERS)
+    jobs.build(source, warehouse, "baseline", OnBadRows.KEEP)
     baseline_files = files_below(warehouse.root)
     trial = Warehouse(spark, str(tmp_path / "trial"))
 
-    harmless = jobs.try_change({"stg_orders": models.stg_orders_with_card_flag}, warehouse, trial)
+    harmless = jobs.try_change({"stg_orders": models.stg_orders_with_card_flag}, source, warehouse, trial)
     assert dict(harmless.collect()) == {"stg_orders": 0, "customer_summary": 0, "daily_sales": 0, "dim_customers": 0}
     assert bag(trial.read("sales.stg_orders").select("order_id", "is_credit_card")) == bag([("1", 1), ("2", 0)])
     assert trial.table("sales.test_results.dim_customers").exists()
@@ -82,7 +85,8 @@ def test_a_trial_rebuilds_only_dependents_and_leaves_the_baseline_untouched(spar
     def with_lower_gold(customers, summary):
         return models.dim_customers(customers, summary, models.Loyalty(gold_from=Decimal(90)))
 
-    assert dict(jobs.try_change({"dim_customers": with_lower_gold}, warehouse, trial).collect()) == {"dim_customers": 2}
+    noticeable = jobs.try_change({"dim_customers": with_lower_gold}, source, warehouse, trial)
+    assert dict(noticeable.collect()) == {"dim_customers": 2}
     assert files_below(warehouse.root) == baseline_files
 
 

@@ -55,6 +55,14 @@ def test_remote_reads_are_split_by_ranges_or_by_conditions(spark, database_url):
     assert bag(by_range) == bag(by_condition.read("raw_sales_orders")) == bag(ORDERS)
 
 
+def test_remote_reads_of_uuids_are_split_evenly(spark, database_url):
+    items = spark.range(400).selectExpr("md5(string(id)) AS id", "'o' AS order_id", "'s' AS sku")
+    items.write.option("createTableColumnTypes", "id VARCHAR(36)").jdbc(database_url, "app.raw_shop_items")
+    remote = JdbcSource(spark, database_url, "app", connections=4).read("raw_shop_items")
+    assert bag(remote) == bag(items)
+    assert list(bag(remote.selectExpr("spark_partition_id()")).values()) == pytest.approx([100] * 4, abs=30)
+
+
 def test_connection_details_stay_out_of_logs(spark):
     # The address and password are made up for the test.
     assert "secret" not in repr(JdbcSource(spark, "jdbc:x://secret", "app", options={"password": "secret"}))

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,16 +71,6 @@ def test_part_of_a_table_cannot_be_written_under_another_partitioning(spark, war
         warehouse.table("layer.days").append(frame(spark, SCHEMA, STORED))
 
 
-def test_compacting_merges_only_scattered_partitions_and_keeps_rows_and_notes(spark, warehouse, table):
-    table.append(frame(spark, SCHEMA, STORED[1:]), batch_id=4)
-    untouched = files_by_partition(table)["2025-01-01"]
-    warehouse.table("layer.days").compact()
-    assert bag(table.read()) == bag(STORED + STORED[1:])
-    assert [len(paths) for paths in files_by_partition(table).values()] == [1, 1, 1]
-    assert files_by_partition(table)["2025-01-01"] == untouched
-    assert table.release().notes == {"batch_id": 4}
-
-
 def test_notes_are_published_with_the_rows_and_carried_forward(spark, table):
     table.append(frame(spark, SCHEMA, []), batch_id=4)
     table.annotate(owner="finance")
@@ -116,6 +107,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "any")
+
+
 def test_clustered_files_hold_whole_customers_in_date_order(spark, tmp_path):
     rows = spark.range(600).selectExpr("string(id % 40) AS customer", "date_from_unix_date(int(id * 37 % 101)) AS day")
     table = layouts.write_clustered(rows, str(tmp_path / "fact"), "customer", ["day"])
