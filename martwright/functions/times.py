@@ -14,6 +14,16 @@ def moment(value: date | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def calendar_day(value: date | str) -> Column:
+    """A date or ISO text as a date. Unlike `lit`, this holds for every year, such as that of a placeholder date."""
+    return F.lit(str(value)).cast("date")
+
+
+def is_in_period(day: str, start: date, end: date) -> Column:
+    """Whether the named date column lies from `start` up to but excluding `end`."""
+    return (F.col(day) >= calendar_day(start)) & (F.col(day) < calendar_day(end))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from `start` to `end`, negative when `end` is earlier."""
     return (end - start).cast("decimal(20,6)")

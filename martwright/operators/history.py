@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions.times import first_midnight_from, moment
+from martwright.functions.times import calendar_day, first_midnight_from, moment
 from martwright.operators import checks
 from martwright.operators.skew import skew_join
 from martwright.session import cached, measured
@@ -180,7 +180,7 @@ def count_per_day(history: DataFrame, by: str, first_day: date, last_day: date)
 
     A version adds one on its first day and takes it away after its last, so it is never repeated per day.
     """
-    start, stop = F.lit(first_day), F.date_add(F.lit(last_day), 1)
+    start, stop = calendar_day(first_day), F.date_add(calendar_day(last_day), 1)
     spans = history.select(
         by,
         F.greatest(first_midnight_from(F.col("valid_from")), start).alias("enters"),

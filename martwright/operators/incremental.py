@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.times import calendar_day, is_in_period
 from martwright.operators import checks
 from martwright.operators.relations import newest
 from martwright.session import cached
@@ -31,7 +32,7 @@ def lookback_cutoff(table: Table, lookback_days: int) -> date:
 
 def within_lookback(rows: DataFrame, target: DataFrame, day: str, lookback_days: int) -> DataFrame:
     """The rows on or after the same cutoff, for a target that is not a stored table."""
-    cutoff = target.agg(F.coalesce(F.date_sub(F.max(day), lookback_days), F.lit(BEGINNING_OF_TIME)))
+    cutoff = target.agg(F.coalesce(F.date_sub(F.max(day), lookback_days), calendar_day(BEGINNING_OF_TIME)))
     return rows.where(F.col(day) >= cutoff.scalar())
 
 
@@ -90,9 +91,8 @@ def _affected(table: Table, batch: DataFrame, key: Sequence[str]) -> tuple[set[P
 
 def draft_replace_days(table: Table, rows: DataFrame, start: date, end: date) -> Draft:
     """Write each day from `start` up to but excluding `end` anew. A day without new rows will disappear."""
-    day = F.col(table.partition_by)
     stale = {str(stored) for stored in stored_days(table) if start <= stored < end}
-    return table.draft(rows.where((day >= F.lit(start)) & (day < F.lit(end))), stale)
+    return table.draft(rows.where(is_in_period(table.partition_by, start, end)), stale)
 
 
 def with_row_action(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.times import moment
+from martwright.functions.times import calendar_day, is_in_period, moment
 from martwright.operators import checks, incremental
 from martwright.operators.checks import NotNull, Unique
 from martwright.operators.history import Snapshot, StoredHistory
@@ -70,7 +70,7 @@ def refresh(
     if rebuild:
         orders = models.current_orders(versions)
     else:
-        is_recent = F.col("order_date") >= F.lit(incremental.lookback_cutoff(fact, lookback_days))
+        is_recent = F.col("order_date") >= calendar_day(incremental.lookback_cutoff(fact, lookback_days))
         orders = models.current_orders_covering(versions, is_recent).where(is_recent | F.isnull("order_date"))
     staged = warehouse.store("activity.stg_orders", orders)
     _, unplaced = checks.quarantine(staged, _PLACED_TESTS)
@@ -92,7 +92,7 @@ def refresh(
 
 def recompute_days(versions: DataFrame, warehouse: Warehouse, start: date, end: date) -> None:
     """Replace the fact's days from `start` up to but excluding `end` with what the current orders give."""
-    in_range = (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
+    in_range = is_in_period("order_date", start, end)
     rows = models.daily_orders(models.current_orders_covering(versions, in_range))
     _test_and_publish(incremental.draft_replace_days(fact_table(warehouse), rows, start, end))
 
@@ -108,7 +108,7 @@ def refresh_changed(versions: DataFrame, warehouse: Warehouse, loaded_since: dat
     changed = states.where(~F.equal_null("old", "new"))
     days = fact.partitions_of(changed.selectExpr("explode(array(old.order_date, new.order_date)) AS order_date"))
 
-    on_those_days = F.col("order_date").isin([date.fromisoformat(day) for day in days if day])
+    on_those_days = F.col("order_date").isin([calendar_day(day) for day in days if day])
     orders = models.current_orders_covering(versions, on_those_days).where(on_those_days)
     draft = fact.draft(models.daily_orders(orders), replacing=days)
     compared = [*CUSTOMER_DAY, "total_orders", "total_revenue_usd"]

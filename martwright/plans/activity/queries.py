@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import FINE_TOTAL
+from martwright.functions.times import calendar_day, is_in_period
 from martwright.operators import checks, history, incremental, reconcile
 from martwright.plans.activity import jobs, models, subscribers
 from martwright.plans.activity.models import CUSTOMER_DAY, LOOKBACK_DAYS
@@ -42,7 +43,7 @@ def _warehouse_at(versions: DataFrame, time: date) -> Warehouse:
 
 
 def _orders_from(versions: DataFrame, cutoff: date) -> DataFrame:
-    is_recent = F.col("order_date") >= F.lit(cutoff)
+    is_recent = F.col("order_date") >= calendar_day(cutoff)
     return models.placed(models.current_orders_covering(versions, is_recent).where(is_recent))
 
 
@@ -75,7 +76,7 @@ def lookback_orders(spark: SparkSession, folder: str, last_run: date = LAST_RUN)
     """The orders that the next incremental run has to process, with the cutoff taken from the stored fact."""
     versions = _versions(spark, folder)
     cutoff = incremental.lookback_cutoff(jobs.fact_table(_warehouse_at(versions, last_run)), LOOKBACK_DAYS)
-    return _orders_from(versions, cutoff).drop("loaded_at").withColumn("cutoff_date", F.lit(cutoff))
+    return _orders_from(versions, cutoff).drop("loaded_at").withColumn("cutoff_date", calendar_day(cutoff))
 
 
 def delete_insert(spark: SparkSession, folder: str, last_run: date = LAST_RUN) -> DataFrame:
@@ -119,7 +120,7 @@ def recomputed_days(
     versions = _versions(spark, folder)
     warehouse = _warehouse_at(versions, last_run)
     jobs.recompute_days(versions, warehouse, start, end)
-    in_range = (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
+    in_range = is_in_period("order_date", start, end)
     return jobs.fact_table(warehouse).read().select(*_TOTALS, in_range.alias("recomputed"))
 
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.times import calendar_day
 from martwright.operators import checks, contracts, reconcile
 from martwright.plans.finance import jobs, ledger, models
 from martwright.plans.finance.models import CUSTOMER_DAY
@@ -113,7 +114,7 @@ def refund_count_backfill(spark: SparkSession, folder: str, added_on: date = dat
     fact = models.revenue(daily_revenue(spark, folder))
     fact = fact.select(*CUSTOMER_DAY, "transaction_count", "net_revenue_usd", "refund_count")
     table = Warehouse.scratch(spark).table(jobs.REVENUE, partition_by="transaction_date")
-    predates_column = F.col("transaction_date") < F.lit(added_on)
+    predates_column = F.col("transaction_date") < calendar_day(added_on)
     table.write(fact.where(predates_column).drop("refund_count"))
     table.append(fact.where(~predates_column))
     filled_days = jobs.backfill_refund_count(table, stg_transactions(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.money import total_if
+from martwright.functions.times import calendar_day
 from martwright.plans.sales.models import LOYALTY, Loyalty, is_completed
 
 
@@ -13,7 +14,7 @@ def tier_migration(
     customers: DataFrame, orders: DataFrame, first_month: date, months: int, loyalty: Loyalty = LOYALTY
 ) -> DataFrame:
     """Per month, how many customers went from each tier at its start to each tier at its end."""
-    starts = [F.add_months(F.lit(first_month), month) for month in range(months + 1)]
+    starts = [F.add_months(calendar_day(first_month), month) for month in range(months + 1)]
     spend_before = [F.sum(F.when(F.col("order_date") < start, F.col("order_amount_usd"))) for start in starts]
     spends = orders.where(is_completed()).groupBy("customer_id").agg(F.array(*spend_before).alias("spend_before"))
     tiers = [loyalty.tier(F.col("spend_before")[month]) for month in range(months + 1)]

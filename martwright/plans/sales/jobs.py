@@ -124,6 +124,8 @@ def try_change(
     unknown = set(changes) - {model.name for model in MODELS}
     if unknown or not changes:
         raise ValueError(f"Name the changed models; unknown: {sorted(unknown)}.")
+    if trial.path("sales") == baseline.path("sales"):
+        raise ValueError("A trial needs a folder of its own.")
     rebuilt: list[str] = []
 
     def read(name: str) -> DataFrame:

@@ -79,6 +79,14 @@ def test_refreshing_changed_orders_equals_a_rebuild_and_leaves_other_days_unwrit
     assert files_by_partition(jobs.fact_table(warehouse))["2025-01-01"] == untouched
 
 
+def test_changes_on_placeholder_dates_are_refreshed_too(source_of, warehouse):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    source = source_of(raw_order_versions=[(day, "a", day, "pending", 1, SECOND_LOAD, SECOND_LOAD) for day in days])
+    jobs.refresh(jobs.order_versions(source, BETWEEN_LOADS), warehouse)
+    jobs.refresh_changed(jobs.order_versions(source), warehouse, BETWEEN_LOADS)
+    assert bag(warehouse.read(jobs.FACT).select("order_date")) == bag(zip(days))
+
+
 def test_a_lookback_pushes_a_time_filter_into_the_scan_of_the_log(source_of):
     log = jobs.order_versions(source_of(raw_order_versions=VERSIONS))
     recent = models.current_orders_covering(log, F.col("order_date") >= "2025-01-11")

@@ -90,6 +90,13 @@ def test_a_trial_rebuilds_only_dependents_and_leaves_the_baseline_untouched(spar
     assert files_below(warehouse.root) == baseline_files
 
 
+def test_a_trial_refuses_unknown_models_and_the_baselines_own_folder(source_of, warehouse):
+    with pytest.raises(ValueError, match="stg_refunds"):
+        jobs.try_change({"stg_refunds": models.stg_orders}, source_of(), warehouse, warehouse)
+    with pytest.raises(ValueError, match="folder of its own"):
+        jobs.try_change({"stg_orders": models.stg_orders}, source_of(), warehouse, warehouse)
+
+
 def test_a_held_day_keeps_what_was_published_for_it_before(spark, warehouse):
     jobs.publish_audited_days(models.stg_orders(frame(spark, "raw_sales_orders", ORDERS)), warehouse)
     redelivery = frame(spark, "raw_sales_orders", [*ORDERS, BAD_ORDER]).withColumn("amount_cents", F.lit(700))
