@@ -57,10 +57,17 @@ class Commands:
     warehouse: Warehouse
 
     def daily(
-        self, as_of: datetime, warn_after: float, error_after: float, on_bad_rows: str, accept_stale: list[str]
+        self,
+        as_of: datetime,
+        warn_after: float,
+        error_after: float,
+        feed_limits: list[list[str]],
+        on_bad_rows: str,
+        accept_stale: list[str],
     ) -> None:
         """Run all domains. Repeat with the same --as-of to retry only what is unfinished."""
-        run = DailyRun(self.source, self.warehouse, as_of, Thresholds(warn_after, error_after))
+        own_thresholds = {feed: Thresholds(float(warn), float(error)) for feed, warn, error in feed_limits}
+        run = DailyRun(self.source, self.warehouse, as_of, Thresholds(warn_after, error_after), own_thresholds)
         _conclude(run.attempt(sales.OnBadRows(on_bad_rows), accept_stale))
 
     def freshness(self, as_of: datetime, warn_after: float, error_after: float) -> None:
@@ -205,7 +212,10 @@ def _parser() -> argparse.ArgumentParser:
         "--error-after": {"type": float, "default": Thresholds.error_after_hours, "metavar": "HOURS"},
     }
     bad_rows = {"--on-bad-rows": {"choices": [policy.value for policy in sales.OnBadRows], "default": "stop"}}
-    stale_feeds = {"--accept-stale": {"nargs": "+", "choices": feeds.WATCHED_COLUMNS, "default": [], "metavar": "FEED"}}
+    stale_feeds = {
+        "--feed-limits": {"nargs": 3, "action": "append", "default": [], "metavar": ("FEED", "WARN", "ERROR")},
+        "--accept-stale": {"nargs": "+", "choices": feeds.WATCHED_COLUMNS, "default": [], "metavar": "FEED"},
+    }
     csv, schema = {"folder": {}, "--table": required}, {"help": "such as 'id string, amount int'"}
     pace = {
         "--every": {"help": "a batch interval such as '1 minute' (default: catch up, then stop)"},

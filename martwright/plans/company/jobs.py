@@ -1,7 +1,7 @@
 """The daily run of all five domains."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -24,13 +24,15 @@ class DailyRun:
     """One day's run, identified by its `as_of` time.
 
     The sources are loaded once, and the domains then run side by side, each behind the freshness check of its feed.
-    A stale feed or a failed step holds back only what depends on it.
+    A stale feed or a failed step holds back only what depends on it. A feed that does not come daily can be given
+    its own `feed_thresholds`.
     """
 
     source: Source
     warehouse: Warehouse
     as_of: datetime
-    thresholds: Thresholds = Thresholds()
+    thresholds: Thresholds = field(default_factory=Thresholds)
+    feed_thresholds: Mapping[str, Thresholds] = field(default_factory=dict)
 
     def attempt(
         self, on_bad_rows: sales.OnBadRows = sales.OnBadRows.STOP, accept_stale: Collection[str] = ()
@@ -84,7 +86,8 @@ class DailyRun:
         if is_retry:
             # Nothing has been built on this feed yet, so rows that arrived in the meantime can still be used.
             land(self.source, self.warehouse, [feed])
-        return Outcome(detail=feeds.require_fresh(self._raw, feed, self.as_of, self.thresholds))
+        thresholds = self.feed_thresholds.get(feed, self.thresholds)
+        return Outcome(detail=feeds.require_fresh(self._raw, feed, self.as_of, thresholds))
 
     def _shop(self) -> Outcome:
         shop.build(self._raw, self.warehouse)

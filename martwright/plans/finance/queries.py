@@ -43,8 +43,9 @@ def revenue_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both versions of the fact and return their rows together; a column that a version lacks is null."""
     warehouse = Warehouse.scratch(spark)
     jobs.publish(warehouse.store("finance.daily_revenue", daily_revenue(spark, folder)), warehouse)
-    old = warehouse.read(jobs.REVENUE_V1).withColumn("version_no", F.lit(1))
-    new = warehouse.read(jobs.REVENUE_V2).withColumn("version_no", F.lit(2))
+    published = contracts.read_together(warehouse, jobs.REVENUE)
+    old = published[jobs.REVENUE_V1].withColumn("version_no", F.lit(1))
+    new = published[jobs.REVENUE_V2].withColumn("version_no", F.lit(2))
     *leading, last = models.REVENUE_CONTRACT.columns
     both = old.unionByName(new, allowMissingColumns=True)
     return both.select("version_no", *leading, "net_amount_usd", "refund_rate", last)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 CONCURRENT_JOBS = 8
 
+# Enough tasks for rows that pass `is_small`, however large the cluster is.
+SMALL_INPUT_TASKS = 8
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # A build consists of many short queries. These two cut the fixed cost of describing and compiling each.
@@ -64,7 +67,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
         return
     # Spark does not merge the small shuffle partitions of a cached plan by itself.
-    kept = (df.coalesce(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df).persist()
+    kept = (df.coalesce(SMALL_INPUT_TASKS) if is_small(df) else df).persist()
     try:
         yield kept
     finally:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.text import quoted
-from martwright.session import is_small, scratch_path
+from martwright.session import SMALL_INPUT_TASKS, is_small, scratch_path
 from martwright.sources import files
 
 Partition = str | None
@@ -89,9 +89,9 @@ class Table:
     path: str
     partition_by: str | None = None
 
-    def release(self) -> Release:
-        """The state in force; number 0 if the table was never published."""
-        name = files.last_name(self.spark, f"{self.path}/_releases/*.json")
+    def release(self, number: int | None = None) -> Release:
+        """The state in force, or the earlier one with this `number`. A table that was never published has number 0."""
+        name = f"{number:010d}.json" if number else files.last_name(self.spark, f"{self.path}/_releases/*.json")
         if name is None:
             return Release()
         return Release(**json.loads(files.read_text(self.spark, f"{self.path}/_releases/{name}")))
@@ -110,9 +110,9 @@ class Table:
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
         return {value for (value,) in values.collect()}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None, release_no: int | None = None) -> DataFrame:
         """The published rows, or those of some partitions. Later releases do not change the result."""
-        release = self.release()
+        release = self.release(release_no)
         if not release.number:
             raise TableNotFound(f"No table is published at {self.path}.")
         folders = [name for name in release.folders if partitions is None or _partition_of(name) in partitions]
@@ -176,7 +176,7 @@ class Table:
     def _grouped_by_partition(self, rows: DataFrame) -> DataFrame:
         """One file per partition for a small write; otherwise full-sized files, with large partitions split."""
         if is_small(rows):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+            return rows.repartition(SMALL_INPUT_TASKS, self.partition_by)
         return rows.hint("rebalance", self.partition_by)
 
 

@@ -24,6 +24,17 @@ def test_freshness_fails_only_on_an_error(run, capsys):
     assert run("freshness", "--as-of", "2025-05-01T12:00", "--warn-after", 1, "--error-after", 23.5) == 1
 
 
+def test_a_daily_run_in_place_passes_when_the_slow_feed_has_its_own_limits(run, warehouse, odd_folder):
+    options = ["--as-of", "2025-05-02", "--error-after", 36, "--on-bad-rows", "quarantine"]
+    slow_feed = ["--feed-limits", "raw_customer_extracts"]
+    in_place = ("--input", odd_folder, "--in-place")
+    assert run("daily", *options, *slow_feed, 1, 2, origin=in_place) == 1
+    assert not warehouse.table("activity.customer_history").exists()
+    assert run("daily", *options, *slow_feed, 300, 340, origin=in_place) == 0
+    assert warehouse.table("activity.customer_history").exists()
+    assert not warehouse.table("raw.raw_transactions").exists()
+
+
 def test_a_target_is_loaded_once_and_built_from_the_raw_layer(run, warehouse, odd_folder, tmp_path):
     targets = tmp_path / "targets.json"
     targets.write_text(json.dumps({"dev": {"kind": "folder", "folder": odd_folder}}))

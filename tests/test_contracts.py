@@ -2,7 +2,7 @@ import pytest
 
 from martwright.operators import contracts
 from martwright.operators.contracts import Contract, ContractBreach
-from tests.support import bag, files_below, frame
+from tests.support import Stopped, bag, files_below, frame, stop_before_publishing
 
 CONTRACT = Contract({"id": "string", "total": "bigint", "note": "string"}, primary_key=["id"], nullable=["note"])
 SCHEMA = "id string, total bigint, note string"
@@ -32,3 +32,20 @@ def test_a_breach_in_one_table_writes_none_of_them(spark, warehouse, rows):
         contracts.publish(warehouse, {"t.a": (second, CONTRACT), "t.b": (frame(spark, SCHEMA, rows), CONTRACT)})
     assert files_below(warehouse.root) == published
     assert bag(contracts.read_published(warehouse, "t.a", CONTRACT)) == bag(first)
+
+
+@pytest.mark.parametrize("stopped_at", ["t.a", "t.b", "t.c"])
+def test_tables_read_together_show_one_state_after_a_stop(spark, warehouse, monkeypatch, stopped_at):
+    def publish(total):
+        rows = frame(spark, SCHEMA, [("a", total, None)])
+        contracts.publish(warehouse, dict.fromkeys(["t.a", "t.b", "t.c"], (rows, CONTRACT)))
+
+    def totals():
+        return [table.head().total for table in contracts.read_together(warehouse, "t.a").values()]
+
+    publish(1)
+    with stop_before_publishing(monkeypatch, stopped_at), pytest.raises(Stopped):
+        publish(2)
+    assert totals() == [1, 1, 1]
+    publish(3)
+    assert totals() == [3, 3, 3]

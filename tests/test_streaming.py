@@ -1,4 +1,4 @@
-"""Each stream against its batch result, with rows in random order, a stop inside a batch and a replayed batch."""
+"""Each stream against its batch result, with rows in random order, stops inside a batch and a replayed batch."""
 
 import random
 
@@ -11,14 +11,14 @@ from martwright.sources.raw import FolderSource
 from martwright.streaming import jobs, queries, replay, sql
 from tests.support import bag, files_by_partition, frame, sql_rows, stop_before_publishing
 
-# Each job, its final table in SQL, and the table that it publishes last in a batch.
+# Each job, its final table in SQL, and the other tables in which it keeps state.
 STREAMS = [
-    (jobs.DailyOrders, DAILY_ORDERS, "live.orders"),
-    (jobs.DailyRevenue, sql.REVENUE_OF_LATEST_PAYMENTS, "live.payments"),
-    (jobs.SegmentRevenue, sql.SEGMENT_REVENUE, "live.segment_revenue"),
-    (jobs.CustomerTiers, sql.CUSTOMER_TIERS, "live.web_orders"),
-    (jobs.CustomerHistory, sql.CUSTOMER_HISTORY, "live.customer_history"),
-    (jobs.QualityMonitor, sql.HOURLY_QUALITY, "live.order_deliveries"),
+    (jobs.DailyOrders, DAILY_ORDERS, ["live.orders"]),
+    (jobs.DailyRevenue, sql.REVENUE_OF_LATEST_PAYMENTS, ["live.payments"]),
+    (jobs.SegmentRevenue, sql.SEGMENT_REVENUE, []),
+    (jobs.CustomerTiers, sql.CUSTOMER_TIERS, ["live.web_orders"]),
+    (jobs.CustomerHistory, sql.CUSTOMER_HISTORY, []),
+    (jobs.QualityMonitor, sql.HOURLY_QUALITY, ["live.order_deliveries"]),
 ]
 SET_ASIDE = {
     jobs.DailyRevenue: (
@@ -33,8 +33,8 @@ def catch_up(job, landing):
     job.start(job.watch(str(landing), files_per_batch=1)).awaitTermination()
 
 
-@pytest.mark.parametrize(("kind", "expected", "last_table"), STREAMS, ids=[kind.__name__ for kind, *_ in STREAMS])
-def test_stream_equals_batch(spark, warehouse, odd_folder, tmp_path, monkeypatch, kind, expected, last_table):
+@pytest.mark.parametrize(("kind", "expected", "state_tables"), STREAMS, ids=[kind.__name__ for kind, *_ in STREAMS])
+def test_stream_equals_batch(spark, warehouse, odd_folder, tmp_path, monkeypatch, kind, expected, state_tables):
     fixed_tables = [FolderSource(spark, odd_folder).read("raw_segments")] if kind is jobs.SegmentRevenue else []
     rows = pq.read_table(f"{odd_folder}/{kind.feed}.parquet")
     order = random.Random(4).sample(range(len(rows)), len(rows))
@@ -47,8 +47,9 @@ def test_stream_equals_batch(spark, warehouse, odd_folder, tmp_path, monkeypatch
     deliver(0)
     catch_up(kind(warehouse, *fixed_tables), landing)
     deliver(1)
-    with stop_before_publishing(monkeypatch, last_table), pytest.raises(StreamingQueryException, match="Stopped"):
-        catch_up(kind(warehouse, *fixed_tables), landing)
+    for table in (kind.name, *state_tables):
+        with stop_before_publishing(monkeypatch, table), pytest.raises(StreamingQueryException, match="Stopped"):
+            catch_up(kind(warehouse, *fixed_tables), landing)
     deliver(2)
     job = kind(warehouse, *fixed_tables)
     catch_up(job, landing)
