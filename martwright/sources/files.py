@@ -15,6 +15,12 @@ def _matches(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority that Spark would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob, in order."""
     return [entry.getPath().getName() for entry in _matches(spark, pattern)]
