@@ -66,7 +66,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent
     return docs.where(F.size(matches(F.col("text"), items, width, percent)) == 0)
 
 
-def matches(text: Column, items: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES) -> Column:
+def matches(
+    text: Column, items: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """The `item_id` and exact `containment` of each row of `items` that `text` holds."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100.")

@@ -15,6 +15,7 @@ place, so deleting documents from the index restores exactly the lines that they
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ class LineIndex:
     shards: int
 
     @classmethod
-    def build(cls, docs: DataFrame, min_chars: int = 40, min_docs: int = 5, shard_buckets: int = 1 << 15) -> "LineIndex":
+    def build(cls, docs: DataFrame, min_chars: int = 40, min_docs: int = 5, shard_buckets: int = 1 << 15) -> Self:
         """Index `docs`, which may be empty. `shard_buckets`, a power of two, is the size of each filter shard."""
         if shard_buckets.bit_count() != 1:
             raise ValueError("shard_buckets must be a power of two.")
@@ -63,7 +64,7 @@ class LineIndex:
         return cls(references, counts, filters, min_chars, min_docs, shard_buckets, shards)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         settings = spark.read.parquet(f"{folder}/settings").first().asDict()
         return cls(**{name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES}, **settings)
 
@@ -75,11 +76,11 @@ class LineIndex:
         schema = ", ".join(f"{name} int" for name in _SETTINGS)
         literal_rows(self.counts.sparkSession, [settings], schema).write.parquet(f"{folder}/settings")
 
-    def insert(self, docs: DataFrame) -> "LineIndex":
+    def insert(self, docs: DataFrame) -> Self:
         """Add documents. One whose `doc_id` is already indexed takes the place of the earlier version."""
         return self._exchange(docs, _references(docs, self.min_chars))
 
-    def delete(self, docs: DataFrame) -> "LineIndex":
+    def delete(self, docs: DataFrame) -> Self:
         """Forget the documents named in the `doc_id` column. Unknown ids are ignored."""
         return self._exchange(docs, self.references.limit(0))
 
@@ -112,7 +113,7 @@ class LineIndex:
     def _common(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_docs") >= self.min_docs)
 
-    def _exchange(self, leaving: DataFrame, added: DataFrame) -> "LineIndex":
+    def _exchange(self, leaving: DataFrame, added: DataFrame) -> Self:
         """Swap the references of some documents for others, and recount only the keys that either names."""
         ids = materialize(leaving.select("doc_id").distinct())
         touched = materialize(self.references.join(ids, "doc_id", "semi").unionByName(added).select(_KEY).distinct())
@@ -163,7 +164,8 @@ def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     names = ["doc_id", "version", *_KEY, "line_numbers"]
     texts = docs.select(F.col("doc_id").cast("long"), _version(), F.col("text").cast("binary")).dropna(subset="doc_id")
-    return texts.mapInArrow(find_keys, "doc_id long, version long, key_high long, key_low long, line_numbers array<int>")
+    schema = "doc_id long, version long, key_high long, key_low long, line_numbers array<int>"
+    return texts.mapInArrow(find_keys, schema)
 
 
 def _line_numbers(text: bytes, min_chars: int) -> dict[bytes, list[int]]:

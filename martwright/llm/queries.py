@@ -1,9 +1,22 @@
 """Each operator applied, with its production settings, to a whole table in a folder of Parquet tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import decontamination, line_dedup, quality_rules
+from martwright.llm import (
+    archive_reader,
+    archive_writer,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    ngram_model,
+    quality_rules,
+    site_templates,
+    toxicity,
+)
+from martwright.session import materialize, scratch_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +45,55 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which."""
     docs, items = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
     return decontamination.flag_contaminated(docs, items)
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the least id that it is linked with, directly or through others."""
+    return jaccard_join.similarity_classes(read_table(spark, sf_dir, "documents")).drop("n_rows")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """A classifier learnt from four fifths of the labels. The rest are held out to measure it."""
+    return toxicity.train(docs, read_table(spark, sf_dir, "labels").where(fold(5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was kept from the classifier."""
+    docs = read_table(spark, sf_dir, "documents")
+    score = toxicity.score(F.col("text"), toxicity_model(spark, docs, sf_dir))
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page, without its site's template."""
+    extracted = site_templates.extract_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, and report each one's record and full payload as read back from the packages alone."""
+    pages = read_table(spark, sf_dir, "pages")
+    packages = archive_writer.write_packages(pages, scratch_path(spark, "archives"), datetime.now(UTC))
+    records = archive_reader.read_records(archive_reader.locate_records(packages))
+    page_id = F.col("headers")[archive_writer.PAGE_ID_HEADER.lower()].cast("long")
+    damage = F.raise_error(F.concat_ws(": ", "path", "error"))
+    summaries = records.select(
+        F.when(F.isnull("error"), page_id).otherwise(damage).alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    resolved = archive_reader.with_originals(materialize(summaries), "page_id", "payload_bytes", "payload_digest")
+    full = [F.coalesce(f"original.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")]
+    return resolved.select("page_id", *full, "record_type", F.col("original.page_id").alias("refers_to"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold(7) == 2
+    model = ngram_model.train(docs.where(~held_out), scratch_path(spark, "ngram-model"))
+    scores = ngram_model.score(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
