@@ -216,7 +216,8 @@ def _build_order(rows: DataFrame, counts_of: Callable, order: int, layout: Broad
 
     @F.arrow_udf("string")
     def smooth(uris: pa.Array) -> pa.Array:
-        return pa.array([ngram_trie.write_probabilities(folder, Trie(uri), taken) for uri in uris.to_pylist()], pa.string())
+        written = [ngram_trie.write_probabilities(folder, Trie(uri), taken) for uri in uris.to_pylist()]
+        return pa.array(written, pa.string())
 
     both = F.struct("trie", smooth.asNondeterministic()("trie").alias("probabilities"))
     return store(_spread(tries).select("address", "parts", both.alias("files")))
@@ -231,7 +232,7 @@ def discounts(rare: Sequence[int]) -> np.ndarray:
 
 def _unigram_sums(texts: DataFrame, vocabulary: DataFrame, broadcast_words: int) -> DataFrame:
     """Per document: `n_tokens`, `n_known`, and `log_weight`, the sum over its tokens of log10(count + 1)."""
-    frequent = most_frequent(vocabulary, broadcast_words)
+    frequent = most_frequent(vocabulary, broadcast_words).toArrow()
     index = pd.Index(frequent["word"].to_numpy().view(np.uint64))
     table = texts.sparkSession.sparkContext.broadcast((index, np.log10(np.append(frequent["count"], 0) + 1)))
 

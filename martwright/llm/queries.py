@@ -1,5 +1,6 @@
 """Each operator applied, with its production settings, to a whole table in a folder of Parquet tables."""
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,16 @@ from martwright.llm import (
     jaccard_join,
     line_dedup,
     ngram_model,
+    piece_coding,
+    piece_model,
     quality_rules,
     site_templates,
     toxicity,
 )
 from martwright.session import materialize, scratch_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -97,3 +102,20 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = ngram_model.train(docs.where(~held_out), scratch_path(spark, "ngram-model"))
     scores = ngram_model.score(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
+def encoded_and_verified(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """`docs` with `ids` and `n_tokens` in place of `text`, and whether decoding the ids gives that text back.
+
+    The model defaults to `PIECE_MODEL` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    model = piece_model.load(docs.sparkSession, model_path or f"file://{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    # The text's hash travels in place of the text, in the column that the verdict will take over.
+    encoded = piece_coding.encode(docs.withColumn("round_trips", F.xxhash64(F.coalesce("text", F.lit("")))), model)
+    is_same = F.xxhash64(piece_coding.decode(F.col("ids"), model)) == F.col("round_trips")
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "round_trips": is_same})
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encoded_and_verified(read_table(spark, sf_dir, "documents").select("doc_id", "text"))

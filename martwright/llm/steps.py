@@ -1,6 +1,5 @@
 """Steps that operators with a row for every word of the corpus have in common."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows, to be broadcast: all whose `count` reaches the least power of two that so few reach.
 
     The rest are each too rare to skew a join.
@@ -37,4 +36,4 @@ def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
         if room < 0:
             least = 2 << power
             break
-    return counted.where(F.col("count") >= least).toArrow().combine_chunks()
+    return counted.where(F.col("count") >= least)

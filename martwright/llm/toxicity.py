@@ -33,6 +33,9 @@ _COPY_SHINGLE_WORDS = 5
 _PART_EXAMPLES = 20_000
 _LEARNING_RATES = (0.1, 0.05, 0.02)
 
+# The value of the G-test that chance gives one term in ten thousand.
+_SIGNIFICANT = 15.1
+
 
 class ToxicityModel(NamedTuple):
     """`terms` holds the hash of each of the machine's features."""
@@ -138,7 +141,7 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 
 
 def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int) -> np.ndarray:
-    """The terms whose G-test against the label is best, among those that beat what chance gives any term."""
+    """The terms whose G-test against the label is best, among those that are significant."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.text_slices(batches, 4 * words.SLICE_BYTES):
@@ -159,7 +162,7 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
 
     docs, toxic_docs = F.col("docs"), F.col("toxic")
     tested = counts.withColumn("g", deviance(docs, toxic_docs) + deviance(total - docs, toxic - toxic_docs))
-    telling = tested.where((toxic_docs * total > docs * toxic) & (F.col("g") > 2 * math.log(counts.count() + 1)))
+    telling = tested.where((toxic_docs * total > docs * toxic) & (F.col("g") > _SIGNIFICANT))
     return telling.orderBy(F.desc("g"), "term").limit(max_terms).select("term").toArrow()["term"].to_numpy()
 
 

@@ -121,19 +121,22 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE, stem_bytes: in
     in_word = np.frombuffer(joined, np.uint8) != ord(" ")
     borders = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, lengths = borders[::2].copy(), borders[1::2] - borders[::2]
-    if stem_bytes:
-        lengths = np.minimum(lengths, stem_bytes)
+    hashes = span_hashes(joined, starts, np.minimum(lengths, stem_bytes) if stem_bytes else lengths)
+    return Ragged(hashes, np.searchsorted(starts, offsets_of(pc.binary_length(encoded).to_numpy() + 1)))
+
 
-    octets = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each span of `data`, which must have seven bytes to spare after the last."""
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = mix((lengths.view(np.uint64) * _GOLDEN_RATIO) ^ (octets[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]))
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD, 8):
         left = lengths[longer] - done
         hashes[longer] = mix(hashes[longer] ^ (octets[starts[longer] + done] & _FIRST_BYTES[np.minimum(left, 8)]))
         longer = longer[left > 8]
-    for word in longer:
-        hashes[word] = xxhash.xxh3_64_intdigest(joined[starts[word] : starts[word] + lengths[word]])
-    return Ragged(hashes, np.searchsorted(starts, offsets_of(pc.binary_length(encoded).to_numpy() + 1)))
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])
+    return hashes
 
 
 def windows(words: Ragged, width: int) -> Ragged:
