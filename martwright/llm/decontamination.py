@@ -82,13 +82,13 @@ def matches(
 def partition_items(items: pa.Table, width: int, percent: int) -> list[SizePartition]:
     """Split items by the width of their shingles and by powers of two of their size, and sketch each part."""
     item_words = words.word_hashes(items["text"].combine_chunks(), words.SPACE_AND_PUNCTUATION)
-    sets = words.shingle_sets(item_words, width)
-    classes = pd.DataFrame({"width": np.minimum(item_words.sizes(), width), "power": np.frexp(sets.sizes())[1]})
+    sizes = words.shingle_sets(item_words, width).sizes()
+    classes = pd.DataFrame({"width": np.minimum(item_words.sizes(), width), "power": np.frexp(sizes)[1]})
     partitions = []
     for (own_width, _), members in classes.groupby(["width", "power"]).indices.items():
         if own_width:
-            places = words.ranges(sets.offsets[members], sets.sizes()[members])
-            shingles = Ragged(sets.values[places.values], places.offsets)
+            places = words.ranges(item_words.offsets[members], item_words.sizes()[members])
+            shingles = words.shingle_sets(Ragged(item_words.values[places.values], places.offsets), int(own_width))
             partitions.append(_sketch(int(own_width), items["item_id"].take(members).to_pylist(), shingles, percent))
     return partitions
 

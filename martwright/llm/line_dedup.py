@@ -108,7 +108,7 @@ class LineIndex:
             .withField("n_lines", F.size("lines").cast("long"))
             .withField("n_dropped", F.zeroifnull(F.array_size("dropped")).cast("long"))
         )
-        return split.select(F.inline(F.array(result)))
+        return split.select(result.alias("row")).select("row.*")
 
     def _common(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_docs") >= self.min_docs)
