@@ -14,6 +14,9 @@ _KEY_SAMPLE_FRACTION = 0.01
 # The most hot keys that are ever broadcast.
 MAX_HOT_KEYS = 65_536
 
+# The most 64-bit words of a bitmap of keys that are ever broadcast.
+MAX_BITMAP_WORDS = 1 << 22
+
 # Salts reach their tasks by hashing, so it takes many small ones to load the tasks evenly.
 _SALTS_PER_TASK = 16
 
@@ -64,6 +67,23 @@ def skew_join(
     return salted_left.join(salted_right, [*keys, "_salt"], how).where(is_real).drop("_salt", "_on_left", "_hot_key")
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that match one of the distinct `keys`, which name a small part of them. The rest is not shuffled."""
+    if not is_small(keys):
+        keys = materialize(keys)
+        rows = likely_matches(rows, keys)
+    return skew_join(rows, keys, keys.columns, "semi").select(*rows.columns)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All `rows` that match the stored `keys`, and few others: those that pass a bitmap of bounded size."""
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(min(keys.count() + 1, MAX_BITMAP_WORDS))).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    return rows.select("*", word).join(bitmap, "_word").where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None) -> DataFrame:
     if also is None:
         return left.join(right, list(keys), how)
