@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import words
 from martwright.llm.html_outline import ARTICLE, UNMARKED, Outline, outline
+from martwright.llm.steps import use_small_batches
 from martwright.operators.skew import skew_join
 from martwright.session import materialize
 
@@ -48,6 +49,7 @@ def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.4)
             lists = pa.array(digests, pa.list_(pa.int64()))
             yield pa.record_batch({"host": batch["host"], "content": pa.array(contents, pa.int64()), "digests": lists})
 
+    use_small_batches(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("text")).dropna()
     hashed = materialize(hosted.mapInArrow(hash_subtrees, "host string, content long, digests array<long>"))
     totals = hashed.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
@@ -72,6 +74,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
         shares = ({entry["digest"]: entry["share"] for entry in own.as_py() or ()} for own in template)
         return pa.array([main_text(outline(page.as_py() or ""), own) for page, own in zip(markup, shares)], pa.string())
 
+    use_small_batches(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")).alias("host"), F.struct("*").alias("page"))
     extracted = F.col("page").withField("text", main_texts("page.html", "template")).dropFields("html")
     return skew_join(hosted, templates, ["host"]).select(extracted.alias("page")).select("page.*")

@@ -1,11 +1,12 @@
 """Steps that operators with a row for every word of the corpus have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.session import scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
@@ -24,6 +25,16 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand texts to Python 4 MB at a time rather than 64 MB.
+
+    A batch is held outside the JVM's heap and again in the worker, with its result. The setting stays, since the
+    DataFrame that needs it runs later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows, to be broadcast: all whose `count` reaches the least power of two that so few reach.
 

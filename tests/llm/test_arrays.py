@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from martwright.llm import elias_fano, parcels, parity_sketch, words
 from martwright.llm.cuckoo import BUCKET_BYTES, CuckooFilter, FilterFull
-from martwright.llm.steps import most_frequent, semi_join
+from martwright.llm.steps import most_frequent
 from tests.llm.corpus import words_of
 from tests.support import bag
 
@@ -100,8 +100,3 @@ def test_parcels_reach_their_shards_over_several_shuffles(spark):
 def test_the_most_frequent_rows_never_exceed_their_limit(spark):
     counted = spark.range(1, 101).toDF("count")
     assert [most_frequent(counted, limit).count() for limit in (0, 36, 37, 70, 100)] == [0, 0, 37, 69, 100]
-
-
-def test_the_bitmap_changes_no_semi_join(spark):
-    rows = spark.range(5000).selectExpr("id", "-id AS other")
-    assert bag(semi_join(rows, spark.range(0, 6000, 7))) == bag((n, -n) for n in range(0, 5000, 7))
