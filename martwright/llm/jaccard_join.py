@@ -27,7 +27,7 @@ from martwright.llm.parcels import Parcels
 from martwright.llm.steps import store
 from martwright.llm.words import Ragged
 from martwright.operators.linking import linked_groups
-from martwright.operators.skew import skew_join
+from martwright.operators.skew import likely_matches, skew_join
 from martwright.session import shuffle_partitions
 
 # What one task holds at a time: this many signatures, or two sides of a tile with this many shingles each.
@@ -45,9 +45,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, tile:
     to be connected is not tested, so the work follows the size of a group of near copies, not its square.
     """
     members, neighbours, sets = _candidates(docs, width, percent)
-    to_pivots = store(_links_to_best_pivots(neighbours, sets, percent))
-    labelled = neighbours.join(to_pivots.select("doc_id", F.col("other_id").alias("label")), "doc_id", "left")
-    others = _links_in_tiles(labelled.withColumn("label", F.coalesce("label", "doc_id")), sets, percent, tile, False)
+    to_pivots = store(_links_to_best_pivots(sets, percent))
+    others = _links_in_tiles(_labelled(neighbours, to_pivots), sets, percent, tile, False)
 
     links = to_pivots.unionByName(others.select("doc_id", "other_id"))
     ends = links.select(F.explode(F.array("doc_id", "other_id")).alias("representative"), "other_id")
@@ -96,8 +95,10 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
     representatives = members.where(F.col("doc_id") == F.col("representative"))
     prefixes = store(_rarest_blocks(_shared_blocks(sketches), representatives))
     neighbours = store(_neighbours(prefixes).join(members.select("doc_id", "version", "n_shingles"), "doc_id"))
-    wanted = store(neighbours.select("doc_id", "version").distinct())
-    sets = _shingle_sets(texts.join(wanted, ["doc_id", "version"], "semi").dropDuplicates(["doc_id", "version"]), width)
+    best_pivot = F.max(F.struct("merit", "pivot"))["pivot"].alias("best_pivot")
+    wanted = store(neighbours.groupBy("doc_id", "version").agg(best_pivot))
+    found = likely_matches(texts, wanted.drop("best_pivot")).dropDuplicates(["doc_id", "version"])
+    sets = _shingle_sets(found.join(wanted, ["doc_id", "version"]), width)
     return members, neighbours, store(sets)
 
 
@@ -132,9 +133,9 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.text_slices(batches):
             sets = words.shingle_sets(words.word_hashes(batch["text"]), width)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets.to_arrow()})
+            yield batch.select(["doc_id", "best_pivot"]).append_column("shingles", sets.to_arrow())
 
-    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>")
+    return texts.mapInArrow(shingle, "doc_id long, best_pivot long, shingles array<long>")
 
 
 def _members(sketches: DataFrame) -> DataFrame:
@@ -211,15 +212,25 @@ def _neighbours(prefixes: DataFrame) -> DataFrame:
     return joined.groupBy("doc_id", F.col("best.doc_id").alias("pivot")).agg(F.max("best.typicality").alias("merit"))
 
 
-def _links_to_best_pivots(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    best = neighbours.groupBy("doc_id").agg(F.max(F.struct("merit", "pivot"))["pivot"].alias("other_id"))
-    pairs = store(best.where(F.col("doc_id") != F.col("other_id")))
-    both = skew_join(pairs, sets.toDF("other_id", "others"), ["other_id"], "inner").join(sets, "doc_id")
+def _links_to_best_pivots(sets: DataFrame, percent: int) -> DataFrame:
+    followers = sets.where(F.col("doc_id") != F.col("best_pivot")).withColumnRenamed("best_pivot", "other_id")
+    pivots = likely_matches(sets.drop("best_pivot").toDF("other_id", "others"), followers.select("other_id"))
+    both = skew_join(followers, pivots, ["other_id"], "inner")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
     return both.where((100 + percent) * common >= percent * sizes).select("doc_id", "other_id")
 
 
+def _labelled(neighbours: DataFrame, to_pivots: DataFrame) -> DataFrame:
+    """Label each set with the pivot that it is linked to, and let the pivots of one label pool their sets.
+
+    A group of near copies has many pivots, and each of its sets would otherwise be sent to the tiles of dozens.
+    """
+    pooled = skew_join(neighbours, to_pivots.toDF("pivot", "pool"), ["pivot"])
+    once = pooled.select("doc_id", F.coalesce("pool", "pivot").alias("pivot"), "n_shingles").distinct()
+    return once.join(to_pivots, "doc_id", "left").withColumn("label", F.coalesce("other_id", "doc_id"))
+
+
 def _links_in_tiles(labelled: DataFrame, sets: DataFrame, percent: int, tile: int, every_link: bool) -> DataFrame:
     """Links between sets that have a pivot in common and differ in `label`.
 
@@ -233,14 +244,15 @@ def _links_in_tiles(labelled: DataFrame, sets: DataFrame, percent: int, tile: in
         F.ceil((F.sum("weight") - F.max("weight")) / tile).alias("rows"),
         F.ceil(F.sum("weight") / tile).alias("columns"),
     )
-    placed = skew_join(labelled, store(grids.where(F.col("rows") > 0)), ["pivot"], "inner")
+    placed = store(skew_join(labelled, store(grids.where(F.col("rows") > 0)), ["pivot"], "inner"))
 
     is_stray = F.col("label") != F.col("main_label")
     own_row, own_column = F.pmod(F.xxhash64("doc_id"), F.col("rows")), F.pmod(F.xxhash64("doc_id"), F.col("columns"))
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: F.array(row, own_column))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.array(own_row, column))
     own_tiles = F.when(is_stray, F.array_union(down, across)).otherwise(down)
-    tiles = placed.join(sets, "doc_id").withColumn("tile", F.explode(own_tiles))
+    needed = likely_matches(sets, placed.select("doc_id"))
+    tiles = placed.join(needed, "doc_id").withColumn("tile", F.explode(own_tiles))
     roles = {
         "is_stray": is_stray,
         "is_row": is_stray & (F.col("tile")[0] == own_row),
