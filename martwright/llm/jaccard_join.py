@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import parcels, parity_sketch, words
 from martwright.llm.parcels import Parcels
-from martwright.llm.steps import store
+from martwright.llm.steps import store, use_small_batches
 from martwright.llm.words import Ragged
 from martwright.operators.linking import linked_groups
 from martwright.operators.skew import likely_matches, skew_join
@@ -89,6 +89,7 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
     """All documents with their representatives; who gathers around which pivot; and the shingles of those."""
     if not 50 < percent <= 100:
         raise ValueError("Blocks tell sets apart only above a similarity of 50 percent.")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), _version(), "text").dropna(subset="doc_id")
     sketches = store(_sketches(texts, width, percent))
     members = store(_members(sketches))
