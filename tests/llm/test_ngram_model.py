@@ -71,7 +71,8 @@ def test_a_trie_gives_back_its_ngrams_and_a_distribution_for_each_context(tmp_pa
     uri = ngram_trie.write_counts(str(tmp_path), 2, ngrams, counts)
     trie = ngram_trie.Trie(uri)
     assert (trie.ngrams() == ngrams).all() and (trie.counts() == counts).all()
-    smoothed = ngram_trie.SmoothedTrie(uri, ngram_trie.write_probabilities(str(tmp_path), trie, np.array([0.7, 1, 1.4])))
+    discounts = np.array([0.7, 1, 1.4])
+    smoothed = ngram_trie.SmoothedTrie(uri, ngram_trie.write_probabilities(str(tmp_path), trie, discounts))
     for context in (0, 1, 29, 30, ngram_trie.ID_MASK):
         probabilities = smoothed.interpolate(context << bits | np.arange(500), np.full(500, 1 / 500))
         assert probabilities.sum() == pytest.approx(1, abs=0.04)

@@ -20,7 +20,8 @@ CAPTURED_AT = datetime(2025, 5, 1, tzinfo=UTC)
 def record(number, http_head="", body=None):
     block = f"HTTP/1.1 200 OK\r\n{http_head}\r\n{body or f'body {number}'}".encode()
     head = f"WARC/1.0\r\nWARC-Type: response\r\nwarc-target-uri:\r\n http://a.example/{number}\r\n"
-    return f"{head}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def index_of(name, records):
@@ -67,7 +68,8 @@ def test_packages_are_valid_zip_files_and_one_url_can_be_looked_up(spark, tmp_pa
 def test_foreign_packages_with_and_without_indexes(spark, tmp_path, monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
-    plain = [*map(record, range(11)), record(11, "Transfer-Encoding: chunked\r\n", "3\r\nbod\r\n4;x\r\ny 11\r\n0\r\n\r\n")]
+    chunked = record(11, "Transfer-Encoding: chunked\r\n", "3\r\nbod\r\n4;x\r\ny 11\r\n0\r\n\r\n")
+    plain = [*map(record, range(11)), chunked]
     packed = list(map(gzip.compress, plain))
     with zipfile.ZipFile(tmp_path / "a.wacz", "w") as package:
         package.comment = b"PK\x05\x06 looks like an end record, but is only a comment"
