@@ -9,6 +9,11 @@ def quoted(column_name: str) -> str:
     return "`" + column_name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Any text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def clean_lower(column: Column | str) -> Column:
     """A code such as a status, trimmed and in lower case."""
     return F.lower(F.trim(column))

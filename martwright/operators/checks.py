@@ -5,7 +5,8 @@ To add a rule of your own, subclass `RowCheck` (or `Check`, if a row cannot be t
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -195,13 +196,29 @@ def _row_failures(df: DataFrame, conditions: Mapping[int, Column]) -> DataFrame:
 
 def require(suite: Suite) -> None:
     """Raise `ChecksFailed`, naming each failed check, unless the whole suite passes."""
-    failed = report(suite).where(F.col("failures") > 0).collect()
+    require_passed(report(suite))
+
+
+def require_passed(results: DataFrame) -> None:
+    """Raise `ChecksFailed`, naming each failed check of a `report`, if there is any."""
+    failed = results.where(F.col("failures") > 0).collect()
     if failed:
         raise ChecksFailed(
             "; ".join(f"{row.model_name} fails {row.test_name}({row.column_name}): {row.failures}" for row in failed)
         )
 
 
+@contextmanager
+def sharing_repeated_keys(df: DataFrame, checks: Sequence[Check]) -> Iterator[None]:
+    """Within the block, the keys that `df` repeats are found only once for all reports and flags."""
+    repeated = [check.violations(df).persist() for check in checks if isinstance(check, Unique)]
+    try:
+        yield
+    finally:
+        for keys in repeated:
+            keys.unpersist()
+
+
 def flag(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """`df` with `is_sound`, and with the labels of the checks that a row fails as `failed_tests`."""
     marked, failures = df, []

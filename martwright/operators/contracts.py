@@ -79,7 +79,7 @@ def publish(warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, Contract
     """Replace tables, by name, with rows that keep their contracts; on any breach, write none of them.
 
     Schemas are checked first and constraints next. All tables are written before any becomes visible, and the first
-    one named comes last, recording which releases of the others belong to it. The rows are read more than once, so
+    one named comes last, recording which folders of the others belong to it. The rows are read more than once, so
     derive them from a stored table.
     """
     for name, (rows, contract) in tables.items():
@@ -92,14 +92,13 @@ def publish(warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, Contract
     leader, *others = concurrently(warehouse.spark, writes)
     for draft in others:
         draft.publish()
-    leader.publish(published_with={name: warehouse.table(name).release().number for name in list(tables)[1:]})
+    leader.publish(published_with={draft.table.name: draft.folders[0] for draft in (leader, *others)})
 
 
 def read_together(warehouse: Warehouse, first_name: str) -> dict[str, DataFrame]:
     """All tables of one `publish`, by name. They show the same state even if a later one was stopped halfway."""
-    leader = warehouse.table(first_name).release()
-    releases = {first_name: leader.number, **leader.notes.get("published_with", {})}
-    return {name: warehouse.table(name).read(release_no=number) for name, number in releases.items()}
+    folders = warehouse.table(first_name).notes()["published_with"]
+    return {name: warehouse.spark.read.parquet(f"{warehouse.path(name)}/{folder}") for name, folder in folders.items()}
 
 
 def read_published(warehouse: Warehouse, name: str, contract: Contract) -> DataFrame:

@@ -4,22 +4,24 @@ Any number of full extracts is applied in one shuffle by key, so a backfill cost
 extract. A key has at most one row in an extract, which bounds every window here by the number of extracts.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.times import calendar_day, first_midnight_from, moment
-from martwright.operators import checks
+from martwright.operators.checks import ChecksFailed
 from martwright.operators.skew import skew_join
-from martwright.session import cached, measured
 from martwright.sources.warehouse import Table, Warehouse
 
 EXTRACTED_AT = "extracted_at"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ByUpdateTime:
@@ -57,12 +59,14 @@ class Snapshot:
     strategy: ByUpdateTime | ByColumns
     close_deleted: bool = True
 
-    def versions(self, extracts: DataFrame, latest: DataFrame | None = None) -> DataFrame:
-        """Apply `extracts` (one row per key and `extracted_at`) to the `latest` version of each known key.
+    def versions(
+        self, extracts: DataFrame, latest: DataFrame | None = None, faults: Observation | None = None
+    ) -> DataFrame:
+        """Apply `extracts` (one distinct row per key and `extracted_at`) to the `latest` version of each key.
 
         Returns those versions, closed where due, and the new ones: the extracts' columns, `version_no`,
         `valid_from`, `valid_to` and `is_latest`. A time before the key's previous opening or closing is raised to
-        it, so versions never overlap.
+        it, so versions never overlap. `faults` gets the number of `keys` that are null or differ within an extract.
         """
         carried = [name for name in extracts.columns if name != EXTRACTED_AT]
         timeline = Window.partitionBy(self.key).orderBy(EXTRACTED_AT)
@@ -72,7 +76,7 @@ class Snapshot:
         # A presence is an unbroken series of extracts that hold the key; its last row knows when it ended.
         is_missing_next = ~F.col("_next_extract").eqNullSafe(F.lead(EXTRACTED_AT).over(timeline))
         sightings = (
-            self._sightings(extracts, latest)
+            self._sightings(extracts, latest, faults)
             .withColumn("_ends_at", F.coalesce("valid_to", F.when(is_missing_next, F.col("_next_extract"))))
             .withColumn("_presence", F.count("_ends_at").over(earlier))
         )
@@ -98,30 +102,36 @@ class Snapshot:
             next_opening.isNull().alias("is_latest"),
         )
 
-    def _sightings(self, extracts: DataFrame, latest: DataFrame | None) -> DataFrame:
-        """Stored versions and extract rows, each with the extract in which its key has to show up next, if any.
+    def _sightings(self, extracts: DataFrame, latest: DataFrame | None, faults: Observation | None) -> DataFrame:
+        """Stored versions and distinct extract rows, each with the extract in which its key has to show up next.
 
-        Stored versions have a null `extracted_at`, so they sort like an extract before all others.
+        Stored versions have a null `extracted_at`, so they sort like an extract before all others. Gathering each
+        key's rows drops the repeats before the shuffle, tests the key, and partitions the rows for every window.
         """
         no_time = F.lit(None).cast("timestamp_ntz")
         unversioned = {"version_no": F.lit(None).cast("bigint"), "valid_from": no_time, "valid_to": no_time}
         rows = extracts.withColumns(unversioned)
         if latest is not None:
             rows = rows.unionByName(latest, allowMissingColumns=True)
+        by_key = rows.groupBy(self.key).agg(F.collect_set(F.struct(*rows.drop(self.key).columns)).alias("_rows"))
+        if faults is not None:
+            times = F.col("_rows")[EXTRACTED_AT]
+            is_ambiguous = F.size(F.array_distinct(times)) < F.size(times)
+            by_key = by_key.observe(faults, F.count_if(F.isnull(self.key) | is_ambiguous).alias("keys"))
+        distinct = by_key.select(self.key, F.inline("_rows"))
         if not self.close_deleted:
-            return rows.withColumn("_next_extract", no_time)
-        extract = F.struct(EXTRACTED_AT).alias("_extract")
-        following = F.lead(EXTRACTED_AT).over(Window.orderBy(EXTRACTED_AT)).alias("_next_extract")
-        calendar = rows.select(EXTRACTED_AT).distinct().select(extract, following)
-        return skew_join(rows.select("*", extract), measured(calendar), ["_extract"])
+            return distinct.withColumn("_next_extract", no_time)
+        calendar = extracts.agg(F.sort_array(F.collect_set(EXTRACTED_AT))).scalar()
+        following = F.get(calendar, F.zeroifnull(F.array_position(calendar, F.col(EXTRACTED_AT))).cast("int"))
+        return distinct.withColumn("_next_extract", following)
 
 
 @dataclass(frozen=True)
 class StoredHistory:
     """A history that is kept between runs.
 
-    Each key's latest version lies in one partition and all older ones in another that is only added to. A run
-    therefore costs as much as its extracts, however long the history has grown.
+    Each run writes the keys' latest versions, which replace those of the run before, and adds the versions that it
+    superseded. A run therefore costs as much as its extracts, however long the history has grown.
     """
 
     warehouse: Warehouse
@@ -130,40 +140,55 @@ class StoredHistory:
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table(self.name, partition_by="is_latest")
+        return self.warehouse.table(self.name, partition_by=["is_latest", "run_no"])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("is_latest")
+        return self._as_of(self.table.notes().get("run_no", 0)).drop("is_latest")
 
     def current(self) -> DataFrame:
         """The open version of every key that has one."""
-        return self._latest().where(F.isnull("valid_to"))
+        return self._latest(self.table.notes().get("run_no", 0)).where(F.isnull("valid_to"))
 
-    def apply(self, extracts: DataFrame) -> None:
+    def apply(self, extracts: DataFrame) -> list[str]:
         """Apply those of the full extracts that are newer than the last one applied. Repeated rows count once.
 
-        An extract with a null key, or with two different rows for a key, is refused with `ChecksFailed`.
+        An extract with a null key, or with two different rows for a key, is refused with `ChecksFailed`. One that
+        was never applied but is older than the last cannot be slotted in; the times of those are logged and returned.
         """
-        applied_up_to = self.table.release().notes.get("applied_up_to")
-        if applied_up_to:
-            extracts = extracts.where(F.col(EXTRACTED_AT) > moment(applied_up_to))
-        key = self.snapshot.key
-        with cached(extracts.distinct()) as pending:
-            (last_extract,) = pending.agg(F.max(EXTRACTED_AT).cast("string")).head()
-            if applied_up_to and last_extract is None:
-                return
-            tests = [checks.NotNull(key), checks.NotNull(EXTRACTED_AT), checks.Unique(key, EXTRACTED_AT)]
-            checks.require({"extract": (pending, tests)})
-            versions = self.snapshot.versions(pending, self._latest() if applied_up_to else None)
-            self.table.write(versions, replacing={"true"}, applied_up_to=last_extract)
-
-    def _latest(self) -> DataFrame:
-        return self.table.read({"true"}).drop("is_latest")
-
-
-def chain(changes: DataFrame, key: str) -> DataFrame:
-    """Set `valid_to` of each change to the `valid_from` of its key's next one."""
-    return changes.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from")))
+        notes = self.table.notes()
+        applied, last_run = notes.get("applied", []), notes.get("run_no", 0)
+        unapplied = sorted(set(extract_times(extracts)).difference(applied))
+        overtaken = [time for time in unapplied if applied and time < applied[-1]]
+        if overtaken:
+            logger.warning("%s lacks extracts that came too late: %s.", self.name, ", ".join(overtaken))
+        if last_run and unapplied == overtaken:
+            return overtaken
+
+        pending = extracts.where(F.col(EXTRACTED_AT) > moment(applied[-1])) if applied else extracts
+        faults = Observation() if unapplied else None
+        versions = self.snapshot.versions(pending, self._latest(last_run) if last_run else None, faults)
+        draft = self.table.draft(versions.withColumn("run_no", F.lit(last_run + 1)), {"true"}, gather=False)
+        if faults is not None and faults.get["keys"]:
+            raise ChecksFailed(f"An extract has a null {self.snapshot.key}, or two different rows for one.")
+        draft.publish(applied=applied + unapplied[len(overtaken) :], run_no=last_run + 1)
+        return overtaken
+
+    def _as_of(self, run_no: int) -> DataFrame:
+        """The history after that run, whatever a run that was stopped while publishing has added since."""
+        is_older_version = ~F.col("is_latest") & (F.col("run_no") < run_no)
+        return self.table.read().where(is_older_version | (F.col("run_no") == run_no)).drop("run_no")
+
+    def _latest(self, run_no: int) -> DataFrame:
+        return self._as_of(run_no).where("is_latest").drop("is_latest")
+
+
+def extract_times(extracts: DataFrame) -> list[str]:
+    """The time of each extract as text, in order. Rows without one are refused with `ChecksFailed`."""
+    distinct = extracts.select(EXTRACTED_AT).distinct()
+    times = [time for (time,) in distinct.select(F.col(EXTRACTED_AT).cast("string")).collect()]
+    if None in times:
+        raise ChecksFailed(f"An extract has a null {EXTRACTED_AT}.")
+    return sorted(times)
 
 
 def join_as_of(facts: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import calendar_day, is_in_period
 from martwright.operators import checks
-from martwright.operators.relations import newest
 from martwright.session import cached
 from martwright.sources.warehouse import Draft, Partition, Table
 
@@ -73,12 +72,6 @@ def merge_into(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
         table.write(merge(stored, batch, key), touched)
 
 
-def draft_upsert_newest(table: Table, versions: DataFrame, key: Sequence[str], by: Sequence[str]) -> Draft:
-    """Write the partitions that change when each key keeps its greatest row in `by`, whenever that arrived."""
-    touched, stored = _affected(table, versions, key)
-    return table.draft(newest(stored.unionByName(versions), key, by), touched)
-
-
 def _affected(table: Table, batch: DataFrame, key: Sequence[str]) -> tuple[set[Partition], DataFrame]:
     """The partitions that hold the batch's keys or will get its rows, and what is stored in them.
 
@@ -92,7 +85,7 @@ def _affected(table: Table, batch: DataFrame, key: Sequence[str]) -> tuple[set[P
 def draft_replace_days(table: Table, rows: DataFrame, start: date, end: date) -> Draft:
     """Write each day from `start` up to but excluding `end` anew. A day without new rows will disappear."""
     stale = {str(stored) for stored in stored_days(table) if start <= stored < end}
-    return table.draft(rows.where(is_in_period(table.partition_by, start, end)), stale)
+    return table.draft(rows.where(is_in_period(table.partition_by[0], start, end)), stale)
 
 
 def with_row_action(
@@ -119,11 +112,13 @@ def change_set(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 def backfill_column(table: Table, column: str, values: DataFrame, key: Sequence[str]) -> set[Partition]:
     """Fill the nulls of a stored column from `values`, which has at most one row per key.
 
-    Only the partitions with nulls are written, and they are returned. A second run finds nothing left to do.
+    Only the partitions with nulls are computed and written, and they are returned. A second run finds nothing to do.
     """
     touched = table.partitions_of(table.read().where(F.isnull(column)))
     if touched:
         stored = table.read(touched)
+        if table.partition_by and table.partition_by[0] in key:
+            values = table.within(values, touched)
         filled = stored.join(values.select(*key, F.col(column).alias("_fill")), list(key), "left")
         table.write(filled.withColumn(column, F.coalesce(column, "_fill")).select(*stored.columns), touched)
     return touched
@@ -132,4 +127,4 @@ def backfill_column(table: Table, column: str, values: DataFrame, key: Sequence[
 def require_column(table: Table, column: str) -> None:
     """Prove that a stored column has no null left, then make every later write of a null to it fail."""
     checks.require({table.path: (table.read(), [checks.NotNull(column)])})
-    table.annotate(required=sorted({*table.release().notes.get("required", []), column}))
+    table.annotate(required=sorted({*table.notes().get("required", []), column}))

@@ -1,4 +1,4 @@
-"""The three ways to bring the customer-day order fact up to date, and the snapshot of subscribers."""
+"""The three ways to bring the customer-day order fact up to date, its audit, and the snapshot of subscribers."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,14 +13,18 @@ from martwright.operators.history import Snapshot, StoredHistory
 from martwright.operators.skew import skew_join
 from martwright.plans.activity import models, subscribers
 from martwright.plans.activity.models import CUSTOMER_DAY, LOOKBACK_DAYS
-from martwright.session import concurrently, measured
+from martwright.session import cached, concurrently, measured
 from martwright.sources.raw import Source
 from martwright.sources.warehouse import Draft, Table, Warehouse
 
 FACT = "activity.daily_orders"
 FACT_KEY = "customer_order_key"
 SET_ASIDE = "activity.orders_set_aside"
+SET_ASIDE_ACTIONS = "activity.set_aside_actions"
+AUDIT_FINDINGS = "activity.audit_findings"
+AUDIT_VERDICT = "activity.audit_verdict"
 TEST_RESULTS = "activity.test_results"
+SOURCE_TEST_RESULTS = "activity.source_test_results"
 
 _PLACED_TESTS = [NotNull(name) for name in CUSTOMER_DAY]
 _ORDER_TESTS = [NotNull("order_id"), Unique("order_id"), *_PLACED_TESTS]
@@ -28,8 +32,8 @@ _FACT_TESTS = [NotNull(FACT_KEY), Unique(FACT_KEY), *_PLACED_TESTS]
 
 
 def fact_table(warehouse: Warehouse) -> Table:
-    """The stored customer-day fact, partitioned by day."""
-    return warehouse.table(FACT, partition_by="order_date")
+    """The stored customer-day fact, partitioned by day and ordered by customer within each day."""
+    return warehouse.table(FACT, partition_by="order_date", cluster_by=["customer_id"])
 
 
 def order_versions(source: Source, loaded_before: date | None = None) -> DataFrame:
@@ -38,20 +42,24 @@ def order_versions(source: Source, loaded_before: date | None = None) -> DataFra
     return versions.where(models.loaded_before(loaded_before)) if loaded_before else versions
 
 
-def declared_tests(source: Source) -> checks.Suite:
-    """The domain's 14 tests. Its sources keep every load, so an id has to be unique within a load."""
+def source_tests(source: Source) -> checks.Suite:
+    """The six tests that come before the orders are staged. An id has to be unique within a load."""
     raw_versions, raw_extracts = source.read("raw_order_versions"), source.read("raw_customer_extracts")
-    orders = measured(models.current_orders(models.stg_order_versions(raw_versions)))
     customers = subscribers.stg_extracts(raw_extracts).distinct()
     return {
         "raw_order_versions": (raw_versions, [NotNull("id"), Unique("id", "loaded_at")]),
         "raw_customer_extracts": (raw_extracts, [NotNull("id"), Unique("id", "extracted_at")]),
-        "stg_orders": (orders, _ORDER_TESTS),
         "stg_customers": (customers, [NotNull("customer_id"), Unique("customer_id", "extracted_at")]),
-        "daily_orders": (models.daily_orders(orders), _FACT_TESTS),
     }
 
 
+def declared_tests(source: Source) -> checks.Suite:
+    """The domain's 14 tests: the `source_tests`, and the eight that every `refresh` runs, here on all orders."""
+    orders = measured(models.current_orders(order_versions(source)))
+    of_models = {"stg_orders": (orders, _ORDER_TESTS), "daily_orders": (models.daily_orders(orders), _FACT_TESTS)}
+    return {**source_tests(source), **of_models}
+
+
 def refresh(
     versions: DataFrame,
     warehouse: Warehouse,
@@ -68,26 +76,67 @@ def refresh(
     fact = fact_table(warehouse)
     rebuild = full_refresh or not fact.exists()
     if rebuild:
-        orders = models.current_orders(versions)
+        staged = recent = warehouse.store("activity.stg_orders", models.current_orders(versions))
     else:
         is_recent = F.col("order_date") >= calendar_day(incremental.lookback_cutoff(fact, lookback_days))
-        orders = models.current_orders_covering(versions, is_recent).where(is_recent | F.isnull("order_date"))
-    staged = warehouse.store("activity.stg_orders", orders)
-    _, unplaced = checks.quarantine(staged, _PLACED_TESTS)
-    if not rebuild:
-        earlier = incremental.stored_rows(warehouse.table(SET_ASIDE), None, like=unplaced)
-        unplaced = earlier.join(staged, "order_id", "anti").unionByName(unplaced)
-
-    batch = models.daily_orders(staged, *further_measures)
-    draft, *_ = concurrently(
-        warehouse.spark,
-        [
-            lambda: fact.draft(batch) if rebuild else incremental.draft_delete_insert(fact, batch, [FACT_KEY]),
-            lambda: warehouse.table(TEST_RESULTS).write(checks.report({"stg_orders": (staged, _ORDER_TESTS)})),
-            lambda: warehouse.table(SET_ASIDE).write(unplaced),
-        ],
+        orders = models.current_orders_covering(versions, is_recent | _is_not_yet_vetted(warehouse))
+        staged = warehouse.store("activity.stg_orders", orders)
+        recent = staged.where(is_recent)
+
+    def tested_draft() -> Draft:
+        batch = models.daily_orders(recent, *further_measures)
+        draft = fact.draft(batch) if rebuild else incremental.draft_delete_insert(fact, batch, [FACT_KEY])
+        suite = {"stg_orders": (staged, _ORDER_TESTS), "daily_orders": (draft.read(), _FACT_TESTS)}
+        results = warehouse.store(TEST_RESULTS, checks.report(suite))
+        checks.require_passed(results.where(F.col("model_name") == "daily_orders"))
+        return draft
+
+    draft, _ = concurrently(warehouse.spark, [tested_draft, lambda: _set_aside(staged, versions, warehouse)])
+    draft.publish()
+
+
+def update_set_aside(versions: DataFrame, warehouse: Warehouse) -> None:
+    """Make the set-aside table hold exactly the orders that now lack a customer or a date. `refresh` does so too.
+
+    Every order loaded since the last run is looked at, however old it is. What the run added, kept and released is
+    recorded in `SET_ASIDE_ACTIONS` under its `run_no`.
+    """
+    _set_aside(models.current_orders_covering(versions, _is_not_yet_vetted(warehouse)), versions, warehouse)
+
+
+def audit(versions: DataFrame, warehouse: Warehouse, start: date, end: date, table: str = FACT) -> DataFrame:
+    """Hold a stored fact to a rebuild from `start` up to but excluding `end`; the fact itself is only read.
+
+    Returns the stored findings: each customer-day that is stale, missing or different, with both sides' count and
+    sum. `AUDIT_VERDICT` gets each side's number of rows in the range and whether the audit `passed`.
+    """
+    in_range = is_in_period("order_date", start, end)
+    rebuilt = models.daily_orders(models.current_orders_covering(versions, in_range))
+    measures = F.struct("total_orders", "total_revenue_usd")
+    stored_side, rebuilt_side = (
+        rows.where(in_range).select(*CUSTOMER_DAY, measures.alias(side))
+        for side, rows in {"stored": warehouse.read(table), "rebuilt": rebuilt}.items()
     )
-    _test_and_publish(draft)
+    finding = F.when(F.isnull("rebuilt"), "stale").when(F.isnull("stored"), "missing")
+    pairs = stored_side.join(rebuilt_side, CUSTOMER_DAY, "full")
+    with cached(pairs.withColumn("finding", finding.when(F.col("stored") != F.col("rebuilt"), "different"))) as pairs:
+        verdict = pairs.agg(
+            calendar_day(start).alias("start_date"),
+            calendar_day(end).alias("end_date"),
+            F.count("stored").alias("stored_rows"),
+            F.count("rebuilt").alias("rebuilt_rows"),
+            (F.count("finding") == 0).alias("passed"),
+        )
+        warehouse.store(AUDIT_VERDICT, verdict)
+        findings = pairs.dropna(subset="finding").selectExpr(
+            *CUSTOMER_DAY,
+            "finding",
+            "stored.total_orders AS stored_orders",
+            "stored.total_revenue_usd AS stored_revenue_usd",
+            "rebuilt.total_orders AS rebuilt_orders",
+            "rebuilt.total_revenue_usd AS rebuilt_revenue_usd",
+        )
+        return warehouse.store(AUDIT_FINDINGS, findings)
 
 
 def recompute_days(versions: DataFrame, warehouse: Warehouse, start: date, end: date) -> None:
@@ -118,14 +167,36 @@ def refresh_changed(versions: DataFrame, warehouse: Warehouse, loaded_since: dat
     return stored_changes
 
 
+def history(warehouse: Warehouse, rules: Snapshot = subscribers.HISTORY) -> StoredHistory:
+    """The stored history of subscribers."""
+    return StoredHistory(warehouse, "activity.customer_history", rules)
+
+
 def snapshot(
-    source: Source, warehouse: Warehouse, up_to: date | None = None, rules: Snapshot = subscribers.HISTORY
-) -> StoredHistory:
-    """Apply the subscriber extracts that the stored history has not seen yet, up to and including `up_to`."""
+    source: Source, warehouse: Warehouse, up_to: date | str | None = None, rules: Snapshot = subscribers.HISTORY
+) -> list[str]:
+    """Apply the new subscriber extracts up to and including `up_to`. Returns the times of any that came too late."""
     extracts = subscribers.stg_extracts(source.read("raw_customer_extracts"))
-    history = StoredHistory(warehouse, "activity.customer_history", rules)
-    history.apply(extracts.where(F.col("extracted_at") <= moment(up_to)) if up_to else extracts)
-    return history
+    due = extracts.where(F.col("extracted_at") <= moment(up_to)) if up_to else extracts
+    return history(warehouse, rules).apply(due)
+
+
+def _is_not_yet_vetted(warehouse: Warehouse) -> Column:
+    """Whether a version came after the last load that the set-aside table covers."""
+    last_load = warehouse.table(SET_ASIDE).notes().get("last_load")
+    return F.col("loaded_at") > moment(last_load) if last_load else F.lit(True)
+
+
+def _set_aside(reloaded: DataFrame, versions: DataFrame, warehouse: Warehouse) -> None:
+    """Each run starts from the actions of the last finished one, so a stopped run leaves nothing that counts."""
+    table, log = warehouse.table(SET_ASIDE), warehouse.table(SET_ASIDE_ACTIONS, partition_by="run_no")
+    last_run, stays = table.notes().get("run_no", 0), F.col("row_action") != "released"
+    earlier = log.read({str(last_run)}).where(stays) if last_run else reloaded.limit(0)
+    actions = models.set_aside_actions(earlier, reloaded).withColumn("run_no", F.lit(last_run + 1))
+    draft = log.draft(actions, replacing={str(last_run + 1)}, gather=False)
+    draft.publish()
+    (last_load,) = versions.agg(F.max("loaded_at").cast("string")).head()
+    table.write(draft.read().where(stays).drop("row_action", "run_no"), run_no=last_run + 1, last_load=last_load)
 
 
 def _test_and_publish(draft: Draft) -> None:

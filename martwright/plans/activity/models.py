@@ -43,13 +43,31 @@ def current_orders(versions: DataFrame) -> DataFrame:
     return newest(versions, ["order_id"], VERSION_ORDER)
 
 
-def current_orders_covering(versions: DataFrame, days: Column) -> DataFrame:
-    """A part of `current_orders` that includes every order now on `days`, found without reading the whole log.
+def current_orders_covering(versions: DataFrame, wanted: Column) -> DataFrame:
+    """The newest version of every order that has any `wanted` version. Only those orders' versions are compared."""
+    ids = measured(versions.where(wanted).select("order_id").distinct())
+    return current_orders(skew_join(versions, ids, ["order_id"], "semi"))
 
-    Whatever supersedes a version on those days was updated no earlier than it, so all older rows can be skipped.
+
+def missing_place() -> Column:
+    """Why an order belongs to no customer-day: no_customer, no_date or both. Null if it does belong to one."""
+    no_customer, no_date = F.isnull("customer_id"), F.isnull("order_date")
+    return F.when(no_customer & no_date, "both").when(no_customer, "no_customer").when(no_date, "no_date")
+
+
+def set_aside_actions(earlier: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """The orders that are or were set aside, with their `reason` and their `row_action`: added, kept or released.
+
+    `earlier` holds those set aside so far, and `reloaded` the current state of every order that may have changed.
     """
-    (earliest,) = versions.where(days).agg(F.min("updated_at").cast("string")).head()
-    return current_orders(versions.where(F.col("updated_at") >= moment(earliest)) if earliest else versions.limit(0))
+    state = F.struct(*reloaded.columns)
+    before = earlier.select("order_id", state.alias("before"))
+    still_listed = reloaded.where(F.isnull(missing_place())).join(before, "order_id", "semi")
+    now = reloaded.where(F.isnotnull(missing_place())).unionByName(still_listed).select("order_id", state.alias("now"))
+    both = before.join(now, "order_id", "full").withColumn("now", F.coalesce("now", "before"))
+    action = F.when(F.isnull("reason"), "released").when(F.isnull("before"), "added").otherwise("kept")
+    states = both.select("now.*", "before").withColumn("reason", missing_place())
+    return states.withColumn("row_action", action).drop("before")
 
 
 def placed(orders: DataFrame) -> DataFrame:

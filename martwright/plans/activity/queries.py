@@ -4,7 +4,7 @@ The log of order versions keeps every load, so a table can be built as it stood
 to date by one of the incremental strategies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from martwright.functions.times import calendar_day, is_in_period
 from martwright.operators import checks, history, incremental, reconcile
 from martwright.plans.activity import jobs, models, subscribers
 from martwright.plans.activity.models import CUSTOMER_DAY, LOOKBACK_DAYS
-from martwright.session import measured
+from martwright.session import materialize, measured
 from martwright.sources import layouts
 from martwright.sources.raw import FolderSource
 from martwright.sources.warehouse import Warehouse, expose
@@ -59,12 +59,31 @@ def daily_orders(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.fact_table(warehouse).read()
 
 
+def _maintained(source: FolderSource, earlier_runs: Sequence[date], job: Callable[..., None]) -> Warehouse:
+    """A warehouse in which the job has run at each of `earlier_runs` and once more now."""
+    warehouse = Warehouse.scratch(source.spark)
+    for run_at in (*earlier_runs, None):
+        job(jobs.order_versions(source, run_at), warehouse)
+    return warehouse
+
+
 def incremental_build(spark: SparkSession, folder: str, earlier_runs: Sequence[date] = EARLIER_RUNS) -> DataFrame:
     """The fact after an incremental run at each of `earlier_runs` and one more now."""
-    source, warehouse = FolderSource(spark, folder), Warehouse.scratch(spark)
-    for run_at in (*earlier_runs, None):
-        jobs.refresh(jobs.order_versions(source, run_at), warehouse)
-    return jobs.fact_table(warehouse).read()
+    return _maintained(FolderSource(spark, folder), earlier_runs, jobs.refresh).read(jobs.FACT)
+
+
+def maintained_fact_audit(
+    spark: SparkSession, folder: str, start: date = date(2025, 3, 1), end: date = date(2025, 5, 1)
+) -> DataFrame:
+    """The customer-days on which the incrementally maintained fact has drifted from a rebuild."""
+    source = FolderSource(spark, folder)
+    return jobs.audit(jobs.order_versions(source), _maintained(source, EARLIER_RUNS, jobs.refresh), start, end)
+
+
+def set_aside_actions(spark: SparkSession, folder: str, earlier_runs: Sequence[date] = EARLIER_RUNS) -> DataFrame:
+    """The orders that each run set aside for lack of a customer or a date, kept there, or released."""
+    actions = _maintained(FolderSource(spark, folder), earlier_runs, jobs.update_set_aside).read(jobs.SET_ASIDE_ACTIONS)
+    return actions.select("run_no", "order_id", "row_action", "reason", *CUSTOMER_DAY, "gross_amount_usd", "updated_at")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +102,7 @@ def delete_insert(spark: SparkSession, folder: str, last_run: date = LAST_RUN) -
     """Apply one regrouped batch to the stored fact by key, and show what happened to each row."""
     versions = _versions(spark, folder)
     fact = jobs.fact_table(_warehouse_at(versions, last_run))
-    before = fact.read()
+    before = materialize(fact.read().select(*CUSTOMER_DAY))
     batch = measured(models.daily_orders(_orders_from(versions, incremental.lookback_cutoff(fact, LOOKBACK_DAYS))))
     incremental.draft_delete_insert(fact, batch, CUSTOMER_DAY).publish()
     return incremental.with_row_action(fact.read().select(*_TOTALS), before, batch, CUSTOMER_DAY, "replaced")
@@ -103,7 +122,7 @@ def merge_upsert(spark: SparkSession, folder: str, last_run: date = LAST_RUN) ->
     versions = _versions(spark, folder)
     orders = Warehouse.scratch(spark).table("activity.orders", partition_by="order_date")
     orders.write(_orders_at(versions, last_run).drop("loaded_at"))
-    before = orders.read()
+    before = materialize(orders.read().select("order_id"))
     batch = measured(models.current_orders(versions.where(~models.loaded_before(last_run))).drop("loaded_at"))
     incremental.merge_into(orders, batch, ["order_id"])
     return incremental.with_row_action(orders.read(), before, batch, ["order_id"], "updated")
@@ -181,23 +200,21 @@ def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
     return expose(subscribers.stg_extracts(raw), "activity_stg_customers")
 
 
-def customer_snapshot(spark: SparkSession, folder: str, runs: int = 6) -> DataFrame:
-    """The subscriber history, with deletions, after a snapshot run for each of the latest `runs` extracts.
-
-    The first run also applies all earlier extracts, so the result does not depend on `runs`.
-    """
+def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The subscriber history, with deletions, after one snapshot run for each extract."""
     source, warehouse = FolderSource(spark, folder), Warehouse.scratch(spark)
-    extract_times = source.read("raw_customer_extracts").select("extracted_at").distinct()
-    for (extracted_at,) in sorted(extract_times.orderBy(F.desc("extracted_at")).head(runs))[:-1]:
+    for extracted_at in history.extract_times(source.read("raw_customer_extracts")) or [None]:
         jobs.snapshot(source, warehouse, up_to=extracted_at)
-    versions = jobs.snapshot(source, warehouse).read()
+    versions = jobs.history(warehouse).read()
     return versions.select(
         "customer_id", "version_no", *subscribers.TRACKED_COLUMNS, "updated_at", "valid_from", "valid_to"
     )
 
 
 def _backfilled_history(spark: SparkSession, folder: str, rules: history.Snapshot) -> history.StoredHistory:
-    return jobs.snapshot(FolderSource(spark, folder), Warehouse.scratch(spark), rules=rules)
+    warehouse = Warehouse.scratch(spark)
+    jobs.snapshot(FolderSource(spark, folder), warehouse, rules=rules)
+    return jobs.history(warehouse, rules)
 
 
 def history_by_update_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +244,7 @@ def extract_changes(spark: SparkSession, folder: str) -> DataFrame:
 def orders_with_subscription_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with the subscription status that its customer had when the order last changed."""
     orders = stg_orders(spark, folder).select("order_id", "customer_id", "gross_amount_usd", "updated_at")
-    versions = subscribers.HISTORY_WITHOUT_DELETES.versions(stg_customers(spark, folder).distinct())
+    versions = subscribers.HISTORY_WITHOUT_DELETES.versions(stg_customers(spark, folder))
     statuses = versions.select("customer_id", "subscription_status", "valid_from", "valid_to")
     matched = history.join_as_of(measured(orders), statuses, "customer_id", at="updated_at")
     return matched.select(*orders.columns, "subscription_status", "valid_from")
@@ -237,14 +254,14 @@ def subscribers_per_day(
     spark: SparkSession, folder: str, first_day: date = date(2025, 3, 1), last_day: date = date(2025, 5, 1)
 ) -> DataFrame:
     """Subscribers by status at the start of each day."""
-    versions = subscribers.HISTORY.versions(stg_customers(spark, folder).distinct())
+    versions = subscribers.HISTORY.versions(stg_customers(spark, folder))
     counts = history.count_per_day(versions, "subscription_status", first_day, last_day)
     return counts.withColumnsRenamed({"day": "status_date", "versions": "customers"})
 
 
 def subscription_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly moves between subscription statuses, such as cancellations and reactivations."""
-    versions = subscribers.HISTORY_WITHOUT_DELETES.versions(stg_customers(spark, folder).distinct())
+    versions = subscribers.HISTORY_WITHOUT_DELETES.versions(stg_customers(spark, folder))
     return subscribers.status_transitions(versions)
 
 

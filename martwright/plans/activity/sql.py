@@ -251,3 +251,29 @@ TEST_FAILURES = report(
     *(repeated_keys(model, rows, key) for model, rows, key, _ in _TESTED_MODELS),
     *(nulls(model, rows, *required) for model, rows, _, required in _TESTED_MODELS),
 )
+
+DRIFTED_CUSTOMER_DAYS = f"""
+    SELECT customer_id, order_date,
+           CASE WHEN r.total_orders IS NULL THEN 'stale' WHEN s.total_orders IS NULL THEN 'missing'
+                ELSE 'different' END AS finding,
+           s.total_orders AS stored_orders, s.total_revenue_usd AS stored_revenue_usd,
+           r.total_orders AS rebuilt_orders, r.total_revenue_usd AS rebuilt_revenue_usd
+    FROM ({INCREMENTAL_DAILY_ORDERS}) s FULL JOIN ({DAILY_ORDERS}) r USING (customer_id, order_date)
+    WHERE order_date BETWEEN '2025-03-01' AND '2025-04-30'
+      AND (s.total_orders IS DISTINCT FROM r.total_orders OR s.total_revenue_usd IS DISTINCT FROM r.total_revenue_usd)
+"""
+
+SET_ASIDE_ACTIONS = """
+    WITH states AS (
+        SELECT run_no, id AS order_id, customer_id, order_date, amount::DECIMAL(28, 6) AS gross_amount_usd, updated_at,
+               CASE WHEN customer_id IS NULL THEN if(order_date IS NULL, 'both', 'no_customer')
+                    WHEN order_date IS NULL THEN 'no_date' END AS reason
+        FROM (VALUES (1, '2025-04-01'), (2, '2025-04-11'), (3, '2025-04-21'), (4, 'infinity')) runs(run_no, run_at)
+        JOIN raw_order_versions ON loaded_at < run_at::TIMESTAMP
+        QUALIFY row_number() OVER (PARTITION BY run_no, id ORDER BY updated_at DESC, loaded_at DESC) = 1),
+    changes AS (SELECT *, lag(reason) OVER (PARTITION BY order_id ORDER BY run_no) AS earlier FROM states)
+    SELECT run_no, order_id,
+           CASE WHEN reason IS NULL THEN 'released' WHEN earlier IS NULL THEN 'added' ELSE 'kept' END AS row_action,
+           reason, customer_id, order_date, gross_amount_usd, updated_at
+    FROM changes WHERE coalesce(reason, earlier) IS NOT NULL
+"""

@@ -5,7 +5,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
+from martwright.operators import checks
 from martwright.operators.freshness import Thresholds
+from martwright.operators.publishing import require_published
 from martwright.plans.activity import jobs as activity
 from martwright.plans.finance import jobs as finance
 from martwright.plans.finance import ledger
@@ -15,7 +17,7 @@ from martwright.plans.runs import BUILT, FAILED, Attempt, Outcome
 from martwright.plans.sales import jobs as sales
 from martwright.plans.shop import jobs as shop
 from martwright.session import concurrently
-from martwright.sources.raw import SCHEMAS, Source, land, landed
+from martwright.sources.raw import LOAD_TIMES, SCHEMAS, Source, land, land_new_loads, landed
 from martwright.sources.warehouse import Warehouse
 
 
@@ -24,7 +26,7 @@ class DailyRun:
     """One day's run, identified by its `as_of` time.
 
     The sources are loaded once, and the domains then run side by side, each behind the freshness check of its feed.
-    A stale feed or a failed step holds back only what depends on it. A feed that does not come daily can be given
+    A stale feed or a failed step holds back only what depends on it. A feed that does not come daily has
     its own `feed_thresholds`.
     """
 
@@ -32,35 +34,40 @@ class DailyRun:
     warehouse: Warehouse
     as_of: datetime
     thresholds: Thresholds = field(default_factory=Thresholds)
-    feed_thresholds: Mapping[str, Thresholds] = field(default_factory=dict)
+    feed_thresholds: Mapping[str, Thresholds] = field(default_factory=feeds.SLOW_FEEDS.copy)
 
-    def attempt(
-        self, on_bad_rows: sales.OnBadRows = sales.OnBadRows.STOP, accept_stale: Collection[str] = ()
-    ) -> Attempt:
+    def attempt(self, on_bad_rows: sales.OnBadRows = sales.OnBadRows.STOP, strict: bool = True) -> Attempt:
         """Run every step that no earlier attempt finished.
 
-        `on_bad_rows` is passed to the sales build. The feeds in `accept_stale` are used however old they are.
+        Every domain drafts and tests before it publishes. `on_bad_rows` is the policy of the sales build. The marts of
+        shop and marketing are held back by a failed test if `strict`, and otherwise published with it on record. A
+        stale feed, a broken key of the order fact or of an extract, and a breach of a contract always hold back.
         """
         attempt = Attempt(self.warehouse.table(f"runs.{self._run_id}"))
         attempt.step("load", self._load)
 
         def check_feed(feed: str) -> list[str]:
             step = f"freshness.{feed}"
-            action = partial(self._check_feed, feed, attempt.number > 1, feed in accept_stale)
+            action = partial(self._check_feed, feed, attempt.number > 1)
             attempt.step(step, action, after=["load"])
             return [step]
 
+        def subscribers() -> None:
+            orders, extracts = check_feed("raw_order_versions"), check_feed("raw_customer_extracts")
+            attempt.step("activity_sources", self._activity_sources, after=["load"])
+            attempt.step("activity", self._activity, after=[*orders, "activity_sources"])
+            attempt.step("snapshot", self._snapshot, after=[*extracts, "activity_sources"])
+
         def revenue() -> None:
             attempt.step("finance", self._finance, after=check_feed("raw_transactions"))
             attempt.step("reconciliation", self._reconciliation, after=["finance"])
-            attempt.step("marketing", self._marketing, after=["finance"])
+            attempt.step("marketing", partial(self._marketing, strict), after=["finance"])
 
         concurrently(
             self.warehouse.spark,
             [
-                lambda: attempt.step("shop", self._shop, after=check_feed("raw_shop_orders")),
-                lambda: attempt.step("activity", self._activity, after=check_feed("raw_order_versions")),
-                lambda: attempt.step("snapshot", self._snapshot, after=check_feed("raw_customer_extracts")),
+                lambda: attempt.step("shop", partial(self._shop, strict), after=check_feed("raw_shop_orders")),
+                subscribers,
                 lambda: attempt.step("sales", partial(self._sales, on_bad_rows), after=["load"]),
                 revenue,
             ],
@@ -76,30 +83,40 @@ class DailyRun:
     def _raw(self) -> Source:
         return landed(self.source, self.warehouse)
 
-    def _load(self) -> Outcome:
-        land(self.source, self.warehouse, SCHEMAS)
+    def _load(self, names: Collection[str] = tuple(SCHEMAS)) -> Outcome:
+        """Feeds with a load time only add their new loads. The other tables can change anywhere, and are copied."""
+        growing = {name: LOAD_TIMES[name] for name in names if name in LOAD_TIMES}
+        copy = partial(land, self.source, self.warehouse, [name for name in names if name not in growing])
+        concurrently(self.warehouse.spark, [copy, partial(land_new_loads, self.source, self.warehouse, growing)])
         return Outcome()
 
-    def _check_feed(self, feed: str, is_retry: bool, is_accepted: bool) -> Outcome:
-        if is_accepted:
-            return Outcome(detail="accepted whatever its age")
+    def _check_feed(self, feed: str, is_retry: bool) -> Outcome:
         if is_retry:
             # Nothing has been built on this feed yet, so rows that arrived in the meantime can still be used.
-            land(self.source, self.warehouse, [feed])
+            self._load([feed])
         thresholds = self.feed_thresholds.get(feed, self.thresholds)
         return Outcome(detail=feeds.require_fresh(self._raw, feed, self.as_of, thresholds))
 
-    def _shop(self) -> Outcome:
-        shop.build(self._raw, self.warehouse)
+    def _shop(self, strict: bool) -> Outcome:
+        shop.build(self._raw, self.warehouse, strict)
+        if strict:
+            require_published(self.warehouse.read(shop.PUBLISH_AUDIT))
         return Outcome(BUILT, self._rows("shop.orders"), detail=self._failed_tests(shop.TEST_RESULTS))
 
+    def _activity_sources(self) -> Outcome:
+        """Recorded only. Staging drops the repeats that these tests find, and the later steps test what is left."""
+        self.warehouse.store(activity.SOURCE_TEST_RESULTS, checks.report(activity.source_tests(self._raw)))
+        return Outcome(detail=self._failed_tests(activity.SOURCE_TEST_RESULTS))
+
     def _activity(self) -> Outcome:
         activity.refresh(activity.order_versions(self._raw), self.warehouse)
         rows, set_aside = self._rows(activity.FACT), self._rows(activity.SET_ASIDE)
         return Outcome(BUILT, rows, set_aside, self._failed_tests(activity.TEST_RESULTS))
 
     def _snapshot(self) -> Outcome:
-        return Outcome(BUILT, activity.snapshot(self._raw, self.warehouse).read().count())
+        too_late = activity.snapshot(self._raw, self.warehouse)
+        detail = f"extracts too late to apply: {', '.join(too_late)}" if too_late else None
+        return Outcome(BUILT, activity.history(self.warehouse).read().count(), detail=detail)
 
     def _sales(self, on_bad_rows: sales.OnBadRows) -> Outcome:
         attempt = sales.build(self._raw, self.warehouse, self._run_id, on_bad_rows)
@@ -117,8 +134,10 @@ class DailyRun:
         disagreeing = counts["in_legacy_only"] + counts["in_new_only"] + counts["value_discrepancies"]
         return Outcome(BUILT, counts["in_both"] - counts["value_discrepancies"], disagreeing)
 
-    def _marketing(self) -> Outcome:
-        rows = marketing.build(self._raw, self.warehouse).count()
+    def _marketing(self, strict: bool) -> Outcome:
+        rows = marketing.build(self._raw, self.warehouse, strict=strict).count()
+        if strict:
+            require_published(self.warehouse.read(marketing.PUBLISH_AUDIT))
         return Outcome(BUILT, rows, detail=self._failed_tests(marketing.TEST_RESULTS))
 
     def _rows(self, table: str) -> int:

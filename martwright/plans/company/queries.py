@@ -1,34 +1,86 @@
 """Results across all domains from a folder of raw tables. Whatever is stored goes to a scratch warehouse."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.functions.money import total
+from martwright.operators.publishing import AUDIT_SCHEMA
+from martwright.operators.relations import stack
 from martwright.plans.activity import queries as activity
+from martwright.plans.company import layers
 from martwright.plans.company.jobs import DailyRun
+from martwright.plans.finance import jobs as finance_jobs
 from martwright.plans.finance import queries as finance
+from martwright.plans.marketing import jobs as marketing_jobs
 from martwright.plans.monitoring.queries import AS_OF
 from martwright.plans.sales import queries as sales
 from martwright.plans.sales.jobs import OnBadRows
 from martwright.plans.sales.models import is_completed
+from martwright.plans.shop import jobs as shop_jobs
 from martwright.plans.shop import queries as shop
-from martwright.sources.raw import FolderSource
+from martwright.session import concurrently, literal_rows, materialize
+from martwright.sources.raw import LOAD_TIMES, FolderSource, land_new_loads
 from martwright.sources.warehouse import Warehouse
 
+LANDING_RUNS = (datetime(2025, 4, 29, 12), datetime(2025, 4, 30, 12))
+
 
 def daily_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each step's outcome in a strict daily run and, if anything was left unfinished, in a retry.
 
-    The retry quarantines bad sales rows and accepts an old subscriber extract, as extracts do not come daily.
+    The retry quarantines bad sales rows, and publishes shop and marketing with their failed tests on record.
     """
     run = DailyRun(FolderSource(spark, folder), Warehouse.scratch(spark), as_of)
     attempt = run.attempt()
     if attempt.unfinished:
-        attempt = run.attempt(OnBadRows.QUARANTINE, accept_stale=["raw_customer_extracts"])
+        attempt = run.attempt(OnBadRows.QUARANTINE, strict=False)
     return attempt.statuses()
 
 
+def landed_loads(spark: SparkSession, folder: str, earlier_runs: Sequence[datetime] = LANDING_RUNS) -> DataFrame:
+    """Land the growing feeds at each of `earlier_runs` and now; the rows that each run added for each load day."""
+    source, warehouse = FolderSource(spark, folder), Warehouse.scratch(spark)
+    for run_at in (*earlier_runs, None):
+        land_new_loads(source, warehouse, LOAD_TIMES, before=run_at)
+
+    def loads(name: str, load_time: str) -> DataFrame:
+        span = F.min(load_time).alias("first_loaded_at"), F.max(load_time).alias("last_loaded_at")
+        days = warehouse.read(f"raw.{name}").groupBy("run_no", "load_date")
+        return days.agg(F.count("*").alias("landed_rows"), *span)
+
+    return stack({name: loads(name, load_time) for name, load_time in LOAD_TIMES.items()}, "source_table")
+
+
+def strictly_published_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build shop and marketing strictly; each mart's verdict, and the rows that SQL then finds under its name."""
+    source, warehouse = FolderSource(spark, folder), Warehouse.scratch(spark)
+
+    def build_marketing() -> None:
+        finance_jobs.build(source, warehouse)
+        marketing_jobs.build(source, warehouse, strict=True)
+
+    concurrently(spark, [lambda: shop_jobs.build(source, warehouse, strict=True), build_marketing])
+    verdicts = []
+    for domain, audit in {"shop": shop_jobs.PUBLISH_AUDIT, "marketing": marketing_jobs.PUBLISH_AUDIT}.items():
+        for row in warehouse.read(audit).collect():
+            name = warehouse.sql_name(f"{domain}.{row.model_name}")
+            visible = spark.table(name).count() if spark.catalog.tableExists(name) else 0
+            verdicts.append({**row.asDict(), "published_rows": visible})
+    return literal_rows(spark, verdicts, f"{AUDIT_SCHEMA}, published_rows bigint")
+
+
+def published_layers(spark: SparkSession, folder: str, first_run: date = date(2025, 4, 21)) -> DataFrame:
+    """What SQL users can read after a run at `first_run`, and after another now that retires the old revenue shape."""
+    source, target = FolderSource(spark, folder), Warehouse.scratch(spark)
+    layers.publish(source, target, updated_before=first_run)
+    at_first = materialize(layers.inventory(target))
+    layers.publish(source, target, retire=["revenue_v1"])
+    return stack({1: at_first, 2: layers.inventory(target)}, "run_no")
+
+
 def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's own meaning of revenue, side by side for every customer.
 

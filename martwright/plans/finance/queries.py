@@ -117,7 +117,7 @@ def refund_count_backfill(spark: SparkSession, folder: str, added_on: date = dat
     table = Warehouse.scratch(spark).table(jobs.REVENUE, partition_by="transaction_date")
     predates_column = F.col("transaction_date") < calendar_day(added_on)
     table.write(fact.where(predates_column).drop("refund_count"))
-    table.append(fact.where(~predates_column))
+    table.write(fact.where(~predates_column), replacing=())
     filled_days = jobs.backfill_refund_count(table, stg_transactions(spark, folder))
     return table.read().withColumn("backfilled", F.col("transaction_date").cast("string").isin(filled_days))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from martwright.operators import checks, contracts
 from martwright.operators.checks import AcceptedValues, NotNull, Unique
+from martwright.operators.publishing import Candidate, publish_passing
 from martwright.plans.finance import jobs as finance
 from martwright.plans.finance.models import REVENUE_CONTRACT
 from martwright.plans.marketing import models
@@ -11,25 +12,39 @@ from martwright.sources.raw import Source, land
 from martwright.sources.warehouse import Warehouse, expose
 
 MART = "marketing.revenue_by_segment"
+SEGMENTS = "marketing.stg_segments"
 TEST_RESULTS = "marketing.test_results"
+PUBLISH_AUDIT = "marketing.publish_audit"
 
 
-def build(source: Source, warehouse: Warehouse, revenue_table: str = finance.REVENUE) -> DataFrame:
-    """Replace the mart of revenue by segment, store the results of its 10 tests, and return the mart.
+def build(
+    source: Source, warehouse: Warehouse, revenue_table: str = finance.REVENUE, strict: bool = False
+) -> DataFrame:
+    """Draft the mart of revenue by segment, store the results of its 10 tests, publish, and return the draft's rows.
 
-    Revenue comes only from the published `revenue_table`; nothing is written if that breaks its contract.
+    Revenue comes only from the published `revenue_table`; nothing is written if that breaks its contract. If
+    `strict`, the staged segments are published too, both only without bad rows, and `PUBLISH_AUDIT` tells which.
     """
     revenue = contracts.read_published(warehouse, revenue_table, REVENUE_CONTRACT)
     raw = land(source, warehouse, ["raw_segments"]).read("raw_segments")
     staged = expose(models.stg_segments(raw), "marketing_stg_segments")
-    mart = warehouse.store(MART, models.revenue_by_segment(revenue, staged))
+    draft = warehouse.table(MART).draft(models.revenue_by_segment(revenue, staged))
+    mart, is_listed = draft.read(), AcceptedValues("segment", models.SEGMENTS)
     key_tests = [NotNull("customer_id"), Unique("customer_id")]
     suite = {
-        "source": (raw, [*key_tests, AcceptedValues("segment", models.SEGMENTS)]),
+        "source": (raw, [*key_tests, is_listed]),
         "stg_segments": (staged, [*key_tests, NotNull("segment"), NotNull("acquisition_channel")]),
         "revenue_by_segment": (mart, [*map(NotNull, ["customer_id", "transaction_date", "net_revenue_usd"])]),
     }
     warehouse.store(TEST_RESULTS, checks.report(suite))
+    if strict:
+        candidates = {
+            "stg_segments": Candidate(warehouse.table(SEGMENTS).draft(staged), [*suite["stg_segments"][1], is_listed]),
+            "revenue_by_segment": Candidate(draft, suite["revenue_by_segment"][1], needs=["stg_segments"]),
+        }
+        publish_passing(candidates, warehouse, PUBLISH_AUDIT)
+    else:
+        draft.publish()
     return mart
 
 

@@ -1,7 +1,8 @@
 """Proposing a segment for every paying customer, from how they pay.
 
 The rule to beat picks the segment whose typical customer has the nearest mean payment. A logistic regression on
-more features replaces it only when it is clearly better on training customers that it has not seen.
+more features replaces it only when it is clearly better on training customers that it has not seen. It is fitted at
+every size, unless its examples name fewer than two segments and so leave nothing to learn.
 """
 
 import math
@@ -18,8 +19,6 @@ from martwright.session import materialize
 _TEST_DIGITS = tuple("0123")
 _VALIDATION_DIGITS = tuple("456")
 
-_MIN_CUSTOMERS_FOR_REGRESSION = 200
-
 
 def predict_segments(transactions: DataFrame, segments: DataFrame) -> DataFrame:
     """Per paying customer: `split` (train, test or unlabelled), `known_segment` and `predicted_segment`.
@@ -33,7 +32,7 @@ def predict_segments(transactions: DataFrame, segments: DataFrame) -> DataFrame:
     typical = _typical_customers(customers.where(_is_training()))
     scored = customers.withColumn("by_rule", _nearest_segment({row.known_segment: row.median for row in typical}))
     winner = "by_rule"
-    if sum(row.customers for row in typical) >= _MIN_CUSTOMERS_FOR_REGRESSION:
+    if sum(row.has_examples for row in typical) > 1:
         scored = _with_regression(scored)
         if _regression_wins(scored.where(_is_training() & _is_validation())):
             winner = "by_regression"
@@ -73,10 +72,10 @@ def _known_segments(segments: DataFrame) -> DataFrame:
 
 
 def _typical_customers(training: DataFrame) -> list:
-    """At most one row per segment: its `customers` and the `median` of their mean payments."""
+    """At most one row per segment: the `median` of its mean payments, and whether it `has_examples` to fit."""
     lower, upper = F.percentile_approx("mean_amount", 0.5), -F.percentile_approx(-F.col("mean_amount"), 0.5)
     medians = training.groupBy("known_segment").agg(
-        F.count("*").alias("customers"), ((lower + upper) / 2).alias("median")
+        F.bool_or(~_is_validation()).alias("has_examples"), ((lower + upper) / 2).alias("median")
     )
     return medians.collect()
 

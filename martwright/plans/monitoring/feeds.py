@@ -18,6 +18,9 @@ WATCHED_COLUMNS = {
 }
 """The watched feeds, and the column whose greatest value tells how recent each is."""
 
+SLOW_FEEDS = {"raw_customer_extracts": Thresholds(12 * 24 + 12, 12 * 24 + 24)}
+"""The limits of feeds that do not come daily. Extracts come every twelve days, and then get the usual grace."""
+
 
 def report(
     source: Source, as_of: datetime, thresholds: Thresholds, feeds: Iterable[str] = tuple(WATCHED_COLUMNS)

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +57,8 @@ def missing_payment_values(spark: SparkSession, folder: str) -> DataFrame:
     required = ["transaction_id", "customer_id", "transaction_date", "amount_cents"]
     payments = FolderSource(spark, folder).read("raw_transactions").select(*required, "updated_at")
     missing = F.array(*[F.when(NotNull(name).fails(), name) for name in required])
-    return payments.select(F.explode(missing).alias("column_name"), "*").dropna(subset=["column_name"])
+    incomplete = payments.where(reduce(or_, [NotNull(name).fails() for name in required]))
+    return incomplete.select(F.explode(missing).alias("column_name"), "*").dropna(subset=["column_name"])
 
 
 def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:

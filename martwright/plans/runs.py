@@ -36,7 +36,7 @@ class Attempt:
         earlier = log.read().collect() if log.exists() else []
         self.number = 1 + max((row.attempt for row in earlier), default=0)
         self.outcomes: dict[str, Outcome] = {}
-        self._log = log
+        self._log, self._log_rows = log, [row.asDict() for row in earlier]
         self._log_lock = threading.Lock()
         self._done = {row.step: Outcome(KEPT, row.good_rows, row.bad_rows) for row in earlier if row.status == BUILT}
         self._errors: list[Exception] = []
@@ -53,7 +53,8 @@ class Attempt:
         logger.info("Attempt %d, %s: %s", self.number, name, outcome)
         row = {"attempt": self.number, "step": name, **asdict(outcome)}
         with self._log_lock:
-            self._log.append(literal_rows(self._log.spark, [row], _LOG_SCHEMA))
+            self._log_rows.append(row)
+            self._log.write(literal_rows(self._log.spark, self._log_rows, _LOG_SCHEMA))
             self.outcomes = self.outcomes | {name: outcome}
 
     @property

@@ -191,22 +191,24 @@ def _build_model(
     table, quarantine = (warehouse.table(f"{area}.{model.name}") for area in ("sales", "sales.quarantine"))
     draft = table.draft(model.compute(*map(read, model.reads)))
     rows = draft.read()
-    passed, row_count = concurrently(warehouse.spark, [partial(_passes_tests, model, rows, warehouse), rows.count])
-    if passed or on_bad_rows is OnBadRows.KEEP:
-        if quarantine.exists():
-            quarantine.write(quarantine.read().limit(0))
-        draft.publish()
-        return Outcome(BUILT, row_count, 0) if passed else Outcome(BUILT, detail="published with its bad rows")
-
-    sound, bad = checks.quarantine(rows, model.tests)
-    writes = [partial(quarantine.write, bad)]
-    if on_bad_rows is OnBadRows.QUARANTINE:
-        writes.append(partial(table.write, sound))
-    concurrently(warehouse.spark, writes)
-    bad_rows = quarantine.read().count()
+    with checks.sharing_repeated_keys(rows, model.tests):
+        failed, row_count = concurrently(warehouse.spark, [partial(_failed_tests, model, rows, warehouse), rows.count])
+        if not failed or on_bad_rows is OnBadRows.KEEP:
+            if quarantine.exists():
+                quarantine.write(quarantine.read().limit(0))
+            draft.publish()
+            return Outcome(BUILT, detail="published with its bad rows") if failed else Outcome(BUILT, row_count, 0)
+
+        sound, bad = checks.quarantine(rows, failed)
+        writes = [lambda: warehouse.store(quarantine.name, bad).count()]
+        if on_bad_rows is OnBadRows.QUARANTINE:
+            writes.append(partial(table.write, sound))
+        bad_rows, *_ = concurrently(warehouse.spark, writes)
     return Outcome(FAILED if on_bad_rows is OnBadRows.STOP else BUILT, row_count - bad_rows, bad_rows)
 
 
-def _passes_tests(model: Model, rows: DataFrame, warehouse: Warehouse) -> bool:
+def _failed_tests(model: Model, rows: DataFrame, warehouse: Warehouse) -> list[checks.Check]:
+    """Store the results of the model's tests, and return the tests that some row fails."""
     results = warehouse.store(f"sales.test_results.{model.name}", checks.report({model.name: (rows, model.tests)}))
-    return results.where(F.col("failures") > 0).isEmpty()
+    failed = {(row.test_name, row.column_name) for row in results.collect() if row.failures}
+    return [check for check in model.tests if (check.name, check.column) in failed]

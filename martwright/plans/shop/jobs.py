@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from martwright.functions.money import TOTAL, register_sql_functions, total
 from martwright.operators import checks
 from martwright.operators.checks import AcceptedValues, Equals, Exists, NotNull, Unique
+from martwright.operators.publishing import Candidate, publish_passing
 from martwright.operators.relations import stack
 from martwright.plans.shop import models
 from martwright.session import concurrently
 from martwright.sources.raw import Source
-from martwright.sources.warehouse import Warehouse, expose
+from martwright.sources.warehouse import Draft, Warehouse, expose
 
 SOURCES = ("raw_customers", "raw_csv_lines", "raw_products", "raw_supplies", "raw_shop_orders", "raw_shop_items")
 TEST_RESULTS = "shop.test_results"
+PUBLISH_AUDIT = "shop.publish_audit"
 
 TOTAL_ADDS_UP = Equals("order_total", "subtotal + tax_paid", "total_adds_up")
 ITEMS_ADD_UP = Equals("subtotal", "order_items_subtotal", "items_add_up")
 SPEND_ADDS_UP = Equals("lifetime_spend", "lifetime_spend_pretax + lifetime_tax_paid", "spend_adds_up")
 
+# Items, orders and customers describe the same sales, so they change together, and only with sound costs.
+_NEEDS = dict.fromkeys(["order_items", "orders", "customers"], ("supplies", "order_items", "orders"))
+
 # The amount that the build's summary adds up in each mart.
 _SUMMARY_AMOUNTS = {
     "locations": None,
@@ -70,6 +75,9 @@ class Staging:
     def priced_items(self) -> DataFrame:
         return models.priced_items(self.order_items, self.products, self.supplies)
 
+    def item_mart(self) -> DataFrame:
+        return models.order_items(self.order_items, self.orders, self.products, self.supplies)
+
 
 def declared_tests(staged: Staging, marts: Mapping[str, DataFrame]) -> checks.Suite:
     """The shop's 27 tests."""
@@ -108,10 +116,11 @@ def declared_tests(staged: Staging, marts: Mapping[str, DataFrame]) -> checks.Su
     }
 
 
-def build(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Replace the six `shop` marts, store the results of all tests, and return each mart's rows and total.
+def build(source: Source, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Draft the six `shop` marts, store the results of all tests, publish, and return each draft's rows and total.
 
-    Failed tests are recorded and drop no rows. The build can be run again at any time, also after a stop.
+    Failed tests are recorded and drop no rows. If `strict`, a mart with bad rows is not published, nor are those that
+    need it, and `PUBLISH_AUDIT` tells which. The build can be run again at any time, also after a stop.
     """
     register_sql_functions(warehouse.spark)
     staged = Staging(source, warehouse)
@@ -119,19 +128,32 @@ def build(source: Source, warehouse: Warehouse) -> DataFrame:
         "locations": lambda: staged.locations,
         "products": lambda: staged.products,
         "supplies": lambda: staged.supplies,
-        "order_items": lambda: models.order_items(staged.priced_items(), staged.orders),
+        "order_items": lambda: staged.item_mart(),
         "orders": lambda: models.orders(staged.orders, staged.priced_items()),
         "customers": lambda: models.customers(staged.customers, staged.orders),
     }
 
-    def store(name: str) -> tuple[str, DataFrame]:
-        return name, warehouse.store(f"shop.{name}", plans[name]())
-
-    marts = dict(concurrently(warehouse.spark, [partial(store, name) for name in plans]))
-    warehouse.store(TEST_RESULTS, checks.report(declared_tests(staged, marts)))
+    def draft(name: str) -> tuple[str, Draft]:
+        return name, warehouse.table(f"shop.{name}").draft(plans[name]())
+
+    drafts = dict(concurrently(warehouse.spark, [partial(draft, name) for name in plans]))
+    marts = {name: own.read() for name, own in drafts.items()}
+    suite = declared_tests(staged, marts)
+    warehouse.store(TEST_RESULTS, checks.report(suite))
+    if strict:
+        candidates = {name: Candidate(drafts[name], _row_tests(suite, name), _NEEDS.get(name, ())) for name in drafts}
+        publish_passing(candidates, warehouse, PUBLISH_AUDIT)
+    else:
+        concurrently(warehouse.spark, [own.publish for own in drafts.values()])
     return stack({name: _summary(mart, _SUMMARY_AMOUNTS[name]) for name, mart in marts.items()}, "mart")
 
 
+def _row_tests(suite: checks.Suite, mart: str) -> list[checks.Check]:
+    """A mart has a row for each row of its staging model, so it answers for that model's tests as well."""
+    declared = [check for model in (f"stg_{mart}", mart) if model in suite for check in suite[model][1]]
+    return list({check.label: check for check in declared}.values())
+
+
 def _summary(mart: DataFrame, amount: str | None) -> DataFrame:
     amount_total = total(amount) if amount else F.lit(None).cast(TOTAL)
     return mart.agg(F.count("*").alias("row_count"), amount_total.alias("total_usd"))

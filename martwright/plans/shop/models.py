@@ -100,9 +100,10 @@ def priced_items(items: DataFrame, products: DataFrame, supplies: DataFrame) ->
     return skew_join(skew_join(items, facts, ["product_id"]), costs, ["product_id"])
 
 
-def order_items(priced: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    """The item mart: each priced item with the day of its order."""
-    return skew_join(priced, staged_orders.select("order_id", "order_date"), ["order_id"]).select(
+def order_items(items: DataFrame, staged_orders: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
+    """The item mart: each priced item with the day of its order. Items meet their orders while they are narrow."""
+    dated = skew_join(items, staged_orders.select("order_id", "order_date"), ["order_id"])
+    return priced_items(dated, products, supplies).select(
         "order_item_id",
         "order_id",
         "product_id",

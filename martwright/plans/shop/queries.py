@@ -70,7 +70,7 @@ def supplies(spark: SparkSession, folder: str) -> DataFrame:
 def order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every sold item with its order date, product facts and supply cost."""
     staged = _staging(spark, folder)
-    return staged.warehouse.store("shop.order_items", models.order_items(staged.priced_items(), staged.orders))
+    return staged.warehouse.store("shop.order_items", staged.item_mart())
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def customers(spark: SparkSession, folder: str) -> DataFrame:
 def product_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by monthly margin after supply costs."""
     staged = _staging(spark, folder)
-    item_mart = models.order_items(staged.priced_items(), staged.orders)
+    item_mart = staged.item_mart()
     return models.product_margins(item_mart, staged.products, staged.supplies)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -25,6 +25,9 @@ BAD_QUOTING = "bad_quoting"
 BAD_FIELD_COUNT = "bad_field_count"
 BAD_VALUE = "bad_value"
 
+PART_LINES = 1_000_000
+_PART_PATH = r"/file=([^/]+)/after=([0-9]+)/part-[^/]+\z"
+
 # The types that inference tries, narrowest first.
 INFERRED_TYPES = {
     "boolean": T.BooleanType(),
@@ -48,13 +51,33 @@ def with_positions(text: DataFrame) -> DataFrame:
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
-    """Turn `with_positions` into a table of lines.
+    """Turn `with_positions` into a table of lines. The parts that `write_lines` made are put together again.
 
     The rows must be stored or cached, because a second scan may split the files differently, for one when the
     cluster has lost executors in between.
     """
     numbered = number_blocks(positioned, ["file_name"], "block", "position", "line_no")
-    return numbered.select("file_name", "line_no", "line")
+    name, lines_before = (F.nullif(F.regexp_extract("file_name", _PART_PATH, group), F.lit("")) for group in (1, 2))
+    return numbered.select(
+        F.coalesce(F.url_decode(F.translate(name, "~", "%")), "file_name").alias("file_name"),
+        (F.col("line_no") + F.zeroifnull(lines_before.cast("long"))).alias("line_no"),
+        "line",
+    )
+
+
+def write_lines(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> None:
+    """Deliver a table of lines as text below a new folder, from which every line is read with its name and number.
+
+    No task may write a whole file, so a file is a folder of ordered parts, each named for the lines before it.
+    Line numbers that the table lacks become empty lines.
+    """
+    name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
+    lines_before = F.col("line_no") - 1 - F.pmod(F.col("line_no") - 1, F.lit(part_lines))
+    parts = lines.where(F.col("line_no") > 0).withColumns({"file": name, "after": lines_before})
+    previous = F.coalesce(F.lag("line_no").over(Window.partitionBy("file", "after").orderBy("line_no")), "after")
+    text = F.concat(F.repeat(F.lit("\n"), (F.col("line_no") - previous - 1).cast("int")), "line")
+    ordered = parts.withColumn("text", text).sortWithinPartitions("file", "after", "line_no")
+    ordered.select("file", "after", "text").write.partitionBy("file", "after").text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

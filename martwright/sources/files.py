@@ -1,6 +1,9 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can read works here too."""
 
+import json
 import uuid
+from bisect import bisect_left
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -10,48 +13,52 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _matches(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would give it."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob, in order."""
-    return [entry.getPath().getName() for entry in _matches(spark, pattern)]
-
-
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of `list_names`, without fetching the others."""
-    entries = _matches(spark, pattern)
-    return entries[-1].getPath().getName() if entries else None
+def list_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files and folders that match a glob below `folder`, as paths relative to it, in order."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    start = len(qualified(spark, folder)) + 1
+    return [entry.getPath().toString()[start:] for entry in file_system.globStatus(location) or []]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
+def add_entry(spark: SparkSession, folder: str, value: Any) -> None:
+    """Save a small value as the folder's next JSON file. It appears whole or not at all, and replaces no file."""
+    file_system, location = _locate(spark, f"{folder}/{_entry_count(spark, folder) + 1}.json")
+    _, unfinished = _locate(spark, f"{folder}/_unfinished-{uuid.uuid4().hex}")
+    stream = file_system.create(unfinished, False)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        stream.write(json.dumps(value).encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(f"{folder} has another writer.")
 
 
-def create_text(spark: SparkSession, path: str, text: str, via_folder: str) -> None:
-    """Create a small file that appears whole or not at all: it is written in `via_folder`, then renamed."""
-    file_system, location = _locate(spark, path)
-    _, unfinished = _locate(spark, f"{via_folder}/_unfinished-{uuid.uuid4().hex}")
-    stream = file_system.create(unfinished, False)
+def last_entry(spark: SparkSession, folder: str) -> Any:
+    """The value that `add_entry` saved last, or None."""
+    if not (count := _entry_count(spark, folder)):
+        return None
+    file_system, location = _locate(spark, f"{folder}/{count}.json")
+    stream = file_system.open(location)
     try:
-        stream.write(text.encode())
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
-    if not file_system.exists(location.getParent()):
-        file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(unfinished, location):
-        raise FileExistsError(f"{path} was created by another writer.")
+
+
+def _entry_count(spark: SparkSession, folder: str) -> int:
+    """Found by bisection, so the folder is never listed."""
+
+    def is_free(number: int) -> bool:
+        file_system, location = _locate(spark, f"{folder}/{number}.json")
+        return not file_system.exists(location)
+
+    bound = 1
+    while not is_free(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1

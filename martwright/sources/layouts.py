@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from martwright.operators.skew import number_blocks
 from martwright.session import shuffle_partitions
+from martwright.sources import files
+from martwright.sources.warehouse import drop_definition
 
 # Spark numbers its part files with five digits, so name order is row order up to this many files.
 MAX_SORTED_FILES = 100_000
@@ -15,17 +17,21 @@ MAX_SORTED_FILES = 100_000
 def write_clustered(
     rows: DataFrame, path: str, distribute_by: str, sort_by: Sequence[str], name: str | None = None
 ) -> DataFrame:
-    """Write a bucketed table at a new `path`, enter it in the catalog as `name` and return it.
+    """Write a bucketed table to a new folder in `path`, enter it in the catalog as `name` and return it.
 
     All rows of one `distribute_by` value share a file, ordered by `sort_by`, so groupings and joins on that
     column need no shuffle. Give it rows at a grain where no value is heavy, such as one per customer and day.
+    An earlier table of that name stays readable until the new one is complete.
     """
-    spark = rows.sparkSession
-    name = name or f"clustered_{uuid.uuid4().hex}"
-    buckets = shuffle_partitions(spark)
+    spark, write_id = rows.sparkSession, uuid.uuid4().hex
+    written, buckets = f"{name or 'clustered'}_{write_id}", shuffle_partitions(spark)
     writer = rows.repartition(buckets, distribute_by).write.bucketBy(buckets, distribute_by).sortBy(*sort_by)
-    writer.saveAsTable(name, format="parquet", path=path)
-    return spark.table(name)
+    writer.saveAsTable(written, format="parquet", path=files.qualified(spark, f"{path}/_writes/{write_id}"))
+    if name:
+        if spark.catalog.tableExists(name):
+            drop_definition(spark, name)
+        spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+    return spark.table(name or written)
 
 
 def write_sorted(rows: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:

@@ -1,13 +1,16 @@
 """The declared raw tables, the places they can be read from, and landing them in a warehouse."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.times import moment
 from martwright.session import concurrently
 from martwright.sources.warehouse import Warehouse
 
@@ -44,6 +47,13 @@ SCHEMAS = {
     "raw_csv_lines": "file_name string, line_no bigint, line string",
 }
 
+LOAD_TIMES = {
+    "raw_order_versions": "loaded_at",
+    "raw_customer_extracts": "extracted_at",
+    "raw_transactions": "updated_at",
+}
+"""The feeds that only ever gain rows, and the column that tells when a row came."""
+
 FORMER_NAMES = {"customer_id": "user_id"}
 """Older feeds deliver some columns under another name, which stands in when the declared one is absent."""
 
@@ -118,8 +128,36 @@ def land(source: Source, warehouse: Warehouse, names: Iterable[str]) -> Source:
     raw = landed(source, warehouse)
 
     def copy(name: str) -> None:
-        warehouse.table(f"raw.{name}").write(source.read(name))
+        warehouse.table(f"raw.{name}").write(source.read(name), run_no=0, landed_up_to=None)
 
     if source != raw:
         concurrently(warehouse.spark, [partial(copy, name) for name in names])
     return raw
+
+
+def land_new_loads(
+    source: Source, warehouse: Warehouse, load_times: Mapping[str, str], before: datetime | None = None
+) -> Source:
+    """Add to the raw layer each feed's rows that are later than its newest landed load, and earlier than `before`.
+
+    `load_times` names each feed's load-time column. The rows are stored by `load_date` and `run_no`, so those of
+    earlier runs are never written again, and a run that was stopped is simply replaced by its repeat.
+    """
+    raw = landed(source, warehouse)
+
+    def add(name: str, load_time: str) -> None:
+        table = warehouse.table(f"raw.{name}", partition_by=["load_date", "run_no"])
+        notes, rows = table.notes(), source.read(name)
+        run_no, landed_up_to = notes.get("run_no", 0) + 1, notes.get("landed_up_to")
+        if before:
+            rows = rows.where(F.col(load_time) < moment(before))
+        if landed_up_to:
+            rows = rows.where(F.col(load_time) > moment(landed_up_to))
+        rows = rows.withColumns({"load_date": F.col(load_time).cast("date"), "run_no": F.lit(run_no)})
+        draft = table.draft(rows, replacing=() if run_no > 1 else None)
+        (newest,) = draft.read().agg(F.max(load_time).cast("string")).head()
+        draft.publish(run_no=run_no, landed_up_to=newest or landed_up_to)
+
+    if source != raw:
+        concurrently(warehouse.spark, [partial(add, *feed) for feed in load_times.items()])
+    return raw

@@ -1,10 +1,11 @@
 """Remote SQL warehouses, and choosing a source by the name of a target."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import pairwise
-from typing import Any
+from itertools import accumulate, pairwise
+from os.path import commonprefix
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -19,17 +20,20 @@ SPLIT_COLUMNS = {
     "raw_customer_extracts": "updated_at",
     "raw_transactions": "updated_at",
     "raw_legacy_revenue": "revenue_date",
+    "raw_segments": "customer_id",
     "raw_csv_lines": "line_no",
 }
 """The column by whose ranges each growing table is read in parallel, unless the target says otherwise."""
 
+_HALVINGS_PER_PART = 8
+
 
 @dataclass(frozen=True)
 class JdbcSource(Source):
     """A schema of a SQL warehouse, read over several connections at once.
 
-    `splits` says per table how to divide the read: a column of numbers, dates, times or UUIDs to cut into even
-    ranges, or, for any other or a lopsided column, SQL conditions that together select each row once.
+    `splits` says per table how to divide the read: a column of numbers, dates, times or ids to cut into ranges
+    of similar weight, or SQL conditions that together select each row once.
     `options` are passed to Spark's JDBC reader; credentials belong there.
     """
 
@@ -47,16 +51,23 @@ class JdbcSource(Source):
         return self._reader().jdbc(self.url, table, predicates=conditions)
 
     def _even_ranges(self, table: str, column: str) -> list[str] | None:
-        """Conditions that cut the table between the column's extremes, which the warehouse itself computes."""
+        """Conditions that cut the table into ranges with about as many rows each, which the warehouse itself counts."""
         spellings = {name.lower(): name for name in self._reader().jdbc(self.url, table).columns}
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         value = dialect.quoteIdentifier(spellings.get(column.lower(), column))
-        extremes = f"(SELECT MIN({value}) AS lowest, MAX({value}) AS highest FROM {table}) extremes"
-        lowest, highest = self._reader().jdbc(self.url, extremes).head()
-        if lowest == highest or self.connections < 2:
+
+        def literal(point: Any) -> str:
+            if isinstance(point, str):
+                return dialect.compileValue(point)
+            return f"'{point}'" if isinstance(point, date) else str(point)
+
+        def measure(*bounds: tuple[str, Any]) -> Span:
+            inside = " AND ".join(["1 = 1", *(f"{value} {relation} {literal(point)}" for relation, point in bounds)])
+            figures = f"MIN({value}) AS lowest, MAX({value}) AS highest, COUNT({value}) AS filled"
+            return Span(*self._reader().jdbc(self.url, f"(SELECT {figures} FROM {table} WHERE {inside}) span").head())
+
+        if not (cuts := list(map(literal, balanced_cuts(measure, self.connections)))):
             return None
-        points = sorted({_point(lowest, highest, step, self.connections) for step in range(1, self.connections)})
-        cuts = [f"'{point}'" if isinstance(point, date | str) else point for point in points]
         between = [f"{value} >= {start} AND {value} < {end}" for start, end in pairwise(cuts)]
         return [f"{value} < {cuts[0]} OR {value} IS NULL", *between, f"{value} >= {cuts[-1]}"]
 
@@ -64,11 +75,46 @@ class JdbcSource(Source):
         return self.spark.read.options(**{"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options})
 
 
-def _point(lowest: Any, highest: Any, step: int, steps: int) -> Any:
-    """The value that lies `step` of `steps` from `lowest` to `highest`. Text is taken to be hexadecimal."""
-    if isinstance(lowest, str):
-        return f"{16**4 * step // steps:04x}"
-    return lowest + (highest - lowest) * step // steps
+class Span(NamedTuple):
+    """The least and greatest value that really occur in some range of a column, and the rows there."""
+
+    lowest: Any
+    highest: Any
+    rows: int
+
+
+def balanced_cuts(measure: Callable[..., Span], parts: int) -> list[Any]:
+    """Ascending values of a column that cut it into at most `parts` ranges of similar weight.
+
+    `measure` gives the `Span` within bounds such as `(">=", 5)`. The heaviest span is halved between its real
+    extremes until all are light, so neither a common prefix nor a stray placeholder leaves a range empty.
+    """
+    spans, whole = [measure()], set()
+    share = spans[0].rows / parts
+    for _ in range(_HALVINGS_PER_PART * (parts - 1)):
+        heavy = [span for span in spans if span.rows > share / 4 and span.lowest != span.highest and span not in whole]
+        if not heavy:
+            break
+        span = max(heavy, key=lambda own: own.rows)
+        middle, at = _middle(span.lowest, span.highest), spans.index(span)
+        halves = [measure((">=", span.lowest), (side, middle), ("<=", span.highest)) for side in ("<=", ">")]
+        if all(half.rows for half in halves):
+            spans[at : at + 1] = halves
+        else:
+            whole.add(span)
+    ends = accumulate(span.rows for span in spans)
+    owners = [(end - span.rows / 2) // (share or 1) for span, end in zip(spans, ends)]
+    return [span.lowest for span, (previous, owner) in zip(spans[1:], pairwise(owners)) if owner > previous]
+
+
+def _middle(lowest: Any, highest: Any) -> Any:
+    """A value from `lowest` up to but excluding `highest`. Texts are parted at the first character that differs."""
+    if not isinstance(lowest, str):
+        return lowest + (highest - lowest) // 2
+    common = commonprefix([lowest, highest])
+    low, high = (ord(text[len(common) :][:1] or " ") for text in (lowest, highest))
+    middle = common + chr((low + high + 1) // 2)
+    return middle if middle.isprintable() and middle != highest else lowest
 
 
 _KINDS = {"folder": FolderSource, "catalog": CatalogSource, "jdbc": JdbcSource}

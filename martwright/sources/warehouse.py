@@ -1,75 +1,81 @@
-"""Named Parquet tables that change by write, audit, publish.
+"""Tables and views in Spark's catalog that change by write, audit, publish.
 
-Spark writes each change to a fresh folder that no reader knows about. Publishing adds one small JSON file that
-lists the folders now in force. A job that fails or is stopped therefore leaves the table as it was, a job may
-read the table that it is replacing, and partitions that a change does not touch are not written again:
+Each layer is a schema, so SQL reads `finance.revenue` like any other table. Spark writes a change to a fresh folder
+that the catalog does not know, where it can be tested. Publishing points the table, or the partitions that changed,
+at that folder. A job that fails or is stopped before then leaves the table as it was, a job may read the table that
+it is replacing, and partitions that a change does not touch are not written again.
 
-    finance/revenue/write=w3f9.../transaction_date=2025-04-01/part-....parquet
-    finance/revenue/_releases/0000000007.json
-
-Nothing is ever deleted here; `Table.unused_folders` tells a retention job what it may remove. A table has one
-writer at a time.
+The folders begin with an underscore, which Spark's readers skip, so a scan of the folder above them never picks up
+drafts or superseded rows. Nothing is ever deleted; `Table.unused_folders` tells a retention job what it may remove.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import re
 import threading
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass, field
+import zlib
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from martwright.functions.text import quoted
-from martwright.session import SMALL_INPUT_TASKS, is_small, scratch_path
+from martwright.functions.text import quoted, sql_text
+from martwright.session import SMALL_INPUT_TASKS, is_small, scratch_path, shuffle_partitions
 from martwright.sources import files
 
 Partition = str | None
-"""A value of a table's partition column, as text."""
+"""A value of a table's first partition column, as text."""
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VIEW_LOCK = threading.Lock()
+_NOTES = "martwright.notes"
+_CATALOG_LOCK = threading.RLock()
 
 
 class TableNotFound(LookupError):
     """Nothing has been published under this name yet."""
 
 
-@dataclass(frozen=True)
-class Release:
-    """One published state of a table. `notes` holds what its job has to remember between runs."""
-
-    number: int = 0
-    schema: dict[str, Any] = field(default_factory=lambda: StructType().jsonValue())
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables named `layer.table`."""
+    """A folder of tables named `layer.table`. Several in one catalog each need their own `prefix` for their schemas.
+
+    A session without a metastore forgets its catalog. Unless the warehouse `is_scratch`, each definition is then also
+    saved beside its rows, and entered again when a later session asks for it.
+    """
 
     spark: SparkSession
     root: str
+    prefix: str = ""
+    is_scratch: bool = False
+    _own_schemas: set[str] = dataclasses.field(default_factory=set, compare=False, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_", is_scratch=True)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name.replace('.', '/')}"
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """The named table. Only its writer has to know the partition column."""
-        return Table(self.spark, self.path(name), partition_by)
+    def sql_name(self, name: str) -> str:
+        """The name in the catalog, which has two parts and only lower-case letters, digits and underscores."""
+        layer, _, rest = name.partition(".")
+        plain = rest.replace(".", "__")
+        safe = re.sub(r"[^a-z0-9_]", "_", plain.lower())
+        return f"{self.prefix}{layer}.{safe}" + ("" if safe == plain else f"_{zlib.crc32(plain.encode()):x}")
+
+    def table(self, name: str, partition_by: str | Sequence[str] = (), cluster_by: Sequence[str] = ()) -> Table:
+        """The named table. Only its writer has to know its layout."""
+        partition_by = [partition_by] if isinstance(partition_by, str) else partition_by
+        return Table(self, name, tuple(partition_by), tuple(cluster_by))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -80,104 +86,197 @@ class Warehouse:
         draft.publish()
         return draft.read()
 
+    def view(self, name: str, query: str, **sources: str) -> DataFrame:
+        """Publish a view, which stores no rows. Each `{placeholder}` in the query names one of the `sources`."""
+        self._create_view(name, query, sources)
+        self.save_definition(name, {"query": query, "sources": sources})
+        return self.spark.table(self.sql_name(name))
+
+    def retire(self, name: str) -> None:
+        """Take a table's name out of the catalog. Its files stay."""
+        if self.has(name):
+            drop_definition(self.spark, self.sql_name(name))
+            self.save_definition(name, {})
+
+    def has(self, name: str) -> bool:
+        """Whether the catalog has the table or view, after entering its saved definition if need be."""
+        with _CATALOG_LOCK:
+            self._claim_schema(name)
+            if self.spark.catalog.tableExists(self.sql_name(name)):
+                return True
+            saved = self.saves_definitions() and files.last_entry(self.spark, f"{self.path(name)}/_definitions")
+            if saved and "query" in saved:
+                self._create_view(name, **saved)
+            elif saved:
+                table = self.table(name, saved["partition_by"])
+                Draft(table, StructType.fromJson(saved["schema"]), saved["folders"], None).enter(saved["notes"])
+            return bool(saved)
+
+    def attach(self) -> list[str]:
+        """Enter every saved definition in this session's catalog, for SQL to read, and return their names there."""
+        folders = files.list_below(self.spark, self.root, "{*/*,*/*/*}/_definitions")
+        names = (folder.removesuffix("/_definitions").replace("/", ".") for folder in folders)
+        return [self.sql_name(name) for name in names if self.has(name)]
+
+    def saves_definitions(self) -> bool:
+        return not self.is_scratch and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+    def save_definition(self, name: str, definition: dict[str, Any]) -> None:
+        if self.saves_definitions():
+            files.add_entry(self.spark, f"{self.path(name)}/_definitions", definition)
+
+    def _create_view(self, name: str, query: str, sources: dict[str, str]) -> None:
+        self._claim_schema(name)
+        text = query.format(**{key: self.table(source).required_name() for key, source in sources.items()})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {text}")
+
+    def _claim_schema(self, name: str) -> None:
+        """Create the layer's schema, or make sure that it is not that of another warehouse."""
+        layer = name.partition(".")[0]
+        if layer not in self._own_schemas:
+            schema, location = self.prefix + layer, files.qualified(self.spark, self.path(layer))
+            if not self.spark.catalog.databaseExists(schema):
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_text(location)}")
+            elif unquote(self.spark.catalog.getDatabase(schema).locationUri) != location:
+                raise ValueError(f"The schema {schema} is not at {location}. Give this warehouse a prefix of its own.")
+            self._own_schemas.add(layer)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table, optionally partitioned by one column with a calendar's or a bucket list's few values."""
+    """A Parquet table, optionally partitioned by columns with few values, such as a day or the number of a run.
 
-    spark: SparkSession
-    path: str
-    partition_by: str | None = None
+    With `cluster_by`, each partition's files hold separate ranges of those columns, in order.
+    """
+
+    warehouse: Warehouse
+    name: str
+    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    @property
+    def path(self) -> str:
+        return self.warehouse.path(self.name)
 
-    def release(self, number: int | None = None) -> Release:
-        """The state in force, or the earlier one with this `number`. A table that was never published has number 0."""
-        name = f"{number:010d}.json" if number else files.last_name(self.spark, f"{self.path}/_releases/*.json")
-        if name is None:
-            return Release()
-        return Release(**json.loads(files.read_text(self.spark, f"{self.path}/_releases/{name}")))
+    @property
+    def sql_name(self) -> str:
+        return self.warehouse.sql_name(self.name)
 
     def exists(self) -> bool:
-        return self.release().number > 0
+        return self.warehouse.has(self.name)
+
+    def required_name(self) -> str:
+        if not self.exists():
+            raise TableNotFound(f"No table is published at {self.path}.")
+        return self.sql_name
+
+    def notes(self) -> dict[str, Any]:
+        """What the table's job has to remember between runs, kept as a table property."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect() if self.exists() else []
+        return json.loads(dict(properties).get(_NOTES, "{}"))
+
+    def partition_names(self) -> list[str]:
+        """The catalog's partitions, such as `day=2025-04-01/run_no=3`."""
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self.release().folders}
+        return set(map(_partition_of, self.partition_names())) if self.exists() else set()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in. A table without a partition column has the one partition None."""
-        if self.partition_by is None:
+        if not self.partition_by:
             return {None}
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
+        values = rows.select(self.partition_by[0]).distinct().select(F.col(self.partition_by[0]).cast("string"))
         return {value for (value,) in values.collect()}
 
-    def read(self, partitions: Collection[Partition] | None = None, release_no: int | None = None) -> DataFrame:
-        """The published rows, or those of some partitions. Later releases do not change the result."""
-        release = self.release(release_no)
-        if not release.number:
-            raise TableNotFound(f"No table is published at {self.path}.")
-        folders = [name for name in release.folders if partitions is None or _partition_of(name) in partitions]
-        return _scan(self, folders, StructType.fromJson(release.schema))
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The published rows, or those of some partitions, with the columns in the order in which they were written."""
+        rows = self.spark.table(self.required_name())
+        if partitions is not None and self.partition_by:
+            rows = self.within(rows, partitions)
+        return rows.select(*map(quoted, self.notes().get("columns", rows.columns)))
 
-    def draft(self, rows: DataFrame, replacing: Collection[Partition] | None = None) -> Draft:
+    def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """The `rows` that belong in one of the `partitions`."""
+        column = rows.schema[self.partition_by[0]]
+        is_listed = F.col(column.name).isin([F.lit(value).cast(column.dataType) for value in partitions if value])
+        return rows.where(is_listed | F.isnull(column.name) if None in partitions else is_listed)
+
+    def draft(self, rows: DataFrame, replacing: Collection[Partition] | None = None, gather: bool = True) -> Draft:
         """Write `rows` where readers cannot see them yet.
 
-        Once published, they take the place of the partitions in `replacing`, or of the whole table by default.
-        When part of the table stays, new columns are added to it and read as null in the rows that stay.
+        Once published, they take the place of the whole table or, given `replacing`, only of those partitions and of
+        the ones that they fall in. New columns are then added to the table and read as null in the rows that stay.
+        Turn `gather` off where there are so few partitions that every task may as well write a file for each.
         """
-        release = self.release()
-        if replacing is not None and release.number:
-            self._require_compatible(release, rows.schema)
-        for column in release.notes.get("required", []):
+        notes = self.notes()
+        if replacing is not None and notes:
+            self._require_compatible(notes["partition_by"], rows.schema)
+        for column in notes.get("required", []):
             refusal = F.raise_error(F.lit(f"The required column {column} is null."))
             rows = rows.withColumn(column, F.coalesce(column, refusal))
 
-        folder = f"write=w{uuid.uuid4().hex}"
-        location = f"{self.path}/{folder}"
-        if self.partition_by is None:
-            rows.write.parquet(location)
-            return Draft(self, release, rows.schema, [folder], replacing)
-        self._grouped_by_partition(rows).write.partitionBy(self.partition_by).parquet(location)
-        written = files.list_names(self.spark, f"{location}/{self.partition_by}=*")
-        return Draft(self, release, rows.schema, [f"{folder}/{name}" for name in written], replacing)
+        folder = f"_writes/{uuid.uuid4().hex}"
+        arranged = self._gathered(rows) if gather else rows
+        arranged.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        if not self.partition_by:
+            return Draft(self, rows.schema, [folder], None, notes.get("write_id"))
+        pattern = "/".join([folder, *(f"{column}=*" for column in self.partition_by)])
+        written = files.list_below(self.spark, self.path, pattern)
+        return Draft(self, rows.schema, written, replacing, notes.get("write_id"))
 
     def write(self, rows: DataFrame, replacing: Collection[Partition] | None = None, **notes: Any) -> None:
         """Draft and publish in one go."""
         self.draft(rows, replacing).publish(**notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.write(rows, replacing=(), **notes)
-
     def annotate(self, **notes: Any) -> None:
         """Publish new notes over the same rows."""
-        Draft(self, self.release(), StructType(), [], replacing=()).publish(**notes)
+        self.spark.sql(f"ALTER TABLE {self.required_name()} SET {_properties(self.notes() | notes)}")
+        self.save_definition()
+
+    def save_definition(self) -> None:
+        if self.warehouse.saves_definitions():
+            notes, layout = self.notes(), {"schema": self.read().schema.jsonValue(), "folders": self.folders()}
+            self.warehouse.save_definition(self.name, {**layout, "partition_by": notes["partition_by"], "notes": notes})
+
+    def folders(self) -> list[str]:
+        """The folders that the catalog points at, relative to `path`."""
+        paths = (unquote(uri).rpartition("/")[0] for uri in self.spark.table(self.required_name()).inputFiles())
+        return sorted({path[path.rindex("_writes/") :] for path in paths})
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or never published writes. Ask only while no job is writing the table."""
-        in_force = set(self.release().folders)
-        used_writes = {folder.partition("/")[0] for folder in in_force}
-        unused = []
-        for write in files.list_names(self.spark, f"{self.path}/write=*"):
-            if write in used_writes:
-                parts = [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}/*=*")]
-                unused += [part for part in parts if part not in in_force]
-            else:
-                unused.append(write)
+        in_force, unused = self.folders() if self.exists() else [], []
+        for write in files.list_below(self.spark, self.path, "_writes/*"):
+            depth = max((folder.count("/") - 1 for folder in in_force if folder.startswith(write)), default=0)
+            parts = files.list_below(self.spark, self.path, write + "/*=*" * depth)
+            unused += sorted(set(parts).difference(in_force))
         return [f"{self.path}/{folder}" for folder in unused]
 
-    def _require_compatible(self, release: Release, schema: StructType) -> None:
+    def _require_compatible(self, partition_by: list[str], schema: StructType) -> None:
         """Rows can only join stored ones that are partitioned alike and have the same types."""
-        if release.partition_by != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {release.partition_by}, not by {self.partition_by}.")
-        types = {column.name: column.dataType for column in StructType.fromJson(release.schema)}
-        retyped = [column.name for column in schema if types.get(column.name, column.dataType) != column.dataType]
+        if tuple(partition_by) != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {', '.join(partition_by) or 'nothing'}.")
+        types = dict(self.spark.table(self.sql_name).dtypes)
+        retyped = [c.name for c in schema if types.get(c.name, c.dataType.simpleString()) != c.dataType.simpleString()]
         if retyped:
             raise TypeError(f"Changing the type of {', '.join(retyped)} needs a full rebuild of the table.")
 
-    def _grouped_by_partition(self, rows: DataFrame) -> DataFrame:
-        """One file per partition for a small write; otherwise full-sized files, with large partitions split."""
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Few files for each partition, with large partitions split over several tasks."""
+        if self.cluster_by:
+            order = [*self.partition_by, *self.cluster_by]
+            return rows.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
+        if not self.partition_by:
+            return rows
         if is_small(rows):
-            return rows.repartition(SMALL_INPUT_TASKS, self.partition_by)
-        return rows.hint("rebalance", self.partition_by)
+            return rows.repartition(SMALL_INPUT_TASKS, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -185,47 +284,111 @@ class Draft:
     """Rows that are written but not yet visible. Audit them through `read`, then `publish` or walk away."""
 
     table: Table
-    base: Release
     schema: StructType
     folders: list[str]
     replacing: Collection[Partition] | None
+    follows: str | None = None
 
     def read(self) -> DataFrame:
-        return _scan(self.table, self.folders, self.schema)
+        paths, reader = [f"{self.table.path}/{folder}" for folder in self.folders], self.table.spark.read
+        if paths and self.table.partition_by:
+            reader = reader.option("basePath", paths[0].rsplit("/", len(self.table.partition_by))[0])
+        return reader.schema(self.schema).parquet(*paths).select(*map(quoted, self.schema.names))
+
+    def partitions(self, column: str) -> set[Partition]:
+        """The values that the rows have in one of the partition columns."""
+        return {_partition_values(_partition_name(folder))[column] for folder in self.folders}
 
     def only(self, partitions: Collection[Partition]) -> Draft:
         """The part of this draft that replaces just these partitions."""
-        folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
+        folders = [folder for folder in self.folders if _partition_of(_partition_name(folder)) in partitions]
         return dataclasses.replace(self, folders=folders, replacing=partitions)
 
     def publish(self, **notes: Any) -> None:
-        """Make the rows visible and record `notes`, in one step. Fails if the table changed since the draft began."""
-        table, previous = self.table, self.base
-        schema, folders = self.schema, self.folders
-        if self.replacing is not None:
-            schema = _widened(StructType.fromJson(previous.schema), schema)
-            folders = [name for name in previous.folders if _partition_of(name) not in self.replacing] + folders
-        release = Release(previous.number + 1, schema.jsonValue(), table.partition_by, folders, previous.notes | notes)
-        target = f"{table.path}/_releases/{release.number:010d}.json"
-        files.create_text(table.spark, target, json.dumps(dataclasses.asdict(release)), via_folder=table.path)
+        """Make the rows visible, and then record `notes`. A job that stops in between finds its work still to do."""
+        earlier = self.table.notes()
+        if earlier.get("write_id") != self.follows:
+            raise RuntimeError(f"{self.table.path} was changed by another writer since this draft was begun.")
+        self.enter(notes | {"write_id": uuid.uuid4().hex}, earlier)
+        self.table.save_definition()
+
+    def enter(self, notes: dict[str, Any], earlier: dict[str, Any] | None = None) -> None:
+        """Point the catalog at the folders. `earlier` holds the notes of the table that is there, if any."""
+        table, sql, name = self.table, self.table.spark.sql, self.table.sql_name
+        stored = dict(table.spark.table(name).dtypes) if earlier else {}
+        staying = earlier["columns"] if earlier and self.replacing is not None else []
+        layout = {"columns": list(dict.fromkeys(staying + self.schema.names)), "partition_by": list(table.partition_by)}
+        notes = (earlier or {}) | notes | layout
+        is_retyped = stored != {column.name: column.dataType.simpleString() for column in self.schema}
+        location = table.path if table.partition_by else f"{table.path}/{self.folders[0]}"
+        location = sql_text(files.qualified(table.spark, location))
+
+        if not staying and (is_retyped or earlier | layout != earlier):
+            if earlier:
+                drop_definition(table.spark, name)
+            earlier = layout if table.partition_by else notes
+            parts = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+            columns = _column_list(self.schema.fields)
+            sql(f"CREATE TABLE {name} {columns} USING parquet {parts} LOCATION {location} {_properties(earlier)}")
+        elif not table.partition_by:
+            sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        elif added := [column for column in self.schema if column.name not in stored]:
+            sql(f"ALTER TABLE {name} ADD COLUMNS {_column_list(added)}")
+
+        stale = self._point_partitions() if table.partition_by else []
+        if notes != earlier:
+            sql(f"ALTER TABLE {name} SET {_properties(notes)}")
+        if stale:
+            sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, stale))}")
+
+    def _point_partitions(self) -> list[str]:
+        """Move and add the written partitions, and return those that are replaced by nothing."""
+        table, root = self.table, files.qualified(self.table.spark, self.table.path)
+        present = set(table.partition_names())
+        written = {_partition_name(folder): f"LOCATION {sql_text(f'{root}/{folder}')}" for folder in self.folders}
+        for partition in sorted(present & set(written)):
+            table.spark.sql(f"ALTER TABLE {table.sql_name} {_partition_clause(partition)} SET {written[partition]}")
+        if new := [f"{_partition_clause(name)} {written[name]}" for name in written if name not in present]:
+            table.spark.sql(f"ALTER TABLE {table.sql_name} ADD {' '.join(new)}")
+        unwritten = present - set(written)
+        return [name for name in unwritten if self.replacing is None or _partition_of(name) in self.replacing]
 
 
 def expose(df: DataFrame, name: str) -> DataFrame:
     """Offer `df` to the session's SQL users as a view that stores no rows, and read it through that view."""
-    with _VIEW_LOCK:
+    with _CATALOG_LOCK:
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
 
 
-def _scan(table: Table, folders: list[str], schema: StructType) -> DataFrame:
-    reader = table.spark.read.schema(schema).option("basePath", table.path)
-    return reader.parquet(*[f"{table.path}/{folder}" for folder in folders]).select(*map(quoted, schema.names))
+def drop_definition(spark: SparkSession, sql_name: str) -> None:
+    """Drop an external table. A managed one is refused, because dropping it would delete its files."""
+    if spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
+        raise ValueError(f"{sql_name} is not an external table, so it was not published from here.")
+    spark.sql(f"DROP TABLE {sql_name}")
+
+
+def _column_list(columns: list[StructField]) -> str:
+    return f"({', '.join(f'{quoted(column.name)} {column.dataType.simpleString()}' for column in columns)})"
+
+
+def _properties(notes: dict[str, Any]) -> str:
+    return f"TBLPROPERTIES ('{_NOTES}' = {sql_text(json.dumps(notes))})"
+
+
+def _partition_name(folder: str) -> str:
+    return folder.split("/", 2)[2]
+
+
+def _partition_values(name: str) -> dict[str, Partition]:
+    pairs = (part.split("=", 1) for part in name.split("/"))
+    return {column: None if value == _NULL_PARTITION else unquote(value) for column, value in pairs}
 
 
-def _partition_of(folder: str) -> Partition:
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else unquote(value)
+def _partition_of(name: str) -> Partition:
+    return next(iter(_partition_values(name).values()))
 
 
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])
+def _partition_clause(name: str) -> str:
+    values = _partition_values(name).items()
+    return f"PARTITION ({', '.join(f'{column} = {sql_text(value or _NULL_PARTITION)}' for column, value in values)})"

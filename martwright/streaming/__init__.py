@@ -1,5 +1,5 @@
 """Jobs that keep tables current from streams.
 
-No row is ever too late for these jobs, so nothing could be evicted from a state store. They keep their state in
-partitioned tables instead, reduce each micro-batch before it meets that state, and write only what it touches.
+What a job must remember about each key lies in Spark's state store, and a batch writes only the keys that it changed.
+No row is ever too late for these jobs, so nothing is evicted; give them the RocksDB state store on a cluster.
 """

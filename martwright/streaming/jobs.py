@@ -1,13 +1,18 @@
 """The streaming jobs. None of their results depends on arrival order, batch boundaries or restarts."""
 
+from abc import abstractmethod
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from martwright.functions.money import total, total_or_zero
 from martwright.functions.times import start_of_hour
-from martwright.operators import checks, history, incremental
+from martwright.operators import checks
 from martwright.operators.relations import oldest
+from martwright.operators.skew import semi_join
 from martwright.plans.activity import models as activity
 from martwright.plans.activity import subscribers
 from martwright.plans.finance import jobs as finance_jobs
@@ -15,73 +20,123 @@ from martwright.plans.finance import models as finance
 from martwright.plans.sales import models as sales
 from martwright.session import cached, literal_rows
 from martwright.sources import csv_files
-from martwright.sources.warehouse import Warehouse
-from martwright.streaming.runner import BucketedStreamJob, StreamJob, accumulate_once, append_once, draft_unseen
+from martwright.sources.warehouse import Draft, Warehouse
+from martwright.streaming import sinks
+from martwright.streaming.runner import StreamJob
+from martwright.streaming.sinks import IS_CURRENT, ChangeLog
 
 
-class DailyOrders(StreamJob):
-    """The customer-day order fact, exact under corrections.
+class CustomerDays(StreamJob):
+    """A fact per customer and day over items that are corrected later, and may then move to another customer-day.
 
-    Every day that an order joins or leaves is regrouped from the current orders. Those are published last: until
-    then a replay still finds each order's former day.
+    The state holds each item's newest version and the customer-days that it has ever had. A batch stores its changed
+    items, and regroups only the customer-days that they are in or have left.
     """
 
-    name = "live.daily_orders"
-    feed = "raw_order_versions"
-    partition_by = "order_date"
+    items_name: str
+    item_id: str
+    day: str
+    recency: Sequence[str]
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.group = ["customer_id", self.day]
+        self.items = ChangeLog(warehouse, self.items_name, [self.item_id, *self.group], self.day)
+        self.fact = ChangeLog(warehouse, self.name, self.group)
+        self.logs = [self.items, self.fact]
+
+    @abstractmethod
+    def totals(self, items: DataFrame) -> DataFrame:
+        """The fact's rows for some customer-days, given all their current items."""
+
+    def audit(self, draft: Draft) -> None:
+        """Raise if the fact's drafted changes must not be published."""
+
+    def newest_items(self, versions: DataFrame) -> DataFrame:
+        """Each changed item once for every customer-day that it has had, and current in that of its newest version."""
+        newest = F.max_by(F.struct(*versions.drop(self.item_id).columns), F.struct(*self.recency)).alias("newest")
+        states = versions.groupBy(self.item_id).agg(newest, F.collect_set(F.struct(*self.group)).alias("places"))
+        placed = states.select(self.item_id, "newest.*", F.explode("places").alias("place"))
+        moved = {IS_CURRENT: F.struct(*self.group) == F.col("place")} | {key: placed.place[key] for key in self.group}
+        return placed.withColumns(moved).drop("place")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.warehouse.table("live.orders", self.partition_by)
-        versions = activity.stg_order_versions(batch)
-        orders = incremental.draft_upsert_newest(current, versions, ["order_id"], activity.VERSION_ORDER)
-        self.table.write(activity.daily_orders(orders.read()), orders.replacing)
-        orders.publish()
+        changed = self.items.draft(batch, batch_id)
+        self.items.publish(changed)
+        touched = changed.read().select(*self.group).dropna().distinct()
+        on_those_days = self.warehouse.table(self.items.table.name, self.day).read(changed.partitions(self.day))
+        rows = self.totals(self.items.resolve(semi_join(on_those_days, touched)))
+        outcome = touched.join(rows.withColumn(IS_CURRENT, F.lit(True)), self.group, "left")
+        draft = self.fact.draft(outcome.select(*rows.columns, F.isnotnull(IS_CURRENT).alias(IS_CURRENT)), batch_id)
+        self.audit(draft)
+        self.fact.publish(draft)
+
+
+class DailyOrders(CustomerDays):
+    """The customer-day order fact, exact under corrections. `live.orders` has the current orders."""
+
+    name, feed = "live.daily_orders", "raw_order_versions"
+    items_name, item_id, day, recency = "live.orders", "order_id", "order_date", activity.VERSION_ORDER
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return self.newest_items(activity.stg_order_versions(stream))
+
+    def totals(self, items: DataFrame) -> DataFrame:
+        return activity.daily_orders(items)
 
 
-class DailyRevenue(StreamJob):
+class DailyRevenue(CustomerDays):
     """The revenue fact under its contract, counting each payment once in its latest state.
 
-    It is maintained like `DailyOrders`. Rows that cannot be booked are also added to `live.revenue_quarantine`.
+    Rows that cannot be booked are also added to `live.revenue_quarantine`.
     """
 
-    name = "live.revenue"
-    feed = "raw_transactions"
-    partition_by = "transaction_date"
+    name, feed = "live.revenue", "raw_transactions"
+    items_name, item_id, day, recency = "live.payments", "transaction_id", "transaction_date", ["updated_at"]
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        staged = finance.stg_transactions(batch)
-        _, unbookable = checks.quarantine(staged, finance_jobs.REQUIRED_VALUES)
-        append_once(self.warehouse.table("live.revenue_quarantine"), unbookable, batch_id)
-
-        current = self.warehouse.table("live.payments", self.partition_by)
+    def changes(self, stream: DataFrame) -> DataFrame:
+        staged = finance.stg_transactions(stream)
         versions = staged.select("transaction_id", *finance.REQUIRED_COLUMNS, "is_refund", "updated_at")
-        payments = incremental.draft_upsert_newest(current, versions, ["transaction_id"], ["updated_at"])
-        rows = finance.revenue(finance.daily_revenue(finance.bookable(payments.read())))
+        return _side_by_side(self.newest_items(versions), checks.quarantine(staged, finance_jobs.REQUIRED_VALUES)[1])
+
+    def totals(self, items: DataFrame) -> DataFrame:
+        return finance.revenue(finance.daily_revenue(finance.bookable(items)))
+
+    def audit(self, draft: Draft) -> None:
+        rows = draft.read().where(IS_CURRENT).drop(IS_CURRENT, sinks.BATCH_ID)
         finance.REVENUE_CONTRACT.require_schema(rows, self.name)
-        days = self.table.draft(rows, payments.replacing)
-        checks.require({self.name: (days.read(), finance.REVENUE_CONTRACT.constraints())})
-        days.publish()
-        payments.publish()
+        checks.require({self.name: (rows, finance.REVENUE_CONTRACT.constraints())})
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as batch:
+            super().apply(_side(batch, "change"), batch_id)
+            sinks.append_once(self.warehouse, "live.revenue_quarantine", _side(batch, "set_aside"), batch_id)
 
 
 class SegmentRevenue(StreamJob):
     """Daily net revenue per marketing segment. A payment counts once for each segment row of its customer."""
 
-    name = "live.segment_revenue"
-    feed = "raw_transactions"
+    name, feed = "live.segment_revenue", "raw_transactions"
 
     def __init__(self, warehouse: Warehouse, segments: DataFrame):
         super().__init__(warehouse)
-        self._memberships = segments.groupBy("customer_id", "segment").agg(F.count("*").alias("copies"))
+        self._segments = segments
+
+    @cached_property
+    def _memberships(self) -> DataFrame:
+        """Counted and stored once. A batch then picks out only its own customers."""
+        counted = self._segments.groupBy("customer_id", "segment").agg(F.count("*").alias("copies"))
+        return self.warehouse.store("live.segment_memberships", counted)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Both sides are reduced before the join, so neither a busy customer nor repeated segment rows skew it.
         days = finance.daily_revenue(finance.bookable(finance.stg_transactions(batch)))
+        memberships = semi_join(self._memberships, batch.select("customer_id").distinct())
         copies = F.coalesce("copies", F.lit(1))
-        increments = days.join(self._memberships, "customer_id", "left").withColumns(
+        increments = days.join(memberships, "customer_id", "left").withColumns(
             {name: F.col(name) * copies for name in ("transaction_count", "refund_count", "net_revenue_usd")}
         )
-        accumulate_once(self.table, increments, self._combine, batch_id)
+        sinks.accumulate_once(self.warehouse.table(self.name), increments, self._combine, batch_id)
 
     @staticmethod
     def _combine(totals: DataFrame) -> DataFrame:
@@ -92,70 +147,71 @@ class SegmentRevenue(StreamJob):
         )
 
 
-class CustomerTiers(BucketedStreamJob):
+class CustomerTiers(StreamJob):
     """Each customer's lifetime spend and loyalty tier. A row that is delivered again counts once."""
 
-    name = "live.customer_tiers"
-    feed = "raw_sales_orders"
+    name, feed = "live.customer_tiers", "raw_sales_orders"
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = draft_unseen(self.warehouse.table("live.web_orders", "order_date"), batch)
-        orders = sales.stg_orders(unseen.read()).dropna(subset=["customer_id"])
-        is_completed = sales.is_completed()
-        increments = orders.select(
-            "customer_id",
-            F.when(is_completed & F.isnotnull("order_id"), 1).otherwise(0).alias("total_completed_orders"),
-            F.when(is_completed, F.col("order_amount_usd")).alias("lifetime_spend_usd"),
-            F.when(is_completed, F.col("order_date")).alias("most_recent_order_date"),
-        )
-        accumulate_once(self.table, increments, self._combine, batch_id, buckets=self.buckets)
-        unseen.publish()
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.logs = [ChangeLog(warehouse, self.name, ["customer_id"])]
 
-    def _combine(self, totals: DataFrame) -> DataFrame:
-        spend = total_or_zero("lifetime_spend_usd")
-        customers = totals.groupBy("customer_id").agg(
-            F.sum("total_completed_orders").alias("total_completed_orders"),
+    def changes(self, stream: DataFrame) -> DataFrame:
+        orders, is_completed = sales.stg_orders(stream.dropna(subset=["customer_id"]).distinct()), sales.is_completed()
+        spend = total_or_zero(F.when(is_completed, F.col("order_amount_usd")))
+        return orders.groupBy("customer_id").agg(
+            F.count_if(is_completed & F.isnotnull("order_id")).alias("total_completed_orders"),
             spend.alias("lifetime_spend_usd"),
-            F.max("most_recent_order_date").alias("most_recent_order_date"),
+            F.max(F.when(is_completed, F.col("order_date"))).alias("most_recent_order_date"),
             sales.LOYALTY.tier(spend).alias("customer_tier"),
         )
-        return self.with_bucket(customers, "customer_id")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.logs[0].add(batch, batch_id)
 
 
-class CustomerHistory(BucketedStreamJob):
+class CustomerHistory(StreamJob):
     """Type-2 history of subscribers from a stream of changes, in which a late change is slotted in.
 
-    Nothing counts as deleted, since a batch is no full extract. Changes without an update time are added to
+    Each version is stored once, in `live.customer_versions`, and the history is a view that ends it where the next
+    begins. Nothing counts as deleted, since a batch is no full extract. Changes without an update time are added to
     `live.customer_changes_set_aside`.
     """
 
-    name = "live.customer_history"
-    feed = "raw_customer_extracts"
+    name, feed = "live.customer_history", "raw_customer_extracts"
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated, undated = checks.quarantine(subscribers.stg_extracts(batch), [checks.NotNull("updated_at")])
-        append_once(self.warehouse.table("live.customer_changes_set_aside"), undated, batch_id)
+    _VERSION = ("customer_id", "valid_from")
+    _CHAINED = """
+        SELECT * EXCEPT (extracted_at), lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to
+        FROM {versions}
+    """
 
-        changes = self.with_bucket(dated.withColumnRenamed("updated_at", "valid_from"), "customer_id")
-        touched = self.table.partitions_of(changes)
-        known = incremental.stored_rows(self.table, touched, changes).drop("valid_to").unionByName(changes)
-        first_reports = oldest(known, ["customer_id", "valid_from"], ["extracted_at"])
-        self.table.write(history.chain(first_reports, "customer_id"), touched, buckets=self.buckets)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.logs = [ChangeLog(warehouse, "live.customer_versions", self._VERSION)]
 
-    def read(self) -> DataFrame:
-        return super().read().drop("extracted_at")
+    def changes(self, stream: DataFrame) -> DataFrame:
+        dated, undated = checks.quarantine(subscribers.stg_extracts(stream), [checks.NotNull("updated_at")])
+        first_reports = oldest(dated.withColumnRenamed("updated_at", "valid_from"), self._VERSION, ["extracted_at"])
+        return _side_by_side(first_reports, undated)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as batch:
+            self.logs[0].add(_side(batch, "change"), batch_id)
+            sinks.append_once(self.warehouse, "live.customer_changes_set_aside", _side(batch, "set_aside"), batch_id)
+        if not self.warehouse.has(self.name):
+            self.warehouse.view(self.name, self._CHAINED, versions=self.logs[0].name)
 
 
 class QualityMonitor(StreamJob):
     """The order staging tests per load hour: repeats and missing values fail the hour, late rows warn."""
 
-    name = "live.order_quality"
-    feed = "raw_order_versions"
+    name, feed = "live.order_quality", "raw_order_versions"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A load holds one version of an order, so these two columns tell distinct rows apart.
         deliveries = batch.selectExpr("id", "loaded_at", "date(loaded_at) AS load_date")
-        unseen = draft_unseen(self.warehouse.table("live.order_deliveries", "load_date"), deliveries)
+        unseen = sinks.add_unseen(self.warehouse, "live.order_deliveries", deliveries, "load_date", batch_id)
 
         # Every row is first counted as a repeat; each row that is new then takes one back.
         load_hour = start_of_hour(F.col("loaded_at")).alias("load_hour")
@@ -167,10 +223,9 @@ class QualityMonitor(StreamJob):
             F.count_if(F.isnull("order_date")).alias("null_dates"),
             F.count_if(days_late > activity.LOOKBACK_DAYS).alias("late_rows"),
         )
-        first_arrivals = unseen.read().select(load_hour, F.lit(-1).alias("repeated_rows"))
+        first_arrivals = unseen.select(load_hour, F.lit(-1).alias("repeated_rows"))
         increments = arrivals.unionByName(first_arrivals, allowMissingColumns=True)
-        accumulate_once(self.table, increments, self._combine, batch_id)
-        unseen.publish()
+        sinks.accumulate_once(self.warehouse.table(self.name), increments, self._combine, batch_id)
 
     @staticmethod
     def _combine(counts: DataFrame) -> DataFrame:
@@ -184,7 +239,8 @@ class QualityMonitor(StreamJob):
 class CsvIngest(StreamJob):
     """Adds the typed records of each landing CSV file to a raw table, once; the others go to `<table>_rejects`.
 
-    A file has to be complete when it appears in the watched folder.
+    A file has to be complete when it appears in the watched folder. So has one that comes in parts, which must not
+    be torn apart by a limit on the files per batch.
     """
 
     def __init__(self, warehouse: Warehouse, table: str, schema: str):
@@ -196,13 +252,23 @@ class CsvIngest(StreamJob):
             cached(csv_files.with_positions(batch)) as text,
             cached(csv_files.parse_declared(csv_files.number_lines(text), self.schema)) as parsed,
         ):
-            append_once(self.warehouse.table(f"{self.name}_rejects"), csv_files.rejected(parsed), batch_id)
-            append_once(self.table, csv_files.accepted(parsed), batch_id)
+            sinks.append_once(self.warehouse, f"{self.name}_rejects", csv_files.rejected(parsed), batch_id)
+            sinks.append_once(self.warehouse, self.name, csv_files.accepted(parsed), batch_id)
 
     def read(self) -> DataFrame:
         """The records loaded so far; none before the first file has landed."""
         nothing = literal_rows(self.warehouse.spark, [], f"file_name string, {self.schema}")
-        return incremental.stored_rows(self.table, None, like=nothing)
+        return super().read() if self.warehouse.has(self.name) else nothing
 
     def _scan(self, reader: DataStreamReader, folder: str) -> DataFrame:
         return csv_files.scan_text(reader, folder)
+
+
+def _side_by_side(changes: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Two streams as one, so that they share their batches and their saved progress."""
+    packed = changes.select(F.struct("*").alias("change")), set_aside.select(F.struct("*").alias("set_aside"))
+    return packed[0].unionByName(packed[1], allowMissingColumns=True)
+
+
+def _side(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import moment
 from martwright.plans.ingest.queries import ORDER_SCHEMA, ORDER_TABLE, order_lines
+from martwright.sources import csv_files
 from martwright.sources.raw import FolderSource
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import jobs, replay
@@ -57,9 +58,9 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order files as they land, in no particular order; per day, the records, files and cents loaded."""
     job = jobs.CsvIngest(Warehouse.scratch(spark), ORDER_TABLE, ORDER_SCHEMA)
     deliveries = replay.split_at(order_lines(spark, folder), F.md5("file_name"), [F.lit("5"), F.lit("a")])
-    orders = replay.replay(job, deliveries, job.warehouse.path("landing"), replay.land_lines)
+    orders = replay.replay(job, deliveries, job.warehouse.path("landing"), csv_files.write_lines)
     return orders.groupBy("order_date").agg(
         F.count("*").alias("records"),
-        F.count_distinct(replay.original_file("file_name")).alias("files"),
+        F.count_distinct("file_name").alias("files"),
         F.zeroifnull(F.sum("amount_cents")).alias("total_cents"),
     )

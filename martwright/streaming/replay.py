@@ -4,13 +4,9 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from martwright.session import shuffle_partitions
 from martwright.streaming.runner import StreamJob
 
-MIN_LINES_PER_PIECE = 2_000
-
 
 def split_at(rows: DataFrame, arrival: Column, cuts: Sequence[Column]) -> list[DataFrame]:
     """All rows, as the deliveries before, between and after ascending `cuts`. Null arrivals come last."""
@@ -24,25 +20,6 @@ def land_rows(rows: DataFrame, folder: str) -> None:
     rows.write.parquet(folder)
 
 
-def land_lines(lines: DataFrame, folder: str) -> None:
-    """Turn archived lines back into CSV files, below one folder `file=<MD5 of the name>` for each original.
-
-    A long file lands as several pieces, each below a copy of its header, so that no task writes all of it.
-    """
-    piece_size = max(MIN_LINES_PER_PIECE, lines.count() // (4 * shuffle_partitions(lines.sparkSession)))
-    pieces = lines.selectExpr("md5(file_name) AS file", f"line_no DIV {piece_size} AS piece", "line_no", "line")
-    first_lines = pieces.where(F.col("line_no") == 1).drop("piece")
-    headers = pieces.select("file", "piece").distinct().join(first_lines, "file", "left")
-    restored = headers.fillna({"line_no": 1, "line": ""}).unionByName(pieces.where(F.col("line_no") > 1))
-    ordered = restored.repartition("file", "piece").sortWithinPartitions("file", "piece", "line_no")
-    ordered.drop("line_no").write.partitionBy("file", "piece").text(folder)
-
-
-def original_file(path: str) -> Column:
-    """What identifies the archived file that a piece landed by `land_lines` belongs to."""
-    return F.regexp_extract(path, r"/file=([0-9a-f]{32})/piece=", 1)
-
-
 def replay(
     job: StreamJob, deliveries: Iterable[DataFrame], folder: str, land: Callable[[DataFrame, str], None] = land_rows
 ) -> DataFrame:

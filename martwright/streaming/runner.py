@@ -1,40 +1,45 @@
-"""Running a job on a stream, and the table updates that make a replayed batch harmless."""
+"""Running a job on a stream of landing files."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from martwright.operators.incremental import stored_rows
-from martwright.session import cached
 from martwright.sources.raw import SCHEMAS
-from martwright.sources.warehouse import Draft, Table, Warehouse
+from martwright.sources.warehouse import Warehouse
+from martwright.streaming.sinks import BATCH_ID, ChangeLog
 
 
 class StreamJob(ABC):
-    """Keeps the table `name` current from a stream of rows of the raw table `feed`.
+    """Keeps `name` current from a stream of rows of the raw table `feed`.
 
-    Progress is saved beside the table, so that the two are only ever kept, copied or removed together.
+    Progress and state are saved in the warehouse, so that they are only ever kept, copied or removed with the tables.
     """
 
     name: str
     feed: str
-    partition_by: str | None = None
+    logs: Sequence[ChangeLog] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table(self.name, self.partition_by)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The part of the job that Spark keeps state for. In each batch it gives the rows that have changed."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one batch. Applying it again, in whole or after a stop, is harmless."""
+        """Store one batch of `changes`. Applying it again, in whole or after a stop, is harmless."""
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self.table.read()
+        """The rows as of the last finished batch."""
+        return self.warehouse.read(self.name).drop(BATCH_ID)
+
+    def fold(self) -> None:
+        """Merge the changes of all batches so far. Run it now and then while the stream is stopped."""
+        for log in self.logs:
+            log.fold()
 
     def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of files that land below `folder`."""
@@ -46,60 +51,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Runs a batch `every` interval, or by default stops once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.table.path}/_progress").start()
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.warehouse.path(self.name)}/_progress").start()
 
     def _scan(self, reader: DataStreamReader, folder: str) -> DataFrame:
         return reader.schema(SCHEMAS[self.feed]).parquet(folder, recursiveFileLookup=True)
-
-
-class BucketedStreamJob(StreamJob):
-    """A job whose table has no date to be partitioned by, and is partitioned by a hash of its key instead.
-
-    A new table gets `buckets` partitions, by default one per core; an existing one keeps those that it has.
-    """
-
-    partition_by = "bucket"
-
-    def __init__(self, warehouse: Warehouse, buckets: int | None = None):
-        super().__init__(warehouse)
-        existing = self.table.release().notes.get("buckets")
-        self.buckets = existing or buckets or warehouse.spark.sparkContext.defaultParallelism
-
-    def with_bucket(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.withColumn(self.partition_by, F.pmod(F.xxhash64(key), self.buckets))
-
-    def read(self) -> DataFrame:
-        return super().read().drop(self.partition_by)
-
-
-def has_applied(table: Table, batch_id: int) -> bool:
-    """Whether the table already holds this batch. The id is published in the same step as the batch's rows."""
-    return table.release().notes.get("batch_id", -1) >= batch_id
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table. An empty batch creates the table at most, and leaves no further folder."""
-    if not has_applied(table, batch_id) and not (table.exists() and rows.isEmpty()):
-        table.append(rows, batch_id=batch_id)
-
-
-def accumulate_once(
-    table: Table, increments: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int, **notes: Any
-) -> None:
-    """Fold a batch's totals into the stored ones. `combine` reduces rows of both to one row per key."""
-    if has_applied(table, batch_id):
-        return
-    with cached(combine(increments)) as batch:
-        touched = table.partitions_of(batch)
-        totals = combine(stored_rows(table, touched, batch).unionByName(batch))
-        table.write(totals, touched, batch_id=batch_id, **notes)
-
-
-def draft_unseen(seen: Table, batch: DataFrame) -> Draft:
-    """Write the batch's distinct rows that `seen` lacks. Publish the draft once everything else has used them.
-
-    Equal rows share a partition, so only the batch's own partitions are searched.
-    """
-    earlier = stored_rows(seen, seen.partitions_of(batch), batch)
-    return seen.draft(batch.distinct().subtract(earlier), replacing=())

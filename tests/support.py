@@ -98,6 +98,21 @@ class Stopped(Exception):
     """Stands for the process being ended."""
 
 
+@contextmanager
+def stop_at_statement(monkeypatch, spark, pattern):
+    """Within the block, a job dies when it is about to run a SQL statement that matches, in the midst of publishing."""
+    run = spark.sql
+
+    def run_or_stop(statement):
+        if re.search(pattern, statement):
+            raise Stopped(statement)
+        return run(statement)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", run_or_stop)
+        yield
+
+
 @contextmanager
 def stop_before_publishing(monkeypatch, table_name):
     """Within the block, a job dies when it has written the named table but not yet published it."""

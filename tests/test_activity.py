@@ -1,10 +1,21 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans.activity import jobs, models
-from tests.support import Stopped, bag, files_by_partition, plan_of, stop_before_publishing
+from martwright.plans.activity import jobs, models, queries
+from martwright.sources.raw import FolderSource
+from martwright.sources.warehouse import Warehouse
+from tests.support import (
+    Stopped,
+    bag,
+    files_below,
+    files_by_partition,
+    plan_of,
+    stop_at_statement,
+    stop_before_publishing,
+)
 
 FIRST_LOAD, SECOND_LOAD = "2025-01-10 06:00", "2025-01-12 06:00"
 BETWEEN_LOADS = date(2025, 1, 11)
@@ -87,7 +98,55 @@ def test_changes_on_placeholder_dates_are_refreshed_too(source_of, warehouse):
     assert bag(warehouse.read(jobs.FACT).select("order_date")) == bag(zip(days))
 
 
-def test_a_lookback_pushes_a_time_filter_into_the_scan_of_the_log(source_of):
+def test_a_lookback_compares_only_the_versions_of_the_orders_that_it_wants(source_of):
     log = jobs.order_versions(source_of(raw_order_versions=VERSIONS))
     recent = models.current_orders_covering(log, F.col("order_date") >= "2025-01-11")
-    assert "GreaterThanOrEqual(updated_at,2025-01-12T06:00)" in plan_of(recent)
+    assert "GreaterThanOrEqual(order_date,2025-01-11)" in plan_of(recent)
+    assert bag(recent.select("order_id")) == bag([("moves",)])
+
+
+def test_an_undated_order_is_set_aside_although_it_was_updated_before_every_recent_one(source_of, warehouse):
+    dated = ("dated", "a", "2025-04-20", "pending", 1, "2025-04-20", "2025-04-20")
+    source = source_of(raw_order_versions=[dated, ("undated", "a", None, "pending", 1, "2025-04-19", "2025-04-21")])
+    for run_at in (date(2025, 4, 21), None):
+        jobs.refresh(jobs.order_versions(source, run_at), warehouse)
+    assert bag(warehouse.read(jobs.SET_ASIDE).select("order_id", "reason")) == bag([("undated", "no_date")])
+
+
+def test_after_every_run_just_the_unplaced_orders_are_set_aside_and_each_day_is_sorted(spark, warehouse, sample_folder):
+    for run_at in (*queries.EARLIER_RUNS, None):
+        log = jobs.order_versions(FolderSource(spark, sample_folder), run_at)
+        jobs.refresh(log, warehouse)
+        unplaced = models.current_orders(log).where("customer_id IS NULL OR order_date IS NULL")
+        assert bag(warehouse.read(jobs.SET_ASIDE).drop("reason")) == bag(unplaced) != bag([])
+        for paths in files_by_partition(jobs.fact_table(warehouse)).values():
+            customers = sum(sorted(pq.ParquetFile(path).read()["customer_id"].to_pylist() for path in paths), [])
+            assert customers == sorted(customers)
+
+
+def test_a_run_stopped_while_publishing_records_its_actions_when_repeated(spark, versions, warehouse, monkeypatch):
+    with stop_at_statement(monkeypatch, spark, "orders_set_aside SET TBLPROPERTIES"), pytest.raises(Stopped):
+        jobs.update_set_aside(versions, warehouse)
+    jobs.update_set_aside(versions, warehouse)
+    actions = warehouse.read(jobs.SET_ASIDE_ACTIONS).where("run_no > 1").select("run_no", "order_id", "row_action")
+    assert bag(actions) == bag([(2, "completed later", "released"), (2, "nobody's", "kept"), (2, "undated", "added")])
+
+
+def test_the_audit_finds_the_drift_of_the_stored_fact_within_its_range(versions, warehouse):
+    def findings(start, end):
+        found = jobs.audit(versions, warehouse, date(2025, 1, start), date(2025, 1, end))
+        return bag(found.select(F.day("order_date"), "finding")), warehouse.read(jobs.AUDIT_VERDICT).head()[2:]
+
+    jobs.refresh(versions, warehouse)
+    stored = files_below(warehouse.path(jobs.FACT))
+    assert findings(2, 11) == (bag([(2, "different"), (6, "missing"), (10, "stale")]), (4, 4, False))
+    assert findings(7, 10) == (bag([]), (1, 1, True))
+    assert files_below(warehouse.path(jobs.FACT)) == stored
+
+
+def test_eight_extracts_are_eight_stored_runs(spark, source_of, warehouse, monkeypatch):
+    days = [f"2025-01-0{day}" for day in range(1, 9)]
+    source = source_of(raw_customer_extracts=[("a", None, None, "active", day, day) for day in days])
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    assert queries.customer_snapshot(spark, source.folder).count() == 8
+    assert jobs.history(warehouse).table.notes()["run_no"] == 8

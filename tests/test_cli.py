@@ -12,8 +12,10 @@ from tests.support import bag, sql_rows
 
 @pytest.fixture
 def run(spark, warehouse, odd_folder):
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+
     def exit_status(*arguments, origin=("--input", odd_folder)):
-        return cli.main(["--warehouse", warehouse.root, *origin, *map(str, arguments)], spark)
+        return cli.main([*place, *origin, *map(str, arguments)], spark)
 
     return exit_status
 
@@ -25,7 +27,7 @@ def test_freshness_fails_only_on_an_error(run, capsys):
 
 
 def test_a_daily_run_in_place_passes_when_the_slow_feed_has_its_own_limits(run, warehouse, odd_folder):
-    options = ["--as-of", "2025-05-02", "--error-after", 36, "--on-bad-rows", "quarantine"]
+    options = ["--as-of", "2025-05-02", "--error-after", 36, "--on-bad-rows", "quarantine", "--publish-failing"]
     slow_feed = ["--feed-limits", "raw_customer_extracts"]
     in_place = ("--input", odd_folder, "--in-place")
     assert run("daily", *options, *slow_feed, 1, 2, origin=in_place) == 1
@@ -48,7 +50,9 @@ def test_a_target_is_loaded_once_and_built_from_the_raw_layer(run, warehouse, od
 def test_the_order_fact_and_the_history_are_maintained_across_commands(run, warehouse, odd_folder):
     assert run("orders", "--loaded-before", "2025-04-11") == 0
     assert run("recompute-days", "--start", "2025-03-01", "--end", "2025-03-10") == 0
-    assert run("refresh-changed", "--loaded-since", "2025-04-11") == 0
+    audit = ["audit-orders", "--start", "2025-03-01", "--end", "2025-05-01"]
+    assert [run(*audit), run("refresh-changed", "--loaded-since", "2025-04-11"), run(*audit)] == [1, 0, 0]
+    assert run("set-aside") == 0
     assert bag(warehouse.read("activity.daily_orders")) == bag(sql_rows(odd_folder, DAILY_ORDERS))
     assert [run("snapshot", "--up-to", "2025-03-10"), run("snapshot")] == [0, 0]
     assert warehouse.read("activity.customer_history").count() == len(sql_rows(odd_folder, HISTORY_WITH_DELETES))
@@ -60,7 +64,7 @@ def test_csv_files_are_loaded_shown_and_their_superseded_folder_is_listed(run, t
     load = ["load-csv", tmp_path / "files", "--schema", "id string, cents int", "--table", "raw.a"]
     assert [run(*load), run(*load), run("show", "raw.a"), run("unused", "raw.a")] == [0, 0, 0, 0]
     printed = capsys.readouterr().out
-    assert "bad_value" in printed and "first" in printed and printed.count("raw/a/write=") == 1
+    assert "bad_value" in printed and "first" in printed and printed.count("raw/a/_writes/") == 1
 
 
 def test_a_change_is_tried_and_compared_with_the_baseline(run, tmp_path):
@@ -74,6 +78,12 @@ def test_a_change_is_tried_and_compared_with_the_baseline(run, tmp_path):
     assert run(*compare) == 1
 
 
+def test_published_layers_are_read_with_sql(run, warehouse, capsys):
+    assert [run("load-new"), run("publish-layers", "--retire", "revenue_v1"), run("shop", "--strict")] == [0, 0, 1]
+    assert run("sql", f"SELECT 'rows: ' || count(*) FROM {warehouse.prefix}marts.revenue") == 0
+    assert f"rows: {warehouse.read('marts.revenue').count()}" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_their_results_stored(run, warehouse, capsys):
     assert run("query") == 0
     assert "activity.lookback_sizing: How many late order versions" in capsys.readouterr().out
@@ -84,4 +94,4 @@ def test_queries_are_listed_and_their_results_stored(run, warehouse, capsys):
 def test_a_stream_catches_up_and_stops(run, warehouse, odd_folder, tmp_path):
     pq.write_to_dataset(pq.read_table(f"{odd_folder}/raw_transactions.parquet"), tmp_path / "landing")
     assert run("stream", "segment-revenue", tmp_path / "landing") == 0
-    assert bag(warehouse.read("live.segment_revenue")) == bag(sql_rows(odd_folder, SEGMENT_REVENUE))
+    assert bag(warehouse.read("live.segment_revenue").drop("batch_id")) == bag(sql_rows(odd_folder, SEGMENT_REVENUE))

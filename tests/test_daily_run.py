@@ -1,9 +1,13 @@
 from datetime import datetime
 
+import pytest
+
+from martwright.plans.activity import jobs as activity
 from martwright.plans.company import queries
 from martwright.plans.company.jobs import DailyRun
 from martwright.plans.finance.sql import REVENUE
-from tests.support import bag, files_below, sql_rows
+from martwright.sources.raw import land_new_loads
+from tests.support import Stopped, bag, files_below, sql_rows, stop_at_statement
 
 NOON, MORNING, LAST_WEEK = datetime(2025, 1, 10, 12), "2025-01-10 06:00", "2025-01-03 06:00"
 TABLES = {
@@ -35,9 +39,36 @@ def test_a_stale_feed_holds_back_only_its_dependents_until_it_has_loaded(source_
     assert bag(mart.select("segment", "net_revenue_usd")) == bag([("trial", 2)])
 
 
+def test_a_second_day_lands_only_new_loads_and_a_failing_shop_mart_is_held_back(source_of, warehouse):
+    payments, next_morning = [payment("1", MORNING)], "2025-01-11 06:00"
+    assert not DailyRun(source_of(**TABLES, raw_transactions=payments), warehouse, NOON).attempt().unfinished
+    assert sum(warehouse.read(name).count() for name in (activity.SOURCE_TEST_RESULTS, activity.TEST_RESULTS)) == 14
+
+    unbalanced = {"raw_shop_orders": [*TABLES["raw_shop_orders"], ("2", "a", next_morning, "s", 100, 0, 999)]}
+    source = source_of(**TABLES | unbalanced, raw_transactions=[*payments, payment("2", next_morning)])
+    attempt = DailyRun(source, warehouse, datetime(2025, 1, 11, 12)).attempt()
+    assert attempt.unfinished == ["activity", "freshness.raw_order_versions", "shop"]
+    assert attempt.outcomes["shop"].detail == "order_items held, orders failed, customers failed"
+    assert bag(warehouse.read("shop.orders").select("order_id")) == bag([("1",)])
+    assert bag(warehouse.read("raw.raw_transactions").select("transaction_id", "run_no")) == bag([("1", 1), ("2", 2)])
+    assert bag(warehouse.read("raw.raw_order_versions").select("run_no")) == bag([(1,)])
+
+
+def test_a_landing_that_stops_while_publishing_is_repeated_without_doubles(spark, source_of, warehouse, monkeypatch):
+    source = source_of(raw_transactions=[payment("1", "2025-01-10 05:00"), *[payment("2", MORNING)] * 2])
+    feed = {"raw_transactions": "updated_at"}
+    land_new_loads(source, warehouse, feed, before=datetime(2025, 1, 10, 6))
+    with stop_at_statement(monkeypatch, spark, "SET TBLPROPERTIES"), pytest.raises(Stopped):
+        land_new_loads(source, warehouse, feed)
+    for _ in range(2):
+        landed = land_new_loads(source, warehouse, feed)
+        assert bag(landed.read("raw_transactions")) == bag(source.read("raw_transactions"))
+
+
 def test_the_retry_finishes_the_sample_day(spark, sample_folder):
     steps = {(row.attempt, row.step): row for row in queries.daily_run(spark, sample_folder).collect()}
     held_back = {step for (attempt, step), row in steps.items() if attempt == 1 and row.status != "built"}
-    assert held_back == {"sales", "freshness.raw_customer_extracts", "snapshot"}
+    assert held_back == {"sales", "shop", "marketing"}
+    assert steps[1, "freshness.raw_customer_extracts"].detail == "pass"
     assert all(steps[2, step].status == ("built" if step in held_back else "kept") for _, step in steps)
     assert steps[2, "finance"].good_rows == len(sql_rows(sample_folder, REVENUE))

@@ -140,9 +140,10 @@ def test_held_out_accuracy_is_no_worse_than_the_nearest_median(request, spark, t
     assert statistics.mean(row.predicted_segment == row.known_segment for row in held_out) >= by_rule > 0.6
 
 
-def test_the_regression_learns_what_mean_amounts_cannot_tell(spark, source_of):
+@pytest.mark.parametrize("customers", [90, 240, 450])
+def test_the_regression_learns_what_mean_amounts_cannot_tell(spark, source_of, customers):
     payment_counts = {"trial": 1, "standard": 4, "premium": 16}
-    segments = [{"customer_id": f"c{number}", "segment": SEGMENTS[number % 3]} for number in range(450)]
+    segments = [{"customer_id": f"c{number}", "segment": SEGMENTS[number % 3]} for number in range(customers)]
     payments = [row | {"amount_cents": 500} for row in segments for _ in range(payment_counts[row["segment"]])]
     source = source_of(raw_transactions=payments, raw_segments=segments)
     predictions = marketing.segment_prediction(spark, source.folder)

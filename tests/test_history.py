@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from martwright.functions.times import moment
 from martwright.operators.checks import ChecksFailed
 from martwright.operators.history import ByColumns, ByUpdateTime, Snapshot, StoredHistory, count_per_day, join_as_of
-from tests.support import Stopped, bag, files_below, frame, stop_before_publishing
+from martwright.sources.warehouse import Table
+from tests.support import Stopped, bag, files_below, frame, plan_of, stop_at_statement, stop_before_publishing
 
 SCHEMA = "id string, status string, updated_at timestamp_ntz, extracted_at timestamp_ntz"
 RULES = {
@@ -90,10 +92,10 @@ def stored(spark, warehouse):
     return history
 
 
-def test_an_extract_that_was_applied_or_overtaken_writes_nothing(spark, warehouse, stored):
+def test_an_extract_that_was_applied_or_overtaken_writes_nothing_and_the_latter_is_reported(spark, warehouse, stored):
     before = files_below(warehouse.root)
-    stored.apply(frame(spark, SCHEMA, [("a", "active", day(1), day(5)), ("b", "old", day(1), day(2))]))
-    assert files_below(warehouse.root) == before
+    too_late = stored.apply(frame(spark, SCHEMA, [("a", "active", day(1), day(5)), ("b", "old", day(1), day(2))]))
+    assert files_below(warehouse.root) == before and too_late == [str(day(2))]
 
 
 @pytest.mark.parametrize("key", ["a", None], ids=["two versions", "null"])
@@ -107,11 +109,21 @@ def test_a_stopped_run_leaves_the_history_readable_and_can_be_repeated(spark, st
     extract = frame(spark, SCHEMA, [("a", "cancelled", day(7), day(10))])
     with stop_before_publishing(monkeypatch, "t.history"), pytest.raises(Stopped):
         stored.apply(extract)
+    with stop_at_statement(monkeypatch, spark, "SET TBLPROPERTIES"), pytest.raises(Stopped):
+        stored.apply(extract)
     assert bag(stored.read().select("status", "valid_to")) == bag([("active", None)])
     stored.apply(extract)
     assert bag(stored.read().select("status", "valid_to")) == bag([("active", day(7)), ("cancelled", None)])
 
 
+def test_a_run_shuffles_its_rows_once_by_key_and_not_for_the_write(spark, stored, monkeypatch, nothing_is_small):
+    plans, draft = [], Table.draft
+    monkeypatch.setattr(Table, "_gathered", lambda *_: pytest.fail("The write was shuffled."))
+    monkeypatch.setattr(Table, "draft", lambda *own, **named: plans.append(plan_of(own[1])) or draft(*own, **named))
+    stored.apply(frame(spark, SCHEMA, [("a", "cancelled", day(7), day(10))]))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans[0]) == ["id"]
+
+
 @pytest.fixture
 def periods(spark):
     just_after = day(2) + timedelta(microseconds=1)

@@ -57,12 +57,6 @@ def test_merge_refuses_an_ambiguous_batch(spark, table, keys):
     assert bag(table.read()) == bag(STORED)
 
 
-def test_upsert_ignores_a_version_older_than_the_stored_one(spark, table):
-    versions = frame(spark, SCHEMA, [("b", THIRD, 1), ("a", THIRD, 5), ("a", SECOND, 7)])
-    incremental.draft_upsert_newest(table, versions, ["id"], by=["n"]).publish()
-    assert bag(table.read()) == bag([("a", SECOND, 7), *STORED[1:]])
-
-
 def test_replaced_days_disappear_when_empty_and_nothing_outside_the_range_changes(spark, table):
     untouched = files_by_partition(table)[FIRST]
     rows = frame(spark, SCHEMA, [("x", FIRST, 9), ("y", THIRD, 9), ("z", "2025-01-04", 9)])
@@ -86,6 +80,6 @@ def test_a_column_is_filled_first_and_required_after(spark, table):
     assert files_below(table.path) == filled
 
     incremental.require_column(table, "n")
-    table.append(frame(spark, SCHEMA, [("d", THIRD, 4)]))
+    table.write(frame(spark, SCHEMA, [("d", THIRD, 4)]), replacing=())
     with pytest.raises(PySparkException, match="required column n"):
-        table.append(frame(spark, SCHEMA, [("e", THIRD, None)]))
+        table.write(frame(spark, SCHEMA, [("e", THIRD, None)]), replacing=())

@@ -2,6 +2,7 @@
 
 import pytest
 
+from martwright.operators import skew
 from martwright.plans.activity import queries as activity
 from martwright.plans.company import queries as company
 from martwright.plans.finance import queries as finance
@@ -10,7 +11,7 @@ from martwright.plans.marketing import queries as marketing
 from martwright.plans.monitoring import queries as monitoring
 from martwright.plans.sales import queries as sales
 from martwright.plans.shop import queries as shop
-from tests.support import plan_of
+from tests.support import bag, plan_of
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -41,6 +42,14 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample_fold
     days = plan_of(sales.negative_revenue_days(spark, sample_folder))
     assert "ReadSchema: struct<order_date:date,status:string,amount_cents:int>" in days
     assert "Or(LessThan(order_total,0)" in plan_of(monitoring.amounts_out_of_range(spark, sample_folder))
+    assert "PushedFilters: [Or(Or(Or(IsNull(" in plan_of(monitoring.missing_payment_values(spark, sample_folder))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_rows_that_match_no_key_are_dropped_before_a_semi_join_shuffles(spark):
+    rows, keys = spark.range(5000).selectExpr("-id AS other", "id"), spark.range(0, 6000, 70)
+    assert bag(skew.semi_join(rows, keys)) == bag((-n, n) for n in range(0, 5000, 70))
+    assert skew.likely_matches(rows, keys).count() < 250
 
 
 def test_versions_are_reduced_before_their_one_shuffle(spark, sample_folder):

@@ -107,6 +107,11 @@ EXPECTED = {
     monitoring.orphaned_rows: monitoring_sql.ORPHANED_ROWS,
     monitoring.unbalanced_amounts: monitoring_sql.UNBALANCED_AMOUNTS,
     monitoring.amounts_out_of_range: monitoring_sql.AMOUNTS_OUT_OF_RANGE,
+    activity.maintained_fact_audit: activity_sql.DRIFTED_CUSTOMER_DAYS,
+    activity.set_aside_actions: activity_sql.SET_ASIDE_ACTIONS,
+    company.landed_loads: company_sql.LANDED_LOADS,
+    company.strictly_published_marts: company_sql.STRICT_VERDICTS,
+    company.published_layers: company_sql.PUBLISHED_LAYERS,
     company.customer_overview: company_sql.CUSTOMER_OVERVIEW,
     streams.daily_orders: activity_sql.DAILY_ORDERS,
     streams.customer_history: streams_sql.CUSTOMER_HISTORY,

@@ -74,7 +74,7 @@ def test_a_trial_rebuilds_only_dependents_and_leaves_the_baseline_untouched(spar
     source = source_of(raw_customers=CUSTOMERS, raw_sales_orders=ORDERS)
     jobs.build(source, warehouse, "baseline", OnBadRows.KEEP)
     baseline_files = files_below(warehouse.root)
-    trial = Warehouse(spark, str(tmp_path / "trial"))
+    trial = Warehouse(spark, str(tmp_path / "trial"), f"trial_{warehouse.prefix}")
 
     harmless = jobs.try_change({"stg_orders": models.stg_orders_with_card_flag}, source, warehouse, trial)
     assert dict(harmless.collect()) == {"stg_orders": 0, "customer_summary": 0, "daily_sales": 0, "dim_customers": 0}

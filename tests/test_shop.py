@@ -36,7 +36,7 @@ def test_opening_times_are_cut_to_their_day(staged):
 
 
 def test_an_item_costs_the_sum_of_its_products_supplies(staged):
-    items = models.order_items(staged.priced_items(), staged.orders)
+    items = staged.item_mart()
     assert bag(items.select("order_item_id", "supply_cost", "is_food_item")) == bag(
         [("1", Decimal("4.50"), True), ("2", Decimal("8.50"), False), ("3", Decimal("4.50"), True), ("4", None, None)]
     )

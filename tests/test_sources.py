@@ -1,10 +1,14 @@
+import operator
 import uuid
+from bisect import bisect
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from martwright.sources.raw import SCHEMAS, CatalogSource, FolderSource, land
-from martwright.sources.remote import JdbcSource, source_for_target
+from martwright.sources.remote import JdbcSource, Span, balanced_cuts, source_for_target
 from tests.support import bag, frame
 
 ORDERS = [(f"o{day}", "c1", f"2025-01-{day:02}", " Completed", day, None) for day in range(1, 21)] + [(None,) * 6]
@@ -63,6 +67,30 @@ def test_remote_reads_of_uuids_are_split_evenly(spark, database_url):
     assert list(bag(remote.selectExpr("spark_partition_id()")).values()) == pytest.approx([100] * 4, abs=30)
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [f"cu_{number:09}" for number in range(4000)],
+        [date(1, 1, 1), date(9999, 12, 31), *(date(2025, 1, 1) + timedelta(number % 200) for number in range(3998))],
+        [number**3 for number in range(4000)],
+    ],
+    ids=["common prefix", "placeholder dates", "lopsided"],
+)
+def test_cuts_follow_the_values_that_are_really_there(values):
+    def measure(*bounds):
+        relations = {">=": operator.ge, "<=": operator.le, ">": operator.gt}
+        inside = [value for value in values if all(relations[sign](value, point) for sign, point in bounds)]
+        return Span(min(inside, default=None), max(inside, default=None), len(inside))
+
+    cuts = balanced_cuts(measure, 4)
+    assert list(Counter(bisect(cuts, value) for value in values).values()) == pytest.approx([1000] * 4, abs=250)
+
+
+@pytest.mark.parametrize("span", [Span(None, None, 0), Span("same", "same", 9)])
+def test_an_empty_or_constant_column_is_not_cut(span):
+    assert balanced_cuts(lambda: span, 4) == []
+
+
 def test_connection_details_stay_out_of_logs(spark):
     # The address and password are made up for the test.
     assert "secret" not in repr(JdbcSource(spark, "jdbc:x://secret", "app", options={"password": "secret"}))

@@ -1,24 +1,27 @@
 """Each stream against its batch result, with rows in random order, stops inside a batch and a replayed batch."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.plans.activity.sql import DAILY_ORDERS
+from martwright.plans.ingest import queries as ingest
+from martwright.sources import csv_files
 from martwright.sources.raw import FolderSource
-from martwright.streaming import jobs, queries, replay, sql
-from tests.support import bag, files_by_partition, frame, sql_rows, stop_before_publishing
+from martwright.streaming import jobs, replay, sql
+from tests.support import Stopped, bag, files_below, frame, sql_rows, stop_before_publishing
 
-# Each job, its final table in SQL, and the other tables in which it keeps state.
+# Each job, its final table in SQL, and tables that it writes.
 STREAMS = [
-    (jobs.DailyOrders, DAILY_ORDERS, ["live.orders"]),
-    (jobs.DailyRevenue, sql.REVENUE_OF_LATEST_PAYMENTS, ["live.payments"]),
-    (jobs.SegmentRevenue, sql.SEGMENT_REVENUE, []),
-    (jobs.CustomerTiers, sql.CUSTOMER_TIERS, ["live.web_orders"]),
-    (jobs.CustomerHistory, sql.CUSTOMER_HISTORY, []),
-    (jobs.QualityMonitor, sql.HOURLY_QUALITY, ["live.order_deliveries"]),
+    (jobs.DailyOrders, DAILY_ORDERS, ["live.daily_orders_changes", "live.orders_changes"]),
+    (jobs.DailyRevenue, sql.REVENUE_OF_LATEST_PAYMENTS, ["live.revenue_changes", "live.revenue_quarantine"]),
+    (jobs.SegmentRevenue, sql.SEGMENT_REVENUE, ["live.segment_revenue"]),
+    (jobs.CustomerTiers, sql.CUSTOMER_TIERS, ["live.customer_tiers_changes"]),
+    (jobs.CustomerHistory, sql.CUSTOMER_HISTORY, ["live.customer_versions_changes", "live.customer_changes_set_aside"]),
+    (jobs.QualityMonitor, sql.HOURLY_QUALITY, ["live.order_quality", "live.order_deliveries"]),
 ]
 SET_ASIDE = {
     jobs.DailyRevenue: (
@@ -29,12 +32,18 @@ SET_ASIDE = {
 }
 
 
-def catch_up(job, landing):
-    job.start(job.watch(str(landing), files_per_batch=1)).awaitTermination()
+def catch_up(job, landing, files_per_batch=1):
+    job.start(job.watch(str(landing), files_per_batch)).awaitTermination()
 
 
-@pytest.mark.parametrize(("kind", "expected", "state_tables"), STREAMS, ids=[kind.__name__ for kind, *_ in STREAMS])
-def test_stream_equals_batch(spark, warehouse, odd_folder, tmp_path, monkeypatch, kind, expected, state_tables):
+def apply_and_stop(job, batch, batch_id):
+    """The batch is stored whole, but Spark does not learn of it, and so replays it."""
+    type(job).apply(job, batch, batch_id)
+    raise Stopped(batch_id)
+
+
+@pytest.mark.parametrize(("kind", "expected", "tables"), STREAMS, ids=[kind.__name__ for kind, *_ in STREAMS])
+def test_stream_equals_batch(spark, warehouse, odd_folder, tmp_path, monkeypatch, kind, expected, tables):
     fixed_tables = [FolderSource(spark, odd_folder).read("raw_segments")] if kind is jobs.SegmentRevenue else []
     rows = pq.read_table(f"{odd_folder}/{kind.feed}.parquet")
     order = random.Random(4).sample(range(len(rows)), len(rows))
@@ -47,40 +56,49 @@ def test_stream_equals_batch(spark, warehouse, odd_folder, tmp_path, monkeypatch
     deliver(0)
     catch_up(kind(warehouse, *fixed_tables), landing)
     deliver(1)
-    for table in (kind.name, *state_tables):
+    for table in tables:
         with stop_before_publishing(monkeypatch, table), pytest.raises(StreamingQueryException, match="Stopped"):
             catch_up(kind(warehouse, *fixed_tables), landing)
-    deliver(2)
     job = kind(warehouse, *fixed_tables)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(job, "apply", partial(apply_and_stop, job))
+        catch_up(job, landing)
+    job.fold()
+    deliver(2)
     catch_up(job, landing)
-    job.apply(spark.read.parquet(str(landing / "2.parquet")), 2)
-
+    assert bag(job.read()) == bag(sql_rows(odd_folder, expected))
+    job.fold()
     assert bag(job.read()) == bag(sql_rows(odd_folder, expected))
     if kind in SET_ASIDE:
         table, faulty_rows = SET_ASIDE[kind]
         assert warehouse.read(table).count() == len(sql_rows(odd_folder, faulty_rows)) > 0
 
 
-def test_a_correction_empties_its_former_day_and_leaves_other_days_unwritten(spark, warehouse):
+def test_a_correction_empties_its_former_day_and_an_older_version_changes_nothing(spark, warehouse):
     def version(order, day, updated_at):
-        return order, "c", day, "pending", 5, updated_at, updated_at
+        return order, "c", f"2025-01-0{day}", "pending", 5, updated_at, updated_at
 
     job = jobs.DailyOrders(warehouse)
-    first = [version("stays", "2025-01-01", "2025-01-01"), version("moves", "2025-01-02", "2025-01-02")]
-    job.apply(frame(spark, job.feed, first), 0)
-    untouched = files_by_partition(job.table)["2025-01-01"]
-    job.apply(frame(spark, job.feed, [version("moves", "2025-01-03", "2025-02-01")]), 1)
-    assert job.table.partitions() == {"2025-01-01", "2025-01-03"}
-    assert files_by_partition(job.table)["2025-01-01"] == untouched
-
-
-def test_a_bucketed_table_keeps_its_buckets_across_restarts(spark, warehouse):
-    orders = [(f"o{number}", f"c{number % 10}", "2025-01-01", "completed", 5000, None) for number in range(20)]
-    jobs.CustomerTiers(warehouse, buckets=3).apply(frame(spark, "raw_sales_orders", orders[:10]), 0)
-    job = jobs.CustomerTiers(warehouse, buckets=50)
-    job.apply(frame(spark, "raw_sales_orders", orders), 1)
-    assert job.buckets == 3
-    assert bag(job.read().select("lifetime_spend_usd", "customer_tier")) == bag([(100, "Silver")] * 10)
+    first = [version("stays", 1, "2025-01-01"), version("moves", 2, "2025-01-02")]
+    second = [version("moves", 3, "2025-02-01"), version("stays", 4, "2024-12-31")]
+    fact = replay.replay(job, [frame(spark, job.feed, rows) for rows in (first, second)], warehouse.path("landing"))
+    assert bag(fact.selectExpr("day(order_date)")) == bag([(1,), (3,)])
+    orders = spark.table(warehouse.sql_name("live.orders")).selectExpr("order_id", "day(order_date)")
+    assert bag(orders) == bag([("stays", 1), ("moves", 3)])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(("kind", "expected"), [STREAMS[number][:2] for number in (0, 1, 3, 4)], ids=range(4))
+def test_a_small_scattered_batch_writes_only_what_it_changes(warehouse, large_sample_folder, tmp_path, kind, expected):
+    rows, job = pq.read_table(f"{large_sample_folder}/{kind.feed}.parquet"), kind(warehouse)
+    order, landing = random.Random(4).sample(range(len(rows)), len(rows)), tmp_path / "landing"
+    for delivery in (order[40:], order[:40]):
+        before = files_below(warehouse.root)
+        pq.write_to_dataset(rows.take(delivery), landing)
+        catch_up(job, landing, files_per_batch=None)
+    written = [path for path in files_below(warehouse.root).keys() - before if path.suffix == ".parquet"]
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= 3 * 40 < len(rows) / 100
+    assert bag(job.read()) == bag(sql_rows(large_sample_folder, expected))
 
 
 def test_each_csv_file_is_loaded_exactly_once_despite_a_stop(warehouse, tmp_path, monkeypatch):
@@ -101,6 +119,13 @@ def test_each_csv_file_is_loaded_exactly_once_despite_a_stop(warehouse, tmp_path
     )
 
 
-def test_replaying_long_files_in_pieces_changes_nothing(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(replay, "MIN_LINES_PER_PIECE", 7)
-    assert bag(queries.csv_ingest(spark, odd_folder)) == bag(sql_rows(odd_folder, sql.INGESTED_DAYS))
+@pytest.mark.parametrize("part_lines", [7, csv_files.PART_LINES])
+def test_streamed_rejects_name_their_file_and_line_however_many_parts_it_has(spark, warehouse, odd_folder, part_lines):
+    odd_name = [("orders/é *~+%2F=.csv", number, "not,the,header") for number in (1, 2, 12, 30)]
+    lines = ingest.order_lines(spark, odd_folder).union(frame(spark, "raw_csv_lines", odd_name))
+    job = jobs.CsvIngest(warehouse, "raw.orders", ingest.ORDER_SCHEMA)
+    land = partial(csv_files.write_lines, part_lines=part_lines)
+    loaded = replay.replay(job, [lines], warehouse.path("landing"), land)
+    parsed = csv_files.parse_declared(lines, ingest.ORDER_SCHEMA)
+    assert bag(loaded) == bag(csv_files.accepted(parsed))
+    assert bag(warehouse.read("raw.orders_rejects").drop("batch_id")) == bag(csv_files.rejected(parsed))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.session import materialize, scratch_path
 from martwright.sources import layouts
-from martwright.sources.warehouse import TableNotFound, expose
+from martwright.sources.warehouse import TableNotFound, Warehouse, expose
 from tests.support import bag, files_below, files_by_partition, frame, plan_of
 
 SCHEMA = "day date, n int"
@@ -39,11 +39,41 @@ def test_a_filter_on_the_partition_column_prunes_folders(table):
     assert "PartitionFilters: [isnotnull(day), (day > 2025-01-01)]" in plan_of(table.read().where("day > '2025-01-01'"))
 
 
-def test_a_table_can_be_replaced_from_itself_while_earlier_readers_keep_their_rows(table):
-    before = table.read()
-    table.write(before.withColumn("n", -F.col("n")).dropna())
+def test_a_table_can_be_replaced_from_itself_also_in_another_shape(warehouse, table):
+    table.write(table.read().withColumn("n", -F.col("n")).dropna())
     assert bag(table.read()) == bag([("2025-01-01", -1), ("2025-01-02", -2)])
-    assert bag(before) == bag(STORED)
+    warehouse.store(table.name, table.read().selectExpr("string(n) AS `the n`"))
+    assert bag(warehouse.read(table.name)) == bag([("-1",), ("-2",)])
+
+
+def test_no_reader_of_a_name_or_a_folder_sees_drafts_or_superseded_rows(spark, warehouse):
+    for rows in (STORED[:1], STORED):
+        warehouse.store("layer.whole", frame(spark, SCHEMA, rows))
+    table = warehouse.table("layer.whole")
+    table.draft(frame(spark, SCHEMA, STORED))
+    location = spark.sql(f"DESCRIBE EXTENDED {table.sql_name}").where("col_name = 'Location'").head().data_type
+    assert bag(spark.sql(f"SELECT * FROM {table.sql_name}")) == bag(spark.read.parquet(location)) == bag(STORED)
+    assert spark.read.schema(SCHEMA).parquet(table.path, recursiveFileLookup=True).isEmpty()
+
+
+def test_a_session_that_has_forgotten_the_catalog_finds_tables_views_and_notes_again(spark, warehouse, table):
+    table.write(frame(spark, SCHEMA, [("2025-01-02", 20)]), replacing={None}, owner="it's \\ ours")
+    warehouse.view("layer.total", "SELECT sum(n) AS n FROM {days}", days=table.name)
+    warehouse.store("layer.old", frame(spark, SCHEMA, STORED))
+    warehouse.retire("layer.old")
+    later = Warehouse(spark, warehouse.root, f"later_{warehouse.prefix}")
+    assert later.attach() == [later.sql_name("layer.days"), later.sql_name("layer.total")]
+    assert bag(spark.table(later.sql_name("layer.total"))) == bag([(21,)])
+    assert later.table(table.name).notes() == table.notes()
+
+
+def test_the_schemas_and_managed_tables_of_others_are_left_alone(spark, warehouse, table, tmp_path):
+    assert Warehouse(spark, warehouse.root, warehouse.prefix).has(table.name)
+    with pytest.raises(ValueError, match="prefix"):
+        Warehouse(spark, str(tmp_path / "other"), warehouse.prefix).read(table.name)
+    spark.range(1).write.saveAsTable(warehouse.sql_name("layer.managed"))
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.retire("layer.managed")
 
 
 def test_replacing_partitions_leaves_the_others_unwritten(spark, table):
@@ -60,21 +90,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 
 
 def test_new_columns_read_as_null_in_older_rows_and_types_cannot_change(spark, table):
-    table.append(frame(spark, "day date, note string", [("2025-01-01", "new")]))
-    assert bag(table.read({"2025-01-01"})) == bag([("2025-01-01", 1, None), ("2025-01-01", None, "new")])
+    table.write(frame(spark, "day date, note string", [("2025-01-03", "new")]), replacing=())
+    assert bag(table.read({"2025-01-01", "2025-01-03"})) == bag([("2025-01-01", 1, None), ("2025-01-03", None, "new")])
     with pytest.raises(TypeError, match="type of n"):
-        table.append(frame(spark, "day date, n string", []))
+        table.write(frame(spark, "day date, n string", []), replacing=())
 
 
 def test_part_of_a_table_cannot_be_written_under_another_partitioning(spark, warehouse, table):
     with pytest.raises(ValueError, match="partitioned by day"):
-        warehouse.table("layer.days").append(frame(spark, SCHEMA, STORED))
+        warehouse.table("layer.days").write(frame(spark, SCHEMA, STORED), replacing=())
 
 
 def test_notes_are_published_with_the_rows_and_carried_forward(spark, table):
-    table.append(frame(spark, SCHEMA, []), batch_id=4)
+    table.write(frame(spark, SCHEMA, []), replacing=(), run_no=4)
     table.annotate(owner="finance")
-    assert table.release().notes == {"batch_id": 4, "owner": "finance"}
+    assert (table.notes()["run_no"], table.notes()["owner"]) == (4, "finance")
     assert bag(table.read()) == bag(STORED)
 
 
@@ -91,8 +121,8 @@ def test_superseded_folders_are_listed_but_never_removed(spark, table):
 
 def test_a_draft_that_another_writer_has_overtaken_is_not_published(spark, table):
     overtaken = table.draft(frame(spark, SCHEMA, []))
-    table.append(frame(spark, SCHEMA, STORED))
-    with pytest.raises(FileExistsError):
+    table.write(frame(spark, SCHEMA, STORED * 2))
+    with pytest.raises(RuntimeError, match="another writer"):
         overtaken.publish()
     assert bag(table.read()) == bag(STORED * 2)
 
@@ -116,13 +146,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_clustered_files_hold_whole_customers_in_date_order(spark, tmp_path):
     rows = spark.range(600).selectExpr("string(id % 40) AS customer", "date_from_unix_date(int(id * 37 % 101)) AS day")
     table = layouts.write_clustered(rows, str(tmp_path / "fact"), "customer", ["day"])
-    parts = [pq.read_table(path).to_pydict() for path in (tmp_path / "fact").glob("*.parquet")]
+    parts = [pq.read_table(path).to_pydict() for path in (tmp_path / "fact").rglob("*.parquet")]
     assert len(parts) > 1
     assert all(part["day"] == sorted(part["day"]) for part in parts)
     assert sum(len(set(part["customer"])) for part in parts) == 40
     assert "Exchange" not in plan_of(table.groupBy("customer").count())
 
 
+def test_a_clustered_table_can_be_written_again_under_its_name(spark, tmp_path):
+    for size in (5, 3):
+        layouts.write_clustered(spark.range(size).selectExpr("id", "-id AS n"), str(tmp_path), "id", ["n"], "rerun")
+    assert bag(spark.table("rerun")) == bag([(0, 0), (1, -1), (2, -2)])
+
+
 def test_sorted_files_give_the_rows_in_order_and_are_numbered_that_way(spark, tmp_path):
     names = [f"{letter}{number}" for number in range(90) for letter in "aZ～\U0001f600"]
     scan = layouts.write_sorted(frame(spark, "name string", zip(names)), str(tmp_path / "export"), ["name"])
