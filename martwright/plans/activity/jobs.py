@@ -85,7 +85,10 @@ def refresh(
 
     def tested_draft() -> Draft:
         batch = models.daily_orders(recent, *further_measures)
-        draft = fact.draft(batch) if rebuild else incremental.draft_delete_insert(fact, batch, [FACT_KEY])
+        if rebuild:
+            draft = fact.draft(batch)
+        else:
+            draft = fact.draft(incremental.delete_insert(fact.read().where(is_recent), batch, [FACT_KEY]), replacing=())
         suite = {"stg_orders": (staged, _ORDER_TESTS), "daily_orders": (draft.read(), _FACT_TESTS)}
         results = warehouse.store(TEST_RESULTS, checks.report(suite))
         checks.require_passed(results.where(F.col("model_name") == "daily_orders"))

@@ -295,10 +295,6 @@ class Draft:
             reader = reader.option("basePath", paths[0].rsplit("/", len(self.table.partition_by))[0])
         return reader.schema(self.schema).parquet(*paths).select(*map(quoted, self.schema.names))
 
-    def partitions(self, column: str) -> set[Partition]:
-        """The values that the rows have in one of the partition columns."""
-        return {_partition_values(_partition_name(folder))[column] for folder in self.folders}
-
     def only(self, partitions: Collection[Partition]) -> Draft:
         """The part of this draft that replaces just these partitions."""
         folders = [folder for folder in self.folders if _partition_of(_partition_name(folder)) in partitions]

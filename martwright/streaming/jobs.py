@@ -63,9 +63,9 @@ class CustomerDays(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.items.draft(batch, batch_id)
         self.items.publish(changed)
-        touched = changed.read().select(*self.group).dropna().distinct()
-        on_those_days = self.warehouse.table(self.items.table.name, self.day).read(changed.partitions(self.day))
-        rows = self.totals(self.items.resolve(semi_join(on_those_days, touched)))
+        places = changed.read().select(*self.group).dropna()
+        touched = places.distinct()
+        rows = self.totals(self.items.resolve(semi_join(self.items.on_days(places), touched)))
         outcome = touched.join(rows.withColumn(IS_CURRENT, F.lit(True)), self.group, "left")
         draft = self.fact.draft(outcome.select(*rows.columns, F.isnotnull(IS_CURRENT).alias(IS_CURRENT)), batch_id)
         self.audit(draft)

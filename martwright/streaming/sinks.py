@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.text import sql_text
 from martwright.operators.relations import newest
 from martwright.sources.warehouse import Draft, Table, Warehouse
 
 BATCH_ID = "batch_id"
 IS_CURRENT = "is_current"
 
+_MONTH = "month"
 _FOLDED = -1
 
 
@@ -20,7 +22,8 @@ class ChangeLog:
     """A table that is upserted by `key` without being rewritten.
 
     A batch adds its changed rows to `<name>_changes`, and a row that is not `is_current` deletes its key. The view
-    `name` gives each key's row from the latest batch. With `day`, each batch is also partitioned by that column.
+    `name` gives each key's row from the latest batch. With `day`, each batch is also partitioned by that column's
+    month, and `fold` gives each file its own range of days, so that `on_days` skips the others.
     """
 
     warehouse: Warehouse
@@ -30,16 +33,27 @@ class ChangeLog:
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table(f"{self.name}_changes", [BATCH_ID, self.day] if self.day else BATCH_ID)
+        layout = ([BATCH_ID, _MONTH], [self.day]) if self.day else ([BATCH_ID], [])
+        return self.warehouse.table(f"{self.name}_changes", *layout)
 
     def draft(self, changes: DataFrame, batch_id: int) -> Draft:
         marked = changes if IS_CURRENT in changes.columns else changes.withColumn(IS_CURRENT, F.lit(True))
-        return self.table.draft(marked.withColumn(BATCH_ID, _id(batch_id)), {str(batch_id)}, gather=bool(self.day))
+        rows = marked.withColumn(BATCH_ID, _id(batch_id))
+        if self.day:
+            rows = rows.withColumn(_MONTH, F.trunc(self.day, "month"))
+        return self.table.draft(rows, {str(batch_id)}, gather=False)
+
+    def on_days(self, rows: DataFrame) -> DataFrame:
+        """All stored changes on the days of `rows`."""
+        days = rows.select(F.col(self.day).cast("string")).dropna().distinct().collect()
+        dates = [f"DATE {sql_text(day)}" for (day,) in days] or ["NULL"]
+        months = [f"trunc({date}, 'month')" for date in dates]
+        return self.table.read().where(f"{_MONTH} IN ({', '.join(months)}) AND {self.day} IN ({', '.join(dates)})")
 
     def publish(self, draft: Draft) -> None:
         draft.publish()
         if not self.warehouse.has(self.name):
-            columns = ", ".join(name for name in draft.schema.names if name not in (BATCH_ID, IS_CURRENT))
+            columns = ", ".join(name for name in draft.schema.names if name not in (BATCH_ID, IS_CURRENT, _MONTH))
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {BATCH_ID} DESC)"
             query = f"SELECT {columns} FROM (SELECT *, {age} AS age FROM {{changes}}) WHERE age = 1 AND {IS_CURRENT}"
             self.warehouse.view(self.name, query, changes=self.table.name)

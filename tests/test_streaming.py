@@ -6,13 +6,15 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martwright.plans.activity.sql import DAILY_ORDERS
 from martwright.plans.ingest import queries as ingest
 from martwright.sources import csv_files
 from martwright.sources.raw import FolderSource
 from martwright.streaming import jobs, replay, sql
-from tests.support import Stopped, bag, files_below, frame, sql_rows, stop_before_publishing
+from martwright.streaming.sinks import ChangeLog
+from tests.support import Stopped, bag, files_below, frame, plan_of, sql_rows, stop_before_publishing
 
 # Each job, its final table in SQL, and tables that it writes.
 STREAMS = [
@@ -101,6 +103,17 @@ def test_a_small_scattered_batch_writes_only_what_it_changes(warehouse, large_sa
     assert bag(job.read()) == bag(sql_rows(large_sample_folder, expected))
 
 
+def test_folded_changes_are_clustered_by_day_and_other_days_are_skipped(spark, warehouse):
+    log = ChangeLog(warehouse, "live.items", ["id"], "day")
+    rows = spark.range(900).selectExpr("id", "date_add('2025-01-01', int(id * 37 % 90)) AS day")
+    log.add(rows, 0)
+    log.fold()
+    assert log.table.read().select("day", F.input_file_name()).distinct().count() == 90
+    one_day = log.on_days(rows.where("id = 1"))
+    assert one_day.count() == 10
+    assert "(month = 2025-02-01)" in plan_of(one_day) and "EqualTo(day,2025-02-07)" in plan_of(one_day)
+
+
 def test_each_csv_file_is_loaded_exactly_once_despite_a_stop(warehouse, tmp_path, monkeypatch):
     job = jobs.CsvIngest(warehouse, "raw.orders", "id string, cents int")
     landing = tmp_path / "landing"
