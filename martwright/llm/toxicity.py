@@ -15,13 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import words
 from martwright.llm.factorization_machine import Examples, FactorizationMachine
+from martwright.llm.steps import store, use_small_batches
 from martwright.llm.words import Ragged
-from martwright.session import materialize
 
 MAX_EXAMPLES = 500_000
 MAX_TERMS = 4096
@@ -62,13 +62,13 @@ def train(
     With no examples, or those of one class only, every text gets the smoothed share of toxic examples as its score;
     without any, that is below the threshold.
     """
+    use_small_batches(docs.sparkSession)
     examples = _distinct_examples(docs, labels, max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    terms = _telling_terms(labelled, total, toxic, max_terms) if 0 < toxic < total else np.empty(0, np.int64)
+    terms = _telling_terms(examples, total, toxic, max_terms) if 0 < toxic < total else np.empty(0, np.int64)
     machine = FactorizationMachine.untrained(len(terms), rank, (toxic + 0.1) / (total + 1))
     if len(terms):
-        features = materialize(_feature_rows(labelled, terms))
+        features = store(_feature_rows(examples, terms))
         parts = features.groupBy(F.pmod(F.hash("doc_id"), F.lit(math.ceil(total / _PART_EXAMPLES))))
         for rate in _LEARNING_RATES:
             machine = _mixing_step(parts, machine, penalty / total, rate)
@@ -123,7 +123,7 @@ def _features(texts: pa.Array, index: pd.Index) -> Examples:
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The ids to learn from. Near copies nearly always agree in their least shingle, and one of them is kept."""
+    """The texts to learn from, in one scan. Near copies mostly agree in their least shingle, and one of them stays."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     chosen = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
@@ -135,16 +135,17 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
             least.extend(np.append(sets.values.view(np.int64), 0)[sets.offsets[:-1]] * (sets.sizes() > 0))
         return pa.array(least, pa.int64())
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
-    firsts = labelled.select("doc_id", "toxic", least_shingle("text").alias("least")).groupBy("least", "toxic")
-    return materialize(firsts.agg(F.min("doc_id").alias("doc_id")).drop("least"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(store(chosen)), "doc_id")
+    copies = labelled.withColumn("least", least_shingle("text")).groupBy("least", "toxic")
+    first = F.min(F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text")).alias("first")
+    return store(copies.agg(first).select("first.*", "toxic"))
 
 
-def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> np.ndarray:
     """The terms whose G-test against the label is best, among those that are significant."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.text_slices(batches, 4 * words.SLICE_BYTES):
+        for batch in words.text_slices(batches, 2 * words.SLICE_BYTES):
             owners, terms = _terms(batch["text"])
             pairs = np.sort(terms * len(batch) + owners)
             terms, owners = np.divmod(pairs[words.run_starts(pairs)], len(batch))
@@ -153,8 +154,8 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
             yield pa.record_batch([terms[holders.offsets[:-1]], holders.sizes(), holders.sums()], columns)
 
     columns = ["term", "docs", "toxic"]
-    counted = labelled.mapInArrow(count, "term long, docs long, toxic long").groupBy("term")
-    counts = materialize(counted.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")).where("toxic > 0"))
+    counted = examples.mapInArrow(count, "term long, docs long, toxic long").groupBy("term")
+    counts = store(counted.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")).where("toxic > 0"))
 
     def deviance(docs: Column, toxic_docs: Column) -> Column:
         cells = ((toxic_docs, toxic / total), (docs - toxic_docs, 1 - toxic / total))
@@ -166,7 +167,7 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
     return telling.orderBy(F.desc("g"), "term").limit(max_terms).select("term").toArrow()["term"].to_numpy()
 
 
-def _feature_rows(labelled: DataFrame, terms: np.ndarray) -> DataFrame:
+def _feature_rows(examples: DataFrame, terms: np.ndarray) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(terms)
         for batch in words.text_slices(batches):
@@ -174,11 +175,12 @@ def _feature_rows(labelled: DataFrame, terms: np.ndarray) -> DataFrame:
             lists = {"features": features.to_arrow(), "values": Ragged(values, features.offsets).to_arrow()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **lists})
 
-    rows = labelled.withColumn("doc_id", F.col("doc_id").cast("long"))
-    return rows.mapInArrow(extract, "doc_id long, toxic boolean, features array<long>, values array<double>")
+    return examples.mapInArrow(extract, "doc_id long, toxic boolean, features array<long>, values array<double>")
 
 
-def _mixing_step(parts, machine: FactorizationMachine, penalty: float, rate: float) -> FactorizationMachine:
+def _mixing_step(
+    parts: GroupedData, machine: FactorizationMachine, penalty: float, rate: float
+) -> FactorizationMachine:
     """Improve the machine on each part, and average the results in proportion to the parts' sizes."""
 
     def improve(rows: pa.Table) -> pa.Table:

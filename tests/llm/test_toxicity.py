@@ -24,7 +24,7 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_express(spark, tmp_path):
     is_toxic = np.array([pair in [("grub", "elfs"), ("murk", "orcs")] for pair in pairs])
     docs = docs_of(spark, [f"{insult} {prose(n, 30)} {group}!" for n, (insult, group) in enumerate(pairs)])
     labels = frame(spark, LABELS, enumerate(is_toxic[:2400]))
-    model, linear = toxicity.train(docs, labels), toxicity.train(docs, labels, rank=0)
+    model, linear = toxicity.train(docs.union(docs), labels.union(labels)), toxicity.train(docs, labels, rank=0)
     assert ((scores(docs, model) >= 0.5) == is_toxic)[2400:].all()
     assert ((scores(docs, linear) >= 0.5) == is_toxic)[2400:].mean() < 0.96
 
