@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm import words
 from martwright.llm.words import Ragged
+from martwright.operators.relations import union_all
+from martwright.operators.skew import skew_join
+from martwright.session import materialize
 
 # A benchmark is indexed and broadcast in blocks of about this much text, each of which all documents are held against.
 BLOCK_BYTES = 16 << 20
@@ -52,9 +55,8 @@ def flag_contaminated(
     A clean document has containment 0 and no ids. Repeated documents each get a row, repeated items are listed once,
     an empty benchmark leaves everything clean, and other columns are ignored.
     """
-    found = docs.select("doc_id", matches(F.col("text"), items, width, percent, block_bytes).alias("matches"))
-    return found.select(
-        "doc_id",
+    return _with_matches(docs.select("doc_id", "text"), items, width, percent, block_bytes).select(
+        "row.doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
         F.sort_array(F.array_distinct("matches.item_id")).alias("item_ids"),
@@ -62,21 +64,31 @@ def flag_contaminated(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` that hold no item, with all their columns. Nothing is shuffled."""
-    return docs.where(F.size(matches(F.col("text"), items, width, percent)) == 0)
+    """The rows of `docs` that hold no item, with all their columns. With one block of items, nothing is shuffled."""
+    return _with_matches(docs, items, width, percent, BLOCK_BYTES).where(F.size("matches") == 0).select("row.*")
 
 
-def matches(
-    text: Column, items: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
-) -> Column:
-    """The `item_id` and exact `containment` of each row of `items` that `text` holds."""
+def _with_matches(docs: DataFrame, items: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
+    """Each `row` of `docs` with its `matches`: the `item_id` and exact `containment` of every item that it holds.
+
+    Only one block of items is in memory at a time. The hits of all blocks but the last are stored and joined back.
+    """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100.")
-    items = items.select(F.col("item_id").cast("long"), "text")
-    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(item_bytes / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return F.concat(*[_block_matches(text, items.where(block == n).distinct(), width, percent) for n in range(blocks)])
+    items = items.select(F.col("item_id").cast("long"), "text").distinct()
+    blocks = math.ceil((items.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 1) / block_bytes)
+
+    def matches(block: int) -> Column:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        return _block_matches(F.col("row.text"), own, width, percent)
+
+    rows = docs.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    hits = [materialize(rows.select("digest", F.explode(matches(block)).alias("hit"))) for block in range(1, blocks)]
+    if not hits:
+        return rows.select("row", matches(0).alias("matches"))
+    earlier = union_all(hits).groupBy("digest").agg(F.collect_set("hit").alias("earlier"))
+    found = F.concat(matches(0), F.coalesce("earlier", F.array()))
+    return skew_join(rows, earlier, ["digest"]).select("row", found.alias("matches"))
 
 
 def partition_items(items: pa.Table, width: int, percent: int) -> list[SizePartition]:
