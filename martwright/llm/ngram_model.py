@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from martwright.llm import ngram_trie, parcels, words
 from martwright.llm.ngram_trie import ID_BITS, ID_MASK, SmoothedTrie, Trie
 from martwright.llm.parcels import Parcels
-from martwright.llm.steps import most_frequent, store
+from martwright.llm.steps import most_frequent, store, use_small_batches
 from martwright.llm.words import Ragged
 from martwright.operators.skew import skew_join
 from martwright.session import literal_rows, shuffle_partitions
@@ -93,6 +93,7 @@ def train(docs: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> Ngr
     `shard_tokens` sets the size of a shard and has no effect on any score.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     texts, tries = docs.select("text"), files.qualified(spark, f"{folder}/tries")
     vocabulary = store(_word_counts(texts), f"{folder}/vocabulary")
     layout = _layout(vocabulary, shard_tokens)
@@ -134,6 +135,7 @@ def score(docs: DataFrame, model: NgramModel, broadcast_words: int = BROADCAST_W
     end token. Rows that share an id are added up as parts of one document, rows without an id are left out, and
     other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     tokens, distinct = model.vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     unigrams, lifts = store(_unigram_sums(texts, model.vocabulary, broadcast_words)), store(_lifts(texts, model))
