@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import piece_lattice, words
 from martwright.llm.piece_model import PieceModel
-from martwright.llm.steps import most_frequent, store
+from martwright.llm.steps import most_frequent, store, use_small_batches
 from martwright.llm.words import Ragged
 from martwright.operators.skew import skew_join
 from martwright.session import shuffle_partitions
@@ -30,7 +30,7 @@ BROADCAST_WORDS = 1 << 20
 _LATTICE_TASK_BYTES = 300_000
 
 _SLICE_BYTES = 2 * words.SLICE_BYTES
-_SLICE_IDS = 1 << 20
+_SLICE_IDS = 1 << 19
 _NOT_FREQUENT = 0
 
 
@@ -41,6 +41,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_
     without a `doc_id`; a column named `ids` is replaced. `broadcast_words` has no effect on the result.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     counts = store(_word_counts(docs, model))
     word_bytes = counts.agg(F.zeroifnull(F.sum(F.octet_length("word")))).first()[0]
     tasks = max(math.ceil(word_bytes / _LATTICE_TASK_BYTES), shuffle_partitions(spark))
@@ -53,7 +54,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_
     table = spark.sparkContext.broadcast(tuple(Ragged.from_arrow(frequent["ids"].combine_chunks())))
 
     def ranked(texts: pa.Array) -> Iterator[tuple[pa.Array, Ragged]]:
-        for span in words.text_spans(texts, _SLICE_BYTES):
+        for span in words.text_spans(texts, words.SLICE_BYTES // 2):
             found, offsets = model.split(texts[span])
             yield found, Ragged(index.value.get_indexer(_hashes(found)).astype("<i4") + 1, offsets)
 
@@ -85,6 +86,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_
     looked_up = skew_join(keyed, segmented, ["key"], "inner").dropDuplicates(["document", "place"])
     by_document = store(looked_up.groupBy("document").agg(in_order.alias("rare_ids")))
 
+    # Packed ranks unfold into several times their size.
+    use_small_batches(spark, 1)
     others = F.struct("*").withField("ids", F.lit(0)).dropFields("text")
     waiting = docs.select(document, others.alias("row"), packed_ranks("text").alias("ranks"))
     row = F.col("row").withField("ids", assembled("ranks", "rare_ids"))

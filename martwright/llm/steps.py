@@ -25,14 +25,13 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size, hand texts to Python 4 MB at a time rather than 64 MB.
+def use_small_batches(spark: SparkSession, megabytes: int = 4) -> None:
+    """Have the session hand rows to Python a few megabytes at a time rather than 64.
 
     A batch is held outside the JVM's heap and again in the worker, with its result. The setting stays, since the
     DataFrame that needs it runs later.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+    spark.conf.set(_BATCH_BYTES, f"{megabytes}m")
 
 
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
