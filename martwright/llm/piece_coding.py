@@ -26,6 +26,9 @@ from martwright.session import shuffle_partitions
 
 BROADCAST_WORDS = 1 << 20
 
+# A word seen less often than this is cheaper to join than to send to every worker.
+_LEAST_BROADCAST_COUNT = 8
+
 # One task builds the lattices of words with about this many bytes in all.
 _LATTICE_TASK_BYTES = 300_000
 
@@ -48,8 +51,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_
     segmented = store(piece_lattice.segment(counts, model, tasks))
 
     short = counts.where(F.octet_length("word") <= piece_lattice.SHORT_WORD_BYTES).withColumnRenamed("word", "key")
-    frequent = most_frequent(short, broadcast_words).join(segmented, "key")
-    frequent = store(frequent).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    frequent = most_frequent(short.where(F.col("count") >= _LEAST_BROADCAST_COUNT), broadcast_words)
+    frequent = store(frequent.join(segmented, "key")).toArrow().sort_by([("count", "descending")])
     index = spark.sparkContext.broadcast(pd.Index(_hashes(frequent["key"].combine_chunks().cast(pa.large_string()))))
     table = spark.sparkContext.broadcast(tuple(Ragged.from_arrow(frequent["ids"].combine_chunks())))
 
@@ -82,8 +85,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_
     document = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
     rare = docs.select(document, F.posexplode(rare_words.asNondeterministic()("text")).alias("place", "word"))
     keyed = store(rare.select("document", "place", piece_lattice.word_key(F.col("word")).alias("key")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
-    looked_up = skew_join(keyed, segmented, ["key"], "inner").dropDuplicates(["document", "place"])
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+    looked_up = skew_join(keyed, segmented, ["key"], "inner")
     by_document = store(looked_up.groupBy("document").agg(in_order.alias("rare_ids")))
 
     # Packed ranks unfold into several times their size.
