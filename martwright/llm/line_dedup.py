@@ -13,7 +13,7 @@ place, so deleting documents from the index restores exactly the lines that they
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import cuckoo, words
 from martwright.llm.cuckoo import CuckooFilter, FilterFull
+from martwright.llm.steps import use_small_batches
 from martwright.operators.skew import skew_join
 from martwright.session import literal_rows, materialize, shuffle_partitions
 
@@ -90,7 +91,7 @@ class LineIndex:
         A null or empty text is one empty line and stays as it is. Rows without a `doc_id` keep all their lines.
         Every row is returned with its other columns; any named `n_lines` or `n_dropped` are replaced.
         """
-        suspects = materialize(self._admitted(_keyed_lines(docs, self.min_chars), max_broadcast_bytes))
+        suspects = materialize(self._admitted_lines(docs, max_broadcast_bytes))
         confirmed = skew_join(suspects, self._common(self.counts), _KEY, "inner")
         drops = (
             confirmed.where(F.col("doc_id") != F.col("keeper"))
@@ -129,12 +130,22 @@ class LineIndex:
             filters, shards = _new_filters(self._common(counts), self.shard_buckets, 2 * self.shards)
         return replace(self, references=references, counts=counts, filters=filters, shards=shards)
 
-    def _admitted(self, lines: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-        """The rows of `lines` whose key its filter shard does not rule out."""
-        lines = lines.withColumn("shard", _shard(self.shards))
-        if self.shards * self.shard_buckets * cuckoo.BUCKET_BYTES <= max_broadcast_bytes:
-            return _probe_in_place(lines, self.filters).drop("shard")
-        return _probe_by_shard(lines, self.filters).drop("shard")
+    def _admitted_lines(self, docs: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+        """The keyed lines of `docs` that their filter shard does not rule out."""
+        shards = self.shards
+        if shards * self.shard_buckets * cuckoo.BUCKET_BYTES > max_broadcast_bytes:
+            lines = _keyed_lines(docs, self.min_chars).withColumn("shard", _shard(shards))
+            return _probe_by_shard(lines, self.filters).drop("shard")
+        tables = docs.sparkSession.sparkContext.broadcast(dict(self.filters.select("shard", "table").collect()))
+
+        def probe(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            by_shard = lines.append_column("shard", pa.array(lines["key_high"].to_numpy() % shards)).sort_by("shard")
+            for shard, rows in words.runs([by_shard], "shard"):
+                if shard in tables.value:
+                    is_admitted = CuckooFilter(tables.value[shard]).contains(rows["key_low"].to_numpy())
+                    yield rows.filter(is_admitted).drop_columns("shard")
+
+        return _keyed_lines(docs, self.min_chars, probe)
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -151,8 +162,9 @@ def _shard(shards: int) -> Column:
     return F.pmod("key_high", F.lit(shards))
 
 
-def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row per document and long enough key, with the numbers of the lines that have it."""
+def _keyed_lines(docs: DataFrame, min_chars: int, screen: Callable = lambda lines: [lines]) -> DataFrame:
+    """One row per document and long enough key, with the numbers of its lines. `screen` may thin out each batch."""
+    use_small_batches(docs.sparkSession)
 
     def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.text_slices(batches):
@@ -160,7 +172,7 @@ def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             keys = np.frombuffer(b"".join(key for own in found for key in own), "<i8")
             numbers = pa.array([lines for own in found for lines in own.values()], pa.list_(pa.int32()))
             owners = batch.drop_columns("text").take(np.repeat(np.arange(len(found)), list(map(len, found))))
-            yield pa.record_batch([*owners.columns, keys[::2], keys[1::2], numbers], names)
+            yield from screen(pa.record_batch([*owners.columns, keys[::2], keys[1::2], numbers], names))
 
     names = ["doc_id", "version", *_KEY, "line_numbers"]
     texts = docs.select(F.col("doc_id").cast("long"), _version(), F.col("text").cast("binary")).dropna(subset="doc_id")
@@ -213,17 +225,6 @@ def _changed_filters(filters: DataFrame, changes: DataFrame, shards: int, shard_
     return changed if changed.where(F.isnull("table")).isEmpty() else None
 
 
-def _probe_in_place(lines: DataFrame, filters: DataFrame) -> DataFrame:
-    tables = lines.sparkSession.sparkContext.broadcast({shard: bytes(table) for shard, table in filters.collect()})
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in words.runs((batch.sort_by("shard") for batch in batches), "shard"):
-            if shard in tables.value:
-                yield rows.filter(CuckooFilter(tables.value[shard]).contains(rows["key_low"].to_numpy()))
-
-    return lines.mapInArrow(probe, lines.schema)
-
-
 def _probe_by_shard(lines: DataFrame, filters: DataFrame) -> DataFrame:
     """Stream the lines past their filter, which sorts ahead of them. Shards with many lines are salted."""
     tasks = shuffle_partitions(lines.sparkSession)
