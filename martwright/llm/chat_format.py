@@ -6,8 +6,8 @@ the stretch leads to from every state, and these small tables are chained.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -116,7 +116,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = HEADINGS) -> DataFr
     return _stream(ordered.select("conv_id", "segments", "in_order", "may_end"), digest, _DIGESTS)
 
 
-def _stream(rows: DataFrame, convert, schema: str) -> DataFrame:
+def _stream(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Pass each partition, as one iterator of tuples, through a generator of tuples."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -126,7 +126,7 @@ def _stream(rows: DataFrame, convert, schema: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = convert(tuples(batches))
-        while some := [row for _, row in zip(range(_BATCH_ROWS), results)]:
+        while some := list(islice(results, _BATCH_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return rows.mapInArrow(run, schema)
