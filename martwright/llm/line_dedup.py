@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import cuckoo, words
 from martwright.llm.cuckoo import CuckooFilter, FilterFull
-from martwright.llm.steps import use_small_batches
+from martwright.llm.steps import store_narrow, use_small_batches
 from martwright.operators.skew import skew_join
 from martwright.session import literal_rows, materialize, shuffle_partitions
 
@@ -91,7 +91,7 @@ class LineIndex:
         A null or empty text is one empty line and stays as it is. Rows without a `doc_id` keep all their lines.
         Every row is returned with its other columns; any named `n_lines` or `n_dropped` are replaced.
         """
-        suspects = materialize(self._admitted_lines(docs, max_broadcast_bytes))
+        suspects = store_narrow(self._admitted_lines(docs, max_broadcast_bytes))
         confirmed = skew_join(suspects, self._common(self.counts), _KEY, "inner")
         drops = (
             confirmed.where(F.col("doc_id") != F.col("keeper"))

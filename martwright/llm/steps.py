@@ -25,6 +25,11 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_narrow(df: DataFrame) -> DataFrame:
+    """`store` for rows far smaller than the texts behind them, which would leave a tiny file for every input split."""
+    return store(df.hint("rebalance"))
+
+
 def use_small_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Have the session hand rows to Python a few megabytes at a time rather than 64.
 
