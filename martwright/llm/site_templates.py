@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import words
 from martwright.llm.html_outline import ARTICLE, UNMARKED, Outline, outline
-from martwright.llm.steps import use_small_batches
+from martwright.llm.steps import store_narrow, use_small_batches
 from martwright.operators.skew import skew_join
 from martwright.session import materialize
 
@@ -51,7 +51,7 @@ def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.4)
 
     use_small_batches(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("text")).dropna()
-    hashed = materialize(hosted.mapInArrow(hash_subtrees, "host string, content long, digests array<long>"))
+    hashed = store_narrow(hosted.mapInArrow(hash_subtrees, "host string, content long, digests array<long>"))
     totals = hashed.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     subtrees = hashed.select("host", "content", F.explode("digests").alias("digest"))
     counts = subtrees.groupBy("host", "digest").agg(F.count_distinct("content").alias("pages"))
