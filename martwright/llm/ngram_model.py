@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from martwright.llm import ngram_trie, parcels, words
 from martwright.llm.ngram_trie import ID_BITS, ID_MASK, SmoothedTrie, Trie
 from martwright.llm.parcels import Parcels
-from martwright.llm.steps import most_frequent, store, use_small_batches
+from martwright.llm.steps import most_frequent, store, store_narrow, use_small_batches
 from martwright.llm.words import Ragged
 from martwright.operators.skew import skew_join
 from martwright.session import literal_rows, shuffle_partitions
@@ -249,7 +249,7 @@ def _unigram_sums(texts: DataFrame, vocabulary: DataFrame, broadcast_words: int)
 
     measures = ["n_tokens", "n_known", "log_weight"]
     schema = "doc_id long, n_tokens long, n_known long, log_weight double, others array<long>"
-    looked_up = store(texts.mapInArrow(look_up, schema))
+    looked_up = store_narrow(texts.mapInArrow(look_up, schema))
     others = looked_up.select("doc_id", F.explode("others").alias("word"))
     found = skew_join(others, vocabulary, ["word"], "inner")
     terms = looked_up.drop("others").union(found.select("doc_id", F.lit(0), F.lit(1), F.log10(F.col("count") + 1)))
