@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.times import calendar_day, first_midnight_from, moment
@@ -19,6 +19,7 @@ from martwright.sources.warehouse import Table, Warehouse
 
 EXTRACTED_AT = "extracted_at"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_BAD_KEY = "An extract has a null key, or two different rows for one key."
 
 logger = logging.getLogger(__name__)
 
@@ -59,14 +60,12 @@ class Snapshot:
     strategy: ByUpdateTime | ByColumns
     close_deleted: bool = True
 
-    def versions(
-        self, extracts: DataFrame, latest: DataFrame | None = None, faults: Observation | None = None
-    ) -> DataFrame:
+    def versions(self, extracts: DataFrame, latest: DataFrame | None = None) -> DataFrame:
         """Apply `extracts` (one distinct row per key and `extracted_at`) to the `latest` version of each key.
 
         Returns those versions, closed where due, and the new ones: the extracts' columns, `version_no`,
         `valid_from`, `valid_to` and `is_latest`. A time before the key's previous opening or closing is raised to
-        it, so versions never overlap. `faults` gets the number of `keys` that are null or differ within an extract.
+        it, so versions never overlap. A key that is null, or has two different rows in an extract, fails the query.
         """
         carried = [name for name in extracts.columns if name != EXTRACTED_AT]
         timeline = Window.partitionBy(self.key).orderBy(EXTRACTED_AT)
@@ -76,7 +75,7 @@ class Snapshot:
         # A presence is an unbroken series of extracts that hold the key; its last row knows when it ended.
         is_missing_next = ~F.col("_next_extract").eqNullSafe(F.lead(EXTRACTED_AT).over(timeline))
         sightings = (
-            self._sightings(extracts, latest, faults)
+            self._sightings(extracts, latest)
             .withColumn("_ends_at", F.coalesce("valid_to", F.when(is_missing_next, F.col("_next_extract"))))
             .withColumn("_presence", F.count("_ends_at").over(earlier))
         )
@@ -102,7 +101,7 @@ class Snapshot:
             next_opening.isNull().alias("is_latest"),
         )
 
-    def _sightings(self, extracts: DataFrame, latest: DataFrame | None, faults: Observation | None) -> DataFrame:
+    def _sightings(self, extracts: DataFrame, latest: DataFrame | None) -> DataFrame:
         """Stored versions and distinct extract rows, each with the extract in which its key has to show up next.
 
         Stored versions have a null `extracted_at`, so they sort like an extract before all others. Gathering each
@@ -114,11 +113,9 @@ class Snapshot:
         if latest is not None:
             rows = rows.unionByName(latest, allowMissingColumns=True)
         by_key = rows.groupBy(self.key).agg(F.collect_set(F.struct(*rows.drop(self.key).columns)).alias("_rows"))
-        if faults is not None:
-            times = F.col("_rows")[EXTRACTED_AT]
-            is_ambiguous = F.size(F.array_distinct(times)) < F.size(times)
-            by_key = by_key.observe(faults, F.count_if(F.isnull(self.key) | is_ambiguous).alias("keys"))
-        distinct = by_key.select(self.key, F.inline("_rows"))
+        times = F.col("_rows")[EXTRACTED_AT]
+        is_sound = F.isnotnull(self.key) & (F.size(F.array_distinct(times)) == F.size(times))
+        distinct = by_key.where(F.isnull(F.assert_true(is_sound, _BAD_KEY))).select(self.key, F.inline("_rows"))
         if not self.close_deleted:
             return distinct.withColumn("_next_extract", no_time)
         calendar = extracts.agg(F.sort_array(F.collect_set(EXTRACTED_AT))).scalar()
@@ -165,11 +162,13 @@ class StoredHistory:
             return overtaken
 
         pending = extracts.where(F.col(EXTRACTED_AT) > moment(applied[-1])) if applied else extracts
-        faults = Observation() if unapplied else None
-        versions = self.snapshot.versions(pending, self._latest(last_run) if last_run else None, faults)
-        draft = self.table.draft(versions.withColumn("run_no", F.lit(last_run + 1)), {"true"}, gather=False)
-        if faults is not None and faults.get["keys"]:
-            raise ChecksFailed(f"An extract has a null {self.snapshot.key}, or two different rows for one.")
+        versions = self.snapshot.versions(pending, self._latest(last_run) if last_run else None)
+        try:
+            draft = self.table.draft(versions.withColumn("run_no", F.lit(last_run + 1)), {"true"}, gather=False)
+        except Exception as error:
+            if _BAD_KEY in str(error):
+                raise ChecksFailed(_BAD_KEY) from error
+            raise
         draft.publish(applied=applied + unapplied[len(overtaken) :], run_no=last_run + 1)
         return overtaken
 
