@@ -50,7 +50,8 @@ def test_query_matches_its_sql(spark, request, tables, query, statement):
     folder = request.getfixturevalue(tables)
     columns, expected = sql_over_documents(folder, statement)
     rows = query(spark, folder).select(columns).collect()
-    assert sorted(map(tuple, rows)) == [pytest.approx(row, rel=1e-11) for row in sorted(expected)]
+    for row, stated in zip(sorted(rows), sorted(expected), strict=True):
+        assert list(row) == [pytest.approx(cell, rel=1e-11) if isinstance(cell, float) else cell for cell in stated]
 
 
 @pytest.mark.parametrize(
