@@ -73,7 +73,7 @@ def refresh(
     groups. That is cheap, but it misses older corrections and keeps a group whose orders have all moved away;
     `recompute_days` and `refresh_changed` repair both. Orders without a customer or a date are set aside.
     """
-    fact = fact_table(warehouse)
+    fact, last_load = fact_table(warehouse), _last_load(versions)
     rebuild = full_refresh or not fact.exists()
     if rebuild:
         staged = recent = warehouse.store("activity.stg_orders", models.current_orders(versions))
@@ -94,7 +94,7 @@ def refresh(
         checks.require_passed(results.where(F.col("model_name") == "daily_orders"))
         return draft
 
-    draft, _ = concurrently(warehouse.spark, [tested_draft, lambda: _set_aside(staged, versions, warehouse)])
+    draft, _ = concurrently(warehouse.spark, [tested_draft, lambda: _set_aside(staged, last_load, warehouse)])
     draft.publish()
 
 
@@ -104,7 +104,8 @@ def update_set_aside(versions: DataFrame, warehouse: Warehouse) -> None:
     Every order loaded since the last run is looked at, however old it is. What the run added, kept and released is
     recorded in `SET_ASIDE_ACTIONS` under its `run_no`.
     """
-    _set_aside(models.current_orders_covering(versions, _is_not_yet_vetted(warehouse)), versions, warehouse)
+    last_load = _last_load(versions)
+    _set_aside(models.current_orders_covering(versions, _is_not_yet_vetted(warehouse)), last_load, warehouse)
 
 
 def audit(versions: DataFrame, warehouse: Warehouse, start: date, end: date, table: str = FACT) -> DataFrame:
@@ -190,7 +191,12 @@ def _is_not_yet_vetted(warehouse: Warehouse) -> Column:
     return F.col("loaded_at") > moment(last_load) if last_load else F.lit(True)
 
 
-def _set_aside(reloaded: DataFrame, versions: DataFrame, warehouse: Warehouse) -> None:
+def _last_load(versions: DataFrame) -> str | None:
+    """Taken before the orders are read, so that a load which arrives meanwhile is looked at again by the next run."""
+    return versions.agg(F.max("loaded_at").cast("string")).head()[0]
+
+
+def _set_aside(reloaded: DataFrame, last_load: str | None, warehouse: Warehouse) -> None:
     """Each run starts from the actions of the last finished one, so a stopped run leaves nothing that counts."""
     table, log = warehouse.table(SET_ASIDE), warehouse.table(SET_ASIDE_ACTIONS, partition_by="run_no")
     last_run, stays = table.notes().get("run_no", 0), F.col("row_action") != "released"
@@ -198,7 +204,6 @@ def _set_aside(reloaded: DataFrame, versions: DataFrame, warehouse: Warehouse) -
     actions = models.set_aside_actions(earlier, reloaded).withColumn("run_no", F.lit(last_run + 1))
     draft = log.draft(actions, replacing={str(last_run + 1)}, gather=False)
     draft.publish()
-    (last_load,) = versions.agg(F.max("loaded_at").cast("string")).head()
     table.write(draft.read().where(stays).drop("row_action", "run_no"), run_no=last_run + 1, last_load=last_load)
 
 

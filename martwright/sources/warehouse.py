@@ -109,7 +109,7 @@ class Warehouse:
                 self._create_view(name, **saved)
             elif saved:
                 table = self.table(name, saved["partition_by"])
-                Draft(table, StructType.fromJson(saved["schema"]), saved["folders"], None).enter(saved["notes"])
+                Draft(table, StructType.fromJson(saved["schema"]), saved["folders"], None).enter(saved["notes"], {})
             return bool(saved)
 
     def attach(self) -> list[str]:
@@ -196,10 +196,10 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The published rows, or those of some partitions, with the columns in the order in which they were written."""
-        rows = self.spark.table(self.required_name())
-        if partitions is not None and self.partition_by:
-            rows = self.within(rows, partitions)
-        return rows.select(*map(quoted, self.notes().get("columns", rows.columns)))
+        rows, notes = self.spark.table(self.required_name()), self.notes()
+        if partitions is not None and (partition_by := self.partition_by or notes.get("partition_by")):
+            rows = self.warehouse.table(self.name, partition_by).within(rows, partitions)
+        return rows.select(*map(quoted, notes.get("columns", rows.columns)))
 
     def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """The `rows` that belong in one of the `partitions`."""
@@ -258,13 +258,16 @@ class Table:
             unused += sorted(set(parts).difference(in_force))
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def retyped_columns(self, schema: StructType) -> list[str]:
+        """The stored columns that have another type in `schema`."""
+        types = {column.name: column.dataType.simpleString() for column in schema}
+        return [name for name, stored in self.spark.table(self.sql_name).dtypes if types.get(name, stored) != stored]
+
     def _require_compatible(self, partition_by: list[str], schema: StructType) -> None:
         """Rows can only join stored ones that are partitioned alike and have the same types."""
         if tuple(partition_by) != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {', '.join(partition_by) or 'nothing'}.")
-        types = dict(self.spark.table(self.sql_name).dtypes)
-        retyped = [c.name for c in schema if types.get(c.name, c.dataType.simpleString()) != c.dataType.simpleString()]
-        if retyped:
+        if retyped := self.retyped_columns(schema):
             raise TypeError(f"Changing the type of {', '.join(retyped)} needs a full rebuild of the table.")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
@@ -308,34 +311,51 @@ class Draft:
         self.enter(notes | {"write_id": uuid.uuid4().hex}, earlier)
         self.table.save_definition()
 
-    def enter(self, notes: dict[str, Any], earlier: dict[str, Any] | None = None) -> None:
-        """Point the catalog at the folders. `earlier` holds the notes of the table that is there, if any."""
-        table, sql, name = self.table, self.table.spark.sql, self.table.sql_name
-        stored = dict(table.spark.table(name).dtypes) if earlier else {}
+    def enter(self, notes: dict[str, Any], earlier: dict[str, Any]) -> None:
+        """Point the catalog at the folders. `earlier` holds the notes of the table that is there, if any.
+
+        Partitions that are replaced by nothing go last, so a job whose notes are still the old ones finds them.
+        """
+        table, sql = self.table, self.table.spark.sql
         staying = earlier["columns"] if earlier and self.replacing is not None else []
         layout = {"columns": list(dict.fromkeys(staying + self.schema.names)), "partition_by": list(table.partition_by)}
-        notes = (earlier or {}) | notes | layout
-        is_retyped = stored != {column.name: column.dataType.simpleString() for column in self.schema}
-        location = table.path if table.partition_by else f"{table.path}/{self.folders[0]}"
-        location = sql_text(files.qualified(table.spark, location))
-
-        if not staying and (is_retyped or earlier | layout != earlier):
+        notes = earlier | notes | layout
+        if staying or self._has_shape_of(earlier, layout):
+            self._alter()
+        else:
             if earlier:
-                drop_definition(table.spark, name)
+                drop_definition(table.spark, table.sql_name)
             earlier = layout if table.partition_by else notes
-            parts = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            columns = _column_list(self.schema.fields)
-            sql(f"CREATE TABLE {name} {columns} USING parquet {parts} LOCATION {location} {_properties(earlier)}")
-        elif not table.partition_by:
-            sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        elif added := [column for column in self.schema if column.name not in stored]:
-            sql(f"ALTER TABLE {name} ADD COLUMNS {_column_list(added)}")
-
+            self._create(earlier)
         stale = self._point_partitions() if table.partition_by else []
         if notes != earlier:
-            sql(f"ALTER TABLE {name} SET {_properties(notes)}")
+            sql(f"ALTER TABLE {table.sql_name} SET {_properties(notes)}")
         if stale:
-            sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, stale))}")
+            sql(f"ALTER TABLE {table.sql_name} DROP {', '.join(map(_partition_clause, stale))}")
+
+    def _has_shape_of(self, earlier: dict[str, Any], layout: dict[str, Any]) -> bool:
+        if any(earlier.get(key) != value for key, value in layout.items()):
+            return False
+        return not self.table.retyped_columns(self.schema)
+
+    def _location(self) -> str:
+        folder = self.table.path if self.table.partition_by else f"{self.table.path}/{self.folders[0]}"
+        return f"LOCATION {sql_text(files.qualified(self.table.spark, folder))}"
+
+    def _create(self, notes: dict[str, Any]) -> None:
+        table, columns = self.table, _column_list(self.schema.fields)
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        clauses = f"USING parquet {partitioning} {self._location()} {_properties(notes)}"
+        table.spark.sql(f"CREATE TABLE {table.sql_name} {columns} {clauses}")
+
+    def _alter(self) -> None:
+        spark, name = self.table.spark, self.table.sql_name
+        if not self.table.partition_by:
+            spark.sql(f"ALTER TABLE {name} SET {self._location()}")
+            return
+        stored = spark.table(name).columns
+        if added := [column for column in self.schema if column.name not in stored]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS {_column_list(added)}")
 
     def _point_partitions(self) -> list[str]:
         """Move and add the written partitions, and return those that are replaced by nothing."""
