@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import piece_lattice, words
 from martwright.llm.piece_model import PieceModel
-from martwright.llm.steps import most_frequent, store, use_small_batches
+from martwright.llm.steps import most_frequent, store, store_narrow, use_small_batches
 from martwright.llm.words import Ragged
 from martwright.operators.skew import skew_join
 from martwright.session import shuffle_partitions
@@ -84,7 +84,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_
 
     document = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
     rare = docs.select(document, F.posexplode(rare_words.asNondeterministic()("text")).alias("place", "word"))
-    keyed = store(rare.select("document", "place", piece_lattice.word_key(F.col("word")).alias("key")))
+    keyed = store_narrow(rare.withColumn("key", piece_lattice.word_key(F.col("word"))).drop("word"), "document")
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     looked_up = skew_join(keyed, segmented, ["key"], "inner")
     by_document = store(looked_up.groupBy("document").agg(in_order.alias("rare_ids")))

@@ -25,9 +25,9 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def store_narrow(df: DataFrame) -> DataFrame:
+def store_narrow(df: DataFrame, *together: str) -> DataFrame:
     """`store` for rows far smaller than the texts behind them, which would leave a tiny file for every input split."""
-    return store(df.hint("rebalance"))
+    return store(df.hint("rebalance", *together))
 
 
 def use_small_batches(spark: SparkSession, megabytes: int = 4) -> None:
