@@ -34,10 +34,14 @@ from martwright.sources import files
 
 SHARD_TOKENS = 1 << 20
 
+# One task merges partial counts up to about this many times the size of a shard.
+MERGED_SHARDS = 32
+
 # The counts of at most this many frequent words are broadcast. Those of all others are joined.
 BROADCAST_WORDS = 1 << 20
 
 _END = 0
+_PACKED_NGRAM_BYTES = 4
 _LOG_UNIT = 2**-16
 _SLICE_BYTES = 2 * words.SLICE_BYTES
 
@@ -195,15 +199,18 @@ def _layout(vocabulary: DataFrame, shard_tokens: int) -> Broadcast:
 
 def _build_order(rows: DataFrame, counts_of: Callable, order: int, layout: Broadcast, folder: str) -> DataFrame:
     """Merge the n-grams that `counts_of` finds in `rows` into a trie per shard, then smooth every trie."""
-    post = Parcels(("<i4",) * (order + 1), Layout(*layout.value).shards())
+    sizes = Layout(*layout.value)
+    post = Parcels(("<i4",) * order + ("<i8",), sizes.shards())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (post.pack(*columns) for columns in counts_of(batches))
 
+    def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams, counts = _merged(post.unpack(batches))
+        yield post.pack_delivered(key[0].as_py(), *_split(ngrams, order), counts)
+
     def merge(address: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams = counts = np.empty(0, np.int64)
-        for *ids, more in post.unpack(batches):
-            ngrams, counts = _totals(np.append(ngrams, _joined(ids)), np.append(counts, more))
+        ngrams, counts = _merged(post.unpack(batches))
         shard = {
             "address": address[0].as_py(),
             "parts": int(Layout(*layout.value).parts(ngrams[0] >> ID_BITS * (order - 1))),
@@ -212,7 +219,10 @@ def _build_order(rows: DataFrame, counts_of: Callable, order: int, layout: Broad
         }
         yield pa.RecordBatch.from_pylist([shard])
 
-    by_shard = post.deliver(rows.mapInArrow(send, parcels.SCHEMA)).groupBy("address")
+    sent = post.deliver(rows.mapInArrow(send, parcels.SCHEMA))
+    if sizes.weights[0] > MERGED_SHARDS * sizes.shard_tokens:
+        sent = _thinned(sent, combine, MERGED_SHARDS * sizes.shard_tokens * _PACKED_NGRAM_BYTES)
+    by_shard = sent.groupBy("address")
     tries = store(by_shard.applyInArrow(merge, "address long, parts long, trie string, rare array<long>"))
     taken = discounts(tries.agg(*[F.zeroifnull(F.sum(F.col("rare")[index])) for index in range(4)]).first())
 
@@ -225,6 +235,26 @@ def _build_order(rows: DataFrame, counts_of: Callable, order: int, layout: Broad
     return store(_spread(tries).select("address", "parts", both.alias("files")))
 
 
+def _merged(counted: Iterator[parcels.Columns]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct n-grams and their total counts. Only those and one batch are in memory at a time."""
+    ngrams = counts = np.empty(0, np.int64)
+    for *ids, more in counted:
+        ngrams, counts = _totals(np.append(ngrams, _joined(ids)), np.append(counts, more))
+    return ngrams, counts
+
+
+def _thinned(sent: DataFrame, combine: Callable, max_bytes: int) -> DataFrame:
+    """Every batch has n-grams of a very common context. Merge those in a tree until one task can take the rest."""
+    salts = F.least(F.ceil(F.sum(F.length("parcel")) / max_bytes), F.floor(F.count("*") / 2)).alias("salts")
+    sent = store(sent)
+    heavy = store(sent.groupBy("address").agg(salts).where(F.col("salts") > 1))
+    if heavy.isEmpty():
+        return sent
+    salted = skew_join(sent, heavy, ["address"], "inner").groupBy("address", F.pmod(F.xxhash64("parcel"), "salts"))
+    merged = _thinned(salted.applyInArrow(combine, parcels.SCHEMA), combine, max_bytes)
+    return skew_join(sent, heavy, ["address"], "anti").unionByName(merged)
+
+
 def discounts(rare: Sequence[int]) -> np.ndarray:
     """Chen and Goodman's estimates from the numbers of n-grams seen once to four times, kept within each count."""
     seen, counts = np.add(rare, 1), np.arange(1, 4)

@@ -36,6 +36,10 @@ class Parcels:
         """Rows of `SCHEMA` that hold the records."""
         return self._pack(self._spans()[0], [shard, *columns])
 
+    def pack_delivered(self, shard: int, *columns: np.ndarray) -> pa.RecordBatch:
+        """One parcel of records that have already reached their shard."""
+        return self._pack(1, [np.full(len(columns[0]), shard), *columns])
+
     def deliver(self, packed: DataFrame) -> DataFrame:
         """The records of `packed` in parcels whose `address` is their shard."""
         for span in self._spans()[1:]:

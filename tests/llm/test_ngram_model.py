@@ -50,7 +50,10 @@ def skewed(seed, length):
 
 
 @pytest.mark.parametrize(("shard_tokens", "broadcast_words"), [(1 << 20, 1000), (150, 3)])
-def test_scores_equal_brute_force_however_the_model_is_sharded(spark, tmp_path, shard_tokens, broadcast_words):
+def test_scores_equal_brute_force_however_the_model_is_sharded(
+    spark, tmp_path, monkeypatch, shard_tokens, broadcast_words
+):
+    monkeypatch.setattr(ngram_model, "MERGED_SHARDS", 1)
     training = [*ODD_TEXTS, *(skewed(seed % 35, 80) for seed in range(40))]
     texts = [*training, *(skewed(seed, 50) for seed in range(50, 60)), prose(1, 30), skewed(99, 100_000)]
     ngram_model.train(docs_of(spark, training), str(tmp_path / "model"), shard_tokens)
