@@ -223,7 +223,7 @@ def _build_order(rows: DataFrame, counts_of: Callable, order: int, layout: Broad
     if sizes.weights[0] > MERGED_SHARDS * sizes.shard_tokens:
         sent = _thinned(sent, combine, MERGED_SHARDS * sizes.shard_tokens * _PACKED_NGRAM_BYTES)
     by_shard = sent.groupBy("address")
-    tries = store(by_shard.applyInArrow(merge, "address long, parts long, trie string, rare array<long>"))
+    tries = store_narrow(by_shard.applyInArrow(merge, "address long, parts long, trie string, rare array<long>"))
     taken = discounts(tries.agg(*[F.zeroifnull(F.sum(F.col("rare")[index])) for index in range(4)]).first())
 
     @F.arrow_udf("string")
@@ -232,7 +232,7 @@ def _build_order(rows: DataFrame, counts_of: Callable, order: int, layout: Broad
         return pa.array(written, pa.string())
 
     both = F.struct("trie", smooth.asNondeterministic()("trie").alias("probabilities"))
-    return store(_spread(tries).select("address", "parts", both.alias("files")))
+    return store_narrow(_spread(tries).select("address", "parts", both.alias("files")))
 
 
 def _merged(counted: Iterator[parcels.Columns]) -> tuple[np.ndarray, np.ndarray]:
