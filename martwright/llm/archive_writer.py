@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm import shared_files, warc_records, words
+from martwright.llm.steps import store_narrow
 from martwright.operators.skew import skew_join
 from martwright.session import materialize
 from martwright.sources import files
@@ -55,7 +56,7 @@ def write_packages(
             yield pa.record_batch({"path": [path], "n_records": [n_records]})
 
     marked = skew_join(rows, repeated, ["content"]).drop("content")
-    return materialize(marked.mapInArrow(write, "path string, n_records long"))
+    return store_narrow(marked.mapInArrow(write, "path string, n_records long"))
 
 
 def _write_package(folder: str, pages: Iterator[dict], moment: datetime, package_bytes: int) -> tuple[str, int]:

@@ -19,7 +19,8 @@ from martwright.llm import (
     site_templates,
     toxicity,
 )
-from martwright.session import materialize, scratch_path
+from martwright.llm.steps import store_narrow
+from martwright.session import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -91,7 +92,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "record_id",
         "refers_to",
     )
-    resolved = archive_reader.with_originals(materialize(summaries), "page_id", "payload_bytes", "payload_digest")
+    resolved = archive_reader.with_originals(store_narrow(summaries), "page_id", "payload_bytes", "payload_digest")
     full = [F.coalesce(f"original.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")]
     return resolved.select("page_id", *full, "record_type", F.col("original.page_id").alias("refers_to"))
 
