@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import words
 from martwright.llm.factorization_machine import Examples, FactorizationMachine
-from martwright.llm.steps import store, use_small_batches
+from martwright.llm.steps import store, store_narrow, use_small_batches
 from martwright.llm.words import Ragged
 
 MAX_EXAMPLES = 500_000
@@ -68,7 +68,7 @@ def train(
     terms = _telling_terms(examples, total, toxic, max_terms) if 0 < toxic < total else np.empty(0, np.int64)
     machine = FactorizationMachine.untrained(len(terms), rank, (toxic + 0.1) / (total + 1))
     if len(terms):
-        features = store(_feature_rows(examples, terms))
+        features = store_narrow(_feature_rows(examples, terms))
         parts = features.groupBy(F.pmod(F.hash("doc_id"), F.lit(math.ceil(total / _PART_EXAMPLES))))
         for rate in _LEARNING_RATES:
             machine = _mixing_step(parts, machine, penalty / total, rate)
