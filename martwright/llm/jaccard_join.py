@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import parcels, parity_sketch, words
 from martwright.llm.parcels import Parcels
-from martwright.llm.steps import store, use_small_batches
+from martwright.llm.steps import store, store_narrow, use_small_batches
 from martwright.llm.words import Ragged
 from martwright.operators.linking import linked_groups
 from martwright.operators.skew import likely_matches, skew_join
@@ -100,7 +100,7 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
     wanted = store(neighbours.groupBy("doc_id", "version").agg(best_pivot))
     found = likely_matches(texts, wanted.drop("best_pivot")).dropDuplicates(["doc_id", "version"])
     sets = _shingle_sets(found.join(wanted, ["doc_id", "version"]), width)
-    return members, neighbours, store(sets)
+    return members, neighbours, store_narrow(sets)
 
 
 def _sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
