@@ -171,11 +171,12 @@ def _feature_rows(examples: DataFrame, terms: np.ndarray) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(terms)
         for batch in words.text_slices(batches):
-            features, values = _features(batch["text"], index)
-            lists = {"features": features.to_arrow(), "values": Ragged(values, features.offsets).to_arrow()}
+            (slots, offsets), values = _features(batch["text"], index)
+            narrow = {"features": slots.astype(np.int32), "values": values.astype(np.float32)}
+            lists = {name: Ragged(flat, offsets).to_arrow() for name, flat in narrow.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **lists})
 
-    return examples.mapInArrow(extract, "doc_id long, toxic boolean, features array<long>, values array<double>")
+    return examples.mapInArrow(extract, "doc_id long, toxic boolean, features array<int>, values array<float>")
 
 
 def _mixing_step(
