@@ -99,8 +99,7 @@ def partition_items(items: pa.Table, width: int, percent: int) -> list[SizeParti
     partitions = []
     for (own_width, _), members in classes.groupby(["width", "power"]).indices.items():
         if own_width:
-            places = words.ranges(item_words.offsets[members], item_words.sizes()[members])
-            shingles = words.shingle_sets(Ragged(item_words.values[places.values], places.offsets), int(own_width))
+            shingles = words.shingle_sets(item_words.take(members), int(own_width))
             partitions.append(_sketch(int(own_width), items["item_id"].take(members).to_pylist(), shingles, percent))
     return partitions
 
@@ -148,8 +147,8 @@ def _candidates(shingles: Ragged, part: SizePartition) -> Iterator[tuple[int, in
     is_hit = (slots >= 0) & (shingles.sizes() >= part.needed_shingles.min())[docs]
     docs, slots = np.divmod(np.unique(docs[is_hit] * len(part.minima) + slots[is_hit]), len(part.minima))
 
-    holdings = words.ranges(part.holders.offsets[slots], part.holders.offsets[slots + 1] - part.holders.offsets[slots])
-    pairs = docs[holdings.owners()] * len(part.item_ids) + part.holders.values[holdings.values]
+    holders = part.holders.take(slots)
+    pairs = docs[holders.owners()] * len(part.item_ids) + holders.values
     pairs, shared = np.unique(pairs, return_counts=True)
     docs, items = np.divmod(pairs, len(part.item_ids))
     is_likely = shared >= part.needed_minima[items]

@@ -3,9 +3,10 @@
 A linear model adds up what each term says alone. The machine also has a weight for every pair of terms, so it can
 learn that an insult is toxic beside the mention of a group, or beside another insult, and harmless by itself.
 
-A text's terms are its words and their first four bytes, which let inflected forms share evidence; case of A-Z and
-ASCII punctuation are ignored. Only terms that occur significantly more often in toxic examples get parameters, since
-the thousands of other words in a long document would drown the few that matter.
+A text's terms are its words and their beginnings of three to eight bytes, so that inflected and compound forms share
+evidence however long their stem is; case of A-Z and ASCII punctuation are ignored. Only terms that occur
+significantly more often in toxic examples get parameters, since the thousands of other words in a long document
+would drown the few that matter.
 """
 
 import math
@@ -28,7 +29,7 @@ MAX_TERMS = 4096
 THRESHOLD = 0.5
 
 _TERM_BITS = 40
-_STEM_BYTES = 4
+_SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _COPY_SHINGLE_WORDS = 5
 _PART_EXAMPLES = 20_000
 _LEARNING_RATES = (0.1, 0.05, 0.02)
@@ -104,20 +105,27 @@ def load(spark: SparkSession, path: str) -> ToxicityModel:
     return ToxicityModel(np.array(terms, np.int64), shape.with_vector(np.array(parameters)))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a term: the number of its text, and its hash. A word as short as a stem is one term."""
-    whole = words.word_hashes(texts, words.SPACE_AND_PUNCTUATION)
-    stems = words.word_hashes(texts, words.SPACE_AND_PUNCTUATION, _STEM_BYTES).values
-    owners, is_longer = whole.owners(), whole.values != stems
-    hashes = np.concatenate([stems, whole.values[is_longer]]) >> (64 - _TERM_BITS)
-    return np.concatenate([owners, owners[is_longer]]), hashes.view(np.int64)
+def _vocabulary(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """Each text as numbers of the distinct words, and the hashed terms of each of those: its stems, then itself."""
+    found = words.find_words(texts, words.SPACE_AND_PUNCTUATION)
+    numbers, distinct = pd.factorize(found.hashes().values)
+    occurrence = np.empty(len(distinct), np.int64)
+    occurrence[numbers] = np.arange(len(numbers))
+    starts, lengths = found.starts[occurrence], found.lengths[occurrence]
+
+    stems = np.clip(lengths, _SHORTEST_STEM, _LONGEST_STEM + 1) - _SHORTEST_STEM
+    sizes = words.ranges(np.full(len(distinct), _SHORTEST_STEM), stems + 1)
+    sizes.values[sizes.offsets[1:] - 1] = lengths
+    terms = words.span_hashes(found.data, starts[sizes.owners()], sizes.values) >> (64 - _TERM_BITS)
+    return Ragged(numbers, found.offsets), Ragged(terms.view(np.int64), sizes.offsets)
 
 
 def _features(texts: pa.Array, index: pd.Index) -> Examples:
     """The known terms of each text, each with one plus the logarithm of its count."""
-    owners, terms = _terms(texts)
-    slots = index.get_indexer(terms)
-    keys, counts = np.unique((owners << _TERM_BITS | slots)[slots >= 0], return_counts=True)
+    numbered, terms = _vocabulary(texts)
+    slots = index.get_indexer(terms.values)
+    known = Ragged(slots, terms.offsets).where(slots >= 0).take(numbered.values)
+    keys, counts = np.unique(numbered.owners()[known.owners()] << _TERM_BITS | known.values, return_counts=True)
     owners, slots = np.divmod(keys, 1 << _TERM_BITS)
     return Examples(Ragged(slots, np.searchsorted(owners, np.arange(len(texts) + 1))), 1 + np.log(counts))
 
@@ -146,8 +154,10 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.text_slices(batches, 2 * words.SLICE_BYTES):
-            owners, terms = _terms(batch["text"])
-            pairs = np.sort(terms * len(batch) + owners)
+            numbered, terms = _vocabulary(batch["text"])
+            owners, numbers = np.divmod(pd.unique(numbered.owners() << _TERM_BITS | numbered.values), 1 << _TERM_BITS)
+            held = terms.take(numbers)
+            pairs = np.sort(held.values * len(batch) + owners[held.owners()])
             terms, owners = np.divmod(pairs[words.run_starts(pairs)], len(batch))
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
             holders = Ragged(is_toxic[owners], np.append(words.run_starts(terms), len(terms)))

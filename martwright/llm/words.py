@@ -47,6 +47,11 @@ class Ragged(NamedTuple):
     def row(self, number: int) -> np.ndarray:
         return self.values[self.offsets[number] : self.offsets[number + 1]]
 
+    def take(self, numbers: np.ndarray) -> "Ragged":
+        """The lists with these numbers, in their order."""
+        places = ranges(self.offsets[numbers], self.offsets[numbers + 1] - self.offsets[numbers])
+        return Ragged(self.values[places.values], places.offsets)
+
     def where(self, keep: np.ndarray) -> "Ragged":
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
@@ -59,6 +64,18 @@ class Ragged(NamedTuple):
         return totals
 
 
+class WordPlaces(NamedTuple):
+    """Where the words lie in the folded `data` of a batch. Text `i` has words `offsets[i]` up to `offsets[i + 1]`."""
+
+    data: bytes
+    starts: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+    def hashes(self) -> Ragged:
+        return Ragged(span_hashes(self.data, self.starts, self.lengths), self.offsets)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
@@ -110,19 +127,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE, stem_bytes: int | None = None) -> Ragged:
-    """The words of each text in order, with A-Z lower-cased. A null text has none.
-
-    With `stem_bytes`, words that begin with the same so many bytes get the same hash.
-    """
+def find_words(texts: pa.Array, separators: bytes) -> WordPlaces:
+    """The words of each text in order, with A-Z lower-cased. A null text has none."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"")
     folding = bytes.maketrans(separators, b" " * len(separators)).lower()
     joined = b" ".join([b"", *encoded.to_pylist(), b" " * 8]).translate(folding)
     in_word = np.frombuffer(joined, np.uint8) != ord(" ")
     borders = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, lengths = borders[::2].copy(), borders[1::2] - borders[::2]
-    hashes = span_hashes(joined, starts, np.minimum(lengths, stem_bytes) if stem_bytes else lengths)
-    return Ragged(hashes, np.searchsorted(starts, offsets_of(pc.binary_length(encoded).to_numpy() + 1)))
+    offsets = np.searchsorted(starts, offsets_of(pc.binary_length(encoded).to_numpy() + 1))
+    return WordPlaces(joined, starts, lengths, offsets)
+
+
+def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Ragged:
+    """The hash of each word of `find_words`."""
+    return find_words(texts, separators).hashes()
 
 
 def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

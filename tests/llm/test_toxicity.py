@@ -34,6 +34,21 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_express(spark, tmp_path):
     assert bag(kept) == bag([(n, text, "clash") for n, text in enumerate(ODD_TEXTS)] * 2)
 
 
+def test_unseen_forms_of_an_insult_are_told_from_words_that_begin_alike(spark):
+    # The words are made up. Those from "grubble" are insults, those from "grubs" are not, and no form occurs twice.
+    is_toxic = np.arange(600) % 3 == 0
+    texts = [f"{prose(n, 30)} {'grubble' if toxic else 'grubs'}{n}" for n, toxic in enumerate(is_toxic)]
+    docs = docs_of(spark, texts)
+    model = toxicity.train(docs, frame(spark, LABELS, enumerate(is_toxic[:450])))
+    assert ((scores(docs, model) >= 0.5) == is_toxic)[450:].all()
+
+
+def test_texts_without_any_word_can_be_learnt_from_and_scored(spark):
+    docs = docs_of(spark, [None, "", "?!"])
+    model = toxicity.train(docs, frame(spark, LABELS, [(0, 0), (1, 1)]))
+    assert len(model.terms) == 0 and len(set(scores(docs, model))) == 1
+
+
 def test_the_gradient_is_that_of_the_log_loss():
     examples = Examples(Ragged(np.array([0, 1, 2, 1, 2]), np.array([0, 3, 3, 5])), np.array([1, 2, 0.5, 1, 3]))
     labels, shape = np.array([1, 0, 0]), FactorizationMachine.untrained(3, 2, 0.3)
@@ -59,4 +74,4 @@ def test_held_out_documents_are_classified_well(spark, large_sample_folder):
     labels = queries.read_table(spark, large_sample_folder, "labels")
     held_out = queries.toxicity_scores(spark, large_sample_folder).where("held_out").join(labels, "doc_id")
     counts = bag(held_out.select("toxic", "predicted"))
-    assert counts[1, 1] > 0.85 * (counts[1, 1] + counts[1, 0]) and counts[0, 1] < 0.005 * counts[0, 0]
+    assert counts[1, 1] > 0.9 * (counts[1, 1] + counts[1, 0]) and counts[0, 1] < 0.005 * counts[0, 0]
