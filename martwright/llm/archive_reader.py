@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.llm import shared_files, warc_records, zip_directory
+from martwright.llm import http_bodies, shared_files, warc_records, zip_directory
+from martwright.llm.steps import use_small_batches
 from martwright.llm.zip_directory import Member
 from martwright.operators.skew import skew_join
 from martwright.session import shuffle_partitions
@@ -33,7 +34,8 @@ _BATCH_ROWS = 4096
 _PLACES = "path string, member string, url string, offset long, length long, error string"
 _RECORDS = (
     "path string, member string, offset long, record_type string, record_id string, url string, refers_to string, "
-    "headers map<string, string>, http_status int, payload binary, payload_digest string, error string"
+    "headers map<string, string>, http_status int, content_type string, content_encoding string, payload binary, "
+    "payload_digest string, error string"
 )
 _DAMAGE = (ValueError, KeyError, struct.error, zlib.error)
 
@@ -46,9 +48,9 @@ def list_packages(spark: SparkSession, pattern: str) -> DataFrame:
 def locate_records(packages: DataFrame) -> DataFrame:
     """Per record in the files named by `path`: its `member`, `url`, and `offset` and `length` in the package.
 
-    An archive that no index covers is scanned for its records, whose `url` is then null. Damage gives one row with
-    an `error` for the package or archive, and the job goes on; a file that cannot be opened fails it. Null and
-    repeated paths are passed over.
+    An archive that no sound index covers is scanned for its records, whose `url` is then null. Damage gives one row
+    with an `error` for the package, index or archive, and the job goes on; a file that cannot be opened fails it.
+    Null and repeated paths are passed over.
     """
     row_type = _row_type(_PLACES)
 
@@ -88,17 +90,38 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def html_pages(records: DataFrame) -> DataFrame:
+    """The `record_id`, `url` and `html` of each HTML response with status 200, unpacked and decoded as it declares.
+
+    A body that cannot be unpacked gives a null `html`. Repeated records each get a row, and revisits get none.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(payloads: pa.Array, types: pa.Array, encodings: pa.Array) -> pa.Array:
+        bodies = zip(payloads.to_pylist(), types.to_pylist(), encodings.to_pylist())
+        return pa.array([http_bodies.page_text(*body) for body in bodies], pa.string())
+
+    use_small_batches(records.sparkSession)
+    is_html = F.col("content_type").rlike(r"(?i)^(text/html|application/xhtml\+xml)")
+    pages = records.where((F.col("record_type") == "response") & (F.col("http_status") == 200) & is_html)
+    return pages.select("record_id", "url", decoded("payload", "content_type", "content_encoding").alias("html"))
+
+
 def _row_type(schema: str) -> pa.DataType:
     return pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
 
 def _places(path: str) -> Iterator[dict]:
     with shared_files.open_for_ranges(path) as file:
-        try:
-            for row in _package_places(file):
-                yield {"path": path, **row}
-        except _DAMAGE as error:
-            yield {"path": path, "error": repr(error)}
+        for row in _until_damage(_package_places(file), None):
+            yield {"path": path, **row}
+
+
+def _until_damage(places: Iterator[dict], member: str | None) -> Iterator[dict]:
+    try:
+        yield from places
+    except _DAMAGE as error:
+        yield {"member": member, "error": repr(error)}
 
 
 def _package_places(file: pa.NativeFile) -> Iterator[dict]:
@@ -106,20 +129,28 @@ def _package_places(file: pa.NativeFile) -> Iterator[dict]:
     archives = [member for member in members if member.name.endswith((".warc", ".warc.gz"))]
     by_name = {name: member for member in archives for name in (posixpath.basename(member.name), member.name)}
     indexed = set()
+
+    def indexed_places(index: Member) -> Iterator[dict]:
+        """The index is read through once before any entry is used, so it counts in whole or not at all."""
+        indexed.update({by_name[entry.filename] for entry in _entries(file, index)})
+        for entry in _entries(file, index):
+            if (archive := by_name[entry.filename]).method == zip_directory.STORED:
+                yield {"url": entry.url, **_place(archive, entry.offset, entry.length)}
+
     for index in (member for member in members if member.name.endswith((".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz"))):
-        chunks = zip_directory.content(file, index)
-        if index.name.endswith(".gz"):
-            chunks = (piece for piece, _ in warc_records.inflated(chunks))
-        for entry in warc_records.index_entries(chunks):
-            archive = by_name[entry["filename"]]
-            if archive.method == zip_directory.STORED:
-                indexed.add(archive)
-                yield {"url": entry.get("url"), **_place(archive, int(entry["offset"]), int(entry["length"]))}
+        yield from _until_damage(indexed_places(index), index.name)
     for archive in archives:
         if archive.method != zip_directory.STORED:
             yield {"member": archive.name, "error": "An archive must be stored as it is to be read in parts."}
         elif archive not in indexed:
-            yield from _scanned_places(file, archive)
+            yield from _until_damage(_scanned_places(file, archive), archive.name)
+
+
+def _entries(file: pa.NativeFile, index: Member) -> Iterator[warc_records.IndexEntry]:
+    chunks = zip_directory.content(file, index)
+    if index.name.endswith(".gz"):
+        chunks = (piece for piece, _ in warc_records.inflated(chunks))
+    return warc_records.index_entries(chunks)
 
 
 def _scanned_places(file: pa.NativeFile, archive: Member) -> Iterator[dict]:
@@ -158,7 +189,7 @@ def _fetch(places: pa.RecordBatch) -> Iterator[list[dict]]:
 
 def _described(data: bytes) -> dict:
     try:
-        headers, http_status, payload = warc_records.read_record(data)
+        headers, http_status, http_headers, payload = warc_records.read_record(data)
     except _DAMAGE as error:
         return {"error": repr(error)}
     return {
@@ -168,6 +199,8 @@ def _described(data: bytes) -> dict:
         "refers_to": headers.get("warc-refers-to"),
         "headers": headers,
         "http_status": http_status,
+        "content_type": http_headers.get("content-type"),
+        "content_encoding": http_headers.get("content-encoding"),
         "payload": payload,
         "payload_digest": warc_records.digest(payload),
     }

@@ -1,4 +1,4 @@
-"""Single WARC records (ISO 28500), plain or as gzip members, and the CDXJ index lines that point to them."""
+"""Single WARC records (ISO 28500), plain or as gzip members, and the CDX or CDXJ index lines that point to them."""
 
 import base64
 import hashlib
@@ -6,6 +6,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -16,16 +17,26 @@ _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)[^\r\n]*\r\n")
 _URL_PARTS = re.compile(r"(?:[a-z][\w+.-]*://)?(?:www\.)?([^/?#]*)([^#]*)")
+# The letters by which the first line of a CDX index names the fields that locate a record.
+_CDX_LETTERS = {"a": "url", "g": "filename", "V": "offset", "S": "length"}
 
 
 class Record(NamedTuple):
-    """`headers` has lower-cased names. `payload` is the body of an HTTP message, and otherwise the whole block."""
+    """Headers have lower-cased names. `payload` is the body of an HTTP message, and otherwise the whole block."""
 
     headers: dict[str, str]
     http_status: int | None
+    http_headers: dict[str, str]
     payload: bytes
 
 
+class IndexEntry(NamedTuple):
+    url: str | None
+    filename: str
+    offset: int
+    length: int
+
+
 def digest(payload: bytes) -> str:
     """SHA-1 in base 32, as payload digests are written."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -50,10 +61,12 @@ def read_record(data: bytes) -> Record:
         raise ValueError("The record is shorter than its Content-Length.")
     block = rest[:size]
     if not headers.get("content-type", "").startswith("application/http") or not (end := _HTTP_HEAD_END.search(block)):
-        return Record(headers, None, block)
+        return Record(headers, None, {}, block)
     status, body = re.match(rb"HTTP/\S+ (\d{3})", block), block[end.end() :]
-    is_chunked = "chunked" in _fields(block[: end.start()]).get("transfer-encoding", "").lower()
-    return Record(headers, int(status[1]) if status else None, _joined_chunks(body) if is_chunked else body)
+    http_headers = _fields(block[: end.start()])
+    if "chunked" in http_headers.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    return Record(headers, int(status[1]) if status else None, http_headers, body)
 
 
 def index_line(url: str, timestamp: str, fields: Mapping[str, str | int]) -> str:
@@ -62,13 +75,14 @@ def index_line(url: str, timestamp: str, fields: Mapping[str, str | int]) -> str
     return f"{','.join(reversed(host.split('.')))}){rest or '/'} {timestamp} {json.dumps({'url': url, **fields})}\n"
 
 
-def index_entries(chunks: Iterable[bytes]) -> Iterator[dict]:
-    """The JSON part of each line of a CDXJ index."""
-    rest = b""
-    for chunk in chunks:
-        *lines, rest = (rest + chunk).split(b"\n")
-        yield from _entries(lines)
-    yield from _entries([rest])
+def index_entries(chunks: Iterable[bytes]) -> Iterator[IndexEntry]:
+    """The entries of a CDXJ index, or of a CDX index with its legend. Raises ValueError if one locates no record."""
+    legend = None
+    for line in _lines(chunks):
+        if line.startswith("CDX "):
+            legend = [_CDX_LETTERS.get(letter) for letter in line.split()[1:]]
+        elif line and not line.startswith("!"):
+            yield _entry(dict(zip(legend, line.split(" "), strict=True)) if legend else _json_part(line))
 
 
 def inflated(chunks: Iterable[bytes]) -> Iterator[tuple[bytes, int | None]]:
@@ -95,8 +109,23 @@ def plain_record_ends(chunks: Iterable[bytes]) -> Iterator[int]:
             yield start
 
 
-def _entries(lines: list[bytes]) -> Iterator[dict]:
-    return (json.loads(line.split(b" ", 2)[-1]) for line in lines if line.strip() and not line.startswith(b"!"))
+def _lines(chunks: Iterable[bytes]) -> Iterator[str]:
+    rest = b""
+    for chunk in chain(chunks, [b"\n"]):
+        *lines, rest = (rest + chunk).split(b"\n")
+        yield from (line.strip().decode(errors="replace") for line in lines)
+
+
+def _json_part(line: str) -> object:
+    return json.loads(line.split(" ", 2)[-1])
+
+
+def _entry(fields: object) -> IndexEntry:
+    match fields:
+        case {"filename": str(filename), "offset": int() | str() as offset, "length": int() | str() as length}:
+            url = fields.get("url")
+            return IndexEntry(url if isinstance(url, str) else None, filename, int(offset), int(length))
+    raise ValueError("An index line lacks its record's file, offset or length.")
 
 
 def _record_headers(head: bytes) -> tuple[dict[str, str], int]:

@@ -18,7 +18,7 @@ CAPTURED_AT = datetime(2025, 5, 1, tzinfo=UTC)
 
 
 def record(number, http_head="", body=None):
-    block = f"HTTP/1.1 200 OK\r\n{http_head}\r\n{body or f'body {number}'}".encode()
+    block = f"HTTP/1.1 200 OK\r\n{http_head}\r\n".encode() + (body or f"body {number}".encode())
     head = f"WARC/1.0\r\nWARC-Type: response\r\nwarc-target-uri:\r\n http://a.example/{number}\r\n"
     head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
@@ -68,7 +68,7 @@ def test_packages_are_valid_zip_files_and_one_url_can_be_looked_up(spark, tmp_pa
 def test_foreign_packages_with_and_without_indexes(spark, tmp_path, monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
-    chunked = record(11, "Transfer-Encoding: chunked\r\n", "3\r\nbod\r\n4;x\r\ny 11\r\n0\r\n\r\n")
+    chunked = record(11, "Transfer-Encoding: chunked\r\n", b"3\r\nbod\r\n4;x\r\ny 11\r\n0\r\n\r\n")
     plain = [*map(record, range(11)), chunked]
     packed = list(map(gzip.compress, plain))
     with zipfile.ZipFile(tmp_path / "a.wacz", "w") as package:
@@ -104,3 +104,37 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     (tmp_path / "cut.wacz").write_bytes((tmp_path / "a.wacz").read_bytes()[:-5])
     records = read_all(spark, tmp_path).select("url", F.isnull("error"))
     assert bag(records) == bag([("http://a.example/0", True), ("http://a.example/2", True), *[(None, False)] * 4])
+
+
+def test_a_cdx_index_is_read_by_its_legend(spark, tmp_path):
+    first, second = record(0), record(1)
+    lines = [" CDX N g a S V", f"k a.warc u0 {len(first)} 0", f"k a.warc u1 {len(second)} {len(first)}"]
+    with zipfile.ZipFile(tmp_path / "a.wacz", "w") as package:
+        package.writestr("a.warc", first + second)
+        package.writestr("index.cdx", "\r\n".join(lines))
+    place = archive_reader.locate_records(archive_reader.list_packages(spark, str(tmp_path))).where("url = 'u1'")
+    assert [row.payload for row in archive_reader.read_records(place).collect()] == [b"body 1"]
+
+
+def test_a_damaged_index_or_archive_costs_no_other_record(spark, tmp_path):
+    plain = list(map(record, range(3)))
+    no_offset = json.dumps({"filename": "a.warc", "offset": None, "length": 1})
+    faults = [b"k 2025 {", b"k 2025 7", f"k 2025 {no_offset}".encode(), index_of("absent.warc", plain)]
+    for number, fault in enumerate(faults):
+        with zipfile.ZipFile(tmp_path / f"{number}.wacz", "w") as package:
+            package.writestr("broken.warc.gz", b"no gzip member")
+            package.writestr("a.warc", b"".join(plain))
+            package.writestr("index.cdxj", index_of("a.warc", plain[:2]) + b"\n" + fault)
+    errors = [("broken.warc.gz", None, False), ("index.cdxj", None, False)]
+    each = [*errors, *(("a.warc", f"http://a.example/{n}", True) for n in range(3))]
+    assert bag(read_all(spark, tmp_path).select("member", "url", F.isnull("error"))) == bag(each * len(faults))
+
+
+def test_only_html_responses_become_pages(spark, tmp_path):
+    packed_html = "Content-Type: TEXT/html; charset=latin1\r\nContent-Encoding: gzip\r\n"
+    records = [record(0, packed_html, gzip.compress(b"<p>Caf\xe9")), record(1, packed_html, b"not packed")]
+    with zipfile.ZipFile(tmp_path / "a.wacz", "w") as package:
+        package.writestr("a.warc", b"".join([*records, record(2, "Content-Type: image/png\r\n"), record(3)]))
+    pages = archive_reader.html_pages(read_all(spark, tmp_path)).select("url", "html")
+    assert bag(pages) == bag([("http://a.example/0", "<p>Caf\xe9"), ("http://a.example/1", None)])
+    assert pages.dropna().count() == 1
