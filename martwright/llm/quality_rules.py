@@ -46,15 +46,15 @@ SIGNALS = (
 )
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Per row: `doc_id`, `lang`, `source`, the counts that the signals are made of, and `base_failed`.
+def measure(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Per row: its `key`, `lang`, `source`, the counts that the signals are made of, and `base_failed`.
 
     `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words in five-word
     windows that occur more than once. A null text counts as empty, so all of its counts are zero and it fails.
     """
     text = F.coalesce("text", F.lit(""))
     parts = docs.select(
-        "doc_id",
+        key,
         "lang",
         "source",
         F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
@@ -71,7 +71,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.col("n_capitals"),
     }
-    measured = parts.select("doc_id", "lang", "source", *[n.cast("long").alias(name) for name, n in counts.items()])
+    measured = parts.select(key, "lang", "source", *[n.cast("long").alias(name) for name, n in counts.items()])
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
@@ -130,6 +130,20 @@ def verdicts(docs: DataFrame, reach: float = 3.0, prior_docs: int = 50) -> DataF
     return apply_limits(measures, materialize(limits(materialize(sketch(measures)), reach, prior_docs)))
 
 
+def drop_outliers(docs: DataFrame, group_limits: DataFrame | None = None) -> DataFrame:
+    """The rows of `docs` that `verdicts` would keep, with all their columns, repeated ones and those without an id too.
+
+    The limits are those of `docs` itself unless others are given, such as those of all batches so far. Texts are
+    measured where they lie, and are shuffled only if the limits are too many to broadcast.
+    """
+    if group_limits is None:
+        group_limits = limits(materialize(sketch(materialize(measure(docs)))))
+    rows = docs.select(F.struct("*").alias("row"), "lang", "source", "text")
+    judged = apply_limits(measure(rows, "row"), materialize(group_limits))
+    # A filter would be pushed below the measures, and split the text anew for each count that it names.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
+
+
 def _quartiles(sketches: DataFrame, *keys: str) -> DataFrame:
     ranks = F.array(F.lit(0.25), F.lit(0.75))
     merged = [

@@ -52,3 +52,20 @@ def test_sketches_of_batches_merge_into_the_limits_of_the_whole(spark):
     whole = quality_rules.limits(quality_rules.sketch(measures))
     assert bag(quality_rules.limits(batches[0].union(batches[1]))) == bag(whole)
     assert not any(node in plan_of(whole) for node in ("Python", "Pandas", "Arrow"))
+
+
+def test_outliers_are_dropped_and_the_rest_keep_their_columns_without_a_shuffle(spark):
+    usual = [(n % 90 or None, prose(n, 40), "en", None) for n in [*range(100), 5]]
+    failing = [(1, prose(1, 40).replace(" ", "& "), "en", None), (2, None, None, None), (None, "", "en", "a")]
+    docs = frame(spark, SCHEMA, usual + failing).withColumns({name: F.lit(7) for name in ("row", "kept", "a.b")})
+    kept = quality_rules.drop_outliers(docs)
+    assert kept.dtypes == docs.dtypes and "Exchange hashpartitioning" not in plan_of(kept)
+    assert bag(kept) == bag((*row, 7, 7, 7) for row in usual)
+    assert quality_rules.drop_outliers(docs.limit(0)).collect() == []
+
+
+def test_a_new_batch_is_held_to_the_limits_of_earlier_ones(spark, nothing_is_small):
+    earlier = quality_rules.measure(table(spark, [(prose(n, 40), "en", "news") for n in range(100)]))
+    batch = table(spark, [(prose(1, 40).replace(" ", "& "), "en", source) for source in ("news", "unseen")])
+    kept = quality_rules.drop_outliers(batch, quality_rules.limits(quality_rules.sketch(earlier)))
+    assert [row.source for row in kept.collect()] == ["unseen"]
