@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,8 +122,7 @@ class Unique(Check):
         self.column = ", ".join(key)
 
     def violations(self, df: DataFrame) -> DataFrame:
-        counts = df.dropna(subset=self.key).groupBy(*self.key).agg(F.count("*").alias("row_count"))
-        return counts.where(F.col("row_count") > 1)
+        return _key_counts(df, self.key).where(F.col("row_count") > 1)
 
     def mark(self, df: DataFrame, marker: str) -> DataFrame:
         repeated = measured(self.violations(df).select(*self.key, F.lit(True).alias(marker)))
@@ -150,9 +149,15 @@ class Exists(Check):
         return skew_join(df, missing, [self.column]).select(*df.columns, marker)
 
     def _missing_keys(self, df: DataFrame) -> DataFrame:
-        """The values without a parent, with their rows as `failures`. Only keys are shuffled, not whole rows."""
-        used = df.dropna(subset=[self.column]).groupBy(self.column).agg(F.count("*").alias("failures"))
-        return used.join(self.parent.select(F.col(self.parent_column).alias(self.column)), self.column, "anti")
+        """The values without a parent, with their rows as `failures`. Only distinct keys are shuffled."""
+        used = _key_counts(df, [self.column]).withColumnRenamed("row_count", "failures")
+        # Using the parent's counts keeps their shuffle equal to that of its `Unique` test, so a report runs it once.
+        known = _key_counts(self.parent, [self.parent_column]).where(F.col("row_count") > 0)
+        return used.join(known.select(F.col(self.parent_column).alias(self.column)), self.column, "anti")
+
+
+def _key_counts(df: DataFrame, key: list[str]) -> DataFrame:
+    return df.where(reduce(and_, map(F.isnotnull, key))).groupBy(*key).agg(F.count("*").alias("row_count"))
 
 
 Suite = Mapping[str, tuple[DataFrame, Sequence[Check]]]

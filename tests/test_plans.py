@@ -2,7 +2,7 @@
 
 import pytest
 
-from martwright.operators import skew
+from martwright.operators import checks, skew
 from martwright.plans.activity import queries as activity
 from martwright.plans.company import queries as company
 from martwright.plans.finance import queries as finance
@@ -11,7 +11,8 @@ from martwright.plans.marketing import queries as marketing
 from martwright.plans.monitoring import queries as monitoring
 from martwright.plans.sales import queries as sales
 from martwright.plans.shop import queries as shop
-from tests.support import bag, plan_of
+from martwright.sources.raw import FolderSource
+from tests.support import bag, plan_of, setting
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -71,3 +72,12 @@ def test_history_and_its_transitions_share_one_shuffle_by_customer(spark, sample
 def test_customer_totals_are_joined_where_they_were_aggregated(spark, sample_folder):
     plan = plan_of(company.customer_overview(spark, sample_folder))
     assert plan.count("Exchange hashpartitioning(customer_id") == 5 and "Broadcast" not in plan
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_parent_key_is_shuffled_once_for_its_own_test_and_its_children(spark, sample_folder):
+    orders, items = map(FolderSource(spark, sample_folder).read, ["raw_shop_orders", "raw_shop_items"])
+    suite = {"orders": (orders, [checks.Unique("id")]), "items": (items, [checks.Exists("order_id", orders, "id")])}
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = plan_of(checks.report(suite))
+    assert plan.count("ReusedExchange") == 1 and plan.count("FileScan") == 2
