@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm import words
 from martwright.llm.factorization_machine import Examples, FactorizationMachine
-from martwright.llm.steps import store, store_narrow, use_small_batches
+from martwright.llm.steps import store, use_small_batches
 from martwright.llm.words import Ragged
+from martwright.session import cached
 
 MAX_EXAMPLES = 500_000
 MAX_TERMS = 4096
@@ -69,10 +70,13 @@ def train(
     terms = _telling_terms(examples, total, toxic, max_terms) if 0 < toxic < total else np.empty(0, np.int64)
     machine = FactorizationMachine.untrained(len(terms), rank, (toxic + 0.1) / (total + 1))
     if len(terms):
-        features = store_narrow(_feature_rows(examples, terms))
-        parts = features.groupBy(F.pmod(F.hash("doc_id"), F.lit(math.ceil(total / _PART_EXAMPLES))))
-        for rate in _LEARNING_RATES:
-            machine = _mixing_step(parts, machine, penalty / total, rate)
+        parts = math.ceil(total / _PART_EXAMPLES)
+        features = _feature_rows(examples, terms).withColumn("part", F.pmod(F.hash("doc_id"), F.lit(parts)))
+        with cached(features.repartition(parts, "part")) as dealt:
+            # Only a filled cache tells Spark how it is partitioned, which spares every step its own shuffle.
+            dealt.count()
+            for rate in _LEARNING_RATES:
+                machine = _mixing_step(dealt.groupBy("part"), machine, penalty / total, rate)
     return ToxicityModel(terms, machine)
 
 
