@@ -72,7 +72,7 @@ def train(
     if len(terms):
         parts = math.ceil(total / _PART_EXAMPLES)
         features = _feature_rows(examples, terms).withColumn("part", F.pmod(F.hash("doc_id"), F.lit(parts)))
-        with cached(features.repartition(parts, "part")) as dealt:
+        with cached(features.repartitionById(parts, "part")) as dealt:
             # Only a filled cache tells Spark how it is partitioned, which spares every step its own shuffle.
             dealt.count()
             for rate in _LEARNING_RATES:

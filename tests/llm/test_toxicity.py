@@ -8,7 +8,7 @@ from martwright.llm import queries, toxicity
 from martwright.llm.factorization_machine import Examples, FactorizationMachine
 from martwright.llm.words import Ragged
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -43,6 +43,25 @@ def test_unseen_forms_of_an_insult_are_told_from_words_that_begin_alike(spark):
     assert ((scores(docs, model) >= 0.5) == is_toxic)[450:].all()
 
 
+def test_each_part_is_trained_in_its_own_task_without_another_shuffle(spark, monkeypatch, nothing_is_small):
+    mixing_step, layouts = toxicity._mixing_step, []
+
+    def observed_step(parts, *settings):
+        tasks = parts.applyInArrow(lambda rows: rows.select(["part"])[:1], "part int")
+        above_cache = plan_of(tasks).partition("InMemoryRelation")[0]
+        layouts.append(("Exchange" in above_cache, bag(tasks.select("part", F.spark_partition_id()))))
+        return mixing_step(parts, *settings)
+
+    monkeypatch.setattr(toxicity, "_PART_EXAMPLES", 100)
+    monkeypatch.setattr(toxicity, "_mixing_step", observed_step)
+    # "grub" is a made-up insult.
+    is_toxic = np.arange(400) % 4 == 0
+    docs = docs_of(spark, [prose(n, 30) + " grub" * int(toxic) for n, toxic in enumerate(is_toxic)])
+    model = toxicity.train(docs, frame(spark, LABELS, enumerate(is_toxic)))
+    assert layouts == [(False, bag((part, part) for part in range(4)))] * 3
+    assert ((scores(docs, model) >= 0.5) == is_toxic).all()
+
+
 def test_texts_without_any_word_can_be_learnt_from_and_scored(spark):
     docs = docs_of(spark, [None, "", "?!"])
     model = toxicity.train(docs, frame(spark, LABELS, [(0, 0), (1, 1)]))
