@@ -8,15 +8,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.relations import union_all
-from martwright.operators.skew import skew_join
-from martwright.session import literal_array, measured
+from martwright.operators.skew import likely_matches, semi_join, skew_join
+from martwright.session import concurrently, is_small, literal_array, measured
+
+# The 64-bit words of a bitmap of repeated hashes. Only those with a bit set are broadcast.
+_REPEAT_BITMAP_WORDS = 1 << 20
 
 
 class ChecksFailed(Exception):
@@ -114,16 +117,26 @@ class AcceptedValues(Check):
 
 
 class Unique(Check):
-    """No key stands on two rows. The violations are the repeated keys with their `row_count`; nulls pass."""
+    """No key stands on two rows. The violations are the repeated keys with their `row_count`; nulls pass.
+
+    Set `long_key` for keys such as UUIDs. Their hashes are then shuffled, and only keys whose hash repeats are
+    compared in full. The result is the same, for a second scan of the key.
+    """
 
-    def __init__(self, *key: str, name: str = "unique"):
+    def __init__(self, *key: str, name: str = "unique", long_key: bool = False):
         self.key = list(key)
         self.name = name
         self.column = ", ".join(key)
+        self.long_key = long_key
 
     def violations(self, df: DataFrame) -> DataFrame:
+        if self.long_key and not is_small(df):
+            df = _likely_repeats(df, self.key)
         return _key_counts(df, self.key).where(F.col("row_count") > 1)
 
+    def failures(self, df: DataFrame) -> DataFrame:
+        return self.violations(df).select(*self.key, F.lit(1).alias("failures"))
+
     def mark(self, df: DataFrame, marker: str) -> DataFrame:
         repeated = measured(self.violations(df).select(*self.key, F.lit(True).alias(marker)))
         return skew_join(df, repeated, self.key).select(*df.columns, marker)
@@ -142,7 +155,7 @@ class Exists(Check):
         return skew_join(df, measured(self._missing_keys(df)), [self.column], "semi").select(*df.columns)
 
     def failures(self, df: DataFrame) -> DataFrame:
-        return self._missing_keys(df).select("failures")
+        return self._missing_keys(df)
 
     def mark(self, df: DataFrame, marker: str) -> DataFrame:
         missing = measured(self._missing_keys(df).select(self.column, F.lit(True).alias(marker)))
@@ -156,10 +169,39 @@ class Exists(Check):
         return used.join(known.select(F.col(self.parent_column).alias(self.column)), self.column, "anti")
 
 
+@dataclass(frozen=True)
+class _FaultyKeys(Check):
+    """A key test that has been run on a table. `found` holds the keys at fault, each with its `failures`."""
+
+    found: DataFrame
+    name: str
+    column: str
+
+    @property
+    def keys(self) -> DataFrame:
+        return self.found.drop("failures")
+
+    def violations(self, df: DataFrame) -> DataFrame:
+        return self.keys
+
+    def failures(self, df: DataFrame) -> DataFrame:
+        return self.found
+
+    def mark(self, df: DataFrame, marker: str) -> DataFrame:
+        return skew_join(df, self.keys.withColumn(marker, F.lit(True)), self.keys.columns).select(*df.columns, marker)
+
+
 def _key_counts(df: DataFrame, key: list[str]) -> DataFrame:
     return df.where(reduce(and_, map(F.isnotnull, key))).groupBy(*key).agg(F.count("*").alias("row_count"))
 
 
+def _likely_repeats(df: DataFrame, key: list[str]) -> DataFrame:
+    """The key of every row that shares it with another, and of few other rows."""
+    hashed = df.select(*key, F.xxhash64(*key).alias("_hash"))
+    repeated = _key_counts(hashed, ["_hash"]).where(F.col("row_count") > 1).select("_hash")
+    return likely_matches(hashed, repeated, _REPEAT_BITMAP_WORDS)
+
+
 Suite = Mapping[str, tuple[DataFrame, Sequence[Check]]]
 """Tables and their checks, by model name."""
 
@@ -224,6 +266,31 @@ def sharing_repeated_keys(df: DataFrame, checks: Sequence[Check]) -> Iterator[No
             keys.unpersist()
 
 
+def settle(df: DataFrame, checks: Sequence[Check]) -> list[Check]:
+    """The same checks for `df` alone, with the key tests run once for a `report` and for `bad_rows`."""
+
+    def settled(check: Check) -> Check:
+        if not isinstance(check, Unique | Exists):
+            return check
+        return _FaultyKeys(measured(check.failures(df)), check.name, check.column)
+
+    return concurrently(df.sparkSession, [partial(settled, check) for check in checks])
+
+
+def bad_rows(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The rows that fail any check, each once. After `settle`, the sound rows are not shuffled to find them."""
+    faulty = [check.keys for check in checks if isinstance(check, _FaultyKeys)]
+    others = [check for check in checks if not isinstance(check, _FaultyKeys)]
+    rest, bad = quarantine(df, others) if others else (df, df.limit(0))
+    found = [bad]
+    for position, keys in enumerate(faulty):
+        rows = semi_join(rest, keys)
+        for earlier in faulty[:position]:
+            rows = skew_join(rows, earlier, earlier.columns, "anti")
+        found.append(rows)
+    return union_all(rows.select(*df.columns) for rows in found)
+
+
 def flag(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """`df` with `is_sound`, and with the labels of the checks that a row fails as `failed_tests`."""
     marked, failures = df, []

@@ -29,20 +29,24 @@ class ColumnVerdict(NamedTuple):
 class PrimaryKey(checks.Unique):
     """Uniqueness as a constraint: every row that shares its key counts as a failure."""
 
-    def __init__(self, *key: str):
-        super().__init__(*key, name="primary_key")
+    def __init__(self, *key: str, long_key: bool = False):
+        super().__init__(*key, name="primary_key", long_key=long_key)
 
     def failures(self, df: DataFrame) -> DataFrame:
-        return self.violations(df).select(F.col("row_count").alias("failures"))
+        return self.violations(df).select(*self.key, F.col("row_count").alias("failures"))
 
 
 @dataclass(frozen=True)
 class Contract:
-    """Lower-case column names with their SQL types, and a primary key. Only `nullable` columns may hold nulls."""
+    """Lower-case column names with their SQL types, and a primary key. Only `nullable` columns may hold nulls.
+
+    `long_key` only chooses how the key is tested; see `checks.Unique`.
+    """
 
     columns: Mapping[str, str]
     primary_key: Sequence[str]
     nullable: Sequence[str] = ()
+    long_key: bool = False
 
     def revised(self, drop: Sequence[str] = (), add: Mapping[str, str] | None = None) -> Self:
         """The contract of another version of the same table."""
@@ -72,7 +76,7 @@ class Contract:
     def constraints(self) -> list[checks.Check]:
         """What the rows must satisfy, since Parquet itself enforces nothing."""
         required = [checks.NotNull(name) for name in self.columns if name not in self.nullable]
-        return [*required, PrimaryKey(*self.primary_key)]
+        return [*required, PrimaryKey(*self.primary_key, long_key=self.long_key)]
 
 
 def publish(warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, Contract]]) -> None:

@@ -1,6 +1,7 @@
 """Strict publishing: a mart becomes visible only if it and everything that it needs is free of bad rows."""
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators import checks
 from martwright.session import concurrently, literal_rows
-from martwright.sources.warehouse import Draft, Warehouse
+from martwright.sources import files
+from martwright.sources.warehouse import Draft, Table, Warehouse
 
 PUBLISHED, FAILED, HELD = "published", "failed", "held"
 
@@ -25,6 +27,40 @@ class Candidate:
     needs: Sequence[str] = ()
 
 
+class DraftRecord:
+    """A build's table of test `results`, which also notes the unpartitioned drafts that were tested.
+
+    A retry of the same run finds them there, as long as its `inputs` consist of the same files. A warehouse never
+    changes a file, and neither may a source during a run. Without a `run_id`, nothing is found again.
+    """
+
+    def __init__(self, results: Table, run_id: str | None, inputs: Iterable[DataFrame]):
+        self._results, self._origin = results, None
+        if run_id:
+            paths = sorted(path for rows in inputs for path in rows.inputFiles())
+            self._origin = hashlib.sha256("\n".join([run_id, *paths]).encode()).hexdigest()
+
+    def store(self, report: DataFrame, drafts: Mapping[str, Draft]) -> None:
+        """Replace the results with the `report` on these drafts."""
+        written = self._results.draft(report)
+        places = {name: [draft.table.name, *draft.folders] for name, draft in drafts.items()}
+        written.publish(origin=[self._origin, *written.folders], tested=places)
+
+    def drafts(self) -> dict[str, Draft]:
+        """The drafts that this run has tested, or none if their inputs, their results or their folders are gone."""
+        notes, spark = self._results.notes(), self._results.spark
+        if not (self._origin and notes) or notes.get("origin") != [self._origin, *self._results.folders()]:
+            return {}
+        drafts = {}
+        for name, (table_name, folder) in notes["tested"].items():
+            table = self._results.warehouse.table(table_name)
+            if not files.list_below(spark, table.path, f"{folder}/_SUCCESS"):
+                return {}
+            schema = spark.read.parquet(f"{table.path}/{folder}").schema
+            drafts[name] = Draft(table, schema, [folder], None, table.notes().get("write_id"))
+        return drafts
+
+
 def publish_passing(candidates: Mapping[str, Candidate], warehouse: Warehouse, audit: str) -> DataFrame:
     """Publish the candidates that pass, and store and return each one's `draft_rows`, `bad_rows` and `status`.
 
@@ -32,9 +68,9 @@ def publish_passing(candidates: Mapping[str, Candidate], warehouse: Warehouse, a
     """
 
     def count(name: str) -> dict:
-        flagged = checks.flag(candidates[name].draft.read(), candidates[name].tests)
-        draft_rows, bad_rows = flagged.agg(F.count("*"), F.count_if(~F.col("is_sound"))).head()
-        return {"model_name": name, "draft_rows": draft_rows, "bad_rows": bad_rows}
+        rows = candidates[name].draft.read()
+        bad = checks.bad_rows(rows, candidates[name].tests)
+        return {"model_name": name, "draft_rows": rows.count(), "bad_rows": bad.count()}
 
     verdicts = concurrently(warehouse.spark, [partial(count, name) for name in candidates])
     failed = {verdict["model_name"] for verdict in verdicts if verdict["bad_rows"]}

@@ -75,10 +75,13 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys, keys.columns, "semi").select(*rows.columns)
 
 
-def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All `rows` that match the stored `keys`, and few others: those that pass a bitmap of bounded size."""
+def likely_matches(rows: DataFrame, keys: DataFrame, words: int | None = None) -> DataFrame:
+    """All `rows` that match the `keys`, and few others: those that pass a bitmap of bounded size.
+
+    Unless the bitmap's `words` are given, the keys are counted first, and so should be stored.
+    """
     hashed = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(min(keys.count() + 1, MAX_BITMAP_WORDS))).alias("_word")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(min(words or keys.count() + 1, MAX_BITMAP_WORDS))).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = F.broadcast(keys.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
     return rows.select("*", word).join(bitmap, "_word").where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)

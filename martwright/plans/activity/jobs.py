@@ -28,7 +28,7 @@ SOURCE_TEST_RESULTS = "activity.source_test_results"
 
 _PLACED_TESTS = [NotNull(name) for name in CUSTOMER_DAY]
 _ORDER_TESTS = [NotNull("order_id"), Unique("order_id"), *_PLACED_TESTS]
-_FACT_TESTS = [NotNull(FACT_KEY), Unique(FACT_KEY), *_PLACED_TESTS]
+_FACT_TESTS = [NotNull(FACT_KEY), Unique(FACT_KEY, long_key=True), *_PLACED_TESTS]
 
 
 def fact_table(warehouse: Warehouse) -> Table:

@@ -98,7 +98,7 @@ class DailyRun:
         return Outcome(detail=feeds.require_fresh(self._raw, feed, self.as_of, thresholds))
 
     def _shop(self, strict: bool) -> Outcome:
-        shop.build(self._raw, self.warehouse, strict)
+        shop.build(self._raw, self.warehouse, strict, self._run_id)
         if strict:
             require_published(self.warehouse.read(shop.PUBLISH_AUDIT))
         return Outcome(BUILT, self._rows("shop.orders"), detail=self._failed_tests(shop.TEST_RESULTS))
@@ -135,7 +135,7 @@ class DailyRun:
         return Outcome(BUILT, counts["in_both"] - counts["value_discrepancies"], disagreeing)
 
     def _marketing(self, strict: bool) -> Outcome:
-        rows = marketing.build(self._raw, self.warehouse, strict=strict).count()
+        rows = marketing.build(self._raw, self.warehouse, strict=strict, run_id=self._run_id).count()
         if strict:
             require_published(self.warehouse.read(marketing.PUBLISH_AUDIT))
         return Outcome(BUILT, rows, detail=self._failed_tests(marketing.TEST_RESULTS))

@@ -20,7 +20,7 @@ NEGATIVE_WITHOUT_REFUND = Holds(
     "net_revenue_usd >= 0 OR refund_count > 0", "negative_without_refund", "net_revenue_usd"
 )
 DAILY_VALUES = [NotNull(name) for name in (*models.CUSTOMER_DAY, "net_revenue_usd")]
-_KEY_TESTS = [NotNull("revenue_key"), Unique("revenue_key")]
+_KEY_TESTS = [NotNull("revenue_key"), Unique("revenue_key", long_key=True)]
 
 
 def payment_tests(amount_column: str) -> list[checks.Check]:

@@ -30,6 +30,7 @@ REVENUE_CONTRACT = Contract(
         "last_updated_at": "timestamp_ntz",
     },
     primary_key=["revenue_key"],
+    long_key=True,
 )
 REVENUE_V1_CONTRACT = REVENUE_CONTRACT.revised(drop=["refund_count"])
 REVENUE_V2_CONTRACT = REVENUE_CONTRACT.revised(

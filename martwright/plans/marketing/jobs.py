@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from martwright.operators import checks, contracts
 from martwright.operators.checks import AcceptedValues, NotNull, Unique
-from martwright.operators.publishing import Candidate, publish_passing
+from martwright.operators.publishing import Candidate, DraftRecord, publish_passing
 from martwright.plans.finance import jobs as finance
 from martwright.plans.finance.models import REVENUE_CONTRACT
 from martwright.plans.marketing import models
@@ -18,17 +18,26 @@ PUBLISH_AUDIT = "marketing.publish_audit"
 
 
 def build(
-    source: Source, warehouse: Warehouse, revenue_table: str = finance.REVENUE, strict: bool = False
+    source: Source,
+    warehouse: Warehouse,
+    revenue_table: str = finance.REVENUE,
+    strict: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Draft the mart of revenue by segment, store the results of its 10 tests, publish, and return the draft's rows.
 
     Revenue comes only from the published `revenue_table`; nothing is written if that breaks its contract. If
     `strict`, the staged segments are published too, both only without bad rows, and `PUBLISH_AUDIT` tells which.
+
+    A retry with the same `run_id` that is not `strict` publishes the draft that the run has already tested, unless
+    revenue or segments were written again since.
     """
     revenue = contracts.read_published(warehouse, revenue_table, REVENUE_CONTRACT)
     raw = land(source, warehouse, ["raw_segments"]).read("raw_segments")
     staged = expose(models.stg_segments(raw), "marketing_stg_segments")
-    draft = warehouse.table(MART).draft(models.revenue_by_segment(revenue, staged))
+    record = DraftRecord(warehouse.table(TEST_RESULTS), run_id, [revenue, raw])
+    tested = None if strict else record.drafts().get(MART)
+    draft = tested or warehouse.table(MART).draft(models.revenue_by_segment(revenue, staged))
     mart, is_listed = draft.read(), AcceptedValues("segment", models.SEGMENTS)
     key_tests = [NotNull("customer_id"), Unique("customer_id")]
     suite = {
@@ -36,7 +45,8 @@ def build(
         "stg_segments": (staged, [*key_tests, NotNull("segment"), NotNull("acquisition_channel")]),
         "revenue_by_segment": (mart, [*map(NotNull, ["customer_id", "transaction_date", "net_revenue_usd"])]),
     }
-    warehouse.store(TEST_RESULTS, checks.report(suite))
+    if not tested:
+        record.store(checks.report(suite), {MART: draft})
     if strict:
         candidates = {
             "stg_segments": Candidate(warehouse.table(SEGMENTS).draft(staged), [*suite["stg_segments"][1], is_listed]),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import TOTAL, register_sql_functions, total
 from martwright.operators import checks
 from martwright.operators.checks import AcceptedValues, Equals, Exists, NotNull, Unique
-from martwright.operators.publishing import Candidate, publish_passing
+from martwright.operators.publishing import Candidate, DraftRecord, publish_passing
 from martwright.operators.relations import stack
 from martwright.plans.shop import models
 from martwright.session import concurrently
@@ -80,10 +80,12 @@ class Staging:
 
 
 def declared_tests(staged: Staging, marts: Mapping[str, DataFrame]) -> checks.Suite:
-    """The shop's 27 tests."""
+    """The shop's 27 tests. Order ids are tested whole, in the shuffle that the test of their items needs anyway."""
 
-    def keyed(model: DataFrame, key: str, *others: checks.Check) -> tuple[DataFrame, list[checks.Check]]:
-        return model, [NotNull(key, "key_not_null"), Unique(key, name="key_unique"), *others]
+    def keyed(
+        model: DataFrame, key: str, *others: checks.Check, long_key: bool = False
+    ) -> tuple[DataFrame, list[checks.Check]]:
+        return model, [NotNull(key, "key_not_null"), Unique(key, name="key_unique", long_key=long_key), *others]
 
     return {
         "stg_customers": keyed(staged.customers, "customer_id"),
@@ -96,9 +98,13 @@ def declared_tests(staged: Staging, marts: Mapping[str, DataFrame]) -> checks.Su
             "order_item_id",
             NotNull("order_id", "order_id_not_null"),
             Exists("order_id", staged.orders, "order_id", "order_exists"),
+            long_key=True,
         ),
         "order_items": keyed(
-            marts["order_items"], "order_item_id", Exists("order_id", marts["orders"], "order_id", "order_exists")
+            marts["order_items"],
+            "order_item_id",
+            Exists("order_id", marts["orders"], "order_id", "order_exists"),
+            long_key=True,
         ),
         "orders": keyed(
             marts["orders"],
@@ -116,11 +122,14 @@ def declared_tests(staged: Staging, marts: Mapping[str, DataFrame]) -> checks.Su
     }
 
 
-def build(source: Source, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def build(source: Source, warehouse: Warehouse, strict: bool = False, run_id: str | None = None) -> DataFrame:
     """Draft the six `shop` marts, store the results of all tests, publish, and return each draft's rows and total.
 
     Failed tests are recorded and drop no rows. If `strict`, a mart with bad rows is not published, nor are those that
     need it, and `PUBLISH_AUDIT` tells which. The build can be run again at any time, also after a stop.
+
+    A retry with the same `run_id` that is not `strict` publishes the drafts that the run has already tested, unless
+    their sources were loaded again since. A strict one starts afresh, since the same drafts would only fail again.
     """
     register_sql_functions(warehouse.spark)
     staged = Staging(source, warehouse)
@@ -136,10 +145,16 @@ def build(source: Source, warehouse: Warehouse, strict: bool = False) -> DataFra
     def draft(name: str) -> tuple[str, Draft]:
         return name, warehouse.table(f"shop.{name}").draft(plans[name]())
 
-    drafts = dict(concurrently(warehouse.spark, [partial(draft, name) for name in plans]))
+    record = DraftRecord(warehouse.table(TEST_RESULTS), run_id, map(source.read, SOURCES))
+    tested = {} if strict else record.drafts()
+    drafts = tested or dict(concurrently(warehouse.spark, [partial(draft, name) for name in plans]))
     marts = {name: own.read() for name, own in drafts.items()}
-    suite = declared_tests(staged, marts)
-    warehouse.store(TEST_RESULTS, checks.report(suite))
+    suite = {
+        model: (rows, checks.settle(rows, tests) if strict and model in marts else tests)
+        for model, (rows, tests) in declared_tests(staged, marts).items()
+    }
+    if not tested:
+        record.store(checks.report(suite), drafts)
     if strict:
         candidates = {name: Candidate(drafts[name], _row_tests(suite, name), _NEEDS.get(name, ())) for name in drafts}
         publish_passing(candidates, warehouse, PUBLISH_AUDIT)

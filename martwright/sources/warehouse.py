@@ -38,6 +38,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTES = "martwright.notes"
 _CATALOG_LOCK = threading.RLock()
 
+# Used unless the session names a codec. Spark's default, Snappy, cannot shrink UUIDs or hashed keys.
+_CODEC = "zstd"
+
 
 class TableNotFound(LookupError):
     """Nothing has been published under this name yet."""
@@ -223,7 +226,8 @@ class Table:
 
         folder = f"_writes/{uuid.uuid4().hex}"
         arranged = self._gathered(rows) if gather else rows
-        arranged.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        arranged.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}", compression=codec)
         if not self.partition_by:
             return Draft(self, rows.schema, [folder], None, notes.get("write_id"))
         pattern = "/".join([folder, *(f"{column}=*" for column in self.partition_by)])

@@ -1,6 +1,7 @@
 """Building small tables from plain values, and comparing results as multisets."""
 
 import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -72,6 +73,20 @@ def plan_of(df):
     return re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
 
 
+def shuffled_bytes(spark, action):
+    """The bytes that the jobs of `action` write to shuffle files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def files_by_partition(table):
     """The data files in force, by the name of their partition's folder."""
     files = {}

@@ -1,12 +1,14 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.operators import checks
 from martwright.operators.checks import AcceptedValues, ChecksFailed, Equals, Exists, Holds, NotNull, Unique
+from martwright.operators.contracts import PrimaryKey
 from martwright.operators.freshness import Thresholds, freshness, silences
 from martwright.plans.monitoring.queries import InRange
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, shuffled_bytes
 
 SCHEMA = "id string, status string, cents int, parent string"
 ROWS = [
@@ -71,6 +73,38 @@ def test_quarantine_names_every_test_that_a_row_fails(request, rows, declared, s
     ]
 
 
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_settled_checks_report_the_same_and_find_each_bad_row_once(request, rows, declared, size):
+    if size == "large":
+        request.getfixturevalue("nothing_is_small")
+    declared = [*declared, PrimaryKey("id")]
+    settled = checks.settle(rows, declared)
+    assert bag(checks.report({"m": (rows, settled)})) == bag(checks.report({"m": (rows, declared)}))
+    assert bag(checks.bad_rows(rows, settled)) == bag(ROWS[2:])
+    of_keys = [check for check in settled if check.name in ("unique", "relationship")]
+    assert bag(checks.bad_rows(rows, of_keys)) == bag(ROWS[2:5])
+    assert bag(checks.quarantine(rows, of_keys)[0]) == bag([*ROWS[:2], ROWS[5]])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_long_keys_are_shuffled_only_if_they_may_repeat_and_not_again_once_settled(spark):
+    keys = spark.range(50_000).selectExpr("if(id < 49990, md5(string(id % 49980)), null) AS id")
+    plain, hashed = Unique("id").violations(keys), Unique("id", long_key=True).violations(keys)
+    of_whole_keys = shuffled_bytes(spark, plain.collect)
+    assert shuffled_bytes(spark, hashed.collect) < of_whole_keys / 2
+    assert bag(hashed) == bag(plain) and len(bag(hashed)) == 10
+
+    bad = checks.bad_rows(keys, checks.settle(keys, [Unique("id")]))
+    assert shuffled_bytes(spark, bad.collect) < of_whole_keys / 10
+    assert bad.count() == 20
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_long_keys_that_only_share_their_hash_are_not_repeats(rows, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns).cast("long") % 1)
+    assert bag(Unique("id", long_key=True).violations(rows)) == bag([("twin", 2)])
+
+
 def test_require_raises_only_on_failures(rows):
     checks.require({"m": (rows.where("id = 'sound'"), [Unique("id")])})
     with pytest.raises(ChecksFailed, match=r"m fails unique\(id\): 1"):

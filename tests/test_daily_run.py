@@ -6,7 +6,7 @@ from martwright.plans.activity import jobs as activity
 from martwright.plans.company import queries
 from martwright.plans.company.jobs import DailyRun
 from martwright.plans.finance.sql import REVENUE
-from martwright.sources.raw import land_new_loads
+from martwright.sources.raw import land, land_new_loads
 from tests.support import Stopped, bag, files_below, sql_rows, stop_at_statement
 
 NOON, MORNING, LAST_WEEK = datetime(2025, 1, 10, 12), "2025-01-10 06:00", "2025-01-03 06:00"
@@ -54,6 +54,38 @@ def test_a_second_day_lands_only_new_loads_and_a_failing_shop_mart_is_held_back(
     assert bag(warehouse.read("raw.raw_order_versions").select("run_no")) == bag([(1,)])
 
 
+@pytest.fixture
+def held_run(source_of, warehouse):
+    faulty = {
+        "raw_shop_orders": [("1", "a", MORNING, "s", 100, 0, 999)],
+        "raw_segments": [("a", "unheard of", "ads", "2025-01")],
+    }
+    run = DailyRun(source_of(**TABLES | faulty, raw_transactions=[payment("1", MORNING)]), warehouse, NOON)
+    assert run.attempt().unfinished == ["marketing", "shop"]
+    return run
+
+
+def test_a_lenient_retry_publishes_the_held_drafts_without_writing_or_testing_them_again(held_run, warehouse):
+    marts = ("shop.order_items", "shop.orders", "shop.customers", "marketing.revenue_by_segment")
+    folders = [f"{warehouse.path(name)}/_writes" for name in (*marts, "shop.test_results", "marketing.test_results")]
+    written = list(map(files_below, folders))
+    retry = held_run.attempt(strict=False)
+    assert not retry.unfinished
+    assert all(written) and list(map(files_below, folders)) == written
+    assert retry.outcomes["shop"].detail == "3 of 27 tests failed"
+    assert retry.outcomes["marketing"].detail == "1 of 10 tests failed"
+    assert bag(warehouse.read("shop.orders").select("order_id", "order_total_cents")) == bag([("1", 999)])
+    assert bag(warehouse.read("marketing.revenue_by_segment").select("segment")) == bag([("unheard of",)])
+
+
+def test_a_retry_builds_afresh_from_tables_that_were_landed_again(held_run, source_of, warehouse):
+    land(source_of(**TABLES), warehouse, ["raw_shop_orders", "raw_segments"])
+    retry = held_run.attempt(strict=False)
+    assert retry.outcomes["shop"].detail == "0 of 27 tests failed"
+    assert bag(warehouse.read("shop.orders").select("order_id", "order_total_cents")) == bag([("1", 100)])
+    assert bag(warehouse.read("marketing.revenue_by_segment").select("segment")) == bag([("trial",)])
+
+
 def test_a_landing_that_stops_while_publishing_is_repeated_without_doubles(spark, source_of, warehouse, monkeypatch):
     source = source_of(raw_transactions=[payment("1", "2025-01-10 05:00"), *[payment("2", MORNING)] * 2])
     feed = {"raw_transactions": "updated_at"}
